@@ -1,0 +1,47 @@
+"""Spark SQL formulas over the short numeric arrays that hold one series.
+
+These take and return expression text. The forecasting formulas nest deeply, and Spark reads one string much
+faster than it assembles the same tree from hundreds of `Column` calls.
+"""
+
+from __future__ import annotations
+
+
+def bind(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once and let `body` use it as `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def finite(number: str) -> str:
+    """False for NaN and the infinities, null for null."""
+    return f"abs({number}) < double('inf')"
+
+
+def running(values: str, first: str, step: str) -> str:
+    """Every state of a fold, beginning with `first`; `step` gives the next one from `state` and `item`."""
+    following = bind("state", "element_at(states, -1)", step)
+    return f"aggregate({values}, array({first}), (states, item) -> array_append(states, {following}))"
+
+
+def sum_of_squares(values: str) -> str:
+    """Sum of the squared elements."""
+    return f"aggregate({values}, 0D, (squares, x) -> squares + x * x)"
+
+
+def root_mean_square(values: str) -> str:
+    """Root mean square of the elements; null for an empty array."""
+    return bind("xs", values, f"sqrt(try_divide({sum_of_squares('xs')}, size(xs)))")
+
+
+def sample_stddev(values: str) -> str:
+    """Sample standard deviation, taken about the mean so that equal elements give zero and not noise."""
+    mean = "try_divide(aggregate(xs, 0D, (summed, x) -> summed + x), size(xs))"
+    squares = bind("mean", mean, "aggregate(xs, 0D, (squares, x) -> squares + (x - mean) * (x - mean))")
+    return bind("xs", values, f"sqrt(try_divide({squares}, size(xs) - 1))")
+
+
+def interpolated_quantile(values: str, quantile: float) -> str:
+    """Quantile of the elements, interpolated linearly between neighbours; null for an empty array."""
+    below, above = "get(xs, int(floor(place)))", "get(xs, int(ceil(place)))"
+    between = f"{below} + (place - floor(place)) * ({above} - {below})"
+    return bind("xs", f"sort_array({values})", bind("place", f"{quantile!r}D * (size(xs) - 1)", between))
