@@ -48,23 +48,23 @@ def clean_manifest_file(manifest_path: str, out: OutputFolder, report_path: str
         _Dataset(spec.name, spec.load(out.spark, infer_types=False, order_column=_ROW_ORDER), spec.column_map)
         for spec in read_manifest(out.spark, manifest_path)
     ]
-    _clean_all(datasets, out, report_path or out.path(QUALITY_REPORT))
+    _clean_all(datasets, out, report_path)
 
 
-def clean_prepared(out: OutputFolder) -> None:
+def clean_prepared(out: OutputFolder, report_path: str | None = None) -> None:
     """Clean the three tables that the preparation job left in the same folder."""
     tables = {"workforce": prepare.WORKFORCE, "population": prepare.POPULATION, "demand": prepare.DEMAND}
     datasets = [
         _Dataset(name, out.read(table).withColumn(_ROW_ORDER, file_order()), STANDARD_RENAMES)
         for name, table in tables.items()
     ]
-    _clean_all(datasets, out, out.path(QUALITY_REPORT))
+    _clean_all(datasets, out, report_path)
 
 
-def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str) -> None:
+def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str | None) -> None:
     profiles = in_parallel(out.spark, *[partial(_clean_one, dataset, out) for dataset in datasets])
     records = [profile.selectExpr(f"{number}L AS entry_id", "*") for number, profile in enumerate(profiles, start=1)]
-    write_quality_json(stack_results(records), report_path, len(records))
+    write_quality_json(stack_results(records), report_path or out.path(QUALITY_REPORT), len(records))
 
 
 def _clean_one(dataset: _Dataset, out: OutputFolder) -> DataFrame:

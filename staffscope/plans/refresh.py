@@ -109,12 +109,13 @@ def _stages(sources: prepare.RawSources, out: OutputFolder, horizon: int, skip_m
         _Stage("clean", lambda: clean.clean_prepared(out), cleaned),
         _Stage("integrate", lambda: integrate.integrate_cleaned(out), [integrate.PANEL]),
         _Stage("model", lambda: model.run_models(out.read(integrate.PANEL), out, horizon), model.TABLES),
-        _Stage("validate", lambda: _validate(out, skip_model)),
+        _Stage("validate", lambda: validate_folder(out, skip_model)),
     ]
     return [stage for stage in stages if not (skip_model and stage.name == "model")]
 
 
-def _validate(out: OutputFolder, skip_model: bool) -> None:
+def validate_folder(out: OutputFolder, skip_model: bool = False) -> None:
+    """Pass what a refresh published through the release gate, and fail with its problems if there are any."""
     forecast = None if skip_model else out.path(model.FORECAST)
     reports = [clean.QUALITY_REPORT] if skip_model else [clean.QUALITY_REPORT, model.PREDICTIONS]
     verdict = validate_release(out.spark, out.path(integrate.PANEL), forecast, [out.path(name) for name in reports])
@@ -145,5 +146,4 @@ def _reusable(stages: Sequence[_Stage], earlier: RefreshStatus | None, inputs: s
 def _recorded(failure: RefreshFailed, status: RefreshStatus, out: OutputFolder) -> RefreshFailed:
     status.state, status.error = "failed", str(failure)
     status.save(out)
-    log.error("%s", failure)
     return failure

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffscope.operators import planning, submissions
 from staffscope.operators.preparation import service_area_population
-from staffscope.queries.preparation import allow_list
-from staffscope.sources.tables import read_table
+from staffscope.sources.tables import allow_list, read_table
 
 
 def supply_gap_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,10 @@ from staffscope.operators import preparation, source_audit
 from staffscope.operators.tables import stack_results
 from staffscope.plans import prepare
 from staffscope.sources.outputs import OutputFolder
-from staffscope.sources.tables import read_table
+from staffscope.sources.tables import allow_list, read_table
 from staffscope.workspace import checkpoint
 
 
-def allow_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names of the authorities to report on."""
-    return read_table(spark, data_dir, "authorities").select("authority_name")
-
-
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.prepare_population(read_table(spark, data_dir, "demographics"), allow_list(spark, data_dir))
 

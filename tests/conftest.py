@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_awkward_tables
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,3 +27,16 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, and then the small tables of odd rows."""
+    return request.getfixturevalue(request.param)

@@ -1,11 +1,17 @@
-"""Comparing tables, and running the DuckDB statements."""
+"""Comparing tables with DuckDB statements and with results worked out by hand."""
 
 import math
 from contextlib import contextmanager
 
 import duckdb
 
+from staffscope.operators.forecasting import evaluation
+from staffscope.operators.forecasting.holt import holt_parameters
+from staffscope.operators.forecasting.series import build_series
 from staffscope.sources.tables import SCHEMAS, table_path
+from tests import by_hand
+
+PANEL_SCHEMA = "year int, region string, profession string, workforce_supply double"
 
 
 def duckdb_result(sql, data_dir):
@@ -48,6 +54,35 @@ def assert_matches_sql(df, sql, data_dir):
     assert_same_rows(df, expected)
 
 
+def searched_weights(spark, rows):
+    """The smoothing weights found for each series' training points and for all its points, and who warned.
+
+    Many pairs can be right, so the version by hand uses the ones found, after checking that they are.
+    """
+    series, points = build_series(spark.createDataFrame(rows, PANEL_SCHEMA)), by_hand.series_of(rows)
+    training, final = (
+        {(row.region, row.profession): (row.alpha, row.beta) for row in table.where("alpha IS NOT NULL").collect()}
+        for table in (evaluation.backtest_candidates(series), holt_parameters(series))
+    )
+    for key, weights in training.items():
+        values = points[key][1]
+        by_hand.assert_good_weights(values[: by_hand.training_length(len(values))], *weights)
+    for key, weights in final.items():
+        by_hand.assert_good_weights(points[key][1], *weights)
+    warned = evaluation.fit_warnings(series).where("fitted_on = 'training_points'").collect()
+    return training, final, {(row.region, row.profession) for row in warned}
+
+
+def expected_forecast(spark, rows):
+    """The automatic forecast of panel rows, given as dictionaries, worked out series by series."""
+    training, final, warned = searched_weights(spark, rows)
+    return [
+        row
+        for key, (years, values) in by_hand.series_of(rows).items()
+        for row in by_hand.forecast(key, years, values, training.get(key), final.get(key), key in warned)
+    ]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
