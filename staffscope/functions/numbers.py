@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staffscope.functions.text import strip
+from staffscope.functions.text import padded_match
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_LONG = r"\A[+-]?[0-9]{1,18}\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_LONG = r"[+-]?[0-9]{1,18}"
+
+# The usual forms, which can be cast right away.
+_PLAIN_DECIMAL = r"\A-?[0-9]{1,99}+(?:\.[0-9]++)?+\z"
 _PLAIN_INTEGER = r"\A[0-9]{1,9}\z"
 
 # Column types from narrowest to widest; a column takes the widest type among its cells.
@@ -26,13 +29,12 @@ def finite_or_null(number: Column) -> Column:
 
 
 def _decimal(cell: Column) -> Column:
-    text = strip(cell)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return padded_match(cell, _DECIMAL).try_cast("double")
 
 
 def to_number(cell: Column) -> Column:
     """Read text as a finite decimal; unlike a cast, this rejects "12d", "NaN" and "inf"."""
-    return finite_or_null(_decimal(cell))
+    return F.when(cell.rlike(_PLAIN_DECIMAL), cell.try_cast("double")).otherwise(finite_or_null(_decimal(cell)))
 
 
 def number_or_zero(cell: Column) -> Column:
@@ -64,7 +66,7 @@ def cell_type_rank(cell: Column) -> Column:
     """Position in `CELL_TYPES` of the narrowest type that can hold a text cell."""
     return (
         F.when(cell.isNull(), CELL_TYPES.index("empty"))
-        .when(strip(cell).rlike(_LONG), CELL_TYPES.index("bigint"))
-        .when(is_finite(_decimal(cell)), CELL_TYPES.index("double"))
+        .when(padded_match(cell, _LONG).isNotNull(), CELL_TYPES.index("bigint"))
+        .when(to_number(cell).isNotNull(), CELL_TYPES.index("double"))
         .otherwise(CELL_TYPES.index("string"))
     )

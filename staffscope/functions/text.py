@@ -1,4 +1,7 @@
-"""Tidying of text cells and labels."""
+"""Tidying of text cells and labels.
+
+Most cells need no tidying, so the costlier functions first run a cheap test for that and return the cell as it is.
+"""
 
 from __future__ import annotations
 
@@ -40,10 +43,20 @@ MISSING_LABELS = ("", "nan", "None")
 # Wording that some sources add to an authority's name.
 AUTHORITY_WORDING = "Health Authority"
 
+_PADDING = r"\p{IsWhite_Space}*+"
+_TITLED_ASCII = r"\A(?:[A-Z][a-z]*+(?:[ -@]++|\z))*+\z"
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; the built-in `trim` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    is_bare = first.between(ord("!"), ord("~")) & last.between(ord("!"), ord("~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def padded_match(cell: Column, pattern: str) -> Column:
+    """The cell without its padding if all the rest matches the regular expression; otherwise null."""
+    return F.when(cell.rlike(rf"\A{_PADDING}(?:{pattern}){_PADDING}\z"), F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def null_if_missing(cell: Column) -> Column:
@@ -63,12 +76,13 @@ def title_case(text: Column) -> Column:
     `initcap` starts a word only after a space, so each run borrows a space and gives it back afterwards.
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    titled = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(_TITLED_ASCII), text).otherwise(titled)
 
 
 def normalize_label(label: Column, remove: str = AUTHORITY_WORDING) -> Column:
     """Reduce a spelling such as "7 - North Health Authority" to the plain name, "North"."""
-    without_code = F.regexp_replace(strip(label), r"\A[0-9]+\p{IsWhite_Space}*-", "")
+    without_code = F.regexp_replace(label, rf"\A{_PADDING}[0-9]++{_PADDING}-", "")
     return strip(F.replace(without_code, F.lit(remove)))
 
 

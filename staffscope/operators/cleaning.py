@@ -16,7 +16,7 @@ from staffscope.operators.headers import canonical_headers
 from staffscope.operators.imputation import impute_global_median, impute_group_median
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.ranking import dedupe_first
-from staffscope.operators.tables import drop_incomplete
+from staffscope.operators.tables import drop_incomplete, evaluate_once
 
 
 def present(df: DataFrame, names: Sequence[str]) -> list[str]:
@@ -39,20 +39,25 @@ def period_column(df: DataFrame, name: str) -> Column:
     return whole_number(column(name)) if isinstance(kind, NumericType) else to_period(column(name).cast("string"))
 
 
+def _parsed_numbers(df: DataFrame) -> dict[str, Column]:
+    years = {name: period_column(df, name) for name in present(df, ["year"])}
+    return years | {name: number_column(df, name) for name in present(df, MEASURE_COLUMNS)}
+
+
 def parse_numbers(df: DataFrame) -> DataFrame:
     """Make the year an integer and the measures finite doubles; whatever doesn't parse becomes null."""
-    years = {name: period_column(df, name) for name in present(df, ["year"])}
-    return df.withColumns(years | {name: number_column(df, name) for name in present(df, MEASURE_COLUMNS)})
+    return df.withColumns(_parsed_numbers(df))
 
 
 def parse_cells(df: DataFrame) -> DataFrame:
     """Parse the year and the measures, and strip the labels. No row is dropped and no cell fails the job."""
-    return parse_numbers(df).withColumns({name: clean_text(column(name)) for name in present(df, LABEL_COLUMNS)})
+    labels = {name: clean_text(column(name)) for name in present(df, LABEL_COLUMNS)}
+    return evaluate_once(df, _parsed_numbers(df) | labels)
 
 
 def title_case_labels(df: DataFrame) -> DataFrame:
     """Title-case region and profession."""
-    return df.withColumns({name: title_case(column(name)) for name in present(df, LABEL_COLUMNS)})
+    return evaluate_once(df, {name: title_case(column(name)) for name in present(df, LABEL_COLUMNS)})
 
 
 def first_submissions(parsed: DataFrame, order_by: str, count_as: str | None = None) -> DataFrame:
@@ -67,17 +72,19 @@ def clean_table(
     column_map: Mapping[str, str] | None = None,
     *,
     fold_case: bool = False,
+    fill_gaps: bool = True,
     approximate: bool = False,
 ) -> DataFrame:
     """Rename, parse, keep first submissions, fill gaps with medians, and title-case the labels.
 
     `order_by` names the column that says which line came first; it must already be in snake case.
     Labels are title-cased last, so "north" and "NORTH" both survive and end up as a repeated key. `fold_case`
-    title-cases first instead, which makes them one key. `approximate` takes the column-wide median from a sketch.
+    title-cases first instead, which makes them one key. `approximate` takes the column-wide median from a sketch,
+    and a table known to have no gaps saves a shuffle by turning `fill_gaps` off.
     """
     parsed = parse_cells(canonical_headers(df, column_map))
     kept = first_submissions(title_case_labels(parsed) if fold_case else parsed, order_by)
-    measures = present(kept, MEASURE_COLUMNS)
+    measures = present(kept, MEASURE_COLUMNS) if fill_gaps else []
     by_series = impute_group_median(kept, present(kept, LABEL_COLUMNS), measures)
     filled = impute_global_median(by_series, measures, approximate=approximate)
     return filled if fold_case else title_case_labels(filled)

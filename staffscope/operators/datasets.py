@@ -101,25 +101,30 @@ def check_required_columns(layouts: DataFrame, requirements: Mapping[str, Sequen
 
 
 def dataset_lines(layouts: DataFrame, files: DataFrame) -> DataFrame:
-    """The parsed lines of every cleanable entry. Entries are spread by id first, as many may share one file."""
-    cleanable = layouts.where("skip_reason IS NULL").select("entry_id", "file_id", "final_names")
-    return parse_deliveries(cleanable.join(files.select("file_id", "body"), "file_id").repartition("entry_id"))
-
-
-def dataset_records(lines: DataFrame) -> DataFrame:
-    """The accepted lines under the canonical columns, still as text, with all other columns in the map `extras`.
+    """The lines of every cleanable entry: rejected ones as `raw_text`, and `accepted` ones as cells, still text.
 
-    A column that the dataset lacks is null; `has_<key>` tells that apart from a key cell that is null.
+    Cells go into the canonical columns, or else into the map `extras`. A column that the dataset lacks is null;
+    `has_<key>` tells that apart from a key cell that is null. Entries are spread by id, as many may share a file.
     """
-    return lines.where("accepted").selectExpr(
+    cleanable = layouts.where("skip_reason IS NULL").select("entry_id", "file_id", "final_names")
+    bodies = cleanable.join(files.select("file_id", "body"), "file_id").repartition("entry_id")
+    return parse_deliveries(bodies).selectExpr(
         "entry_id",
+        "file_id",
         "line_no",
+        "accepted",
+        "IF(accepted, NULL, raw_text) AS raw_text",
         *[f"get(cells, int(array_position(final_names, '{name}')) - 1) AS {name}" for name in PANEL_COLUMNS],
         f"map_filter(map_from_arrays(final_names, cells), (name, cell) -> name NOT IN {PANEL_COLUMNS!r}) AS extras",
         *[f"array_contains(final_names, '{name}') AS has_{name}" for name in KEY_COLUMNS],
     )
 
 
+def dataset_records(lines: DataFrame) -> DataFrame:
+    """The accepted ones among `dataset_lines`."""
+    return lines.where("accepted").drop("file_id", "accepted", "raw_text")
+
+
 def clean_datasets(records: DataFrame) -> DataFrame:
     """Apply the rules of `clean_table` to every dataset of `dataset_records`, each on its own.
 

@@ -9,6 +9,7 @@ from staffscope.functions.csv_lines import header_line, split_fields, text_lines
 from staffscope.functions.names import all_quoted
 from staffscope.functions.numbers import CELL_TYPES, cell_type_rank
 from staffscope.functions.text import null_if_missing
+from staffscope.operators.tables import evaluate_once
 
 
 def _filled_lines(files: DataFrame) -> DataFrame:
@@ -23,14 +24,10 @@ def _filled_lines(files: DataFrame) -> DataFrame:
         {"header": split_fields(F.col("_header_line")), "_header_no": F.expr("array_position(_lines, _header_line)")}
     )
     lines = headed.selectExpr("*", "posexplode(IF(header IS NULL, NULL, _lines)) AS (_place, raw_text)")
-    return lines.where("raw_text != ''").select(
-        *carried,
-        "header",
-        F.expr("_place + 1L AS line_no"),
-        F.expr("_place + 1 = _header_no AS is_header"),
-        "raw_text",
-        split_fields(F.col("raw_text")).alias("fields"),
+    filled = lines.where("raw_text != ''").selectExpr(
+        *carried, "header", "_place + 1L AS line_no", "_place + 1 = _header_no AS is_header", "raw_text"
     )
+    return evaluate_once(filled, {"fields": split_fields(F.col("raw_text"))})
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:

@@ -95,8 +95,11 @@ class Holt(Model):
         measured = sample_stddev(self.residuals(fit, points))
         return bind("measured", measured, f"IF(measured < {NEGLIGIBLE_SPREAD!r}D, {fallback}, measured)")
 
-    def margin(self, fit: str, spread: str, period: str, step: str) -> str:
-        return f"{NORMAL_CRITICAL!r}D * {spread} * sqrt({step})"
+    def critical_value(self, fit: str) -> str:
+        return f"{NORMAL_CRITICAL!r}D"
+
+    def spread_growth(self, fit: str, period: str, step: str) -> str:
+        return f"sqrt({step})"
 
     def warnings(self, fit: str) -> str:
         return f"{fit}.warnings"

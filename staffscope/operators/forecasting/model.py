@@ -43,8 +43,12 @@ class Model(ABC):
         """Standard deviation of a new observation around the model."""
 
     @abstractmethod
-    def margin(self, fit: str, spread: str, period: str, step: str) -> str:
-        """Half the width of the 95% interval around `prediction`."""
+    def critical_value(self, fit: str) -> str:
+        """How many standard deviations a 95% interval reaches to each side."""
+
+    @abstractmethod
+    def spread_growth(self, fit: str, period: str, step: str) -> str:
+        """The factor by which the spread around `prediction` has grown at that distance."""
 
     def warnings(self, fit: str) -> str:
         """Array of the messages that fitting raised."""
@@ -63,10 +67,13 @@ def forecast_with(
     `details` adds columns: any of `step`, `sigma`, or a field of the fit such as `fit.alpha`.
     """
     fitted = model.with_fit(series.where(f"size(points) >= {model.min_points}"), "points", "fit")
-    ahead = future_periods(fitted.selectExpr("*", f"{model.spread('fit', 'points')} AS sigma"), horizon).selectExpr(
+    measured = fitted.selectExpr(
+        "*", f"{model.spread('fit', 'points')} AS sigma", f"{model.critical_value('fit')} AS critical"
+    )
+    ahead = future_periods(measured, horizon).selectExpr(
         "*",
         f"{model.prediction('fit', 'period', 'step')} AS expected",
-        f"{model.margin('fit', 'sigma', 'period', 'step')} AS margin",
+        f"critical * sigma * {model.spread_growth('fit', 'period', 'step')} AS margin",
     )
     return ahead.selectExpr(
         *spec.key_columns,

@@ -102,7 +102,7 @@ def score_candidates(fitted: DataFrame, models: Sequence[Model] = ALL_MODELS) ->
 def select_best_model(scored: DataFrame) -> DataFrame:
     """Add the `winner`: the first candidate whose score ties with the lowest, so noise can't unseat a simpler model."""
     tied = f"filter(candidates, c -> c.score - array_min(candidates.score) <= {SCORE_TIE!r}D)"
-    return evaluate_once(scored, winner=F.expr(f"get({tied}, 0)"))
+    return evaluate_once(scored, {"winner": F.expr(f"get({tied}, 0)")})
 
 
 def calibrate(selected: DataFrame) -> DataFrame:
@@ -131,12 +131,13 @@ def refit_selected(selection: DataFrame, models: Sequence[Model], horizon: int)
 
     refitted = _with_fits(selection, models, "points", lambda model: f"winner.model = '{model.name}'", _final_fit)
     spread = of_winner(lambda model, fit: model.spread(fit, "points"))
+    critical = of_winner(lambda model, fit: model.critical_value(fit))
+    ahead = future_periods(refitted.selectExpr("*", f"{spread} AS sigma", f"{critical} AS critical"), horizon)
+
     expected = of_winner(lambda model, fit: model.prediction(fit, "period", "step"))
-    margin = of_winner(lambda model, fit: model.margin(fit, "sigma", "period", "step"))
-    ahead = future_periods(refitted.selectExpr("*", f"{spread} AS sigma"), horizon)
-    return ahead.selectExpr("*", f"{expected} AS expected", f"{margin} AS margin").where(
-        f"period IS NOT NULL AND {finite('expected + margin')}"
-    )
+    growth = of_winner(lambda model, fit: model.spread_growth(fit, "period", "step"))
+    projected = evaluate_once(ahead, {"expected": F.expr(expected), "margin": F.expr(f"critical * sigma * {growth}")})
+    return projected.where(f"period IS NOT NULL AND {finite('expected + margin')}")
 
 
 def widen_interval(ahead: DataFrame) -> DataFrame:

@@ -88,9 +88,12 @@ class Trend(Model):
     def spread(self, fit: str, points: str) -> str:
         return f"sqrt(try_divide({sum_of_squares(self.residuals(fit, points))}, {self._degrees_of_freedom(fit)}))"
 
-    def margin(self, fit: str, spread: str, period: str, step: str) -> str:
-        leverage = " + ".join(f"try_divide(pow({value}, 2), {squares})" for value, _, squares in self._basis(fit, period))
-        return f"{t_critical(self._degrees_of_freedom(fit))} * {spread} * sqrt(1 + 1 / {fit}.n + {leverage})"
+    def critical_value(self, fit: str) -> str:
+        return t_critical(self._degrees_of_freedom(fit))
+
+    def spread_growth(self, fit: str, period: str, step: str) -> str:
+        leverages = [f"try_divide(pow({value}, 2), {squares})" for value, _, squares in self._basis(fit, period)]
+        return f"sqrt(1 + 1 / {fit}.n + {' + '.join(leverages)})"
 
 
 LINEAR = Trend("linear", degree=1, min_points=4)

@@ -39,5 +39,5 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) ->
 def filter_in(df: DataFrame, name: str, allowed: DataFrame | Collection[str]) -> DataFrame:
     """Keep the rows whose label is on an allow-list, given as values or as a one-column table."""
     if isinstance(allowed, DataFrame):
-        return join_lookup(df, allowed.toDF(name).distinct(), [name])
+        return join_lookup(df, allowed.toDF(name), [name], "left_semi")
     return df.where(column(name).isin(*allowed))

@@ -16,6 +16,7 @@ from staffscope.operators.preparation import AllowList, count_reports, dated_rep
 from staffscope.operators.ranking import top_per_group
 from staffscope.operators.regression.moments import RegressionSpec
 from staffscope.operators.regression.one_way import fit_regression
+from staffscope.operators.tables import evaluate_once
 from staffscope.workspace import checkpoint
 
 MONTHLY_REPORTS = SeriesSpec(("health_authority",), "month", "reports", "predicted_reports")
@@ -66,8 +67,8 @@ def projected_supply(panel: DataFrame, population: DataFrame, years: tuple[int,
 
 def monthly_reports(case_reports: DataFrame, authorities: AllowList) -> DataFrame:
     """Reports per authority and month, from its first to its last month with any; quiet months between count 0."""
-    day = event_date(F.col("reported_date"))
-    dated = case_reports.withColumn("month", F.when(day >= FIRST_REAL_DATE, month_number(day)))
+    days = evaluate_once(case_reports, {"day": event_date(F.col("reported_date"))})
+    dated = days.where(F.col("day") >= FIRST_REAL_DATE).withColumn("month", month_number(F.col("day")))
     following = F.lead("month").over(Window.partitionBy("health_authority").orderBy("month"))
     return (
         count_reports(dated, authorities, "month", "reports")

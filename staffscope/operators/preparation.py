@@ -16,7 +16,7 @@ from staffscope.functions.dates import event_date, event_year
 from staffscope.functions.numbers import number_or_zero, ratio, round_estimate
 from staffscope.functions.text import normalize_label
 from staffscope.operators.joins import filter_in, join_lookup
-from staffscope.operators.tables import count_events, filter_equals, sum_measures, unpivot_long
+from staffscope.operators.tables import count_events, evaluate_once, filter_equals, sum_measures, unpivot_long
 from staffscope.workspace import checkpoint_with_totals
 
 AllowList = DataFrame | Collection[str]
@@ -40,7 +40,8 @@ UNKNOWN_AREA = "Unknown"
 
 def keep_listed(df: DataFrame, label: str, authorities: AllowList) -> DataFrame:
     """Add the plain spelling of `label` as `health_authority`, and keep the rows where it is on the allow-list."""
-    return filter_in(df.withColumn("health_authority", normalize_label(F.col(label))), "health_authority", authorities)
+    named = evaluate_once(df, {"health_authority": normalize_label(F.col(label))})
+    return filter_in(named, "health_authority", authorities)
 
 
 def prepare_population(demographics: DataFrame, authorities: AllowList) -> DataFrame:
@@ -111,7 +112,7 @@ def prepare_workforce(
 def dated_reports(case_reports: DataFrame) -> DataFrame:
     """The case reports with a real date and an authority, adding `reported_on` and the plain `health_authority`."""
     parsed = {"reported_on": event_date(F.col("reported_date")), "health_authority": normalize_label(F.col("ha"))}
-    return case_reports.withColumns(parsed).where("ha IS NOT NULL AND reported_on IS NOT NULL")
+    return evaluate_once(case_reports, parsed).where("ha IS NOT NULL AND reported_on IS NOT NULL")
 
 
 def count_reports(case_reports: DataFrame, authorities: AllowList, period: str, name: str) -> DataFrame:
@@ -122,7 +123,7 @@ def count_reports(case_reports: DataFrame, authorities: AllowList, period: str,
 
 def prepare_demand(case_reports: DataFrame, authorities: AllowList, date_format: str | None = None) -> DataFrame:
     """Case reports per year and authority, as `demand_index`. Reports without a real date are left out."""
-    dated = case_reports.withColumn("year", event_year(F.col("reported_date"), date_format))
+    dated = evaluate_once(case_reports, {"year": event_year(F.col("reported_date"), date_format)})
     return count_reports(dated, authorities, "year", "demand_index")
 
 

@@ -74,12 +74,8 @@ def fit_regression(panel: DataFrame, spec: RegressionSpec = POOLED) -> Regressio
         *groups, "fullest.*", *[f"fullest.{entry(i, i)} AS scale{i}" for i in range(size)]
     )
     models, found = checkpoint_with_totals(_with_error_terms(solve_slopes(complete, size - 1), spec), models=F.count("*"))
-    return RegressionFit(
-        spec,
-        models=F.broadcast(models) if found["models"] <= _BROADCAST_MODELS else models,
-        regions=regions.select(*groups, quoted(spec.effect), "used_slopes", "n", *means),
-        model_count=found["models"],
-    )
+    region_means = regions.select(*groups, quoted(spec.effect), "used_slopes", "n", *means)
+    return RegressionFit(spec, models, region_means, model_count=found["models"])
 
 
 def _with_error_terms(solved: DataFrame, spec: RegressionSpec) -> DataFrame:
@@ -102,8 +98,9 @@ class RegressionFit:
     regions: DataFrame
     model_count: int
 
-    def _with_models(self, rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, self.models, [*self.spec.by, "used_slopes"])
+    def _with_models(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        models = F.broadcast(self.models) if self.model_count <= _BROADCAST_MODELS else self.models
+        return join_lookup(rows, models, [*self.spec.by, "used_slopes"], how)
 
     def _slope_terms(self) -> str:
         """Array of (term, estimate, std_error) for the slopes in use; both numbers are null for one left out."""
@@ -154,12 +151,10 @@ class RegressionFit:
         get nulls if `keep_unscored`. Rows without the group columns are scored once by every group's model.
         """
         spec = self.spec
-        fitted_regions = join_lookup(
-            self.regions, self.models.select(*all_quoted(spec.by), "used_slopes"), [*spec.by, "used_slopes"]
-        )
+        fitted_regions = self._with_models(self.regions, "left_semi")
         how = "left" if keep_unscored else "inner"
         keys = [name for name in (*spec.by, spec.effect) if name in rows.columns]
-        joined = join_lookup(join_lookup(rows, fitted_regions, keys, how), self.models, [*spec.by, "used_slopes"], how)
+        joined = self._with_models(join_lookup(rows, fitted_regions, keys, how), how)
         offsets = [f"offset{i}" for i in range(len(spec.slopes))]
         centred = joined.selectExpr(
             "*", *[f"IF({_is_used(i)}, {quoted(name)} - mean{i}, 0D) AS offset{i}" for i, name in enumerate(spec.slopes)]

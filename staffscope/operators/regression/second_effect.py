@@ -83,7 +83,7 @@ def _solve_directly(cells: DataFrame, levels: pa.Table, variables: int) -> DataF
     for i in range(variables):
         effects = basis @ (basis.T @ levels[f"total{i}"].to_numpy() / eigenvalues[determined])
         levels = levels.append_column(f"effect{i}", pa.array(effects))
-    return F.broadcast(spark.createDataFrame(levels))
+    return spark.createDataFrame(levels)
 
 
 def _apply_system(cells: DataFrame, state: DataFrame, variables: range) -> DataFrame:

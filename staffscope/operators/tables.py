@@ -25,13 +25,15 @@ def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
 
 
-def evaluate_once(df: DataFrame, **formulas: Column) -> DataFrame:
+def evaluate_once(df: DataFrame, formulas: Mapping[str, Column]) -> DataFrame:
     """Add or replace costly columns so that each is computed exactly once per row.
 
     Catalyst copies a column's formula into every filter that it pushes down, and into Python calls that it
     merges. It can't see through a generator, so the columns pass through one that yields a single row.
     """
-    computed = df.withColumns(formulas)
+    if not formulas:
+        return df
+    computed = df.withColumns(dict(formulas))
     names = ", ".join(all_quoted(formulas))
     others = [quoted(name) for name in computed.columns if name not in formulas]
     return computed.selectExpr(*others, f"stack(1, {names}) AS ({names})").selectExpr(*all_quoted(computed.columns))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from staffscope.functions.names import all_quoted
 from staffscope.functions.text import null_if_missing
 from staffscope.operators.cleaning import number_column
 from staffscope.operators.quality import side_by_side
+from staffscope.operators.tables import evaluate_once
 
 # The forecast columns that must hold a number in every line.
 NUMERIC_COLUMNS = (
@@ -69,10 +69,9 @@ def check_forecast(forecast: DataFrame) -> DataFrame:
 
 def with_broken_rules(forecast: DataFrame) -> DataFrame:
     """The lines unchanged, plus `broken_rules`, which is empty for a line that may be published."""
-    verdicts = ", ".join(f"IF({broken}, '{rule}', NULL)" for rule, broken in FORECAST_RULES.items())
-    return _with_parsed_cells(forecast).selectExpr(
-        *all_quoted(forecast.columns), f"array_compact(array({verdicts})) AS broken_rules"
-    )
+    verdicts = ", ".join(f"IF({broken}, '{rule}', '')" for rule, broken in FORECAST_RULES.items())
+    broken_rules = F.expr(f"array_remove(array({verdicts}), '')")
+    return evaluate_once(_with_parsed_cells(forecast), {"broken_rules": broken_rules}).drop("cell")
 
 
 def run_summary(panel: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,8 @@ _ROW_ORDER = "delivered_row_order"
 class _Dataset:
     name: str
     rows: DataFrame
-    column_map: Mapping[str, str] = field(default_factory=dict)
+    column_map: Mapping[str, str]
+    may_have_gaps: bool = True
 
 
 def cleaned_table(name: str) -> str:
@@ -52,10 +53,10 @@ def clean_manifest_file(manifest_path: str, out: OutputFolder, report_path: str
 
 
 def clean_prepared(out: OutputFolder, report_path: str | None = None) -> None:
-    """Clean the three tables that the preparation job left in the same folder."""
+    """Clean the three tables that the preparation job left in the same folder. Being sums, they have no gaps."""
     tables = {"workforce": prepare.WORKFORCE, "population": prepare.POPULATION, "demand": prepare.DEMAND}
     datasets = [
-        _Dataset(name, out.read(table).withColumn(_ROW_ORDER, file_order()), STANDARD_RENAMES)
+        _Dataset(name, out.read(table).withColumn(_ROW_ORDER, file_order()), STANDARD_RENAMES, may_have_gaps=False)
         for name, table in tables.items()
     ]
     _clean_all(datasets, out, report_path)
@@ -69,7 +70,7 @@ def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str
 
 def _clean_one(dataset: _Dataset, out: OutputFolder) -> DataFrame:
     """Write one cleaned table and return its quality record."""
-    cleaned = clean_table(dataset.rows, _ROW_ORDER, dataset.column_map).drop(_ROW_ORDER)
-    written = out.write(cleaned_table(dataset.name), cleaned)
+    cleaned = clean_table(dataset.rows, _ROW_ORDER, dataset.column_map, fill_gaps=dataset.may_have_gaps)
+    written = out.write(cleaned_table(dataset.name), cleaned.drop(_ROW_ORDER))
     log.info("Cleaned %s into %s", dataset.name, out.path(cleaned_table(dataset.name)))
     return quality_profile(apply_column_map(dataset.rows.drop(_ROW_ORDER), dataset.column_map), written, dataset.name)

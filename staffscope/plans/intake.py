@@ -42,6 +42,7 @@ def clean_manifest_table(entries: DataFrame, files: DataFrame, folder: str, repo
     )
     lines = checkpoint(datasets.dataset_lines(layouts, files))
     records = datasets.dataset_records(lines)
+    rejected = rejected_lines(lines).select("entry_id", "file_id", "line_no", "raw_text", "reason")
 
     def clean_and_report() -> DataFrame:
         cleaned = out.write(RECORDS, datasets.clean_datasets(records).sortWithinPartitions("entry_id", "line_no"))
@@ -55,7 +56,7 @@ def clean_manifest_table(entries: DataFrame, files: DataFrame, folder: str, repo
         clean_and_report,
         lambda: out.write(CATALOGUE, cleanable.selectExpr("entry_id", "dataset", "file_id", "final_names AS columns")),
         lambda: out.write(SKIPPED_ENTRIES, skipped.selectExpr("entry_id", "dataset", "skip_reason AS reason")),
-        lambda: out.write(REJECTED_LINES, rejected_lines(lines.drop("final_names"))),
+        lambda: out.write(REJECTED_LINES, rejected),
     )
     log.info("Cleaned %d of %d datasets into %s", found["entries"] - found["skipped"], found["entries"], folder)
     return cleaned

@@ -20,6 +20,10 @@ def is_number(value):
     return value is not None and math.isfinite(value)
 
 
+def is_modelled(row):
+    return None not in (row["year"], row["region"]) and is_number(row["workforce_supply"])
+
+
 def t_two_sided(t, df):
     """Two-sided tail of the t distribution, by integrating its density over the angle atan(t / sqrt(df))."""
     nodes, weights = _quadrature()
@@ -49,7 +53,7 @@ def series_of(rows, min_points=4):
     """The years and summed supplies of every region and profession."""
     sums = defaultdict(lambda: defaultdict(float))
     for row in rows:
-        if None not in (row["year"], row["region"], row["profession"]) and is_number(row["workforce_supply"]):
+        if is_modelled(row) and row["profession"] is not None:
             sums[row["region"], row["profession"]][row["year"]] += row["workforce_supply"]
     return {
         key: (np.array(sorted(points)), np.array([points[year] for year in sorted(points)]))
@@ -146,7 +150,7 @@ class Regression:
     """Least squares with explicit indicator columns. `rows` is empty if there were too few to fit."""
 
     def __init__(self, rows, covariates=("population", "demand_indicator")):
-        usable = [r for r in rows if None not in (r["year"], r["region"]) and is_number(r["workforce_supply"])]
+        usable = list(filter(is_modelled, rows))
         self.used = ["year", *[name for name in covariates if any(is_number(row[name]) for row in usable)]]
         complete = [row for row in usable if all(is_number(row[name]) for name in self.used)]
         self.rows = complete if len(complete) >= 10 else []

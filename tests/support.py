@@ -23,6 +23,30 @@ def duckdb_result(sql, data_dir):
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def duckdb_records(sql, data_dir):
+    columns, rows = duckdb_result(sql, data_dir)
+    return [dict(zip(columns, row)) for row in rows]
+
+
+def write_raw_sources(folder, total_header="Total"):
+    """Made-up raw sources as CSV files: two authorities over eight years."""
+    population = [
+        f"{year},Health Authority,{name},Total,{size + (year - 2011) ** 2 + year % 3}"
+        for name, size in [("1 - North", 1000), ("South Health Authority", 3000)]
+        for year in range(2011, 2019)
+    ]
+    lines = {
+        "authorities": ["authority_name", "North", "South"],
+        "demographics": [f"Year,Region.Type,Region.Name,Gender,{total_header}", *population],
+        "practitioner_snapshot": ["HA,GP_DOCTORS,SPEC_DOCTORS,SUPP_DOCTORS", "North,100, ,30", "2 - South,200,50,70"],
+        "case_reports": ["Reported_Date,HA", "2015-03-01,North", "2016-03-01,North", "2015-03-01,South", "soon,South"],
+    }
+    folder.mkdir()
+    for name, content in lines.items():
+        (folder / f"{name}.csv").write_text("\n".join(content) + "\n")
+    return str(folder)
+
+
 def _sort_key(row):
     """Orders rows by their exact fields first, so that rounding noise can't pair the wrong rows."""
     exact = [repr(None if isinstance(value, float) else value) for value in row]

@@ -104,7 +104,7 @@ class TestOnTables:
         assert_same_rows(queries.regression_by_profession(spark, any_dir), expected, 1e-10)
 
     def test_holdout_score(self, spark, any_dir, panel_rows):
-        usable = [r for r in panel_rows if None not in (r["year"], r["region"]) and by_hand.is_number(r["workforce_supply"])]
+        usable = list(filter(by_hand.is_modelled, panel_rows))
         fit = by_hand.Regression([row for row in usable if row["year"] <= 2022])
         expected = []
         for year in {row["year"] for row in usable if row["year"] > 2022}:
