@@ -28,6 +28,7 @@ from staffscope.queries import (
 from staffscope.queries import intake as intake_queries
 from staffscope.session import build_session
 from staffscope.sources.outputs import FILE_FORMATS, OutputFolder, read_any
+from staffscope.sources.tables import read_as
 from staffscope.streaming.cases import DemandIndex, WeeklyCases
 from staffscope.streaming.planning import ForecastChecks, LatestRevisions, TrendForecast
 from staffscope.streaming.returns import FileIntake, FirstReturns
@@ -85,7 +86,8 @@ def _clean(out: OutputFolder, args: argparse.Namespace) -> None:
 
 def _intake(out: OutputFolder, args: argparse.Namespace) -> None:
     """Clean all delivered files that a manifest table lists."""
-    intake.clean_manifest_table(read_any(out.spark, args.entries), read_any(out.spark, args.files), out.root, args.report)
+    entries = read_as(out.spark, args.entries, "manifest_entries")
+    intake.clean_manifest_table(entries, read_as(out.spark, args.files, "landed_files"), out.root, args.report)
 
 
 def _integrate(out: OutputFolder, args: argparse.Namespace) -> None:
@@ -112,7 +114,7 @@ def _export(out: OutputFolder, args: argparse.Namespace) -> None:
 def _revise(out: OutputFolder, args: argparse.Namespace) -> None:
     """Merge corrections into the stored supply and refit the series they touch; --panel starts the store anew."""
     supply, forecast = revise.SupplyStore(out.spark, out.root), revise.ForecastStore(out.spark, out.root, args.horizon)
-    revisions = read_any(out.spark, args.revisions)
+    revisions = read_as(out.spark, args.revisions, "panel_revisions")
     if args.panel:
         supply.load(model_input(read_any(out.spark, args.panel)))
         forecast.publish(supply.current())

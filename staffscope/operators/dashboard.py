@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from staffscope.functions.aggregates import total
 from staffscope.functions.names import column, snake_name
 from staffscope.functions.numbers import finite_or_null, is_finite, ratio
-from staffscope.layout import COVARIATE_COLUMNS, LABEL_COLUMNS
-from staffscope.operators.joins import attach_summary, filter_in
+from staffscope.layout import COVARIATE_COLUMNS, KEY_COLUMNS, LABEL_COLUMNS
+from staffscope.operators.joins import attach_summary, filter_in, join_lookup
 from staffscope.operators.ranking import number_rows
-from staffscope.operators.tables import drop_incomplete, pivot_wide, sum_measures, unpivot_long
-from staffscope.workspace import checkpoint
+from staffscope.operators.tables import drop_incomplete, pivot_wide, stack_results, sum_measures, unpivot_long
+from staffscope.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def supply_vs_population(panel: DataFrame) -> DataFrame:
     Population adds once per row; pass `region_years` to add it once per region.
     """
     population = F.col("population")
-    yearly = checkpoint(
+    yearly = materialize(
         modelled_rows(panel)
         .groupBy("year")
         .agg(F.sum("workforce_supply").alias("supply"), F.sum(finite_or_null(population)).alias("demand_proxy"))
@@ -111,6 +111,16 @@ def supply_per_capita(panel: DataFrame) -> DataFrame:
     )
 
 
+def history_with_forecast(panel: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The forecast series' yearly history and their forecast band in one table, told apart by `kind`."""
+    yearly = sum_measures(panel, KEY_COLUMNS, {"supply": F.col("workforce_supply")})
+    history = join_lookup(yearly, forecast.select(*LABEL_COLUMNS), LABEL_COLUMNS, "left_semi")
+    band = forecast.selectExpr(
+        *LABEL_COLUMNS, "'forecast' AS kind", "year", "predicted_supply AS supply", "lower", "upper"
+    )
+    return stack_results([band, history.selectExpr("*", "'history' AS kind")])
+
+
 def supply_matrix(workforce: DataFrame, regions: Sequence[str], rest: str = "other_regions") -> DataFrame:
     """Total supply with one row per year and one column per chosen region, plus one for all the rest."""
     columns = {region: snake_name(region) for region in regions}

@@ -104,11 +104,10 @@ def dataset_lines(layouts: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of every cleanable entry: rejected ones as `raw_text`, and `accepted` ones as cells, still text.
 
     Cells go into the canonical columns, or else into the map `extras`. A column that the dataset lacks is null;
-    `has_<key>` tells that apart from a key cell that is null. Entries are spread by id, as many may share a file.
+    `has_<key>` tells that apart from a key cell that is null.
     """
     cleanable = layouts.where("skip_reason IS NULL").select("entry_id", "file_id", "final_names")
-    bodies = cleanable.join(files.select("file_id", "body"), "file_id").repartition("entry_id")
-    return parse_deliveries(bodies).selectExpr(
+    return parse_deliveries(cleanable.join(files.select("file_id", "body"), "file_id")).selectExpr(
         "entry_id",
         "file_id",
         "line_no",

@@ -11,11 +11,14 @@ from staffscope.functions.numbers import CELL_TYPES, cell_type_rank
 from staffscope.functions.text import null_if_missing
 from staffscope.operators.tables import evaluate_once
 
+LINES_PER_CHUNK = 5000
+
 
 def _filled_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines of the files that have a usable header, each with that `header` and its own `fields`.
 
     The header is read from the body before the lines part, so it reaches them without a join or a window.
+    Lines are then spread over the cluster in chunks, so that a very long file isn't parsed by one task.
     """
     carried = all_quoted(name for name in files.columns if name != "body")
     body = F.col("body")
@@ -23,9 +26,12 @@ def _filled_lines(files: DataFrame) -> DataFrame:
     headed = whole.withColumns(
         {"header": split_fields(F.col("_header_line")), "_header_no": F.expr("array_position(_lines, _header_line)")}
     )
-    lines = headed.selectExpr("*", "posexplode(IF(header IS NULL, NULL, _lines)) AS (_place, raw_text)")
+    starts = f"IF(header IS NULL, NULL, sequence(1, size(_lines), {LINES_PER_CHUNK}))"
+    cut = f"transform({starts}, start -> struct(bigint(start), slice(_lines, start, {LINES_PER_CHUNK})))"
+    chunks = headed.selectExpr(*carried, "header", "_header_no", f"inline({cut}) AS (_start, _chunk)")
+    lines = chunks.repartition(*carried, "_start").selectExpr("*", "posexplode(_chunk) AS (_place, raw_text)")
     filled = lines.where("raw_text != ''").selectExpr(
-        *carried, "header", "_place + 1L AS line_no", "_place + 1 = _header_no AS is_header", "raw_text"
+        *carried, "header", "_start + _place AS line_no", "_start + _place <=> _header_no AS is_header", "raw_text"
     )
     return evaluate_once(filled, {"fields": split_fields(F.col("raw_text"))})
 

@@ -32,7 +32,7 @@ from staffscope.operators.forecasting.trend import LINEAR, QUADRATIC
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.quantiles import approximate_quantiles, exact_quantiles
 from staffscope.operators.tables import drop_incomplete
-from staffscope.workspace import checkpoint_with_totals
+from staffscope.workspace import materialize_with_totals
 
 # What each candidate is called in column names.
 CANDIDATE_LABELS = {"linear": LINEAR, "quadratic": QUADRATIC, "holt": HOLT}
@@ -176,7 +176,7 @@ def selection_summary(selection: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of series from `select_models`: how often each model wins, and the winners' median test error."""
     groups = all_quoted(by)
     contested = f"{_candidate_count('size(train)')} > 1 AS contested"
-    winners, found = checkpoint_with_totals(
+    winners, found = materialize_with_totals(
         selection.selectExpr(*groups, "winner.model", "winner.holdout_rmse", contested), rows=F.count("*")
     )
     counts = (

@@ -23,7 +23,7 @@ NEGLIGIBLE_SPREAD = 1e-9
 MIN_SPREAD = 1e-6
 
 WARNINGS = {
-    "undetermined": "the data do not determine the weights",
+    "undetermined": "the series is exactly straight, so any weights fit",
     "overflowed": "the squared error overflows for some weights",
 }
 

@@ -72,12 +72,8 @@ def _squared_errors(differences: np.ndarray, alpha: np.ndarray, beta: np.ndarray
     return np.where(np.isnan(squares), np.inf, squares)
 
 
-def _ties_with_least(errors: np.ndarray, least: np.ndarray) -> np.ndarray:
-    return errors <= least * (1 + _RELATIVE_TIE) + _ABSOLUTE_TIE
-
-
 def _best_pair(errors: np.ndarray, preferred: int) -> np.ndarray:
-    best = _ties_with_least(errors, errors.min(axis=1, keepdims=True))
+    best = errors <= errors.min(axis=1, keepdims=True) * (1 + _RELATIVE_TIE) + _ABSOLUTE_TIE
     return np.where(best[:, preferred], preferred, best.argmax(axis=1))
 
 
@@ -87,8 +83,8 @@ def _search(series: pa.Array) -> pa.Array:
     with np.errstate(over="ignore", invalid="ignore"):
         for rows, differences in _blocks(series):
             errors = _squared_errors(differences, _GRID_ALPHA, _GRID_BETA)
-            overflowed[rows] = np.isinf(errors.max(axis=1))
-            undetermined[rows] = _ties_with_least(errors.max(axis=1), errors.min(axis=1)) & ~overflowed[rows]
+            worst = errors.max(axis=1)
+            undetermined[rows], overflowed[rows] = worst <= _ABSOLUTE_TIE, np.isinf(worst)
             chosen = _best_pair(errors, _DEFAULT_PAIR)
             alpha, beta = _GRID_ALPHA[chosen, None], _GRID_BETA[chosen, None]
             for spacing in _NEARBY_SPACINGS:
@@ -107,7 +103,7 @@ def _search(series: pa.Array) -> pa.Array:
 def best_weights(values: Column) -> Column:
     """The best `alpha` and `beta` in [0, 1] for an array of values; null for a null array.
 
-    `undetermined` says that all pairs fit equally well, and `overflowed` that some could not be evaluated.
+    `undetermined` says that every pair fits exactly, and `overflowed` that some could not be evaluated.
     """
     return F.arrow_udf(_search, _RESULT_TYPE)(values)
 

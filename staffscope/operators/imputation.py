@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staffscope.functions.names import all_quoted, column, quoted
 from staffscope.operators.joins import attach_summary
 from staffscope.operators.quantiles import approximate_quantiles, exact_quantiles
-from staffscope.workspace import checkpoint_with_totals
+from staffscope.workspace import materialize_with_totals
 
 
 def _fully_labelled(groups: Sequence[str]) -> Column:
@@ -39,12 +39,12 @@ def impute_global_median(
 ) -> DataFrame:
     """Fill nulls with the median of the whole column, or of each dataset that `by` tells apart.
 
-    The table is checkpointed, since the medians and the fill both read it. That pass also shows which
+    The table is materialized, since the medians and the fill both read it. That pass also shows which
     measures have gaps at all; the others need no median.
     """
     if not measures:
         return df
-    stored, counts = checkpoint_with_totals(
+    stored, counts = materialize_with_totals(
         df, _rows=F.count("*"), **{name: F.count(column(name)) for name in measures}
     )
     gapped = [name for name in measures if 0 < counts[name] < counts["_rows"]]
@@ -72,7 +72,7 @@ def trace_imputation(df: DataFrame, groups: Sequence[str], measure: str, approxi
             "_group_donors": F.count(column(measure)).over(Window.partitionBy(*all_quoted(groups))),
         }
     )
-    stored, counts = checkpoint_with_totals(impute_group_median(marked, groups, [measure]), rows=F.count("*"))
+    stored, counts = materialize_with_totals(impute_group_median(marked, groups, [measure]), rows=F.count("*"))
     overall = _medians(stored, [], measure, counts["rows"], approximate).toDF("_global_donors", "_global_median")
     has_value = f"{quoted(measure)} IS NOT NULL"
     traced = attach_summary(stored, overall, []).withColumns(

@@ -7,17 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffscope.functions.dates import event_date, month_number, month_start
+from staffscope.functions.dates import event_date, event_year, month_number, month_start
 from staffscope.operators.forecasting.model import Model
 from staffscope.operators.forecasting.selection import TREND_MODELS, forecast_selected, select_models
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, SeriesSpec, build_series, gather_points
-from staffscope.operators.joins import filter_in, join_lookup
-from staffscope.operators.preparation import AllowList, count_reports, dated_reports
+from staffscope.operators.joins import join_lookup
+from staffscope.operators.preparation import AllowList, count_reports, keep_listed
 from staffscope.operators.ranking import top_per_group
 from staffscope.operators.regression.moments import RegressionSpec
 from staffscope.operators.regression.one_way import fit_regression
-from staffscope.operators.tables import evaluate_once
-from staffscope.workspace import checkpoint
+from staffscope.operators.tables import drop_incomplete, evaluate_once, stack_results
 
 MONTHLY_REPORTS = SeriesSpec(("health_authority",), "month", "reports", "predicted_reports")
 
@@ -89,25 +88,24 @@ def monthly_demand_forecast(case_reports: DataFrame, authorities: AllowList, hor
 def distinct_case_estimates(case_reports: DataFrame, authorities: AllowList) -> DataFrame:
     """Reports, and estimates of distinct cases and authorities, per year and for 'all' years.
 
-    The yearly sketches are merged for the overall row, so the reports are read once and no case id is shuffled.
+    Cases are sketched per year and raw spelling first, so the reports are read once and none reaches the join.
     """
-    reports = filter_in(dated_reports(case_reports), "health_authority", authorities)
-    yearly = checkpoint(
-        reports.groupBy(F.expr("string(year(reported_on)) AS period")).agg(
-            F.count("*").alias("report_count"),
-            F.theta_sketch_agg("case_id", _SKETCH_BITS).alias("cases"),
-            F.theta_sketch_agg(F.xxhash64("health_authority"), _SKETCH_BITS).alias("authorities"),
-        )
+    dated = evaluate_once(case_reports, {"year": event_year(F.col("reported_date"))})
+    by_spelling = (
+        drop_incomplete(dated, ["year", "ha"])
+        .groupBy("year", "ha")
+        .agg(F.count("*").alias("reports"), F.theta_sketch_agg("case_id", _SKETCH_BITS).alias("cases"))
     )
-    overall = yearly.selectExpr(
-        "'all' AS period",
-        "coalesce(sum(report_count), 0) AS report_count",
-        f"theta_union_agg(cases, {_SKETCH_BITS}) AS cases",
-        f"theta_union_agg(authorities, {_SKETCH_BITS}) AS authorities",
+    periods = keep_listed(by_spelling, "ha", authorities).selectExpr(
+        "explode(array(string(year), 'all')) AS period", "reports", "cases", "xxhash64(health_authority) AS authority"
     )
-    return yearly.unionByName(overall).selectExpr(
-        "period",
-        "report_count",
-        "theta_sketch_estimate(cases) AS case_estimate",
-        "theta_sketch_estimate(authorities) AS authority_estimate",
+    even_without_reports = case_reports.sparkSession.sql("SELECT 'all' AS period, 0L AS reports")
+    return (
+        stack_results([periods, even_without_reports])
+        .groupBy("period")
+        .agg(
+            F.sum("reports").alias("report_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("cases", _SKETCH_BITS)).alias("case_estimate"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("authority", _SKETCH_BITS)).alias("authority_estimate"),
+        )
     )

@@ -17,7 +17,7 @@ from staffscope.functions.numbers import number_or_zero, ratio, round_estimate
 from staffscope.functions.text import normalize_label
 from staffscope.operators.joins import filter_in, join_lookup
 from staffscope.operators.tables import count_events, evaluate_once, filter_equals, sum_measures, unpivot_long
-from staffscope.workspace import checkpoint_with_totals
+from staffscope.workspace import materialize_with_totals
 
 AllowList = DataFrame | Collection[str]
 
@@ -84,7 +84,7 @@ def base_period_ratios(headcounts: DataFrame, population: DataFrame, base_year:
         .agg(F.max_by("population_total", "spelling").alias("base_population"))
         .where("base_population != 0")
     )
-    ratios, found = checkpoint_with_totals(
+    ratios, found = materialize_with_totals(
         join_lookup(headcounts, bases, ["health_authority"]).selectExpr("*", "headcount / base_population AS ratio"),
         rows=F.count("*"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staffscope.functions.names import all_quoted, quoted
 from staffscope.operators.joins import attach_summary
-from staffscope.workspace import checkpoint_with_totals
+from staffscope.workspace import materialize_with_totals
 
 VALUES_PER_TASK = 250_000
 
@@ -36,7 +36,7 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group with values: `value_count` and one linearly interpolated quantile per name in `quantiles`.
 
-    Values must be finite or null. `df` is read several times, so checkpoint it if it is costly; pass its
+    Values must be finite or null. `df` is read several times, so materialize it if it is costly; pass its
     `row_count` if that is known, which spares small tables the scan that sizes their groups.
     """
     values = df.selectExpr(*all_quoted(keys), f"double({quoted(value)}) AS _value").where("_value IS NOT NULL")
@@ -78,7 +78,7 @@ def _ranges_of_large_groups(
     ranges = sizes.selectExpr("*", *unbounded)
     values_left = None
     while True:
-        ranges, found = checkpoint_with_totals(ranges, groups=F.count("*"), largest=F.max("_size"))
+        ranges, found = materialize_with_totals(ranges, groups=F.count("*"), largest=F.max("_size"))
         if not found["groups"]:
             return None
         if keys and found["groups"] <= _BROADCAST_RANGES:

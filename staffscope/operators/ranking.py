@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffscope.functions.names import all_quoted, quoted
 from staffscope.operators.joins import join_lookup
-from staffscope.workspace import checkpoint
+from staffscope.workspace import materialize
 
 
 def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str, count_as: str | None = None) -> DataFrame:
@@ -20,11 +20,13 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str, count_as: st
     """
     if not keys:
         return df.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else df
-    others = ", ".join(quoted(name) for name in df.columns if name not in keys)
+    order, others = quoted(order_by), [name for name in df.columns if name not in (*keys, order_by)]
     first = df.groupBy(*all_quoted(keys)).agg(
-        F.expr(f"min_by(struct({others}), {quoted(order_by)}) AS _first"), F.expr("count(*) AS _rows")
+        F.expr(f"min({order}) AS {order}"),
+        F.expr(f"min_by(struct({', '.join(all_quoted(others))}), {order}) AS _first"),
+        F.expr("count(*) AS _rows"),
     )
-    kept = [quoted(name) if name in keys else f"_first.{quoted(name)} AS {quoted(name)}" for name in df.columns]
+    kept = [f"_first.{quoted(name)}" if name in others else quoted(name) for name in df.columns]
     return first.selectExpr(*kept, *([f"_rows AS {quoted(count_as)}"] if count_as else []))
 
 
@@ -38,11 +40,11 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_by: str, name: str) ->
     """Number all rows of each group from 1 by `order_by`, however large the group.
 
     A plain window would sort each group in one task. Here the rows are cut into ordered slices that are numbered
-    on their own, and each slice is offset by the sizes of the slices before it. The checkpoint pins the cuts,
+    on their own, and each slice is offset by the sizes of the slices before it. Materializing pins the cuts,
     which come from a sample and could otherwise differ between the two reads.
     """
     groups = all_quoted(keys)
-    sliced = checkpoint(df.repartitionByRange(*groups, quoted(order_by)).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(df.repartitionByRange(*groups, quoted(order_by)).withColumn("_slice", F.spark_partition_id()))
     up_to_slice = Window.partitionBy(*groups).orderBy("_slice")
     offsets = (
         sliced.groupBy(*groups, "_slice")

@@ -24,7 +24,7 @@ from staffscope.operators.regression.moments import (
     weighted_sum,
 )
 from staffscope.operators.tables import drop_incomplete
-from staffscope.workspace import checkpoint, checkpoint_with_totals
+from staffscope.workspace import materialize, materialize_with_totals
 
 # Below this share of the target's variation, what is left unexplained is rounding noise from an exact fit.
 _EXACT_FIT = 1e-14
@@ -57,7 +57,7 @@ def fit_regression(panel: DataFrame, spec: RegressionSpec = POOLED) -> Regressio
         f"{filled} AS used_slopes",
         *[f"coalesce(double({quoted(name)}), 0D) AS x{i}" for i, name in enumerate(spec.variables)],
     )
-    regions = checkpoint(group_moments(rows, [*spec.by, spec.effect, "used_slopes"], size))
+    regions = materialize(group_moments(rows, [*spec.by, spec.effect, "used_slopes"], size))
 
     means = [f"mean{i}" for i in range(size)]
     totals = regions.groupBy(*groups, "used_slopes").agg(
@@ -73,7 +73,7 @@ def fit_regression(panel: DataFrame, spec: RegressionSpec = POOLED) -> Regressio
     complete = patterns.where(f"fullest.used_slopes = offered AND fullest.row_count >= {spec.min_rows}").selectExpr(
         *groups, "fullest.*", *[f"fullest.{entry(i, i)} AS scale{i}" for i in range(size)]
     )
-    models, found = checkpoint_with_totals(_with_error_terms(solve_slopes(complete, size - 1), spec), models=F.count("*"))
+    models, found = materialize_with_totals(_with_error_terms(solve_slopes(complete, size - 1), spec), models=F.count("*"))
     region_means = regions.select(*groups, quoted(spec.effect), "used_slopes", "n", *means)
     return RegressionFit(spec, models, region_means, model_count=found["models"])
 
@@ -181,7 +181,7 @@ class RegressionFit:
         """One row per fitted group: residual quantiles and error, R squared and the F test against the mean alone."""
         spec, groups = self.spec, all_quoted(self.spec.by)
         target = quoted(spec.target)
-        residuals, found = checkpoint_with_totals(
+        residuals, found = materialize_with_totals(
             self.fitted_rows(panel).selectExpr(
                 *groups, f"{target} AS actual", f"{target} - {quoted(spec.prediction)} AS residual"
             ),

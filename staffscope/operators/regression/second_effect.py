@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.operators.joins import join_lookup
-from staffscope.workspace import checkpoint_with_totals
+from staffscope.workspace import materialize_with_totals
 
 # Ship this module's functions with the task, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +109,7 @@ def _solve_iteratively(cells: DataFrame, levels: DataFrame, scales: list[float])
 
     def stored(state: DataFrame, product: str) -> tuple[DataFrame, list[float]]:
         sums = {f"sum{i}": F.expr(f"sum({product.format(i=i)})") for i in variables}
-        state, found = checkpoint_with_totals(state, **sums)
+        state, found = materialize_with_totals(state, **sums)
         return state, [found[name] for name in sums]
 
     def updated(state: DataFrame, factors: list[float], **formulas: str) -> DataFrame:

@@ -11,7 +11,7 @@ from staffscope.operators.regression.moments import POOLED, RegressionSpec, entr
 from staffscope.operators.regression.one_way import regression_frame
 from staffscope.operators.regression.second_effect import MAX_DIRECT_LEVELS, level_effects
 from staffscope.operators.tables import drop_incomplete
-from staffscope.workspace import checkpoint, checkpoint_with_totals
+from staffscope.workspace import materialize, materialize_with_totals
 
 
 def two_way_residuals(
@@ -34,7 +34,7 @@ def two_way_residuals(
         *[f"double({quoted(name)}) AS x{i}" for i, name in enumerate(spec.variables)],
     )
     products = {entry(i, j): F.sum(entry(i, j)) for i, j in pairs(size)}
-    units, within = checkpoint_with_totals(group_moments(rows, ["unit"], size), rows=F.sum("n"), **products)
+    units, within = materialize_with_totals(group_moments(rows, ["unit"], size), rows=F.sum("n"), **products)
     if (within["rows"] or 0) < spec.min_rows:
         return _with_predictions(rows.where("false"), panel.columns, spec, "double(NULL)")
 
@@ -42,7 +42,7 @@ def two_way_residuals(
     cell_means = rows.groupBy("unit", "level").agg(
         F.expr("count(*) AS n"), *[F.expr(f"avg(x{i}) AS cell_mean{i}") for i in variables]
     )
-    cells = checkpoint(join_lookup(cell_means, unit_means, ["unit"]))
+    cells = materialize(join_lookup(cell_means, unit_means, ["unit"]))
     levels = cells.groupBy("level").agg(
         F.expr("sum(n) AS level_n"), *[F.expr(f"sum(n * (cell_mean{i} - mean{i})) AS total{i}") for i in variables]
     )

@@ -19,7 +19,7 @@ from staffscope.plans.clean import QUALITY_REPORT
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.quality_report import write_quality_json
-from staffscope.workspace import checkpoint, checkpoint_with_totals
+from staffscope.workspace import materialize, materialize_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +35,12 @@ def clean_manifest_table(entries: DataFrame, files: DataFrame, folder: str, repo
     An entry or line that can't be used is reported with its reason and stops nothing; an empty manifest fails.
     """
     out = OutputFolder(entries.sparkSession, folder, "parquet")
-    layouts, found = checkpoint_with_totals(
+    layouts, found = materialize_with_totals(
         datasets.dataset_layouts(datasets.resolve_entries(entries, files)).drop("header", "snake_names"),
         entries=F.count("*"),
         skipped=F.count("skip_reason"),
     )
-    lines = checkpoint(datasets.dataset_lines(layouts, files))
+    lines = materialize(datasets.dataset_lines(layouts, files))
     records = datasets.dataset_records(lines)
     rejected = rejected_lines(lines).select("entry_id", "file_id", "line_no", "raw_text", "reason")
 

@@ -11,7 +11,7 @@ from staffscope.operators.regression.one_way import RegressionFit, fit_regressio
 from staffscope.operators.tables import project
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
-from staffscope.workspace import checkpoint
+from staffscope.workspace import materialize
 
 COEFFICIENTS = "reports/regression_coefficients"
 FIT_STATISTICS = "reports/regression_fit_statistics"
@@ -74,7 +74,7 @@ def _publish_regression(panel: DataFrame, out: OutputFolder) -> None:
 
 
 def _publish_forecast(panel: DataFrame, out: OutputFolder, horizon: int) -> None:
-    selection = checkpoint(select_models(build_series(panel)))
+    selection = materialize(select_models(build_series(panel)))
     in_parallel(
         out.spark,
         lambda: out.write(FORECAST, forecast_selected(selection, horizon=horizon)),

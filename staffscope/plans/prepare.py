@@ -16,7 +16,7 @@ from staffscope.session import in_parallel
 from staffscope.sources import files
 from staffscope.sources.outputs import OutputFolder, read_any
 from staffscope.sources.tables import table_path
-from staffscope.workspace import checkpoint
+from staffscope.workspace import materialize
 
 POPULATION = "prepared/population"
 WORKFORCE = "prepared/workforce"
@@ -66,15 +66,19 @@ class RawSources:
         return raw.select(*[parsers[kind](raw, column).alias(column) for column, kind in SOURCE_SCHEMAS[name].items()])
 
 
+def _in_published_order(table: DataFrame, *keys: str) -> DataFrame:
+    """Sorted by key. A key's rows share a file and follow their raw spelling, which decides the one cleaning keeps."""
+    return table.repartitionByRange(*keys).sortWithinPartitions(*keys, "spelling").drop("spelling")
+
+
 def publish_population(out: OutputFolder, population: DataFrame) -> DataFrame:
-    """Write the population table. Rows of one key are in order of spelling, which decides the one cleaning keeps."""
-    return out.write(POPULATION, sort_rows(population, ["year", "health_authority", "spelling"]).drop("spelling"))
+    """Write the population table."""
+    return out.write(POPULATION, _in_published_order(population, "year", "health_authority"))
 
 
 def publish_workforce(out: OutputFolder, workforce: DataFrame) -> DataFrame:
-    """Write the workforce table, ordered like the population table that it rests on."""
-    ordered = sort_rows(workforce, ["year", "health_authority", "profession_name", "spelling"])
-    return out.write(WORKFORCE, ordered.drop("spelling"))
+    """Write the workforce table."""
+    return out.write(WORKFORCE, _in_published_order(workforce, "year", "health_authority", "profession_name"))
 
 
 def publish_demand(out: OutputFolder, demand: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def prepare_sources(sources: RawSources, out: OutputFolder) -> None:
     demographics, snapshot, case_reports, authorities = in_parallel(
         spark, *[lambda name=name: sources.read(spark, name) for name in SOURCE_SCHEMAS]
     )
-    population = checkpoint(preparation.prepare_population(demographics, authorities))
+    population = materialize(preparation.prepare_population(demographics, authorities))
     workforce = preparation.prepare_workforce(snapshot, population, authorities, sources.base_year)
     in_parallel(
         spark,

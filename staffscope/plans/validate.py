@@ -15,7 +15,7 @@ from staffscope.operators.tables import stack_results
 from staffscope.operators.validation import check_forecast, check_panel
 from staffscope.sources import files
 from staffscope.sources.outputs import read_any
-from staffscope.workspace import checkpoint_with_totals
+from staffscope.workspace import materialize_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def _judge(spark: SparkSession, panel_path: str, forecast_path: str | None, also
     if problems:
         return Verdict(problems)
 
-    rules, found = checkpoint_with_totals(
+    rules, found = materialize_with_totals(
         stack_results(check(tables[path]) for path, _, check in checks),
         broken=F.expr("array_join(sort_array(collect_list(IF(passed, NULL, concat(rule, ': ', violations)))), ';')"),
     )

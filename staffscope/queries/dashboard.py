@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from staffscope.layout import KEY_COLUMNS
 from staffscope.operators import dashboard, submissions
 from staffscope.operators.dashboard import Selection
+from staffscope.operators.forecasting.selection import auto_forecast
 from staffscope.operators.tables import drop_incomplete, stack_results
 from staffscope.plans.export import export_selection
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import read_table
+from staffscope.workspace import materialize
 
 CORE_PROFESSIONS = Selection(professions=("Physiotherapists", "Pharmacists", "Dietitians"), years=(2010, 2024))
 
@@ -61,7 +63,13 @@ def supply_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' history followed by its latest submitted forecast band, for one chart."""
     latest = submissions.latest_issue(read_table(spark, data_dir, "submitted_forecasts"))
-    return submissions.history_with_forecast(_panel(spark, data_dir), latest)
+    return dashboard.history_with_forecast(_panel(spark, data_dir), latest)
+
+
+def history_with_auto_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' history followed by the band of its automatic forecast, for one chart."""
+    panel = _panel(spark, data_dir)
+    return dashboard.history_with_forecast(panel, materialize(auto_forecast(panel)))
 
 
 def export_filtered_panel(

@@ -13,7 +13,7 @@ from staffscope.operators.forecasting.weight_search import DEFAULT_ALPHA, DEFAUL
 from staffscope.plans.model import DIAGNOSTICS, FORECAST
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import read_table
-from staffscope.workspace import checkpoint
+from staffscope.workspace import materialize
 
 COVERAGE_REPORT = "reports/interval_coverage"
 COVERAGE_CUTOFF = 2020
@@ -118,7 +118,7 @@ def interval_coverage_backtest(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: int = COVERAGE_CUTOFF
 ) -> DataFrame:
     """Whether later observations fell inside the intervals forecast at `cutoff`; publishes the share per step."""
-    coverage = checkpoint(evaluation.interval_coverage(_series(spark, data_dir), cutoff))
+    coverage = materialize(evaluation.interval_coverage(_series(spark, data_dir), cutoff))
     OutputFolder.at(spark, output).write(COVERAGE_REPORT, evaluation.coverage_by_step(coverage))
     return coverage
 

@@ -10,7 +10,7 @@ from staffscope.operators.tables import stack_results
 from staffscope.plans import prepare
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import allow_list, read_table
-from staffscope.workspace import checkpoint
+from staffscope.workspace import materialize
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def prepare_workforce(spark: SparkSession, data_dir: str, output: str | None = N
     """Publish yearly practitioner estimates: one year's headcount, scaled with each authority's population."""
     workforce = preparation.prepare_workforce(
         read_table(spark, data_dir, "practitioner_snapshot"),
-        checkpoint(_population(spark, data_dir)),
+        materialize(_population(spark, data_dir)),
         allow_list(spark, data_dir),
     )
     return prepare.publish_workforce(OutputFolder.at(spark, output), workforce)

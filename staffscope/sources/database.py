@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffscope.errors import InputError, require_columns
 from staffscope.sources import files
-from staffscope.workspace import checkpoint_with_totals
+from staffscope.workspace import materialize_with_totals
 
 # Ship this module's functions with the task, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,7 +79,7 @@ def _read_sqlite(
         require_columns(names, [partition_on], "The query's result")
 
     databases = spark.createDataFrame(pa.table({"path": paths})).repartition(len(paths))
-    profiles, widest = checkpoint_with_totals(
+    profiles, widest = materialize_with_totals(
         databases.mapInArrow(
             partial(_profile, subquery, names, partition_on), "path string, low bigint, high bigint, classes array<int>"
         ),

@@ -46,9 +46,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def allow_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from staffscope.session import in_parallel
 from staffscope.sources.stored import KeyedTable, Ledger
 from staffscope.sources.tables import SCHEMAS
 from staffscope.streaming.job import FeedJob
+from staffscope.workspace import cached
 
 
 class LatestRevisions(FeedJob):
@@ -55,12 +56,9 @@ class ForecastChecks(FeedJob):
         return with_broken_rules(feed)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            self.published.append(rows.where("size(broken_rules) = 0").drop("broken_rules"), batch)
-            self.quarantine.append(rows.where("size(broken_rules) > 0"), batch)
-        finally:
-            rows.unpersist()
+        with cached(rows) as checked:
+            self.published.append(checked.where("size(broken_rules) = 0").drop("broken_rules"), batch)
+            self.quarantine.append(checked.where("size(broken_rules) > 0"), batch)
 
     def result(self) -> DataFrame:
         """Per issue year: lines published, lines held back, and rules broken."""

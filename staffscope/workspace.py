@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,17 +36,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, so that several readers don't each recompute it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a table in the shared folder, which cuts its lineage and lets several readers share it.
+
+    Unlike `DataFrame.checkpoint`, a Parquet table lets each reader skip columns, and gives joins its true size.
+    """
+    folder = new_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def checkpoint_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `df` and evaluate whole-table aggregates in the same pass.
+def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `df` and evaluate whole-table aggregates in the same pass.
 
     The totals are gathered in the job's last stage, where Spark counts a retried task only once.
     """
     observation = Observation()
-    stored = checkpoint(df.observe(observation, *[total.alias(name) for name, total in totals.items()]))
+    stored = materialize(df.observe(observation, *[total.alias(name) for name, total in totals.items()]))
     return stored, observation.get
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute all of `df` and keep it on the executors for the length of a block; lost parts are recomputed."""
+    df.persist()
+    try:
+        df.count()
+        yield df
+    finally:
+        df.unpersist()

@@ -13,6 +13,7 @@ from staffscope.operators.forecasting.model import forecast_with
 from staffscope.operators.forecasting.series import SeriesSpec, build_series, holdout_size, model_input
 from staffscope.operators.forecasting.trend import LINEAR, QUADRATIC
 from staffscope.queries import forecasting as queries
+from staffscope.queries.dashboard import history_with_auto_forecast
 from tests import by_hand
 from tests.support import PANEL_SCHEMA, assert_same_rows, expected_forecast, searched_weights
 
@@ -90,6 +91,10 @@ class TestSelectionRules:
         forecast = selection.auto_forecast(panel_of(spark, [0.1 * step for step in range(15)], [7.3] * 9))
         assert {row.selected_model for row in forecast.collect()} == {"linear"}
 
+    def test_the_default_weights_stand_when_no_pair_fits_better(self, spark):
+        row = first_step(spark, HOLT, [1, 2, 3, 4, 9], ("fit.alpha", "fit.beta", "fit.warnings"))
+        assert (row.alpha, row.beta, row.warnings) == (0.3, 0.1, [])
+
     def test_a_warning_costs_the_win(self, spark):
         class Doubtful(Holt):
             def warnings(self, fit):
@@ -157,6 +162,16 @@ class TestAgainstSeriesBySeries:
         assert {row.selected_model for row in forecast} == {"linear", "quadratic", "holt_winters"}
         assert_same_rows(forecast, expected_forecast(spark, panel_rows))
 
+    def test_history_with_auto_forecast(self, spark, any_dir, panel_rows):
+        band = [(*row[:2], "forecast", *row[2:6]) for row in expected_forecast(spark, panel_rows)]
+        forecast_series, history = by_hand.series_of(panel_rows), defaultdict(float)
+        for row in panel_rows:
+            key, supply = (row["region"], row["profession"]), row["workforce_supply"]
+            if key in forecast_series and row["year"] is not None:
+                history[*key, "history", row["year"]] += supply if by_hand.is_number(supply) else 0
+        expected = band + [(*point, supply, None, None) for point, supply in history.items()]
+        assert_same_rows(history_with_auto_forecast(spark, any_dir), expected)
+
     def test_forecast_without_profession(self, spark, any_dir, panel_rows):
         pooled = [row | {"profession": "Allied Health"} for row in panel_rows]
         assert_same_rows(queries.forecast_without_profession(spark, any_dir), expected_forecast(spark, pooled))
@@ -241,8 +256,8 @@ class TestAgainstSeriesBySeries:
         for key, (_, values) in by_hand.series_of(panel_rows).items():
             for stage, length in [("training_points", by_hand.training_length(len(values))), ("all_points", len(values))]:
                 errors = by_hand.smooth(values[:length], *by_hand.WEIGHT_GRID)[3]
-                if length >= 5 and np.ptp(errors) <= 1e-15 + 1e-10 * errors.min():
-                    expected.append((*key, stage, length, "warned", 1, "the data do not determine the weights"))
+                if length >= 5 and errors.max() <= 1e-15:
+                    expected.append((*key, stage, length, "warned", 1, "the series is exactly straight, so any weights fit"))
         assert expected
         assert_same_rows(queries.fit_warnings(spark, any_dir), expected)
 

@@ -175,7 +175,7 @@ class TestStoredTables:
         def rows(*values):
             return spark.createDataFrame(list(values), self.SCHEMA)
 
-        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"])
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], compact_every=4)
         first = [("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)]
         table.overwrite(rows(*first))
         table.upsert(rows(("a", 3), ("d", 1), (None, 2)), clear=rows(("a", 0), ("b", 0)))
@@ -183,7 +183,8 @@ class TestStoredTables:
         expected = [("a", 3), ("c", 1), ("d", 2), ("d", 3), (None, 2)]
         assert_same_rows(table.read(), expected)
 
-        table.compact()
+        table.upsert(rows(("b", 8)))
+        assert (tmp_path / "snapshots" / "batch=3").exists()
         table.upsert(rows(("b", 9)))
         assert_same_rows(table.read(), [*expected, ("b", 9)])
         assert_same_rows(table.read(before=1), first)
