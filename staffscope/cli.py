@@ -127,7 +127,8 @@ def _stream(out: OutputFolder, args: argparse.Namespace) -> None:
     if args.job in OTHER_STREAMS:
         job = OTHER_STREAMS[args.job](out.spark, out.root)
     elif args.authorities:
-        job = CASE_STREAMS[args.job](out.spark, out.root, read_any(out.spark, args.authorities).select("authority_name"))
+        authorities = read_any(out.spark, args.authorities).select("authority_name")
+        job = CASE_STREAMS[args.job](out.spark, out.root, authorities)
     else:
         raise InputError(f"The job {args.job} needs --authorities")
     job.start(args.feed, args.interval).awaitTermination()
@@ -162,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     source_options = ("sources", "base-year", "date-format", "rename")
-    command(_refresh, *source_options, "horizon", "skip-model").add_argument("--stop-after", choices=refresh.STAGE_NAMES)
+    refresh_command = command(_refresh, *source_options, "horizon", "skip-model")
+    refresh_command.add_argument("--stop-after", choices=refresh.STAGE_NAMES, help="end, as failed, after this stage")
+
     command(_prepare, *source_options)
     command(_clean, "report").add_argument("--manifest", help="a JSON manifest")
     command(_integrate)

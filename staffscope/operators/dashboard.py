@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,8 @@ def dimension_domains(panel: DataFrame, dimensions: Sequence[str] = LABEL_COLUMN
     labels = unpivot_long(panel, [], {name: name for name in dimensions}, "dimension", "member")
     members = number_rows(drop_incomplete(labels, ["member"]).distinct(), ["dimension"], "member", "sort_no")
     bounds = panel.agg(
-        F.min(column(time)).cast("string").alias(f"first_{time}"), F.max(column(time)).cast("string").alias(f"last_{time}")
+        F.min(column(time)).cast("string").alias(f"first_{time}"),
+        F.max(column(time)).cast("string").alias(f"last_{time}"),
     )
     periods = drop_incomplete(bounds.unpivot([], None, "dimension", "member"), ["member"])
     return members.unionByName(periods.selectExpr("*", "1L AS sort_no"))
@@ -65,7 +66,9 @@ def modelled_rows(panel: DataFrame) -> DataFrame:
     return drop_incomplete(panel, ["year", "region"]).where(is_finite(F.col("workforce_supply")))
 
 
-def trend_totals(panel: DataFrame, keys: Sequence[str] = ("year", "region"), value: str = "workforce_supply") -> DataFrame:
+def trend_totals(
+    panel: DataFrame, keys: Sequence[str] = ("year", "region"), value: str = "workforce_supply"
+) -> DataFrame:
     """The total of one measure per year and region."""
     return sum_measures(panel, keys, {value: column(value)})
 
@@ -78,7 +81,10 @@ def region_years(panel: DataFrame) -> DataFrame:
 
 
 def supply_vs_demand(panel: DataFrame) -> DataFrame:
-    """Yearly `supply` beside `demand`. The indicator adds once per row; pass `region_years` to add it once per region."""
+    """Yearly `supply` beside `demand`.
+
+    The indicator adds once per row; pass `region_years` to add it once per region.
+    """
     return sum_measures(panel, ["year"], {"supply": F.col("workforce_supply"), "demand": F.col("demand_indicator")})
 
 

@@ -43,13 +43,17 @@ _STATUS = """CASE kind
     ELSE 'unsupported_source' END"""
 
 
+def require_entries(entries: DataFrame) -> None:
+    """Fail on an empty manifest, which would otherwise replace good outputs with empty ones."""
+    if entries.isEmpty():
+        raise InputError("The manifest lists no datasets")
+
+
 def resolve_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Give each entry its `dataset` name, its `status`, and the `file_id` and `header` of its path's newest file.
 
-    Fails on an empty manifest. Only headers are shuffled, never file bodies.
+    Only headers are shuffled, never file bodies.
     """
-    if entries.isEmpty():
-        raise InputError("The manifest lists no datasets")
     version = F.struct("file_id", split_fields(header_line(F.col("body"))).alias("header"))
     newest = files.select("file_path", "file_id", version.alias("version")).groupBy("file_path")
     kinds = entries.selectExpr("*", f"lower(coalesce(source_kind, '{DEFAULT_SOURCE}')) AS kind")
@@ -131,7 +135,8 @@ def clean_datasets(records: DataFrame) -> DataFrame:
     """
     flags = [f"has_{name}" for name in KEY_COLUMNS]
     keyed = parse_cells(records).selectExpr("*", f"IF({' OR '.join(flags)}, NULL, line_no) AS own_key")
-    kept = dedupe_first(keyed.where("year IS NOT NULL OR NOT has_year"), ["entry_id", "own_key", *KEY_COLUMNS], "line_no")
+    dated = keyed.where("year IS NOT NULL OR NOT has_year")
+    kept = dedupe_first(dated, ["entry_id", "own_key", *KEY_COLUMNS], "line_no")
 
     has_a_label = " OR ".join(f"has_{name}" for name in LABEL_COLUMNS)
     labels_filled = " AND ".join(f"({name} IS NOT NULL OR NOT has_{name})" for name in LABEL_COLUMNS)
@@ -144,7 +149,9 @@ def clean_datasets(records: DataFrame) -> DataFrame:
 def _missing_counts(records: DataFrame, side: str) -> DataFrame:
     """Per entry, its row count and a map from column name to null cells; columns without nulls are absent."""
     canonical = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in PANEL_COLUMNS)
-    null_columns = f"concat(array_compact(array({canonical})), map_keys(map_filter(extras, (name, cell) -> cell IS NULL)))"
+    extra = "map_keys(map_filter(extras, (name, cell) -> cell IS NULL))"
+    null_columns = f"concat(array_compact(array({canonical})), {extra})"
+    # Each row leaves one mark per null cell, and one without a name by which the rows are counted.
     marks = records.selectExpr("entry_id", f"explode(array_append({null_columns}, NULL)) AS name")
     return (
         marks.groupBy("entry_id", "name")

@@ -68,15 +68,14 @@ def series_eligibility(panel: DataFrame, spec: SeriesSpec = SUPPLY) -> DataFrame
 def holdout_predictions(
     series: DataFrame, models: Mapping[str, Model], spec: SeriesSpec = SUPPLY, details: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One row per test point, with its `actual` value and each model's `<label>_prediction` from the training points."""
+    """One row per test point: its `actual` value, and each model's `<label>_prediction` from the training points."""
     tested = fit_candidates(series, list(models.values())).selectExpr(
         "*", "size(train) AS training_points", "posexplode(test) AS (place, point)"
     )
-    predictions = [
-        f"IF(training_points >= {model.min_points}, {model.prediction(training_fit(model), 'point.period', '(place + 1)')}, "
-        f"NULL) AS {label}_prediction"
-        for label, model in models.items()
-    ]
+    predictions = []
+    for label, model in models.items():
+        prediction = model.prediction(training_fit(model), "point.period", "(place + 1)")
+        predictions.append(f"IF(training_points >= {model.min_points}, {prediction}, NULL) AS {label}_prediction")
     return tested.selectExpr(
         *spec.key_columns,
         f"point.period AS {quoted(spec.time)}",
@@ -94,10 +93,15 @@ def backtest_candidates(series: DataFrame, spec: SeriesSpec = SUPPLY) -> DataFra
 
 
 def holdout_error_quantiles(
-    series: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], model: Model = LINEAR, spec: SeriesSpec = SUPPLY
+    series: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, float],
+    model: Model = LINEAR,
+    spec: SeriesSpec = SUPPLY,
 ) -> DataFrame:
     """Approximate quantiles of a model's absolute test errors, pooled over the series of each group."""
-    errors = holdout_predictions(series, {"model": model}, spec).selectExpr("*", "abs(actual - model_prediction) AS error")
+    predictions = holdout_predictions(series, {"model": model}, spec)
+    errors = predictions.selectExpr("*", "abs(actual - model_prediction) AS error")
     return approximate_quantiles(errors, by, "error", quantiles).withColumnRenamed("value_count", "error_count")
 
 
@@ -119,7 +123,8 @@ def rolling_origin_backtest(
         .selectExpr("*", *[f"{formula} AS {name}" for name, formula in fits.items()])
         .selectExpr(*spec.key_columns, "points", f"posexplode(arrays_zip({', '.join(fits)})) AS (origin, fits)")
     )
-    targets = origins.selectExpr("*", f"posexplode(slice(points, origin + {shortest + 1}, {horizon})) AS (place, target)")
+    next_points = f"slice(points, origin + {shortest + 1}, {horizon})"
+    targets = origins.selectExpr("*", f"posexplode({next_points}) AS (place, target)")
     predictions = ", ".join(
         f"'{model.name}', {model.prediction(f'fits.{training_fit(model)}', 'target.period', '(place + 1)')}"
         for model in models
@@ -197,7 +202,8 @@ def fit_warnings(series: DataFrame, spec: SeriesSpec = SUPPLY, model: Model = HO
 
     A fit has failed if its errors aren't finite, which takes it out of the selection.
     """
-    fitted = model.with_fit(fit_candidates(series.where(f"size(points) >= {model.min_points}"), [model]), "points", "fit")
+    long_enough = series.where(f"size(points) >= {model.min_points}")
+    fitted = model.with_fit(fit_candidates(long_enough, [model]), "points", "fit")
     attempts = ", ".join(
         f"""named_struct(
             'fitted_on', '{stage}',

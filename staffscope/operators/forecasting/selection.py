@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.functions.arrays import bind, finite, interpolated_quantile, root_mean_square
+from staffscope.functions.arrays import finite, interpolated_quantile, root_mean_square
 from staffscope.functions.distributions import INTERVAL_LEVEL
 from staffscope.functions.names import quoted
 from staffscope.operators.forecasting.holt import HOLT
@@ -47,7 +47,11 @@ def _final_fit(model: Model) -> str:
 
 
 def _with_fits(
-    series: DataFrame, models: Sequence[Model], points: str, wanted: Callable[[Model], str], into: Callable[[Model], str]
+    series: DataFrame,
+    models: Sequence[Model],
+    points: str,
+    wanted: Callable[[Model], str],
+    into: Callable[[Model], str],
 ) -> DataFrame:
     """Fit each family of models once, and only on the rows where one of its models is `wanted`."""
     for family in dict.fromkeys(model.family for model in models):
@@ -83,20 +87,21 @@ def _trial(model: Model) -> str:
 
 def score_candidates(fitted: DataFrame, models: Sequence[Model] = ALL_MODELS) -> DataFrame:
     """Add `candidates`, an array with each model's errors and score. A fit that failed is simply absent."""
-    penalty = f"IF(size(trial.warnings) > 0, {WARNING_PENALTY!r}D, 0D)"
-    scored = bind(
-        "rmse",
-        root_mean_square("trial.errors"),
-        f"""named_struct(
-            'model', trial.model,
-            'errors', trial.errors,
-            'warnings', trial.warnings,
-            'holdout_rmse', IF(holdout_points > 0, rmse, NULL),
-            'penalty', {penalty},
-            'score', rmse + {penalty})""",
+    trials = fitted.selectExpr("*", f"array({', '.join(map(_trial, models))}) AS _trials")
+    measured = trials.selectExpr(
+        "*",
+        f"transform(_trials, trial -> {root_mean_square('trial.errors')}) AS _rmse",
+        f"transform(_trials, trial -> IF(size(trial.warnings) > 0, {WARNING_PENALTY!r}D, 0D)) AS _penalty",
     )
-    trials = f"array({', '.join(map(_trial, models))})"
-    return fitted.selectExpr("*", f"filter(transform({trials}, trial -> {scored}), c -> {finite('c.score')}) AS candidates")
+    scored = """transform(_trials, (trial, i) -> named_struct(
+        'model', trial.model,
+        'errors', trial.errors,
+        'warnings', trial.warnings,
+        'holdout_rmse', IF(holdout_points > 0, _rmse[i], NULL),
+        'penalty', _penalty[i],
+        'score', _rmse[i] + _penalty[i]))"""
+    usable = f"filter({scored}, candidate -> {finite('candidate.score')})"
+    return measured.selectExpr("* EXCEPT (_trials, _rmse, _penalty)", f"{usable} AS candidates")
 
 
 def select_best_model(scored: DataFrame) -> DataFrame:
@@ -148,9 +153,8 @@ def widen_interval(ahead: DataFrame) -> DataFrame:
 
 
 def clamp_forecast(banded: DataFrame) -> DataFrame:
-    """Floor the forecast and its bounds at zero, keeping the bounds around it."""
-    floored = {"expected": "greatest(expected, 0D)", "lower": "greatest(lower, 0D)", "upper": "greatest(upper, expected, 0D)"}
-    return banded.withColumns({name: F.expr(formula) for name, formula in floored.items()})
+    """Floor the forecast and its bounds at zero, which keeps their order."""
+    return banded.withColumns({name: F.expr(f"greatest({name}, 0D)") for name in ("expected", "lower", "upper")})
 
 
 def forecast_selected(
@@ -183,10 +187,15 @@ def forecast_selected(
     )
 
 
-def model_diagnostics(selection: DataFrame, spec: SeriesSpec = SUPPLY, models: Sequence[Model] = ALL_MODELS) -> DataFrame:
+def model_diagnostics(
+    selection: DataFrame, spec: SeriesSpec = SUPPLY, models: Sequence[Model] = ALL_MODELS
+) -> DataFrame:
     """One row per series and candidate of `select_models`, with its scores; only the winner has a calibration."""
     residuals = _for_model("c.model", models, lambda model: model.residuals(training_fit(model), "train"))
-    described = f"named_struct('candidate', c, 'insample_rmse', {root_mean_square(residuals)}, 'selected', c.model = winner.model)"
+    described = f"""named_struct(
+        'candidate', c,
+        'insample_rmse', {root_mean_square(residuals)},
+        'selected', c.model = winner.model)"""
     return selection.selectExpr("*", f"inline(transform(candidates, c -> {described}))").selectExpr(
         *spec.key_columns,
         "candidate.model",

@@ -90,7 +90,9 @@ def holdout_split(series: DataFrame) -> DataFrame:
 
 def labelled_points(series: DataFrame, spec: SeriesSpec = SUPPLY) -> DataFrame:
     """One row per point, with its `point_no` from 1 and the `split` it falls in, 'train' or 'test'."""
-    points = holdout_split(series).selectExpr("*", "size(train) AS training_points", "posexplode(points) AS (place, point)")
+    points = holdout_split(series).selectExpr(
+        "*", "size(train) AS training_points", "posexplode(points) AS (place, point)"
+    )
     return points.selectExpr(
         *spec.key_columns,
         f"point.period AS {quoted(spec.time)}",

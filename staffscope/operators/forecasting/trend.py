@@ -15,20 +15,18 @@ from staffscope.functions.arrays import bind, running, sum_of_squares
 from staffscope.functions.distributions import t_critical
 from staffscope.operators.forecasting.model import Model
 
-# The sums that determine the fit, and each point's term in them. Time u counts from the first period.
-_TERMS = {
-    "n": "1D",
-    "u": "item.u",
-    "u2": "item.u * item.u",
-    "u3": "item.u * item.u * item.u",
-    "u4": "item.u * item.u * item.u * item.u",
-    "y": "item.y",
-    "uy": "item.u * item.y",
-    "u2y": "item.u * item.u * item.y",
-}
-_NO_SUMS = "named_struct(" + ", ".join(f"'{name}', 0D" for name in _TERMS) + ")"
-_ADD_POINT = "named_struct(" + ", ".join(f"'{name}', state.{name} + {term}" for name, term in _TERMS.items()) + ")"
+# The fit is determined by sums of powers of u, the time since the first period, alone and times the value y.
 _FROM_FIRST_PERIOD = "transform(fitted, p -> named_struct('u', double(p.period) - fitted[0].period, 'y', p.value))"
+_NO_SUMS = "named_struct('n', 0D, 'u', 0D, 'u2', 0D, 'u3', 0D, 'u4', 0D, 'y', 0D, 'uy', 0D, 'u2y', 0D)"
+_ADD_POINT = """named_struct(
+    'n', state.n + 1,
+    'u', state.u + item.u,
+    'u2', state.u2 + item.u * item.u,
+    'u3', state.u3 + item.u * item.u * item.u,
+    'u4', state.u4 + item.u * item.u * item.u * item.u,
+    'y', state.y + item.y,
+    'uy', state.uy + item.u * item.y,
+    'u2y', state.u2y + item.u * item.u * item.y)"""
 
 # Sums of products about the means, for u, w = u^2 and y.
 _CENTRED = """named_struct(
@@ -72,8 +70,9 @@ class Trend(Model):
         """Each term's value at `period`, its coefficient and its sum of squares."""
         distance = f"({period} - {fit}.centre)"
         bend = f"({distance} * ({distance} - {fit}.skew) - {fit}.distance_squares / {fit}.n)"
-        terms = [(distance, f"{fit}.slope", f"{fit}.distance_squares"), (bend, f"{fit}.curvature", f"{fit}.bend_squares")]
-        return terms[: self.degree]
+        line_term = (distance, f"{fit}.slope", f"{fit}.distance_squares")
+        curve_term = (bend, f"{fit}.curvature", f"{fit}.bend_squares")
+        return [line_term, curve_term][: self.degree]
 
     def _degrees_of_freedom(self, fit: str) -> str:
         return f"({fit}.n - {self.degree + 1})"

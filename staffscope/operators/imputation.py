@@ -50,8 +50,9 @@ def impute_global_median(
     gapped = [name for name in measures if 0 < counts[name] < counts["_rows"]]
     if not gapped:
         return stored
-    cells = f"posexplode(array({', '.join(all_quoted(gapped))})) AS (_measure, _cell)"
-    medians = _medians(stored.selectExpr(*all_quoted(by), cells), [*by, "_measure"], "_cell", counts["_rows"], approximate)
+    one_per_row = f"posexplode(array({', '.join(all_quoted(gapped))})) AS (_measure, _cell)"
+    cells = stored.selectExpr(*all_quoted(by), one_per_row)
+    medians = _medians(cells, [*by, "_measure"], "_cell", counts["_rows"], approximate)
     fills = [f"_median{place}" for place in range(len(gapped))]
     side_by_side = medians.groupBy(*all_quoted(by)).agg(
         *[F.expr(f"max(IF(_measure = {place}, median, NULL)) AS {fill}") for place, fill in enumerate(fills)]

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staffscope.functions.names import column
 from staffscope.functions.text import strip
@@ -59,7 +58,9 @@ def fanout_keys(workforce: DataFrame, covariates: Mapping[str, DataFrame]) -> Da
 
     Counts are multiplied instead of rows, so the check stays cheap even when the join itself would explode.
     """
-    counted = {f"{name}_rows": count_events(table, COVARIATE_KEYS, f"{name}_rows") for name, table in covariates.items()}
+    counted = {
+        f"{name}_rows": count_events(table, COVARIATE_KEYS, f"{name}_rows") for name, table in covariates.items()
+    }
     joined = join_covariates(count_events(workforce, KEY_COLUMNS, "workforce_rows"), list(counted.values()))
     product = " * ".join(["workforce_rows", *[f"greatest({rows}, 1)" for rows in counted]])
     return joined.fillna(0, list(counted)).selectExpr("*", f"{product} AS panel_rows").where("panel_rows > 1")

@@ -45,14 +45,20 @@ def supply_gaps(
     selection = select_models(series.where("last_residents > 0"), models)
     forecast = forecast_selected(selection, horizon=horizon, models=models, details=(needed,))
     return forecast.where("needed_supply IS NOT NULL").selectExpr(
-        "region", "profession", "year", "predicted_supply", "needed_supply", "needed_supply - predicted_supply AS shortfall"
+        "region",
+        "profession",
+        "year",
+        "predicted_supply",
+        "needed_supply",
+        "needed_supply - predicted_supply AS shortfall",
     )
 
 
 def largest_shortfalls(gaps: DataFrame, count: int = 10) -> DataFrame:
     """The regions with the largest shortfall per profession and year; differences beyond four decimals are ties."""
     size = F.round("shortfall", 4)
-    ranked = top_per_group(gaps.where(size > 0), ["profession", "year"], [size.desc(), F.col("region")], count, "rank_no")
+    largest_first = [size.desc(), F.col("region")]
+    ranked = top_per_group(gaps.where(size > 0), ["profession", "year"], largest_first, count, "rank_no")
     return ranked.select("profession", "year", "rank_no", "region", "shortfall")
 
 

@@ -20,7 +20,7 @@ COLLINEARITY_LIMIT = 1e-9
 
 @dataclass(frozen=True)
 class RegressionSpec:
-    """Regress `target` on `time`, the `covariates` and one effect per `effect` value, separately for each `by` group."""
+    """Regress `target` on `time`, the `covariates` and one effect per `effect` value, per `by` group."""
 
     target: str = "workforce_supply"
     time: str = "year"

@@ -73,7 +73,8 @@ def fit_regression(panel: DataFrame, spec: RegressionSpec = POOLED) -> Regressio
     complete = patterns.where(f"fullest.used_slopes = offered AND fullest.row_count >= {spec.min_rows}").selectExpr(
         *groups, "fullest.*", *[f"fullest.{entry(i, i)} AS scale{i}" for i in range(size)]
     )
-    models, found = materialize_with_totals(_with_error_terms(solve_slopes(complete, size - 1), spec), models=F.count("*"))
+    solved = _with_error_terms(solve_slopes(complete, size - 1), spec)
+    models, found = materialize_with_totals(solved, models=F.count("*"))
     region_means = regions.select(*groups, quoted(spec.effect), "used_slopes", "n", *means)
     return RegressionFit(spec, models, region_means, model_count=found["models"])
 
@@ -133,7 +134,8 @@ class RegressionFit:
             'term', IF({is_baseline}, 'intercept', concat({spec.effect + ":"!r}, {effect})),
             'estimate', gap{target} - {weighted_sum(offsets)},
             'std_error', sqrt(variance * (mean_variance + {slope_variance(offsets)})))"""
-        terms = gaps.selectExpr("*", f"inline(array_prepend(IF({is_baseline}, {self._slope_terms()}, array()), {own_term}))")
+        slopes_once = f"IF({is_baseline}, {self._slope_terms()}, array())"
+        terms = gaps.selectExpr("*", f"inline(array_prepend({slopes_once}, {own_term}))")
         t_value = F.expr("try_divide(estimate, std_error)")
         return terms.select(
             *all_quoted(spec.by),
@@ -157,7 +159,8 @@ class RegressionFit:
         joined = self._with_models(join_lookup(rows, fitted_regions, keys, how), how)
         offsets = [f"offset{i}" for i in range(len(spec.slopes))]
         centred = joined.selectExpr(
-            "*", *[f"IF({_is_used(i)}, {quoted(name)} - mean{i}, 0D) AS offset{i}" for i, name in enumerate(spec.slopes)]
+            "*",
+            *[f"IF({_is_used(i)}, {quoted(name)} - mean{i}, 0D) AS offset{i}" for i, name in enumerate(spec.slopes)],
         )
         if not keep_unscored:
             centred = drop_incomplete(centred, offsets)

@@ -37,8 +37,10 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def superseding(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of the `latest_revisions` that are newer than what is stored for their key, with that row as `stored`.
 
-    Both sides have one row per key. A stored row that never had a revision yields to any.
+    Both sides have one row per key. A stored row that never had a revision yields to any. The stored rows are
+    narrowed to the revised keys first, so that a few revisions cost a scan of the table but no shuffle of it.
     """
-    current = stored.selectExpr(*KEY_COLUMNS, f"struct(* EXCEPT ({', '.join(KEY_COLUMNS)})) AS stored")
+    revised = stored.join(latest, list(KEY_COLUMNS), "left_semi")
+    current = revised.selectExpr(*KEY_COLUMNS, f"struct(* EXCEPT ({', '.join(KEY_COLUMNS)})) AS stored")
     is_newer = "stored.revision_id IS NULL OR (issued_at, revision_id) > (stored.issued_at, stored.revision_id)"
     return latest.join(current, list(KEY_COLUMNS), "left").where(is_newer)

@@ -44,7 +44,9 @@ FORECAST_RULES = {
 
 def _with_parsed_cells(forecast: DataFrame) -> DataFrame:
     numbers = [number_column(forecast, name).alias(name) for name in NUMERIC_COLUMNS]
-    labels = [null_if_missing(F.col(name).cast("string")).alias(name) for name in ("selected_model", "calibration_source")]
+    labels = [
+        null_if_missing(F.col(name).cast("string")).alias(name) for name in ("selected_model", "calibration_source")
+    ]
     return forecast.withColumn("cell", F.struct(*numbers, *labels))
 
 

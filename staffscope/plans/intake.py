@@ -29,11 +29,14 @@ SKIPPED_ENTRIES = "quarantine/skipped_entries"
 REJECTED_LINES = "quarantine/rejected_lines"
 
 
-def clean_manifest_table(entries: DataFrame, files: DataFrame, folder: str, report_path: str | None = None) -> DataFrame:
+def clean_manifest_table(
+    entries: DataFrame, files: DataFrame, folder: str, report_path: str | None = None
+) -> DataFrame:
     """Clean every CSV dataset of a manifest table, replace the folder's outputs, and return the cleaned records.
 
     An entry or line that can't be used is reported with its reason and stops nothing; an empty manifest fails.
     """
+    datasets.require_entries(entries)
     out = OutputFolder(entries.sparkSession, folder, "parquet")
     layouts, found = materialize_with_totals(
         datasets.dataset_layouts(datasets.resolve_entries(entries, files)).drop("header", "snake_names"),

@@ -24,7 +24,13 @@ DEMAND = "prepared/demand"
 
 # The columns that preparation needs from each source, and their types.
 SOURCE_SCHEMAS = {
-    "demographics": {"year": "int", "region_type": "string", "region_name": "string", "gender": "string", "total": "double"},
+    "demographics": {
+        "year": "int",
+        "region_type": "string",
+        "region_name": "string",
+        "gender": "string",
+        "total": "double",
+    },
     "practitioner_snapshot": dict.fromkeys(("ha", *preparation.PROFESSIONS), "string"),
     "case_reports": {"ha": "string", "reported_date": "string"},
     "authorities": {"authority_name": "string"},

@@ -47,14 +47,14 @@ def validate_release(
     spark: SparkSession, panel_path: str, forecast_path: str | None, also_required: Sequence[str] = ()
 ) -> Verdict:
     """Check a stored panel and, unless its path is None, a stored forecast. `also_required` must merely be there."""
-    verdict = _judge(spark, panel_path, forecast_path, also_required)
+    verdict = _assess(spark, panel_path, forecast_path, also_required)
     for problem in verdict.problems:
         log.warning("Validation: %s", problem)
     log.info("Validation %s", "passed" if verdict.passed else "failed")
     return verdict
 
 
-def _judge(spark: SparkSession, panel_path: str, forecast_path: str | None, also_required: Sequence[str]) -> Verdict:
+def _assess(spark: SparkSession, panel_path: str, forecast_path: str | None, also_required: Sequence[str]) -> Verdict:
     checks = [(panel_path, PANEL_REQUIRES, check_panel)]
     if forecast_path:
         checks.append((forecast_path, FORECAST_REQUIRES, check_forecast))

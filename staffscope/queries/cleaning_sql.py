@@ -3,7 +3,8 @@
 from staffscope.queries.cells_sql import label, number, period, titled
 
 _ALL_RETURNS = """
-    SELECT 'workforce' AS dataset, line_no, year, health_authority, profession_name, "count" AS cell FROM workforce_returns
+    SELECT 'workforce' AS dataset, line_no, year, health_authority, profession_name, "count" AS cell
+    FROM workforce_returns
     UNION ALL SELECT 'population', line_no, year, health_authority, 'any', population_total FROM population_returns
     UNION ALL SELECT 'demand', line_no, year, health_authority, 'any', demand_index FROM demand_returns
 """
@@ -101,7 +102,8 @@ FILLED_VALUES = f"""
 _PANEL_WITH_LINES = f"""
     WITH {_CLEANED}
     SELECT w.year, w.region, w.profession, w.value AS workforce_supply, p.value AS population,
-           d.value AS demand_indicator, w.line_no AS workforce_line, p.line_no AS population_line, d.line_no AS demand_line
+           d.value AS demand_indicator, w.line_no AS workforce_line, p.line_no AS population_line,
+           d.line_no AS demand_line
     FROM cleaned w
     LEFT JOIN cleaned p ON p.dataset = 'population' AND p.year = w.year AND p.region = w.region
     LEFT JOIN cleaned d ON d.dataset = 'demand' AND d.year = w.year AND d.region = w.region

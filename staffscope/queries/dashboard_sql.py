@@ -48,7 +48,8 @@ SUPPLY_AND_DEMAND = f"""
 """
 
 SUPPLY_AND_REGIONAL_DEMAND = f"""
-    SELECT year, sum(supply) AS supply, coalesce(sum(demand_indicator), 0) AS demand FROM ({PER_CAPITA_SUPPLY}) GROUP BY year
+    SELECT year, sum(supply) AS supply, coalesce(sum(demand_indicator), 0) AS demand
+    FROM ({PER_CAPITA_SUPPLY}) GROUP BY year
 """
 
 SUPPLY_AND_POPULATION = f"""
@@ -62,7 +63,8 @@ SUPPLY_AND_POPULATION = f"""
 
 HISTORY_AND_BAND = f"""
     WITH latest AS (
-        SELECT * FROM ({FIRST_SUBMITTED_LINES}) QUALIFY issue_year = max(issue_year) OVER (PARTITION BY region, profession)
+        SELECT * FROM ({FIRST_SUBMITTED_LINES})
+        QUALIFY issue_year = max(issue_year) OVER (PARTITION BY region, profession)
     )
     SELECT region, profession, 'forecast' AS kind, year, guess AS supply, low AS lower, high AS upper FROM latest
     UNION ALL

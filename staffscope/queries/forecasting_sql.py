@@ -61,7 +61,8 @@ _CRITICAL_VALUES = """bisection(df, angle, width) AS (
 def _projections(points: str, horizon: int) -> str:
     """Tables up to `ahead`: both trends, fitted on all points, with their value and margin in each future year."""
     return f"""WITH RECURSIVE {_split(points)}, {_trend_fits("[n, n - held]")}, {_CRITICAL_VALUES}, futures AS (
-        SELECT region, profession, n AS k, last_year, unnest(range(1, {horizon} + 1)) AS step FROM split WHERE point_no = 1
+        SELECT region, profession, n AS k, last_year, unnest(range(1, {horizon} + 1)) AS step
+        FROM split WHERE point_no = 1
     ), ahead AS (
         SELECT region, profession, model, (last_year + step)::INTEGER AS year, step - mu AS du, step * step - mw AS dw,
                my + bu * du + bw * dw AS expected,
@@ -112,8 +113,9 @@ SERIES_LENGTHS = f"""
            CASE WHEN n < 4 THEN 0 WHEN n < 7 THEN 1 ELSE 3 END AS candidate_count
     FROM (
         SELECT region, profession, count(year) AS n, min(year) AS first_year, max(year) AS last_year
-        FROM (SELECT DISTINCT region, profession FROM staffing_panel WHERE region IS NOT NULL AND profession IS NOT NULL)
-        LEFT JOIN ({SUPPLY_POINTS}) USING (region, profession) GROUP BY ALL
+        FROM (SELECT DISTINCT region, profession FROM staffing_panel)
+        LEFT JOIN ({SUPPLY_POINTS}) USING (region, profession)
+        WHERE region IS NOT NULL AND profession IS NOT NULL GROUP BY ALL
     )
 """
 
@@ -149,7 +151,8 @@ ROLLING_ORIGIN_ERRORS = f"""
     WITH RECURSIVE {_split(SUPPLY_POINTS)}, {_trend_fits("range(5, n)")}, {_SMOOTHED}, errors AS (
         SELECT region, profession, model, point_no - k AS step, error FROM curves
         UNION ALL
-        SELECT region, profession, 'holt_fixed', p.point_no - s.point_no, p.y - level - (p.point_no - s.point_no) * trend
+        SELECT region, profession, 'holt_fixed', p.point_no - s.point_no,
+               p.y - level - (p.point_no - s.point_no) * trend
         FROM smoothed s JOIN split p USING (region, profession) WHERE s.point_no >= 5
     )
     SELECT region, profession, model, step::INTEGER AS step, count(*)::INTEGER AS forecast_count,

@@ -34,9 +34,10 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each manifest entry's source and newest file, or the reason why it can't be loaded."""
-    resolved = datasets.resolve_entries(*_manifest_and_files(spark, data_dir))
-    return resolved.select("entry_id", "dataset", "status", "file_id")
+    """Each manifest entry's source and newest file, or the reason why it can't be loaded; fails if there is none."""
+    entries, files = _manifest_and_files(spark, data_dir)
+    datasets.require_entries(entries)
+    return datasets.resolve_entries(entries, files).select("entry_id", "dataset", "status", "file_id")
 
 
 def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,9 @@ def manifest_quality_report(spark: SparkSession, data_dir: str, output: str | No
     """Clean the manifest's datasets and read their JSON quality report back, with counts in column order."""
     out = OutputFolder.at(spark, output)
     clean_manifest_table(*_manifest_and_files(spark, data_dir), out.root, out.path(QUALITY_REPORT))
-    counts = [f"transform(columns_after, name -> missing_values_{side}[name]) AS missing_{side}" for side in ("before", "after")]
+    counts = [
+        f"transform(columns_after, name -> missing_values_{side}[name]) AS missing_{side}"
+        for side in ("before", "after")
+    ]
     report = read_quality_json(spark, out.path(QUALITY_REPORT))
     return report.selectExpr("* EXCEPT (missing_values_before, missing_values_after)", *counts)

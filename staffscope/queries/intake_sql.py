@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries over delivered files return."""
 
-from staffscope.layout import ALIASES
+from staffscope.layout import ALIASES, MEASURE_COLUMNS
 from staffscope.queries.cells_sql import MISSING_TOKENS, label, number, period, snake, stripped, titled
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|),'
@@ -24,7 +24,8 @@ _FILES = f"""
     ), records AS (
         SELECT file_id, line_no, coalesce(len(fields) <= len(header), false) AS accepted,
                CASE WHEN len(fields) <= len(header) THEN list_transform(
-                   list_resize(fields, len(header)), lambda field: CASE WHEN field NOT IN {MISSING_TOKENS} THEN field END
+                   list_resize(fields, len(header)),
+                   lambda field: CASE WHEN field NOT IN {MISSING_TOKENS} THEN field END
                ) END AS cells
         FROM split_lines JOIN headers USING (file_id) WHERE NOT is_header
     ), header_fields AS (
@@ -41,7 +42,8 @@ _ENTRIES = f"""{_FILES}, entries AS (
                     WHEN kind IN ('csv', 'sqlite') THEN kind ELSE 'unsupported_source' END AS status,
                CASE WHEN kind = 'csv' THEN newest.file_id END AS file_id, column_map
         FROM manifest_entries
-        LEFT JOIN (SELECT file_path, max(file_id) AS file_id FROM landed_files GROUP BY file_path) newest USING (file_path)
+        LEFT JOIN (SELECT file_path, max(file_id) AS file_id FROM landed_files GROUP BY file_path) newest
+            USING (file_path)
         LEFT JOIN headers ON headers.file_id = newest.file_id
     )
 """
@@ -76,7 +78,7 @@ def _cell(name: str) -> str:
 
 
 def _each_measure(formula: str) -> str:
-    return ", ".join(f"{formula.format(name)} AS {name}" for name in ("workforce_supply", "population", "demand_indicator"))
+    return ", ".join(f"{formula.format(name)} AS {name}" for name in MEASURE_COLUMNS)
 
 
 _CLEANED = f"""{_NAMES}, layouts AS (
@@ -127,7 +129,8 @@ HEADER_NAMES = f"WITH {_NAMES} SELECT * EXCLUDE (file_id) FROM names"
 MISSING_COLUMNS = f"""
     WITH {_NAMES}, required AS (
         SELECT entry_id, names, unnest(['model_input', 'panel']) AS requirement,
-               unnest([['year', 'region', 'workforce_supply'], ['year', 'region', 'profession', 'workforce_supply']]) AS needs
+               unnest([['year', 'region', 'workforce_supply'],
+                       ['year', 'region', 'profession', 'workforce_supply']]) AS needs
         FROM (SELECT entry_id, list(final_name) AS names FROM names GROUP BY entry_id)
     )
     SELECT entry_id, requirement, missing_columns, len(missing_columns) = 0 AS passed

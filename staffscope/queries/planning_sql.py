@@ -9,7 +9,8 @@ SUPPLY_GAPS = f"""
         SELECT region_name AS region, year, max(total) AS people FROM demographics
         WHERE region_type = 'Service Area' AND gender = 'Total' AND isfinite(total) GROUP BY ALL
     ), last_points AS (
-        SELECT region, profession, max(year) AS year, arg_max(y, year) AS y FROM ({SUPPLY_POINTS}) GROUP BY region, profession
+        SELECT region, profession, max(year) AS year, arg_max(y, year) AS y
+        FROM ({SUPPLY_POINTS}) GROUP BY region, profession
     ), staffing AS (
         SELECT region, profession, y / people AS per_resident FROM last_points JOIN residents USING (region, year)
         WHERE people > 0
@@ -20,15 +21,16 @@ SUPPLY_GAPS = f"""
 """
 
 LARGEST_SHORTFALLS = f"""
-    SELECT profession, year,
-           row_number() OVER (PARTITION BY profession, year ORDER BY round(shortfall, 4) DESC, region)::INTEGER AS rank_no,
-           region, shortfall
-    FROM ({SUPPLY_GAPS}) WHERE round(shortfall, 4) > 0 QUALIFY rank_no <= 10
+    SELECT profession, year, (row_number() OVER largest_first)::INTEGER AS rank_no, region, shortfall
+    FROM ({SUPPLY_GAPS}) WHERE round(shortfall, 4) > 0
+    WINDOW largest_first AS (PARTITION BY profession, year ORDER BY round(shortfall, 4) DESC, region)
+    QUALIFY rank_no <= 10
 """
 
 _MONTHLY_POINTS = f"""
     WITH monthly AS (
-        SELECT health_authority AS region, date_diff('month', DATE '2000-01-01', reported_on) AS year, count(*) AS reports
+        SELECT health_authority AS region, date_diff('month', DATE '2000-01-01', reported_on) AS year,
+               count(*) AS reports
         FROM ({COUNTED_REPORTS}) WHERE year(reported_on) >= 2000 GROUP BY ALL
     )
     SELECT region, '' AS profession, year, coalesce(reports, 0)::DOUBLE AS y

@@ -54,7 +54,8 @@ DEMAND_INDEX = f"""
 """
 
 PREPARED_TOTALS = f"""
-    SELECT dataset, year, count(*) AS row_count, count(DISTINCT health_authority) AS authority_count, sum(value) AS total
+    SELECT dataset, year, count(*) AS row_count, count(DISTINCT health_authority) AS authority_count,
+           sum(value) AS total
     FROM (
         SELECT 'population' AS dataset, year, health_authority, population_total AS value FROM ({AUTHORITY_POPULATION})
         UNION ALL SELECT 'workforce', year, health_authority, "count" FROM ({WORKFORCE_ESTIMATES})

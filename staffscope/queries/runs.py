@@ -89,7 +89,10 @@ def _inventory(out: OutputFolder, tables: dict[str, str]) -> DataFrame:
     def describe(label: str, table: DataFrame) -> DataFrame:
         year = "year" if "year" in table.columns else "int(NULL)"
         return table.selectExpr(
-            f"'{label}' AS output_name", "count(*) AS row_count", f"min({year}) AS first_year", f"max({year}) AS last_year"
+            f"'{label}' AS output_name",
+            "count(*) AS row_count",
+            f"min({year}) AS first_year",
+            f"max({year}) AS last_year",
         )
 
     return stack_results(describe(label, out.read(name)) for label, name in tables.items())

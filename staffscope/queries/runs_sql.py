@@ -14,9 +14,12 @@ _CLEANED_SOURCES = f"""
         SELECT year, {titled("health_authority")} AS region, arg_min(population_total, spelling) AS population
         FROM ({POPULATION_BY_SPELLING}) GROUP BY year, health_authority
     ), demand_clean AS (
-        SELECT year, {titled("health_authority")} AS region, demand_index::DOUBLE AS demand_indicator FROM ({DEMAND_INDEX})
+        SELECT year, {titled("health_authority")} AS region, demand_index::DOUBLE AS demand_indicator
+        FROM ({DEMAND_INDEX})
     ), panel AS (
-        SELECT * FROM workforce_clean LEFT JOIN population_clean USING (year, region) LEFT JOIN demand_clean USING (year, region)
+        SELECT * FROM workforce_clean
+        LEFT JOIN population_clean USING (year, region)
+        LEFT JOIN demand_clean USING (year, region)
     )
 """
 

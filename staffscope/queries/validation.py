@@ -15,7 +15,9 @@ HELD_BACK = "quarantine/forecast_lines"
 
 def validate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row rule with its number of violations. Fails if a table or one of its required columns is missing."""
-    verdict = validate_release(spark, table_path(data_dir, "staffing_panel"), table_path(data_dir, "submitted_forecasts"))
+    verdict = validate_release(
+        spark, table_path(data_dir, "staffing_panel"), table_path(data_dir, "submitted_forecasts")
+    )
     if verdict.rules is None:
         raise InputError("; ".join(verdict.problems))
     return verdict.rules

@@ -50,7 +50,9 @@ class ForecastChecks(FeedJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.published = Ledger(spark, f"{folder}/published", SCHEMAS[self.feed_table])
-        self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{SCHEMAS[self.feed_table]}, broken_rules array<string>")
+        self.quarantine = Ledger(
+            spark, f"{folder}/quarantine", f"{SCHEMAS[self.feed_table]}, broken_rules array<string>"
+        )
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return with_broken_rules(feed)
@@ -74,7 +76,7 @@ class ForecastChecks(FeedJob):
 
 
 class TrendForecast(FeedJob):
-    """Every series' straight-line forecast. A batch adds its sums to the stored points and refits the series it touched."""
+    """Every series' straight-line forecast. A batch adds to the stored points and refits the series it touches."""
 
     feed_table = "staffing_panel"
 

@@ -25,8 +25,8 @@ class FirstReturns(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "line_no bigint, year int, region string, profession string, workforce_supply double, submission_count bigint"
-        self.first_lines = KeyedTable(spark, f"{folder}/first_lines", schema, KEY_COLUMNS)
+        line = "line_no bigint, year int, region string, profession string, workforce_supply double"
+        self.first_lines = KeyedTable(spark, f"{folder}/first_lines", f"{line}, submission_count bigint", KEY_COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         parsed = parse_cells(canonical_headers(feed.drop("remark"), STANDARD_RENAMES))

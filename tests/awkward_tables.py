@@ -28,7 +28,8 @@ ODD_FILES = [
     "year,region,fte",
     '"year,region\n2020,North',
     "\ufeff\r\n\nYear,HA,FTE\r\n\r\n2020,North,1\r\n2021,North,\r\n2022,North,3\r",
-    'Year,HA,"Notes, if any",FTE\n2020,"North, ""Upper""","",2\n2020,"open\n2021,"a"b,x,1\n2022,a"b,x\n1,2,3,4,5\n \n,,,',
+    'Year,HA,"Notes, if any",FTE\n2020,"North, ""Upper""","",2\n'
+    + '2020,"open\n2021,"a"b,x,1\n2022,a"b,x\n1,2,3,4,5\n \n,,,',
     "Year,Region,FTE,fte \n2020,North,1,2",
     "FTE,Comment\n1,a\n1,a\nNA,\n7,N/A\njunk,null",
     "Year,Supply\n2020,1\n2020,9\n2021,\n2022,4\nsoon,100",
@@ -112,7 +113,15 @@ class _Maker:
             day = date(2020, 1, 1) + timedelta(days=self.random.randint(0, 900))
             received = datetime(day.year, day.month, day.day, 23, 59) + timedelta(days=self.random.choice([0, 14, 15]))
             name = self.spelling(self.mostly("Aldermere", LISTED, 0.6))
-            return (self.random.randint(1, 150), self.mostly(day.isoformat(), odd_days), name, "F", None, received, None)
+            return (
+                self.random.randint(1, 150),
+                self.mostly(day.isoformat(), odd_days),
+                name,
+                "F",
+                None,
+                received,
+                None,
+            )
 
         rows = [row() for _ in range(500)]
         return rows + rows[:40]
@@ -133,7 +142,14 @@ class _Maker:
 
     def landed_files(self):
         first_versions = list(enumerate(ODD_FILES))
-        later_versions = [(6, ODD_FILES[7]), (6, ODD_FILES[6]), (16, ODD_FILES[16]), (4, ODD_FILES[4]), (1, "a\n1"), (1, "")]
+        later_versions = [
+            (6, ODD_FILES[7]),
+            (6, ODD_FILES[6]),
+            (16, ODD_FILES[16]),
+            (4, ODD_FILES[4]),
+            (1, "a\n1"),
+            (1, ""),
+        ]
         return [
             (file_id, f"in/{path}.csv", datetime(2026, 1, 30) - timedelta(days=file_id), body)
             for file_id, (path, body) in enumerate(first_versions + later_versions)
@@ -162,7 +178,9 @@ class _Maker:
         ]
         rows = []
         for area in [*AREAS, None]:
-            covariates = {year: (self.random.uniform(900, 1500), self.random.uniform(10, 90)) for year in range(2000, 2026)}
+            covariates = {
+                year: (self.random.uniform(900, 1500), self.random.uniform(10, 90)) for year in range(2000, 2026)
+            }
             for profession in [*PROFESSIONS, None]:
                 shape, length = self.random.choice(shapes), self.random.choice([1, 3, 4, 5, 6, 7, 8, 11, 12, 16])
                 last = self.random.choice([2019, 2023, 2025, 2025])
@@ -176,9 +194,19 @@ class _Maker:
     def panel_revisions(self):
         def row(number):
             issued = datetime(2026, 1, self.random.choice([5, 12, 19]))
-            key = (self.random.randint(2022, 2026), self.random.choice(AREAS[:3]), self.random.choice([*PROFESSIONS, "New"]))
+            key = (
+                self.random.randint(2022, 2026),
+                self.random.choice(AREAS[:3]),
+                self.random.choice([*PROFESSIONS, "New"]),
+            )
             supply = self.mostly(float(self.random.randint(1, 80)), ODD_DOUBLES)
-            return (number, issued, *[self.mostly(part, [None], 0.05) for part in key], supply, self.mostly(False, [True, None], 0.4))
+            return (
+                number,
+                issued,
+                *[self.mostly(part, [None], 0.05) for part in key],
+                supply,
+                self.mostly(False, [True, None], 0.4),
+            )
 
         rows = [row(number) for number in self.random.sample(range(999), 220)]
         return rows + rows[:10]
@@ -188,7 +216,9 @@ class _Maker:
             issue_year = self.random.randint(2018, 2021)
             key = (issue_year, self.random.choice([*AREAS[:3], "Unheard Of"]), self.random.choice(PROFESSIONS[:2]))
             key = [self.mostly(part, [None], 0.04) for part in (*key, issue_year + self.random.randint(1, 4))]
-            band = [self.mostly(cell, ["-1", "99", "#REF!", *ODD_NUMBERS, *LOOSE_NUMBERS]) for cell in ("30", "7.1", "50")]
+            band = [
+                self.mostly(cell, ["-1", "99", "#REF!", *ODD_NUMBERS, *LOOSE_NUMBERS]) for cell in ("30", "7.1", "50")
+            ]
             model, source = (self.mostly(text, [None, "", "NA", " ", "quadratic"]) for text in ("linear", "by hand"))
             count, addon, width = (self.mostly("0", ["-1", "-0", "x", None], 0.1) for _ in range(3))
             return (*key, *band, model, count, addon, source, self.mostly("0.95", ["0", "1", "95", "NA"]), width)
@@ -199,7 +229,9 @@ class _Maker:
 def write_table(folder, name, rows):
     """Store rows, given as tuples, as an input table of a data folder. Needs a running Spark session."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), table_path(folder, name))
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), table_path(folder, name)
+    )
 
 
 def write_awkward_tables(folder, seed=7):

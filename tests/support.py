@@ -68,7 +68,7 @@ def assert_same_rows(actual, expected, tolerance=1e-7):
     """The same rows in any order, with floats equal up to `tolerance`."""
     actual, expected = sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted)), f"{got} != {wanted}"
+        assert all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from staffscope.errors import InputError
-from staffscope.operators import dashboard, datasets, preparation
+from staffscope.operators import dashboard, preparation
 from staffscope.operators.cleaning import clean_table, parse_cells
 from staffscope.operators.headers import canonical_headers, resolve_header_arrays
 from staffscope.operators.imputation import trace_imputation
@@ -40,7 +40,11 @@ class TestHeaders:
         [
             (["Fiscal Year", "HA", " FTE "], {}, ["year", "region", "workforce_supply"]),
             (["YEAR", "Fiscal_Year", "FTE", "Supply"], {}, ["year", "fiscal_year", "fte", "workforce_supply"]),
-            (["Region.Name", "Métier"], {"region name": "Region", "MÉTIER": "role", "ward": "x"}, ["region", "profession"]),
+            (
+                ["Region.Name", "Métier"],
+                {"region name": "Region", "MÉTIER": "role", "ward": "x"},
+                ["region", "profession"],
+            ),
             (["a", "b"], {"a": "b", "b": "c"}, ["b", "c"]),
         ],
     )
@@ -89,7 +93,9 @@ class TestCleanTable:
 
     def test_an_all_null_column_stays_null_and_an_empty_table_empty(self, dirty):
         assert [row.workforce_supply for row in clean_table(dirty.where("line >= 7"), "line").collect()] == [None] * 2
-        traced = trace_imputation(parse_cells(canonical_headers(dirty.where("line = 7"))), ["region"], "workforce_supply")
+        traced = trace_imputation(
+            parse_cells(canonical_headers(dirty.where("line = 7"))), ["region"], "workforce_supply"
+        )
         assert rows_of(traced) == [(7, 2020, "south", None, "none", 0)]
         assert clean_table(dirty.where("false"), "line").collect() == []
 
@@ -97,7 +103,9 @@ class TestCleanTable:
 def test_sketched_fills_lie_in_the_middle_of_their_donors(spark, any_dir):
     result = {row.line_no: row for row in queries.approx_median_impute(spark, any_dir).collect()}
     exact_methods = {row.line_no: row.fill_method for row in queries.imputation_audit(spark, any_dir).collect()}
-    assert_same_rows([row[:4] for row in result.values()], queries.clean_workforce(spark, any_dir).drop("workforce_supply", "remark"))
+    assert_same_rows(
+        [row[:4] for row in result.values()], queries.clean_workforce(spark, any_dir).drop("workforce_supply", "remark")
+    )
     assert all(row.fill_method == exact_methods.get(line, "observed") for line, row in result.items())
 
     donors, fills = defaultdict(list), defaultdict(set)
@@ -130,7 +138,9 @@ class TestDistinctCases:
     def test_repeated_rows_change_no_estimate(self, spark, data_dir):
         reports, authorities = read_table(spark, data_dir, "case_reports"), allow_list(spark, data_dir)
         doubled = distinct_case_estimates(reports.union(reports).repartition(5), authorities)
-        assert_same_rows(doubled.drop("report_count"), distinct_case_estimates(reports, authorities).drop("report_count"))
+        assert_same_rows(
+            doubled.drop("report_count"), distinct_case_estimates(reports, authorities).drop("report_count")
+        )
 
     def test_no_reports_still_give_the_overall_row(self, spark):
         nothing = spark.createDataFrame([], SCHEMAS["case_reports"])
@@ -141,7 +151,9 @@ class TestWorkforceEstimates:
     @pytest.fixture
     def snapshot(self, spark):
         rows = [("1 - A", "10", "0", "0"), ("A", " ", "0", "0"), ("A Health Authority", "5", "0", "0")]
-        return spark.createDataFrame([*rows, ("B", "1", "1", "1"), ("C", "1", "1", "1")], ["ha", *preparation.PROFESSIONS])
+        return spark.createDataFrame(
+            [*rows, ("B", "1", "1", "1"), ("C", "1", "1", "1")], ["ha", *preparation.PROFESSIONS]
+        )
 
     @pytest.fixture
     def population(self, spark):
@@ -151,7 +163,9 @@ class TestWorkforceEstimates:
 
     def test_headcounts_scale_with_the_population(self, snapshot, population):
         workforce = preparation.prepare_workforce(snapshot, population, ["A", "B", "C"])
-        general = workforce.where("profession_name = 'General Practitioners'").select("health_authority", "year", "count")
+        general = workforce.where("profession_name = 'General Practitioners'").select(
+            "health_authority", "year", "count"
+        )
         assert_same_rows(general, [("A", 2011, 15.0), ("A", 2012, 15.5)])
         assert workforce.count() == 6
 
@@ -165,10 +179,16 @@ def test_repeated_covariate_keys_multiply_rows_at_full_precision(spark):
         [("2020", " North", "Nurses", "16777217"), ("2021", "North", "Nurses", "2"), ("2020", None, "Nurses", "3")],
         ["year", "region", "profession", "workforce_supply"],
     )
-    population = spark.createDataFrame([(2020, "North", 1), (2020, "North", 2), (2020, None, 3)], ["year", "region", "population"])
-    demand = spark.createDataFrame([(2020, "North", 5), (2020, "North", 6), (2022, "North", 7)], ["year", "region", "demand_indicator"])
+    population = spark.createDataFrame(
+        [(2020, "North", 1), (2020, "North", 2), (2020, None, 3)], ["year", "region", "population"]
+    )
+    demand = spark.createDataFrame(
+        [(2020, "North", 5), (2020, "North", 6), (2022, "North", 7)], ["year", "region", "demand_indicator"]
+    )
     matched = [(2020, "North", "Nurses", 16777217.0, people, visits) for people in (1.0, 2.0) for visits in (5.0, 6.0)]
-    assert_same_rows(integrate_panel(workforce, population, demand), [*matched, (2021, "North", "Nurses", 2.0, None, None)])
+    assert_same_rows(
+        integrate_panel(workforce, population, demand), [*matched, (2021, "North", "Nurses", 2.0, None, None)]
+    )
 
 
 def test_a_user_check_sees_the_cleaned_tables(spark, tiny_dir):
@@ -180,12 +200,6 @@ def test_a_user_check_sees_the_cleaned_tables(spark, tiny_dir):
     assert rows_of(queries.join_coverage(spark, tiny_dir, sql)) == [expected]
 
 
-def test_an_empty_manifest_table_is_an_error(spark):
-    entries, files = (spark.createDataFrame([], SCHEMAS[name]) for name in ("manifest_entries", "landed_files"))
-    with pytest.raises(InputError, match="no datasets"):
-        datasets.resolve_entries(entries, files)
-
-
 def test_dashboard_tables_of_a_panel_with_nothing_to_show(spark):
     panel = spark.createDataFrame([(1, 2020, "North", None, 4.0, float("nan"), None)], SCHEMAS["staffing_panel"])
     assert dashboard.supply_vs_population(panel).collect() == []

@@ -254,18 +254,24 @@ class TestAgainstSeriesBySeries:
     def test_fit_warnings_name_the_fits_that_every_pair_suits(self, spark, any_dir, panel_rows):
         expected = []
         for key, (_, values) in by_hand.series_of(panel_rows).items():
-            for stage, length in [("training_points", by_hand.training_length(len(values))), ("all_points", len(values))]:
+            lengths = {"training_points": by_hand.training_length(len(values)), "all_points": len(values)}
+            for stage, length in lengths.items():
                 errors = by_hand.smooth(values[:length], *by_hand.WEIGHT_GRID)[3]
                 if length >= 5 and errors.max() <= 1e-15:
-                    expected.append((*key, stage, length, "warned", 1, "the series is exactly straight, so any weights fit"))
+                    expected.append(
+                        (*key, stage, length, "warned", 1, "the series is exactly straight, so any weights fit")
+                    )
         assert expected
         assert_same_rows(queries.fit_warnings(spark, any_dir), expected)
 
     def test_interval_coverage(self, spark, any_dir, panel_rows, tmp_path):
-        observed = {key: dict(zip(*map(np.ndarray.tolist, points))) for key, points in by_hand.series_of(panel_rows).items()}
+        observed = {
+            key: dict(zip(*map(np.ndarray.tolist, points))) for key, points in by_hand.series_of(panel_rows).items()
+        }
         earlier = [row for row in panel_rows if row["year"] is not None and row["year"] <= 2020]
         expected, hits = [], defaultdict(list)
-        for place, (region, profession, year, mid, low, high, model, *_) in enumerate(expected_forecast(spark, earlier)):
+        for place, row in enumerate(expected_forecast(spark, earlier)):
+            region, profession, year, mid, low, high, model, *_ = row
             if (actual := observed[region, profession].get(year)) is not None:
                 step, covered = place % 5 + 1, low <= actual <= high
                 expected.append((region, profession, year, mid, low, high, step, actual, model, covered))

@@ -37,7 +37,12 @@ EXAMPLES = {
         "North health authority": "North health authority",
         "Health Authority": "",
     },
-    text.snake_case: {" Total - Count ": "total_count", "Region.Name": "region_name", "_RÉGION__2": "région_2", "%": ""},
+    text.snake_case: {
+        " Total - Count ": "total_count",
+        "Region.Name": "region_name",
+        "_RÉGION__2": "région_2",
+        "%": "",
+    },
     numbers.to_number: {" 12 ": 12, "+.5": 0.5, "5.": 5, "-1.2E+02": -120, "7\n": 7, "9" * 400: None, "1e999": None}
     | dict.fromkeys([" ", "1,200", "1d", "1f", "NaN", "Infinity", "0x1p3", "1 2", "e5", None]),
     numbers.number_or_zero: {"3": 3, "<5": 0, None: 0},
@@ -98,7 +103,11 @@ def test_very_long_fields_and_very_many_fields_split_whole(spark):
 @few_examples
 @given(st.lists(st.lists(st.floats(-1e6, 1e6), min_size=2, max_size=9), min_size=20, max_size=30))
 def test_array_formulas_agree_with_numpy(spark, samples):
-    formulas = [arrays.root_mean_square("cell"), arrays.sample_stddev("cell"), arrays.interpolated_quantile("cell", 0.9)]
+    formulas = [
+        arrays.root_mean_square("cell"),
+        arrays.sample_stddev("cell"),
+        arrays.interpolated_quantile("cell", 0.9),
+    ]
     found = applied(spark, lambda _: F.array(*map(F.expr, formulas)), samples, "array<double>")
     expected = [[np.sqrt(np.mean(np.square(x))), np.std(x, ddof=1), np.quantile(x, 0.9)] for x in samples]
     np.testing.assert_allclose(found, expected, atol=1e-8)

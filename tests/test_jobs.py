@@ -21,6 +21,7 @@ from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.quality_report import read_quality_json
 from staffscope.sources.tables import SCHEMAS, read_table
 from tests import by_hand
+from tests.awkward_tables import write_table
 from tests.support import PANEL_SCHEMA, assert_same_rows, duckdb_records, expected_forecast, rows_of, write_raw_sources
 
 
@@ -122,7 +123,8 @@ class TestModelRun:
 
     def test_a_tiny_panel_gives_headers_and_a_notice(self, spark, out):
         model.run_models(spark.createDataFrame([("2020", "North", "3")], ["year", "region", "workforce_supply"]), out)
-        assert {name: len(csv_records(out, name)) for name in model.TABLES} == dict.fromkeys(model.TABLES, 0) | {model.SUPPLY_TREND: 1}
+        sizes = {name: len(csv_records(out, name)) for name in model.TABLES}
+        assert sizes == dict.fromkeys(model.TABLES, 0) | {model.SUPPLY_TREND: 1}
         assert part_files(out, model.FORECAST)[0].read_text().startswith("region,profession,year,predicted_supply")
         assert Path(out.path(model.REGRESSION_NOTICE)).read_text().startswith("Not enough rows")
         assert Path(out.path(model.RUN_STATUS)).read_text() == "completed\n"
@@ -141,7 +143,10 @@ class TestValidation:
         ({"lower": None, "upper": "4"}, ["not_numeric_lower", "prediction_outside_bounds"]),
         ({"predicted_supply": "#REF!", "upper": "inf"}, ["not_numeric_predicted_supply", "not_numeric_upper"]),
         ({"uncertainty_width": "-1", "model_warning_count": ""}, ["not_numeric_model_warning_count", "negative_width"]),
-        ({"uncertainty_width": "x", "model_warning_count": "-1"}, ["not_numeric_uncertainty_width", "negative_warning_count"]),
+        (
+            {"uncertainty_width": "x", "model_warning_count": "-1"},
+            ["not_numeric_uncertainty_width", "negative_warning_count"],
+        ),
         ({"calibration_addon": "-1", "interval_target": "NA"}, ["not_numeric_interval_target", "negative_addon"]),
         ({"calibration_addon": " ", "interval_target": "1"}, ["not_numeric_calibration_addon", "target_out_of_range"]),
         ({"selected_model": "NA", "calibration_source": None}, ["missing_model", "missing_calibration_source"]),
@@ -204,7 +209,10 @@ class TestManifestCleaning:
         files = spark.createDataFrame(deliveries, SCHEMAS["landed_files"])
         listed = [("staff", "a.csv"), ("twin", "a.csv"), ("twin", "a.csv"), ("clash", "b.csv"), ("lost", "c.csv")]
         entries = spark.createDataFrame(
-            [(number, name, None, path, None, None, [("ward", "region")]) for number, (name, path) in enumerate(listed)],
+            [
+                (number, name, None, path, None, None, [("ward", "region")])
+                for number, (name, path) in enumerate(listed)
+            ],
             SCHEMAS["manifest_entries"],
         )
         intake.clean_manifest_table(entries, files, out.root)
@@ -215,7 +223,9 @@ class TestManifestCleaning:
         assert_same_rows(intake.read_cleaned_dataset(spark, out.root, "twin", entry_id=2), self.CLEANED)
         with pytest.raises(InputError, match="Several"):
             intake.read_cleaned_dataset(spark, out.root, "twin")
-        skipped, rejected = (spark.read.parquet(out.path(name)) for name in (intake.SKIPPED_ENTRIES, intake.REJECTED_LINES))
+        skipped, rejected = (
+            spark.read.parquet(out.path(name)) for name in (intake.SKIPPED_ENTRIES, intake.REJECTED_LINES)
+        )
         assert_same_rows(skipped, [(3, "clash", "name_clash"), (4, "lost", "missing_file")])
         bad_lines = [(0, 1, 6, '"open', "broken_quoting"), (0, 1, 7, "1,2,3,4,5", "too_many_fields")]
         assert_same_rows(rejected.where("entry_id = 0"), bad_lines)
@@ -223,10 +233,19 @@ class TestManifestCleaning:
         assert intake.clean_manifest_table(entries.where("entry_id = 4"), files, out.root).collect() == []
         assert read_quality_json(spark, out.path(clean.QUALITY_REPORT)).collect() == []
 
+    @pytest.mark.parametrize("query", [intake_queries.check_manifest, intake_queries.clean_manifest])
+    def test_an_empty_manifest_table_is_an_error(self, spark, tmp_path, query):
+        for name in ("manifest_entries", "landed_files"):
+            write_table(str(tmp_path), name, [])
+        with pytest.raises(InputError, match="no datasets"):
+            query(spark, str(tmp_path))
+
     def test_reading_deliveries_quarantines_the_broken_lines(self, spark, awkward_dir, out):
         lines = intake_queries.read_landed_csv(spark, awkward_dir, out.root)
         quarantine = spark.read.parquet(out.path(intake.REJECTED_LINES))
-        assert_same_rows(quarantine.select("file_id", "line_no"), lines.where("NOT accepted").select("file_id", "line_no"))
+        assert_same_rows(
+            quarantine.select("file_id", "line_no"), lines.where("NOT accepted").select("file_id", "line_no")
+        )
         assert {row.raw_text for row in quarantine.collect()} == {'2020,"open', '2021,"a"b,x,1', "1,2,3,4,5"}
 
 
@@ -238,16 +257,25 @@ class TestRevisions:
 
     def test_weekly_updates_can_be_repeated_and_arrive_out_of_order(self, spark, out):
         def revisions(*rows):
-            rows = [(number, datetime(2026, 1, day), year, region, "Nurses", *rest) for number, day, year, region, *rest in rows]
+            rows = [
+                (number, datetime(2026, 1, day), year, region, "Nurses", *rest)
+                for number, day, year, region, *rest in rows
+            ]
             return spark.createDataFrame(rows, SCHEMAS["panel_revisions"])
 
         lengths = {"Steady": 4, "Shrinking": 4, "Growing": 3}
-        panel = [(2020 + step, region, "Nurses", 1.0 + step) for region, length in lengths.items() for step in range(length)]
+        panel = [
+            (2020 + step, region, "Nurses", 1.0 + step) for region, length in lengths.items() for step in range(length)
+        ]
         supply, forecast = SupplyStore(spark, out.root), ForecastStore(spark, out.root, horizon=1)
         supply.load(spark.createDataFrame(panel, PANEL_SCHEMA))
         forecast.publish(supply.current())
 
-        this_week = revisions((1, 12, 2023, "Shrinking", None, True), (2, 12, 2023, "Growing", 4.0, None), (3, 12, 2023, "Steady", None, False))
+        this_week = revisions(
+            (1, 12, 2023, "Shrinking", None, True),
+            (2, 12, 2023, "Growing", 4.0, None),
+            (3, 12, 2023, "Steady", None, False),
+        )
         back_dated = revisions((4, 5, 2023, "Shrinking", 9.0, False), (5, 5, 2024, "Growing", 5.0, False))
         for batch in (this_week, back_dated, this_week):
             supply.apply(batch)

@@ -55,9 +55,13 @@ def expected_predictions(fit):
 
 def expected_two_way(rows):
     numbers = ["year", "population", "demand_indicator", "workforce_supply"]
-    rows = [r for r in rows if None not in (r["region"], r["profession"]) and all(by_hand.is_number(r[n]) for n in numbers)]
+    rows = [
+        r for r in rows if None not in (r["region"], r["profession"]) and all(by_hand.is_number(r[n]) for n in numbers)
+    ]
     *slopes, actual = np.array([[row[name] for row in rows] for name in numbers], dtype=float)
-    indicators = [[row[name] == level for row in rows] for name in ("region", "profession") for level in {r[name] for r in rows}]
+    indicators = [
+        [row[name] == level for row in rows] for name in ("region", "profession") for level in {r[name] for r in rows}
+    ]
     design = np.column_stack([*[(x - x.mean()) / (x.std() or 1) for x in slopes], *indicators])
     fitted = design @ np.linalg.lstsq(design, actual, rcond=1e-10)[0]
     return [(row["line_no"], value, row["workforce_supply"] - value) for row, value in zip(rows, fitted.tolist())]
@@ -88,7 +92,13 @@ class TestOnTables:
         fit = by_hand.Regression(panel_rows)
         count, model_df = len(fit.rows), len(fit.estimates) - 1
         r_squared = float(1 - fit.residuals.var() / fit.actual.var())
-        expected = (count, len(fit.regions), model_df, fit.df, *np.quantile(fit.residuals, [0, 0.25, 0.5, 0.75, 1]).tolist())
+        expected = (
+            count,
+            len(fit.regions),
+            model_df,
+            fit.df,
+            *np.quantile(fit.residuals, [0, 0.25, 0.5, 0.75, 1]).tolist(),
+        )
         expected += (fit.sigma, r_squared, 1 - (1 - r_squared) * (count - 1) / fit.df)
         expected += (r_squared / model_df / ((1 - r_squared) / fit.df),)
         assert_same_rows(queries.regression_fit_stats(spark, any_dir).drop("f_p_value"), [expected])
@@ -111,16 +121,20 @@ class TestOnTables:
             tested = [row for row in usable if row["year"] == year]
             scored = list(filter(fit.can_score, tested))
             errors = np.array([row["workforce_supply"] - band[0] for row, band in zip(scored, fit.predict(scored))])
-            expected.append((year, len(scored), len(tested) - len(scored), (errors**2).mean().item() ** 0.5, errors.mean().item()))
+            expected.append(
+                (year, len(scored), len(tested) - len(scored), (errors**2).mean().item() ** 0.5, errors.mean().item())
+            )
         assert_same_rows(queries.regression_holdout_score(spark, any_dir), expected)
 
     def test_projection(self, spark, any_dir, panel_rows):
         totals = defaultdict(list)
         for row in by_hand.read_rows(any_dir, "demographics"):
-            wanted = (row["region_type"], row["gender"]) == ("Service Area", "Total") and by_hand.is_number(row["total"])
-            if wanted and row["year"] in range(2026, 2031):
+            wanted = row["region_type"] == "Service Area" and row["gender"] == "Total"
+            if wanted and by_hand.is_number(row["total"]) and row["year"] in range(2026, 2031):
                 totals[row["region_name"], row["year"]].append(row["total"])
-        projections = [{"region": region, "year": year, "population": max(found)} for (region, year), found in totals.items()]
+        projections = [
+            {"region": region, "year": year, "population": max(found)} for (region, year), found in totals.items()
+        ]
         expected = []
         for profession, rows in by_profession(panel_rows).items():
             fit = by_hand.Regression(rows, ["population"])
@@ -153,7 +167,9 @@ def test_degenerate_panels(spark, rows):
     panel, expected = as_panel(spark, rows), by_hand.Regression(rows)
     fit = fit_regression(panel)
     assert_same_rows(fit.coefficients(), expected_coefficients(expected))
-    assert_same_rows(fit.fitted_rows(panel).select("line_no", "predicted_supply", "lwr", "upr"), expected_predictions(expected))
+    assert_same_rows(
+        fit.fitted_rows(panel).select("line_no", "predicted_supply", "lwr", "upr"), expected_predictions(expected)
+    )
     assert [row.residual_df for row in fit.fit_statistics(panel).collect()] == ([expected.df] if expected.rows else [])
 
 
@@ -175,7 +191,9 @@ def test_groups_get_the_statistics_they_would_get_alone(spark):
     panel = as_panel(spark, made_rows(regions=4, years=15))
     together = fit_regression(panel, RegressionSpec(by=("profession",))).fit_statistics(panel)
     nurses = panel.where("profession = 'nurses'")
-    assert_same_rows(together.where("profession = 'nurses'").drop("profession"), fit_regression(nurses).fit_statistics(nurses))
+    assert_same_rows(
+        together.where("profession = 'nurses'").drop("profession"), fit_regression(nurses).fit_statistics(nurses)
+    )
 
 
 def test_nothing_is_scored_without_a_fit(spark):
@@ -196,7 +214,9 @@ def test_agrees_with_spark_ml(spark):
 
 TWO_WAY_PANELS = {
     "connected": made_rows(regions=5, years=8),
-    "professions that never meet": made_rows(regions=4, years=8, profession=lambda region, year: f"{region % 2} {year % 3}"),
+    "professions that never meet": made_rows(
+        regions=4, years=8, profession=lambda region, year: f"{region % 2} {year % 3}"
+    ),
     "profession decides the year": made_rows(regions=4, years=4, profession=lambda region, year: f"class of {year}"),
     "one profession per region": made_rows(profession=lambda region, year: f"trade {region}"),
     "population constant within regions": made_rows(years=8, population=lambda region, year: 0.1 + 1e5 * region),

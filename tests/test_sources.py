@@ -42,7 +42,10 @@ class TestCsv:
 
     def test_fields_that_span_lines_are_noticed(self, spark, tmp_path):
         (tmp_path / "in.csv").write_bytes(b'id,note\r\n1,"two\nlines"\r\n2,x\r\n')
-        assert rows_of(read_csv(spark, str(tmp_path / "in.csv"), "id int, note string")) == [(1, "two\nlines"), (2, "x")]
+        assert rows_of(read_csv(spark, str(tmp_path / "in.csv"), "id int, note string")) == [
+            (1, "two\nlines"),
+            (2, "x"),
+        ]
 
     def test_file_order_survives_splitting(self, spark, tmp_path):
         for name, numbers in [("a.csv", range(300)), ("b.csv", range(300, 3000))]:
@@ -64,7 +67,9 @@ class TestOutputFolder:
         texts = [None, "", " ", "\ta ", "a\r\nb", "\n", "\r", '"', 'a"",b', "\\", '\\"', "#x", "NA", "text", "\ufeffé"]
         rows = [(text, 0.1 + place * 1e17, place % 2 == 0) for place, text in enumerate(texts)] + [(None, None, None)]
         out = OutputFolder(spark, str(tmp_path), file_format)
-        assert_same_rows(out.write("table", spark.createDataFrame(rows, "text string, value double, flag boolean")), rows, 0)
+        assert_same_rows(
+            out.write("table", spark.createDataFrame(rows, "text string, value double, flag boolean")), rows, 0
+        )
         assert_same_rows(out.read("table"), rows, 0)
 
     def test_writing_again_replaces_and_an_empty_table_keeps_its_columns(self, spark, tmp_path, file_format):
@@ -116,9 +121,17 @@ class TestManifest:
     def test_paths_start_at_the_parent_of_the_manifest_folder(self, spark, tmp_path):
         make_database(tmp_path / "data" / "visits.db", [(1, "North", 5)])
         (tmp_path / "data" / "staff.csv").write_text("Year,FTE\n2020,3\n")
-        database = {"name": "visits", "source": "SQLite", "database_path": "data/visits.db", "query": "SELECT area FROM visits"}
+        database = {
+            "name": "visits",
+            "source": "SQLite",
+            "database_path": "data/visits.db",
+            "query": "SELECT area FROM visits",
+        }
         tables = load_manifest(spark, make_manifest(tmp_path, {"path": "data/staff.csv"}, database))
-        assert {name: rows_of(table) for name, table in tables.items()} == {"dataset": [(2020, 3)], "visits": [("North",)]}
+        assert {name: rows_of(table) for name, table in tables.items()} == {
+            "dataset": [(2020, 3)],
+            "visits": [("North",)],
+        }
 
     @pytest.mark.parametrize(
         "entries, message",

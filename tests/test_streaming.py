@@ -24,7 +24,8 @@ RESULTS = {
 QUARANTINED_ROWS = {
     LatestRevisions: """
         SELECT count(*) FROM panel_revisions
-        WHERE year IS NULL OR region IS NULL OR profession IS NULL OR (withdrawn OR isfinite(workforce_supply)) IS NOT TRUE
+        WHERE year IS NULL OR region IS NULL OR profession IS NULL
+           OR (withdrawn OR isfinite(workforce_supply)) IS NOT TRUE
     """,
     FileIntake: f"SELECT count(*) FROM ({intake_sql.DELIVERED_RECORDS}) WHERE NOT accepted",
     ForecastChecks: f"SELECT sum(rejected_lines) FROM ({streams_sql.CHECKED_LINES})",
@@ -52,13 +53,16 @@ def test_a_crash_between_storing_and_committing_a_batch_doubles_nothing(spark, a
     if kind is FileIntake:
         newest = f"""
             SELECT file_path, file_id, line_no, cells
-            FROM ({intake_sql.DELIVERED_RECORDS}) JOIN ({streams_sql.NEWEST_FILE_VERSIONS}) USING (file_id) WHERE accepted
+            FROM ({intake_sql.DELIVERED_RECORDS}) JOIN ({streams_sql.NEWEST_FILE_VERSIONS}) USING (file_id)
+            WHERE accepted
         """
         assert_matches_sql(job.records(), newest, awkward_dir)
 
 
 def test_an_empty_history_gives_an_empty_result(spark, tmp_path):
-    result = backfill(FirstReturns(spark, str(tmp_path)), spark.createDataFrame([], SCHEMAS["workforce_returns"]), "line_no")
+    result = backfill(
+        FirstReturns(spark, str(tmp_path)), spark.createDataFrame([], SCHEMAS["workforce_returns"]), "line_no"
+    )
     assert "submission_count" in result.columns and result.collect() == []
 
 
@@ -70,7 +74,8 @@ def test_an_empty_allow_list_gives_an_empty_index(spark, awkward_dir, tmp_path):
 def test_a_running_job_picks_up_a_lower_line_that_lands_later(spark, tmp_path):
     def land(line_no, supply):
         made_up_line = (line_no, "North", "Nurses", "2020", supply, None)
-        spark.createDataFrame([made_up_line], SCHEMAS["workforce_returns"]).coalesce(1).write.mode("append").parquet(feed)
+        delivery = spark.createDataFrame([made_up_line], SCHEMAS["workforce_returns"])
+        delivery.coalesce(1).write.mode("append").parquet(feed)
 
     feed, job = str(tmp_path / "feed"), FirstReturns(spark, str(tmp_path / "job"))
     land(9, "5")

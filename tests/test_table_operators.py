@@ -40,7 +40,9 @@ def test_pivot_and_unpivot(spark):
     long = spark.createDataFrame([(1, "a", 1.0), (1, "a", 2.0), (2, "b", 5.0)], "year int, region string, value double")
     wide = tables.pivot_wide(long, "year", "region", "value")
     assert_same_rows(wide, [(1, 3.0, None), (2, None, 5.0)])
-    assert_same_rows(tables.unpivot_long(wide, ["year"], {"a": "A!"}, "label", "value"), [(1, "A!", 3.0), (2, "A!", None)])
+    assert_same_rows(
+        tables.unpivot_long(wide, ["year"], {"a": "A!"}, "label", "value"), [(1, "A!", 3.0), (2, "A!", None)]
+    )
 
 
 def test_sorting_puts_nulls_last(table):
@@ -62,10 +64,17 @@ def test_null_keys_match_only_on_request(spark, table):
 
 
 def test_numbering_across_slices(spark):
-    members = [(group, number * 7919 % 1009) for group, size in [("large", 1000), ("small", 3), (None, 40)] for number in range(size)]
+    members = [
+        (group, number * 7919 % 1009)
+        for group, size in [("large", 1000), ("small", 3), (None, 40)]
+        for number in range(size)
+    ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(spark.createDataFrame(members, "kind string, member int"), ["kind"], "member", "rank")
-    expected = [(group, member, sum(other == group and rival <= member for other, rival in members)) for group, member in members]
+    expected = [
+        (group, member, sum(other == group and rival <= member for other, rival in members))
+        for group, member in members
+    ]
     assert_same_rows(numbered, expected)
 
 
