@@ -17,6 +17,7 @@ from staffscope.operators.imputation import impute_global_median, impute_group_m
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.ranking import dedupe_first
 from staffscope.operators.tables import drop_incomplete, evaluate_once
+from staffscope.workspace import materialize
 
 
 def present(df: DataFrame, names: Sequence[str]) -> list[str]:
@@ -97,7 +98,7 @@ def discarded_submissions(parsed: DataFrame, order_by: str, measure: str) -> Dat
     """
     keys, line, value = present(parsed, KEY_COLUMNS), quoted(order_by), quoted(measure)
     lines = drop_incomplete(parsed, present(parsed, ["year"])).select(*keys, line, value)
-    resubmitted = (
+    resubmitted = materialize(
         lines.groupBy(*keys)
         .agg(F.min(line).alias("kept_line"), F.min_by(value, line).alias("kept_value"), F.count("*").alias("_lines"))
         .where("_lines > 1")

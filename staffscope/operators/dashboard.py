@@ -120,10 +120,9 @@ def supply_per_capita(panel: DataFrame) -> DataFrame:
 def history_with_forecast(panel: DataFrame, forecast: DataFrame) -> DataFrame:
     """The forecast series' yearly history and their forecast band in one table, told apart by `kind`."""
     yearly = sum_measures(panel, KEY_COLUMNS, {"supply": F.col("workforce_supply")})
-    history = join_lookup(yearly, forecast.select(*LABEL_COLUMNS), LABEL_COLUMNS, "left_semi")
-    band = forecast.selectExpr(
-        *LABEL_COLUMNS, "'forecast' AS kind", "year", "predicted_supply AS supply", "lower", "upper"
-    )
+    charted = ["'forecast' AS kind", "year", "predicted_supply AS supply", "lower", "upper"]
+    band = materialize(forecast.selectExpr(*LABEL_COLUMNS, *charted))
+    history = join_lookup(yearly, band.select(*LABEL_COLUMNS), LABEL_COLUMNS, "left_semi")
     return stack_results([band, history.selectExpr("*", "'history' AS kind")])
 
 

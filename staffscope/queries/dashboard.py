@@ -12,7 +12,6 @@ from staffscope.operators.tables import drop_incomplete, stack_results
 from staffscope.plans.export import export_selection
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import read_table
-from staffscope.workspace import materialize
 
 CORE_PROFESSIONS = Selection(professions=("Physiotherapists", "Pharmacists", "Dietitians"), years=(2010, 2024))
 
@@ -69,7 +68,7 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_with_auto_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' history followed by the band of its automatic forecast, for one chart."""
     panel = _panel(spark, data_dir)
-    return dashboard.history_with_forecast(panel, materialize(auto_forecast(panel)))
+    return dashboard.history_with_forecast(panel, auto_forecast(panel))
 
 
 def export_filtered_panel(
