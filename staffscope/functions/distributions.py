@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staffscope.functions.formulas import literal
+
 # Ship this module's functions with the task, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -110,6 +112,6 @@ def _tabulated_critical_values() -> tuple[float, ...]:
 
 def t_critical(df: str) -> str:
     """Spark SQL for the multiplier of a two-sided 95% interval; null without degrees of freedom."""
-    table = ", ".join(f"{value!r}D" for value in _tabulated_critical_values())
-    expansion = " + ".join(f"{term!r}D / pow({df}, {power})" for power, term in enumerate(_expansion_terms()))
+    table = ", ".join(map(literal, _tabulated_critical_values()))
+    expansion = " + ".join(f"{literal(term)} / pow({df}, {power})" for power, term in enumerate(_expansion_terms()))
     return f"IF({df} > {_TABULATED_DEGREES}, {expansion}, get(array({table}), int({df}) - 1))"

@@ -1,4 +1,4 @@
-"""Spark SQL formulas over the short numeric arrays that hold one series.
+"""Spark SQL formulas over numbers and over the short numeric arrays that hold one series.
 
 These take and return expression text. The forecasting formulas nest deeply, and Spark reads one string much
 faster than it assembles the same tree from hundreds of `Column` calls.
@@ -6,6 +6,13 @@ faster than it assembles the same tree from hundreds of `Column` calls.
 
 from __future__ import annotations
 
+import math
+
+
+def literal(number: float) -> str:
+    """The number as a double; written plainly, Spark would read it as a decimal."""
+    return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"
+
 
 def bind(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and let `body` use it as `name`."""
@@ -44,4 +51,4 @@ def interpolated_quantile(values: str, quantile: float) -> str:
     """Quantile of the elements, interpolated linearly between neighbours; null for an empty array."""
     below, above = "get(xs, int(floor(place)))", "get(xs, int(ceil(place)))"
     between = f"{below} + (place - floor(place)) * ({above} - {below})"
-    return bind("xs", f"sort_array({values})", bind("place", f"{quantile!r}D * (size(xs) - 1)", between))
+    return bind("xs", f"sort_array({values})", bind("place", f"{literal(quantile)} * (size(xs) - 1)", between))

@@ -16,6 +16,9 @@ ALIASES = {
     "demand_indicator": ("demand_index", "service_demand"),
 }
 
+# The one header of the prepared tables and the authorities' returns that is no known alias.
+STANDARD_RENAMES = {"profession_name": "profession"}
+
 # Columns a table must have to be modelled, released as a panel, or released as a forecast.
 MODEL_INPUT_REQUIRES = ("year", "region", "workforce_supply")
 PANEL_REQUIRES = ("year", "region", "profession", "workforce_supply")
@@ -36,3 +39,7 @@ FORECAST_REQUIRES = (
 
 # Profession given to every row of a model input that has no profession column.
 DEFAULT_PROFESSION = "Allied Health"
+
+# What a manifest entry is taken to say when it leaves its name or its kind of source out.
+DEFAULT_DATASET_NAME = "dataset"
+DEFAULT_SOURCE = "csv"

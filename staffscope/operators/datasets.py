@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from staffscope.errors import InputError
 from staffscope.functions.csv_lines import header_line, split_fields
 from staffscope.layout import (
+    DEFAULT_DATASET_NAME,
+    DEFAULT_SOURCE,
     KEY_COLUMNS,
     LABEL_COLUMNS,
     MEASURE_COLUMNS,
@@ -27,7 +29,6 @@ from staffscope.operators.headers import resolve_header_arrays
 from staffscope.operators.imputation import impute_global_median, impute_group_median
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.ranking import dedupe_first
-from staffscope.sources.manifest import DEFAULT_DATASET_NAME, DEFAULT_SOURCE
 
 REQUIREMENTS = {"model_input": MODEL_INPUT_REQUIRES, "panel": PANEL_REQUIRES}
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions.aggregates import mean_error, rmse
-from staffscope.functions.arrays import finite, sum_of_squares
 from staffscope.functions.distributions import INTERVAL_LEVEL
+from staffscope.functions.formulas import finite, sum_of_squares
 from staffscope.functions.names import all_quoted, quoted
 from staffscope.operators.forecasting.holt import HOLT, HOLT_FIXED
 from staffscope.operators.forecasting.model import Model

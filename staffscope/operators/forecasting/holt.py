@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.errors import InputError
-from staffscope.functions.arrays import bind, running, sample_stddev, sum_of_squares
 from staffscope.functions.distributions import NORMAL_CRITICAL
+from staffscope.functions.formulas import bind, literal, running, sample_stddev, sum_of_squares
 from staffscope.operators.forecasting.model import Model
 from staffscope.operators.forecasting.series import SUPPLY, SeriesSpec
 from staffscope.operators.forecasting.weight_search import DEFAULT_ALPHA, DEFAULT_BETA, best_weights
@@ -50,8 +50,8 @@ class Holt(Model):
         return self.name
 
     def _given_weights(self) -> str:
-        alpha, beta = self.weights
-        return f"named_struct('alpha', {alpha!r}D, 'beta', {beta!r}D, 'undetermined', false, 'overflowed', false)"
+        alpha, beta = map(literal, self.weights)
+        return f"named_struct('alpha', {alpha}, 'beta', {beta}, 'undetermined', false, 'overflowed', false)"
 
     @staticmethod
     def _states(points: str, weights: str) -> str:
@@ -91,12 +91,12 @@ class Holt(Model):
         return f"transform({fit}.fitted, (expected, place) -> {observed} - expected)"
 
     def spread(self, fit: str, points: str) -> str:
-        fallback = f"greatest({sample_stddev(f'{points}.value')}, {MIN_SPREAD!r}D)"
+        fallback = f"greatest({sample_stddev(f'{points}.value')}, {literal(MIN_SPREAD)})"
         measured = sample_stddev(self.residuals(fit, points))
-        return bind("measured", measured, f"IF(measured < {NEGLIGIBLE_SPREAD!r}D, {fallback}, measured)")
+        return bind("measured", measured, f"IF(measured < {literal(NEGLIGIBLE_SPREAD)}, {fallback}, measured)")
 
     def critical_value(self, fit: str) -> str:
-        return f"{NORMAL_CRITICAL!r}D"
+        return f"{literal(NORMAL_CRITICAL)}"
 
     def spread_growth(self, fit: str, period: str, step: str) -> str:
         return f"sqrt({step})"

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.functions.arrays import finite, interpolated_quantile, root_mean_square
 from staffscope.functions.distributions import INTERVAL_LEVEL
+from staffscope.functions.formulas import finite, interpolated_quantile, literal, root_mean_square
 from staffscope.functions.names import quoted
 from staffscope.operators.forecasting.holt import HOLT
 from staffscope.operators.forecasting.model import Model
@@ -91,7 +91,7 @@ def score_candidates(fitted: DataFrame, models: Sequence[Model] = ALL_MODELS) ->
     measured = trials.selectExpr(
         "*",
         f"transform(_trials, trial -> {root_mean_square('trial.errors')}) AS _rmse",
-        f"transform(_trials, trial -> IF(size(trial.warnings) > 0, {WARNING_PENALTY!r}D, 0D)) AS _penalty",
+        f"transform(_trials, trial -> IF(size(trial.warnings) > 0, {literal(WARNING_PENALTY)}, 0D)) AS _penalty",
     )
     scored = """transform(_trials, (trial, i) -> named_struct(
         'model', trial.model,
@@ -106,7 +106,7 @@ def score_candidates(fitted: DataFrame, models: Sequence[Model] = ALL_MODELS) ->
 
 def select_best_model(scored: DataFrame) -> DataFrame:
     """Add the `winner`: the first candidate whose score ties with the lowest, so noise can't unseat a simpler model."""
-    tied = f"filter(candidates, c -> c.score - array_min(candidates.score) <= {SCORE_TIE!r}D)"
+    tied = f"filter(candidates, c -> c.score - array_min(candidates.score) <= {literal(SCORE_TIE)})"
     return evaluate_once(scored, {"winner": F.expr(f"get({tied}, 0)")})
 
 
@@ -116,7 +116,7 @@ def calibrate(selected: DataFrame) -> DataFrame:
     measured = selected.selectExpr("*", f"{interpolated_quantile(sizes, CALIBRATION_QUANTILE)} AS _error_size")
     return measured.selectExpr(
         "* EXCEPT (_error_size)",
-        f"greatest(_error_size, {MIN_CALIBRATION_ADDON!r}D) AS calibration_addon",
+        f"greatest(_error_size, {literal(MIN_CALIBRATION_ADDON)}) AS calibration_addon",
         f"""CASE WHEN _error_size IS NULL THEN '{FROM_MINIMUM}'
                  WHEN holdout_points > 0 THEN '{FROM_HOLDOUT}'
                  ELSE '{FROM_RESIDUALS}' END AS calibration_source""",
@@ -181,7 +181,7 @@ def forecast_selected(
         "size(winner.warnings) AS model_warning_count",
         "calibration_addon",
         "calibration_source",
-        f"{INTERVAL_LEVEL!r}D AS interval_target",
+        f"{literal(INTERVAL_LEVEL)} AS interval_target",
         "upper - lower AS uncertainty_width",
         *details,
     )

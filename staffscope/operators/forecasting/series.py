@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.errors import InputError, require_columns
-from staffscope.functions.arrays import finite
+from staffscope.functions.formulas import finite
 from staffscope.functions.names import all_quoted, quoted
 from staffscope.layout import COVARIATE_COLUMNS, DEFAULT_PROFESSION, MODEL_INPUT_REQUIRES
 from staffscope.operators.cleaning import parse_numbers

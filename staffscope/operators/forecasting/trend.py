@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from staffscope.functions.arrays import bind, running, sum_of_squares
 from staffscope.functions.distributions import t_critical
+from staffscope.functions.formulas import bind, running, sum_of_squares
 from staffscope.operators.forecasting.model import Model
 
 # The fit is determined by sums of powers of u, the time since the first period, alone and times the value y.

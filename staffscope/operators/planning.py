@@ -1,30 +1,19 @@
-"""Forecasts put to use: staffing gaps against population projections, and demand by month."""
+"""Forecasts put to use: supply and staffing gaps under population projections."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.functions.dates import event_date, event_year, month_number, month_start
 from staffscope.operators.forecasting.model import Model
 from staffscope.operators.forecasting.selection import TREND_MODELS, forecast_selected, select_models
-from staffscope.operators.forecasting.series import DEFAULT_HORIZON, SeriesSpec, build_series, gather_points
+from staffscope.operators.forecasting.series import DEFAULT_HORIZON, build_series
 from staffscope.operators.joins import join_lookup
-from staffscope.operators.preparation import AllowList, count_reports, keep_listed
 from staffscope.operators.ranking import top_per_group
 from staffscope.operators.regression.moments import RegressionSpec
 from staffscope.operators.regression.one_way import fit_regression
-from staffscope.operators.tables import drop_incomplete, evaluate_once, stack_results
-
-MONTHLY_REPORTS = SeriesSpec(("health_authority",), "month", "reports", "predicted_reports")
-
-# Earlier report dates are placeholders for "unknown", and would stretch a series over a century of empty months.
-FIRST_REAL_DATE = "2000-01-01"
-
-# Sketches keep 2 to this power of hashes: exact up to that many values, and within about 1% beyond.
-_SKETCH_BITS = 14
 
 
 def supply_gaps(
@@ -68,50 +57,3 @@ def projected_supply(panel: DataFrame, population: DataFrame, years: tuple[int,
     return fit.predict(population.where(F.col("year").between(*years))).selectExpr(
         "region", "profession", "year", "population", "greatest(predicted_supply, 0D) AS predicted_supply"
     )
-
-
-def monthly_reports(case_reports: DataFrame, authorities: AllowList) -> DataFrame:
-    """Reports per authority and month, from its first to its last month with any; quiet months between count 0."""
-    days = evaluate_once(case_reports, {"day": event_date(F.col("reported_date"))})
-    dated = days.where(F.col("day") >= FIRST_REAL_DATE).withColumn("month", month_number(F.col("day")))
-    following = F.lead("month").over(Window.partitionBy("health_authority").orderBy("month"))
-    return (
-        count_reports(dated, authorities, "month", "reports")
-        .withColumn("following", following)
-        .selectExpr("*", "explode(sequence(month, coalesce(following - 1, month))) AS filled")
-        .selectExpr("health_authority", "filled AS month", "IF(filled = month, reports, 0) AS reports")
-    )
-
-
-def monthly_demand_forecast(case_reports: DataFrame, authorities: AllowList, horizon: int = 12) -> DataFrame:
-    """Each authority's reports for the months after its last, by the better of a line and a parabola."""
-    series = gather_points(monthly_reports(case_reports, authorities), MONTHLY_REPORTS)
-    forecast = forecast_selected(select_models(series, TREND_MODELS), MONTHLY_REPORTS, horizon, TREND_MODELS)
-    first_day = month_start(F.col("month")).alias("month_start")
-    return forecast.select("health_authority", first_day, "selected_model", "predicted_reports", "lower", "upper")
-
-
-def distinct_case_estimates(case_reports: DataFrame, authorities: AllowList) -> DataFrame:
-    """Reports, and estimates of distinct cases and authorities, per year and for 'all' years.
-
-    Cases are sketched per year and raw spelling first, so the reports are read once and none reaches the join.
-    """
-    dated = evaluate_once(case_reports, {"year": event_year(F.col("reported_date"))})
-    by_spelling = (
-        drop_incomplete(dated, ["year", "ha"])
-        .groupBy("year", "ha")
-        .agg(F.count("*").alias("reports"), F.theta_sketch_agg("case_id", _SKETCH_BITS).alias("cases"))
-    )
-    periods = keep_listed(by_spelling, "ha", authorities).selectExpr(
-        "explode(array(string(year), 'all')) AS period", "reports", "cases", "xxhash64(health_authority) AS authority"
-    )
-    even_without_reports = case_reports.sparkSession.sql("SELECT 'all' AS period, 0L AS reports")
-    return (
-        stack_results([periods, even_without_reports])
-        .groupBy("period")
-        .agg(
-            F.sum("reports").alias("report_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("cases", _SKETCH_BITS)).alias("case_estimate"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("authority", _SKETCH_BITS)).alias("authority_estimate"),
-        )
-    )

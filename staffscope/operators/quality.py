@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from staffscope.functions.names import quoted
 from staffscope.layout import PANEL_COLUMNS
 from staffscope.operators.cleaning import parse_cells, present
-from staffscope.operators.tables import stack_results
-
-
-def side_by_side(summaries: Mapping[str, DataFrame]) -> DataFrame:
-    """Put several one-row summaries into one row, each as a struct column, without joining them."""
-    stacked = stack_results(summary.selectExpr(f"struct(*) AS {name}") for name, summary in summaries.items())
-    return stacked.selectExpr(*[f"first({name}, true) AS {name}" for name in summaries])
+from staffscope.operators.tables import side_by_side
 
 
 def _null_counts(df: DataFrame, **column_sets: Sequence[str]) -> DataFrame:

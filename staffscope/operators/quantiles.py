@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffscope.functions.formulas import literal
 from staffscope.functions.names import all_quoted, quoted
 from staffscope.operators.joins import attach_summary
 from staffscope.workspace import materialize_with_totals
@@ -46,7 +47,7 @@ def exact_quantiles(
         if ranges is not None:
             values = attach_summary(values, ranges, keys)
             clamped = [f"greatest(least(_value, _high{i}), _low{i})" for i in range(len(quantiles))]
-    exact = [f"percentile({x}, {q!r}D) AS {quoted(name)}" for x, (name, q) in zip(clamped, quantiles.items())]
+    exact = [f"percentile({x}, {literal(q)}) AS {quoted(name)}" for x, (name, q) in zip(clamped, quantiles.items())]
     return values.groupBy(*all_quoted(keys)).agg(F.expr("count(*) AS value_count"), *map(F.expr, exact))
 
 
@@ -54,7 +55,7 @@ def approximate_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], accuracy: int = 1000
 ) -> DataFrame:
     """Like `exact_quantiles`, in one pass: each result is a value whose rank is off by at most 1 / `accuracy`."""
-    levels = ", ".join(f"{q!r}D" for q in quantiles.values())
+    levels = ", ".join(f"{literal(q)}" for q in quantiles.values())
     sketched = (
         df.where(f"{quoted(value)} IS NOT NULL")
         .groupBy(*all_quoted(keys))
@@ -91,7 +92,7 @@ def _ranges_of_large_groups(
 
 def _narrow(values: DataFrame, ranges: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
     """Cut each range into slices of about equal counts, and keep those around the wanted ranks."""
-    grid = ", ".join(f"{cut / _CUTS!r}D" for cut in range(_CUTS + 1))
+    grid = ", ".join(f"{literal(cut / _CUTS)}" for cut in range(_CUTS + 1))
     measured, narrowed = [], []
     for i, quantile in enumerate(quantiles):
         inside = f"_value > _low{i} AND _value < _high{i}"
@@ -100,7 +101,7 @@ def _narrow(values: DataFrame, ranges: DataFrame, keys: Sequence[str], quantiles
             f"count_if({inside}) AS _inside{i}",
             f"percentile_approx(IF({inside}, _value, NULL), array({grid}), {_SKETCH_ACCURACY}) AS _cuts{i}",
         ]
-        rank = f"{quantile!r}D * (_size - 1) - _below{i}"
+        rank = f"{literal(quantile)} * (_size - 1) - _below{i}"
         first_cut = f"least(floor(floor({rank}) * {_CUTS} / greatest(_inside{i}, 1)) - 1, {_CUTS})"
         last_cut = f"greatest(ceil((ceil({rank}) + 1) * {_CUTS} / greatest(_inside{i}, 1)) + 1, 0)"
         narrowed += [

@@ -12,6 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffscope.functions.formulas import literal
 from staffscope.functions.names import all_quoted
 
 # A slope is left out when earlier slopes explain all but this share of its variance.
@@ -78,7 +79,7 @@ def solve_slopes(totals: DataFrame, slopes: int) -> DataFrame:
     others = [name for name in totals.columns if name not in matrix]
     swept = totals
     for k in range(slopes):
-        kept = f"{entry(k, k)} > {COLLINEARITY_LIMIT!r}D * scale{k} AND scale{k} > 0"
+        kept = f"{entry(k, k)} > {literal(COLLINEARITY_LIMIT)} * scale{k} AND scale{k} > 0"
         reciprocal = f"IF({kept}, 1 / {entry(k, k)}, 0D)"
         updated = [f"{_swept_entry(i, j, k, reciprocal)} AS {name}" for name, (i, j) in matrix.items()]
         swept = swept.selectExpr(*all_quoted(others), f"{kept} AS kept{k}", *updated)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions.aggregates import mean_error, rmse
-from staffscope.functions.arrays import finite
 from staffscope.functions.distributions import f_p_value, t_critical, t_p_value
+from staffscope.functions.formulas import finite, literal
 from staffscope.functions.names import all_quoted, column, quoted
 from staffscope.operators.joins import attach_summary, join_lookup
 from staffscope.operators.quantiles import exact_quantiles
@@ -85,7 +85,7 @@ def _with_error_terms(solved: DataFrame, spec: RegressionSpec) -> DataFrame:
     counted = solved.selectExpr("*", f"{estimated} - 1 AS model_df", f"row_count - ({estimated}) AS residual_df")
     return counted.selectExpr(
         "* EXCEPT (sse)",
-        f"IF(sse > {_EXACT_FIT!r}D * scale{slopes}, sse, 0D) AS sse",
+        f"IF(sse > {literal(_EXACT_FIT)} * scale{slopes}, sse, 0D) AS sse",
         f"{t_critical('residual_df')} AS t_critical",
     ).selectExpr("*", "try_divide(sse, residual_df) AS variance")
 

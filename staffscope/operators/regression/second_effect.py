@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffscope.functions.formulas import literal
 from staffscope.operators.joins import join_lookup
 from staffscope.workspace import materialize_with_totals
 
@@ -115,7 +116,7 @@ def _solve_iteratively(cells: DataFrame, levels: DataFrame, scales: list[float])
     def updated(state: DataFrame, factors: list[float], **formulas: str) -> DataFrame:
         return state.withColumns(
             {
-                f"{name}{i}": F.expr(formula.format(i=i, factor=f"{factors[i]!r}D"))
+                f"{name}{i}": F.expr(formula.format(i=i, factor=literal(factors[i])))
                 for i in variables
                 for name, formula in formulas.items()
             }

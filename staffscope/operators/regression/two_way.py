@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffscope.functions.formulas import literal
 from staffscope.functions.names import all_quoted, quoted
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.regression.moments import POOLED, RegressionSpec, entry, group_moments, pairs, solve_slopes
@@ -49,13 +50,13 @@ def two_way_residuals(
     effects = level_effects(cells, levels, [within[entry(i, i)] for i in variables], max_direct_levels)
 
     remaining = effects.selectExpr(
-        *[f"{within[entry(i, j)]!r}D - sum(total{i} * effect{j}) AS {entry(i, j)}" for i, j in pairs(size)],
-        *[f"{within[entry(i, i)]!r}D AS scale{i}" for i in variables],
+        *[f"{literal(within[entry(i, j)])} - sum(total{i} * effect{j}) AS {entry(i, j)}" for i, j in pairs(size)],
+        *[f"{literal(within[entry(i, i)])} AS scale{i}" for i in variables],
     )
     solved = solve_slopes(remaining, size - 1).first()
 
     def net_of_slopes(prefix: str) -> str:
-        explained = " + ".join(f"{solved[f'slope{i}']!r}D * {prefix}{i}" for i in range(size - 1))
+        explained = " + ".join(f"{literal(solved[f'slope{i}'])} * {prefix}{i}" for i in range(size - 1))
         return f"({prefix}{size - 1} - ({explained}))"
 
     level_terms = effects.selectExpr("level", f"{net_of_slopes('effect')} AS level_term")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.functions.arrays import finite
+from staffscope.functions.formulas import finite
 from staffscope.layout import KEY_COLUMNS
 
 _HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in KEY_COLUMNS)

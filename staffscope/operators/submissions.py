@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffscope.functions.aggregates import mean_error, rmse
+from staffscope.functions.formulas import literal
 from staffscope.layout import KEY_COLUMNS, LABEL_COLUMNS
 from staffscope.operators.cleaning import number_column
 from staffscope.operators.forecasting.series import series_points
@@ -37,7 +38,7 @@ def forecast_accuracy(submitted: DataFrame, panel: DataFrame) -> DataFrame:
     """Per profession and lead time: how far forecasts were from what was later observed, and how often in bounds."""
     actuals = series_points(panel).withColumnRenamed("workforce_supply", "actual")
     actual, predicted = F.col("actual"), F.col("predicted_supply")
-    inside = f"lower - {BOUND_TOLERANCE!r}D <= actual AND actual <= upper + {BOUND_TOLERANCE!r}D"
+    inside = f"lower - {literal(BOUND_TOLERANCE)} <= actual AND actual <= upper + {literal(BOUND_TOLERANCE)}"
     return (
         _first_lines(submitted, *_NUMBERS)
         .join(actuals, [*LABEL_COLUMNS, "year"], "left")

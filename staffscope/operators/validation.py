@@ -10,8 +10,7 @@ from pyspark.sql.types import NumericType
 
 from staffscope.functions.text import null_if_missing
 from staffscope.operators.cleaning import number_column
-from staffscope.operators.quality import side_by_side
-from staffscope.operators.tables import evaluate_once
+from staffscope.operators.tables import evaluate_once, side_by_side
 
 # The forecast columns that must hold a number in every line.
 NUMERIC_COLUMNS = (

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from staffscope.layout import STANDARD_RENAMES
 from staffscope.operators.cleaning import clean_table
 from staffscope.operators.headers import apply_column_map
 from staffscope.operators.quality import quality_profile
@@ -24,9 +25,6 @@ log = logging.getLogger(__name__)
 
 QUALITY_REPORT = "reports/data_quality"
 
-# The one header of the prepared tables and the authorities' returns that is no known alias.
-STANDARD_RENAMES = {"profession_name": "profession"}
-
 _ROW_ORDER = "delivered_row_order"
 
 

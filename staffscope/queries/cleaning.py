@@ -6,13 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffscope.layout import KEY_COLUMNS, LABEL_COLUMNS
+from staffscope.layout import KEY_COLUMNS, LABEL_COLUMNS, STANDARD_RENAMES
 from staffscope.operators import cleaning, integration, quality
 from staffscope.operators.dashboard import supply_matrix
 from staffscope.operators.headers import canonical_headers
 from staffscope.operators.imputation import trace_imputation
 from staffscope.operators.tables import preview, stack_results
-from staffscope.plans.clean import STANDARD_RENAMES, cleaned_table
+from staffscope.plans.clean import cleaned_table
 from staffscope.plans.integrate import publish_panel
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffscope.operators import planning, submissions
+from staffscope.operators import demand, planning, submissions
 from staffscope.operators.preparation import service_area_population
 from staffscope.sources.tables import allow_list, read_table
 
@@ -23,12 +23,12 @@ def largest_shortfalls(spark: SparkSession, data_dir: str, count: int = 10) -> D
 def monthly_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Each authority's case reports for the coming months."""
     reports = read_table(spark, data_dir, "case_reports")
-    return planning.monthly_demand_forecast(reports, allow_list(spark, data_dir), horizon)
+    return demand.monthly_demand_forecast(reports, allow_list(spark, data_dir), horizon)
 
 
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand as estimated distinct cases, which redeliveries don't inflate, per year and overall."""
-    return planning.distinct_case_estimates(read_table(spark, data_dir, "case_reports"), allow_list(spark, data_dir))
+    return demand.distinct_case_estimates(read_table(spark, data_dir, "case_reports"), allow_list(spark, data_dir))
 
 
 def submitted_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

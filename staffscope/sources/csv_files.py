@@ -21,6 +21,7 @@ _NULL_MARKER = "\uffff"
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV part files; an empty table still leaves its header."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
 
 

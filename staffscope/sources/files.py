@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from staffscope.errors import InputError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +46,15 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is free or holds only a table's part files, so that a mistyped path destroys nothing."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        _, table_files = _locate(spark, path + "/{part-*,_*,.*.crc}")
+        if len(system.listStatus(location)) > len(system.globStatus(table_files) or []):
+            raise InputError(f"{path} holds something other than an earlier output, and won't be overwritten")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parent if needed."""
     system, origin = _locate(spark, source)

@@ -13,13 +13,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from staffscope.errors import InputError
+from staffscope.layout import DEFAULT_DATASET_NAME, DEFAULT_SOURCE
 from staffscope.sources import files
 from staffscope.sources.csv_files import read_csv
 from staffscope.sources.database import DEFAULT_PARTITIONS, read_query
 
-DEFAULT_DATASET_NAME = "dataset"
-DEFAULT_SOURCE = "csv"
-
 # The manifest field that says where a dataset of each kind is.
 _LOCATION_FIELDS = {"csv": "path", "sqlite": "database_path", "jdbc": "url"}
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffscope.sources import files
+
 RECORDS_PER_DOCUMENT = 10_000
 
 _DOCUMENT_SCHEMA = """
@@ -28,6 +30,7 @@ def write_quality_json(
 
     A short report is one document. A long one is spread over several, one per file, so that no task holds it all.
     """
+    files.require_replaceable(records.sparkSession, path)
     documents = max(1, -(-record_count // records_per_document))
     in_entry_order = "array_sort(collect_list(record), (a, b) -> int(sign(a.entry_id - b.entry_id)))"
     (

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.layout import KEY_COLUMNS
+from staffscope.layout import KEY_COLUMNS, STANDARD_RENAMES
 from staffscope.operators.cleaning import first_submissions, parse_cells
 from staffscope.operators.deliveries import parse_deliveries, rejected_lines
 from staffscope.operators.headers import canonical_headers
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.tables import stack_results
-from staffscope.plans.clean import STANDARD_RENAMES
 from staffscope.session import in_parallel
 from staffscope.sources.stored import KeyedTable, Ledger
 from staffscope.streaming.job import FeedJob

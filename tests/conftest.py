@@ -5,6 +5,14 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 
+# Compiling takes longer than running on tables this small, so these settings do less of it.
+MANY_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.memory": "3g",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,6 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=MANY_TINY_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

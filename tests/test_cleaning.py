@@ -7,10 +7,10 @@ import pytest
 from staffscope.errors import InputError
 from staffscope.operators import dashboard, preparation
 from staffscope.operators.cleaning import clean_table, parse_cells
+from staffscope.operators.demand import distinct_case_estimates
 from staffscope.operators.headers import canonical_headers, resolve_header_arrays
 from staffscope.operators.imputation import trace_imputation
 from staffscope.operators.integration import integrate_panel
-from staffscope.operators.planning import distinct_case_estimates
 from staffscope.operators.quality import quality_profile
 from staffscope.queries import cleaning as queries
 from staffscope.queries.planning import approx_distinct_cases

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staffscope.functions import arrays, csv_lines, dates, distributions, numbers, text
+from staffscope.functions import csv_lines, dates, distributions, formulas, numbers, text
 from staffscope.functions.names import snake_name
 from tests import by_hand
 
@@ -103,12 +103,12 @@ def test_very_long_fields_and_very_many_fields_split_whole(spark):
 @few_examples
 @given(st.lists(st.lists(st.floats(-1e6, 1e6), min_size=2, max_size=9), min_size=20, max_size=30))
 def test_array_formulas_agree_with_numpy(spark, samples):
-    formulas = [
-        arrays.root_mean_square("cell"),
-        arrays.sample_stddev("cell"),
-        arrays.interpolated_quantile("cell", 0.9),
+    statistics = [
+        formulas.root_mean_square("cell"),
+        formulas.sample_stddev("cell"),
+        formulas.interpolated_quantile("cell", 0.9),
     ]
-    found = applied(spark, lambda _: F.array(*map(F.expr, formulas)), samples, "array<double>")
+    found = applied(spark, lambda _: F.array(*map(F.expr, statistics)), samples, "array<double>")
     expected = [[np.sqrt(np.mean(np.square(x))), np.std(x, ddof=1), np.quantile(x, 0.9)] for x in samples]
     np.testing.assert_allclose(found, expected, atol=1e-8)
 

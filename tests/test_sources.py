@@ -79,6 +79,14 @@ class TestOutputFolder:
         as_others_see_it = read_any(spark, out.path("table"))
         assert as_others_see_it.columns == ["id"] and as_others_see_it.collect() == []
 
+    def test_other_files_are_never_overwritten(self, spark, tmp_path, file_format):
+        (tmp_path / "folder").mkdir()
+        (tmp_path / "folder" / "notes.txt").write_text("keep me")
+        for name in ("folder", "folder/notes.txt"):
+            with pytest.raises(InputError, match="won't be overwritten"):
+                OutputFolder(spark, str(tmp_path), file_format).write(name, spark.range(1))
+        assert (tmp_path / "folder" / "notes.txt").read_text() == "keep me"
+
 
 class TestDatabase:
     ROWS = [(number * number - 50, f" área {number}", number) for number in range(40)]
