@@ -5,11 +5,11 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 
-# Compiling takes longer than running on tables this small, so these settings do less of it.
+# Planning and compiling take longer than running on tables this small, so these settings do less of both.
 MANY_TINY_JOBS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.driver.memory": "3g",
-    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
