@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,37 +50,53 @@ def fit_regression(panel: DataFrame, spec: RegressionSpec = POOLED) -> Regressio
     One scan is enough: rows are summarised by which covariates they have, and a group's complete rows are those
     that have all that any of its rows has. Groups with fewer than `spec.min_rows` of them aren't fitted.
     """
-    groups, size = all_quoted(spec.by), len(spec.variables)
-    filled = " + ".join(f"IF({quoted(name)} IS NULL, 0, {1 << i})" for i, name in enumerate(spec.slopes))
+    regions = materialize(_region_moments(panel, spec))
+    solved = solve_slopes(_complete_totals(regions, spec), len(spec.slopes))
+    models, found = materialize_with_totals(
+        _with_error_terms(solved, spec), models=F.count("*"), rows=F.sum("row_count"), used=F.bit_and("used_slopes")
+    )
+    return RegressionFit(
+        spec,
+        models,
+        regions.drop(*[entry(i, j) for i, j in pairs(len(spec.variables))]),
+        model_count=found["models"],
+        row_count=found["rows"] or 0,
+        always_used=[name for i, name in enumerate(spec.slopes) if (found["used"] or 0) & (1 << i)],
+    )
+
+
+def _region_moments(panel: DataFrame, spec: RegressionSpec) -> DataFrame:
+    """The moments per group, region and `used_slopes`, a mask with bit i set if the rows have a value for slope i."""
+    mask = " + ".join(f"IF({quoted(name)} IS NULL, 0, {1 << i})" for i, name in enumerate(spec.slopes))
     rows = regression_frame(panel, spec).selectExpr(
-        *groups,
-        quoted(spec.effect),
-        f"{filled} AS used_slopes",
+        *all_quoted([*spec.by, spec.effect]),
+        f"{mask} AS used_slopes",
         *[f"coalesce(double({quoted(name)}), 0D) AS x{i}" for i, name in enumerate(spec.variables)],
     )
-    regions = materialize(group_moments(rows, [*spec.by, spec.effect, "used_slopes"], size))
+    return group_moments(rows, [*spec.by, spec.effect, "used_slopes"], len(spec.variables))
 
-    means = [f"mean{i}" for i in range(size)]
-    totals = regions.groupBy(*groups, "used_slopes").agg(
+
+def _complete_totals(regions: DataFrame, spec: RegressionSpec) -> DataFrame:
+    """Per group with enough complete rows: their summed products, and their first region as the `baseline`."""
+    groups, size = all_quoted(spec.by), len(spec.variables)
+    means = ", ".join(f"mean{i}" for i in range(size))
+    by_mask = regions.groupBy(*groups, "used_slopes").agg(
         F.expr("sum(n) AS row_count"),
         F.expr("count(*) AS region_count"),
-        F.expr(f"min(struct({quoted(spec.effect)} AS name, n, {', '.join(means)})) AS baseline"),
+        F.expr(f"min(struct({quoted(spec.effect)} AS name, n, {means})) AS baseline"),
         *[F.expr(f"sum({entry(i, j)}) AS {entry(i, j)}") for i, j in pairs(size)],
     )
-    patterns = totals.groupBy(*groups).agg(
-        F.expr(f"max_by(struct({', '.join(totals.columns[len(groups) :])}), used_slopes) AS fullest"),
-        F.expr("bit_or(used_slopes) AS offered"),
+    totals = [name for name in by_mask.columns if name not in spec.by]
+    by_group = by_mask.groupBy(*groups).agg(
+        F.expr(f"max_by(struct({', '.join(totals)}), used_slopes) AS fullest"), F.expr("bit_or(used_slopes) AS offered")
     )
-    complete = patterns.where(f"fullest.used_slopes = offered AND fullest.row_count >= {spec.min_rows}").selectExpr(
+    return by_group.where(f"fullest.used_slopes = offered AND fullest.row_count >= {spec.min_rows}").selectExpr(
         *groups, "fullest.*", *[f"fullest.{entry(i, i)} AS scale{i}" for i in range(size)]
     )
-    solved = _with_error_terms(solve_slopes(complete, size - 1), spec)
-    models, found = materialize_with_totals(solved, models=F.count("*"))
-    region_means = regions.select(*groups, quoted(spec.effect), "used_slopes", "n", *means)
-    return RegressionFit(spec, models, region_means, model_count=found["models"])
 
 
 def _with_error_terms(solved: DataFrame, spec: RegressionSpec) -> DataFrame:
+    """Add the degrees of freedom, the residual `variance` and the critical t value."""
     slopes = len(spec.slopes)
     estimated = "region_count + " + " + ".join(f"int(kept{i})" for i in range(slopes))
     counted = solved.selectExpr("*", f"{estimated} - 1 AS model_df", f"row_count - ({estimated}) AS residual_df")
@@ -98,6 +115,9 @@ class RegressionFit:
     models: DataFrame
     regions: DataFrame
     model_count: int
+    row_count: int
+    # The slopes that every group uses; rows without them can be dropped before any join.
+    always_used: Sequence[str]
 
     def _with_models(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         models = F.broadcast(self.models) if self.model_count <= _BROADCAST_MODELS else self.models
@@ -178,24 +198,23 @@ class RegressionFit:
 
     def fitted_rows(self, panel: DataFrame) -> DataFrame:
         """The rows of `panel` that the regression was fitted on, with their predictions."""
-        return self.predict(regression_frame(panel, self.spec))
+        return self.predict(drop_incomplete(regression_frame(panel, self.spec), self.always_used))
+
+    def fit_statistics(self, fitted_rows: DataFrame) -> DataFrame:
+        """One row per group: residual quantiles and error, R squared and the F test against the mean alone.
 
-    def fit_statistics(self, panel: DataFrame) -> DataFrame:
-        """One row per fitted group: residual quantiles and error, R squared and the F test against the mean alone."""
+        The result of `fitted_rows` is read several times, so it should be materialized.
+        """
         spec, groups = self.spec, all_quoted(self.spec.by)
         target = quoted(spec.target)
-        residuals, found = materialize_with_totals(
-            self.fitted_rows(panel).selectExpr(
-                *groups, f"{target} AS actual", f"{target} - {quoted(spec.prediction)} AS residual"
-            ),
-            rows=F.count("*"),
-        )
+        residual = f"{target} - {quoted(spec.prediction)}"
+        residuals = fitted_rows.selectExpr(*groups, f"{target} AS actual", f"{residual} AS residual")
         extremes = residuals.groupBy(*groups).agg(
             F.expr("min(residual) AS residual_min"),
             F.expr("max(residual) AS residual_max"),
             F.expr("IF(max(actual) > min(actual), var_pop(actual) * count(*), 0D) AS total_squares"),
         )
-        quartiles = exact_quantiles(residuals, spec.by, "residual", _QUARTILES, found["rows"])
+        quartiles = exact_quantiles(residuals, spec.by, "residual", _QUARTILES, self.row_count)
         statistics = attach_summary(attach_summary(self.models, extremes, spec.by), quartiles, spec.by).selectExpr(
             *groups,
             "row_count",

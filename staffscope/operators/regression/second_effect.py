@@ -12,7 +12,7 @@ between the two sets of effects, but all its solutions give the same fitted valu
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -59,6 +59,7 @@ def _overlap(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _solve_directly(cells: DataFrame, levels: pa.Table, variables: int) -> DataFrame:
+    """Sum the system's matrix over the units on the cluster, and solve it by its eigenvectors."""
     spark, size = cells.sparkSession, len(levels)
     places = spark.createDataFrame(pa.table({"level": levels["level"], "place": np.arange(size)}))
     overlap = (
@@ -104,38 +105,42 @@ def _apply_system(cells: DataFrame, state: DataFrame, variables: range) -> DataF
     return state.join(absorbed, "level").selectExpr(*state.columns, *images)
 
 
+def _combine(state: DataFrame, into: str, base: str, factors: Sequence[float], addend: str) -> DataFrame:
+    """For each variable i, set `into<i>` to `base<i>` plus its factor times `addend<i>`."""
+    sums = {f"{into}{i}": F.expr(f"{base}{i} + {literal(factor)} * {addend}{i}") for i, factor in enumerate(factors)}
+    return state.withColumns(sums)
+
+
+def _store_with_products(state: DataFrame, left: str, right: str, variables: range) -> tuple[DataFrame, np.ndarray]:
+    """Materialize the state, and in that pass take each variable's inner product of two of its vectors."""
+    products = {f"product{i}": F.expr(f"sum({left}{i} * {right}{i})") for i in variables}
+    stored, found = materialize_with_totals(state, **products)
+    return stored, np.array([found[name] for name in products])
+
+
 def _solve_iteratively(cells: DataFrame, levels: DataFrame, scales: list[float]) -> DataFrame:
     """Conjugate gradients for all variables at once, preconditioned by the levels' row counts."""
     variables = range(len(scales))
-
-    def stored(state: DataFrame, product: str) -> tuple[DataFrame, list[float]]:
-        sums = {f"sum{i}": F.expr(f"sum({product.format(i=i)})") for i in variables}
-        state, found = materialize_with_totals(state, **sums)
-        return state, [found[name] for name in sums]
-
-    def updated(state: DataFrame, factors: list[float], **formulas: str) -> DataFrame:
-        return state.withColumns(
-            {
-                f"{name}{i}": F.expr(formula.format(i=i, factor=literal(factors[i])))
-                for i in variables
-                for name, formula in formulas.items()
-            }
-        )
-
-    turns = [0.0] * len(scales)
-    start = updated(levels, turns, effect="0D", residual="total{i}", direction="0D")
-    state, sizes = stored(start, "residual{i} * residual{i} / level_n")
+    limits = np.array([_RELATIVE_RESIDUAL**2 * scale if scale > 0 else np.inf for scale in scales])
+    state = levels.selectExpr(
+        "*",
+        *[f"total{i} AS residual{i}" for i in variables],
+        *[f"0D AS {vector}{i}" for vector in ("effect", "direction") for i in variables],
+    )
+    earlier_sizes = np.ones(len(scales))
     for _ in range(_MAX_ITERATIONS):
-        unsettled = [scale > 0 and size > _RELATIVE_RESIDUAL**2 * scale for size, scale in zip(sizes, scales)]
-        if not any(unsettled):
+        state = state.withColumns({f"scaled{i}": F.expr(f"residual{i} / level_n") for i in variables})
+        state, sizes = _store_with_products(state, "residual", "scaled", variables)
+        unsettled = sizes > limits
+        if not unsettled.any():
             return state.select(*levels.columns, *[f"effect{i}" for i in variables])
-        state = updated(state, turns, direction="residual{i} / level_n + {factor} * direction{i}")
-        state, curvatures = stored(_apply_system(cells, state, variables), "direction{i} * image{i}")
-        steps = [sizes[i] / curvatures[i] if unsettled[i] else 0.0 for i in variables]
-        state = updated(
-            state, steps, effect="effect{i} + {factor} * direction{i}", residual="residual{i} - {factor} * image{i}"
-        )
-        state, new_sizes = stored(state, "residual{i} * residual{i} / level_n")
-        turns = [new_sizes[i] / sizes[i] if unsettled[i] else 0.0 for i in variables]
-        state, sizes = state.drop(*[f"image{i}" for i in variables]), new_sizes
+
+        turns = np.divide(sizes, earlier_sizes, out=np.zeros_like(sizes), where=unsettled)
+        state = _apply_system(cells, _combine(state, "direction", "scaled", turns, "direction"), variables)
+        state, curvatures = _store_with_products(state, "direction", "image", variables)
+
+        steps = np.divide(sizes, curvatures, out=np.zeros_like(sizes), where=unsettled)
+        state = _combine(state, "effect", "effect", steps, "direction")
+        state = _combine(state, "residual", "residual", -steps, "image").drop(*[f"image{i}" for i in variables])
+        earlier_sizes = sizes
     raise ArithmeticError(f"The effects did not settle within {_MAX_ITERATIONS} iterations")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from staffscope.operators import dashboard
 from staffscope.operators.forecasting.selection import forecast_selected, model_diagnostics, select_models
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, build_series, model_input, require_horizon
-from staffscope.operators.regression.one_way import RegressionFit, fit_regression
+from staffscope.operators.regression.one_way import fit_regression
 from staffscope.operators.tables import project
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
@@ -56,18 +56,19 @@ def run_models(panel: DataFrame, out: OutputFolder, horizon: int = DEFAULT_HORIZ
     out.write_note(RUN_STATUS, "completed")
 
 
-def publish_predictions(out: OutputFolder, fit: RegressionFit, panel: DataFrame) -> DataFrame:
+def publish_predictions(out: OutputFolder, fitted_rows: DataFrame) -> DataFrame:
     """Write the fitted rows with their confidence bounds, and their line number if the panel has one."""
-    return out.write(PREDICTIONS, project(fit.fitted_rows(panel), _PREDICTION_COLUMNS, missing_ok=True))
+    return out.write(PREDICTIONS, project(fitted_rows, _PREDICTION_COLUMNS, missing_ok=True))
 
 
 def _publish_regression(panel: DataFrame, out: OutputFolder) -> None:
     fit = fit_regression(panel)
+    fitted_rows = materialize(fit.fitted_rows(panel))
     in_parallel(
         out.spark,
         lambda: out.write(COEFFICIENTS, fit.coefficients()),
-        lambda: out.write(FIT_STATISTICS, fit.fit_statistics(panel)),
-        lambda: publish_predictions(out, fit, panel),
+        lambda: out.write(FIT_STATISTICS, fit.fit_statistics(fitted_rows)),
+        lambda: publish_predictions(out, fitted_rows),
     )
     too_few = f"Not enough rows: the regression needs {fit.spec.min_rows} complete ones."
     out.write_note(REGRESSION_NOTICE, "The regression was fitted." if fit.model_count else too_few)

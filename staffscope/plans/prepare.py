@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,13 +98,21 @@ def prepare_sources(sources: RawSources, out: OutputFolder) -> None:
     spark = out.spark
     sources.require_present(spark)
     demographics, snapshot, case_reports, authorities = in_parallel(
-        spark, *[lambda name=name: sources.read(spark, name) for name in SOURCE_SCHEMAS]
+        spark, *[partial(sources.read, spark, name) for name in SOURCE_SCHEMAS]
+    )
+
+    def population_and_workforce() -> tuple[DataFrame, DataFrame]:
+        residents = materialize(preparation.prepare_population(demographics, authorities))
+        return residents, preparation.prepare_workforce(snapshot, residents, authorities, sources.base_year)
+
+    (population, workforce), demand = in_parallel(
+        spark,
+        population_and_workforce,
+        lambda: materialize(preparation.prepare_demand(case_reports, authorities, sources.date_format)),
     )
-    population = materialize(preparation.prepare_population(demographics, authorities))
-    workforce = preparation.prepare_workforce(snapshot, population, authorities, sources.base_year)
     in_parallel(
         spark,
         lambda: publish_population(out, population),
         lambda: publish_workforce(out, workforce),
-        lambda: publish_demand(out, preparation.prepare_demand(case_reports, authorities, sources.date_format)),
+        lambda: publish_demand(out, demand),
     )

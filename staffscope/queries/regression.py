@@ -12,6 +12,7 @@ from staffscope.operators.regression.two_way import two_way_residuals
 from staffscope.plans.model import publish_predictions
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import read_table
+from staffscope.workspace import materialize
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +27,14 @@ def regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the pooled regression fits: its residuals, R squared and F test."""
     panel = _panel(spark, data_dir)
-    return fit_regression(panel).fit_statistics(panel)
+    fit = fit_regression(panel)
+    return fit.fit_statistics(materialize(fit.fitted_rows(panel).select("workforce_supply", "predicted_supply")))
 
 
 def regression_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the fitted supply and its 95% confidence interval for every row that the regression used."""
     panel = _panel(spark, data_dir)
-    return publish_predictions(OutputFolder.at(spark, output), fit_regression(panel), panel)
+    return publish_predictions(OutputFolder.at(spark, output), fit_regression(panel).fitted_rows(panel))
 
 
 def regression_by_profession(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
-from staffscope.operators.regression.moments import RegressionSpec
+from staffscope.operators.regression.moments import POOLED, RegressionSpec
 from staffscope.operators.regression.one_way import fit_regression, holdout_score
 from staffscope.operators.regression.two_way import two_way_residuals
 from staffscope.queries import regression as queries
@@ -40,6 +40,11 @@ def as_panel(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["staffing_panel"])
 
 
+def statistics_of(panel, spec=POOLED):
+    fit = fit_regression(panel, spec)
+    return fit.fit_statistics(fit.fitted_rows(panel))
+
+
 def expected_coefficients(fit):
     rows = []
     for term, (estimate, error) in fit.terms().items() if fit.rows else []:
@@ -167,15 +172,14 @@ def test_degenerate_panels(spark, rows):
     panel, expected = as_panel(spark, rows), by_hand.Regression(rows)
     fit = fit_regression(panel)
     assert_same_rows(fit.coefficients(), expected_coefficients(expected))
-    assert_same_rows(
-        fit.fitted_rows(panel).select("line_no", "predicted_supply", "lwr", "upr"), expected_predictions(expected)
-    )
-    assert [row.residual_df for row in fit.fit_statistics(panel).collect()] == ([expected.df] if expected.rows else [])
+    fitted = fit.fitted_rows(panel)
+    assert_same_rows(fitted.select("line_no", "predicted_supply", "lwr", "upr"), expected_predictions(expected))
+    assert [row.residual_df for row in fit.fit_statistics(fitted).collect()] == ([expected.df] if expected.rows else [])
 
 
 def test_statistics_that_would_divide_by_zero_are_null(spark):
     panel = as_panel(spark, made_rows(workforce_supply=lambda region, year: 0.7))
-    row = fit_regression(panel).fit_statistics(panel).first()
+    row = statistics_of(panel).first()
     assert (row.residual_se, row.r_squared, row.adj_r_squared, row.f_statistic, row.f_p_value) == (0, *[None] * 4)
 
 
@@ -183,17 +187,15 @@ def test_with_one_slope_the_f_test_is_the_t_test(spark):
     panel = as_panel(spark, made_rows(regions=1, years=12))
     fit = fit_regression(panel, RegressionSpec(covariates=()))
     year = fit.coefficients().where("term = 'year'").first()
-    statistics = fit.fit_statistics(panel).first()
+    statistics = fit.fit_statistics(fit.fitted_rows(panel)).first()
     assert (statistics.f_statistic, statistics.f_p_value) == pytest.approx((year.t_value**2, year.p_value))
 
 
 def test_groups_get_the_statistics_they_would_get_alone(spark):
     panel = as_panel(spark, made_rows(regions=4, years=15))
-    together = fit_regression(panel, RegressionSpec(by=("profession",))).fit_statistics(panel)
+    together = statistics_of(panel, RegressionSpec(by=("profession",)))
     nurses = panel.where("profession = 'nurses'")
-    assert_same_rows(
-        together.where("profession = 'nurses'").drop("profession"), fit_regression(nurses).fit_statistics(nurses)
-    )
+    assert_same_rows(together.where("profession = 'nurses'").drop("profession"), statistics_of(nurses))
 
 
 def test_nothing_is_scored_without_a_fit(spark):
