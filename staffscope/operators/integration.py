@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from staffscope.errors import require_columns
 from staffscope.functions.names import column
 from staffscope.functions.text import strip
 from staffscope.layout import KEY_COLUMNS, LABEL_COLUMNS
@@ -30,6 +31,7 @@ COVERAGE_CHECK = """
 
 def conform_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep these canonical columns, as an integer year, stripped labels and double measures."""
+    require_columns(df.columns, columns, "A cleaned table")
     table = parse_numbers(project(df, columns))
     return table.withColumns({name: strip(column(name).cast("string")) for name in present(table, LABEL_COLUMNS)})
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -21,8 +21,7 @@ _NULL_MARKER = "\uffff"
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV part files; an empty table still leaves its header."""
-    files.require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+    files.overwriting(df, path).options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -59,7 +58,8 @@ def read_csv(
         raise InputError(f"CSV input not found: {path}")
     if multiline is None:
         multiline = _has_open_quotes(spark, path)
-    raw = spark.read.options(**_DIALECT, multiLine=multiline).csv(path, schema=schema)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    raw = _by_header(reader, path) if schema is None else reader.csv(path, schema=schema)
     text_columns = [field.name for field in raw.schema if field.dataType == StringType()]
     if order_column:
         raw = raw.withColumn(order_column, file_order())
@@ -67,6 +67,16 @@ def read_csv(
     return _narrow_types(table, text_columns) if infer_types and schema is None and text_columns else table
 
 
+def _by_header(reader: DataFrameReader, path: str) -> DataFrame:
+    """Text columns named by the header. Spark matches files by position, so one with another header must fail."""
+    table = reader.csv(path)
+    if not table.columns:
+        raise InputError(f"CSV input has no header: {path}")
+    # Spark invents names for blank header fields, and those would never match a header.
+    has_blanks = any(name == f"_c{place}" for place, name in enumerate(table.columns))
+    return table if has_blanks else reader.csv(path, schema=table.schema, enforceSchema=False)
+
+
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') & 1 = 1""").isEmpty()
 

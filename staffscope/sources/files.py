@@ -1,8 +1,8 @@
-"""Listings and small control files, through the same file systems that Spark reads data from."""
+"""Listings, safe overwriting and small control files, through the same file systems that Spark reads data from."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from staffscope.errors import InputError
 
@@ -19,7 +19,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into this folder ran to its end."""
+    """Whether a write through `overwriting` into this folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -46,13 +46,18 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless the path is free or holds only a table's part files, so that a mistyped path destroys nothing."""
-    system, location = _locate(spark, path)
+def overwriting(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the whole table at `path` and marks it as complete, whatever the cluster's defaults.
+
+    Fails unless the path is free or holds only a table's parts, so that a mistyped path destroys nothing.
+    """
+    system, location = _locate(df.sparkSession, path)
     if system.exists(location):
-        _, table_files = _locate(spark, path + "/{part-*,_*,.*.crc}")
-        if len(system.listStatus(location)) > len(system.globStatus(table_files) or []):
+        _, table_parts = _locate(df.sparkSession, path + "/{part-*,*=*,_*,.*.crc}")
+        if len(system.listStatus(location)) > len(system.globStatus(table_parts) or []):
             raise InputError(f"{path} holds something other than an earlier output, and won't be overwritten")
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return df.write.mode("overwrite").options(**options)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

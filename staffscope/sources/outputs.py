@@ -43,8 +43,7 @@ class OutputFolder:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a table, and return it as read back so that later steps don't recompute it."""
         if self.file_format == "parquet":
-            files.require_replaceable(self.spark, self.path(name))
-            df.write.mode("overwrite").parquet(self.path(name))
+            files.overwriting(df, self.path(name)).parquet(self.path(name))
             return self.spark.read.schema(df.schema).parquet(self.path(name))
         write_csv(df, self.path(name))
         files.write_text(self.spark, self.path(f"{name}/{_SCHEMA_FILE}"), df.schema.json())

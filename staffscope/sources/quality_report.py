@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +32,15 @@ def write_quality_json(
 
     A short report is one document. A long one is spread over several, one per file, so that no task holds it all.
     """
-    files.require_replaceable(records.sparkSession, path)
-    documents = max(1, -(-record_count // records_per_document))
-    in_entry_order = "array_sort(collect_list(record), (a, b) -> int(sign(a.entry_id - b.entry_id)))"
-    (
-        records.selectExpr("struct(*) AS record", f"pmod(xxhash64(entry_id), {documents}) AS document")
+    document_count = max(1, math.ceil(record_count / records_per_document))
+    in_entry_order = "array_sort(collect_list(record), (a, b) -> int(sign(double(a.entry_id) - b.entry_id)))"
+    documents = (
+        records.selectExpr("struct(*) AS record", f"pmod(xxhash64(entry_id), {document_count}) AS document")
         .groupBy("document")
         .agg(F.expr(in_entry_order).alias("quality_summary"))
         .drop("document")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 1)
-        .json(path)
     )
+    files.overwriting(documents, path).option("maxRecordsPerFile", 1).json(path)
 
 
 def read_quality_json(spark: SparkSession, path: str) -> DataFrame:

@@ -41,11 +41,23 @@ class TestCsv:
         assert rows_of(table) == [(2020, None, 1.5, None), (None, 'a,"b"', 2.0, "12d")]
 
     def test_fields_that_span_lines_are_noticed(self, spark, tmp_path):
-        (tmp_path / "in.csv").write_bytes(b'id,note\r\n1,"two\nlines"\r\n2,x\r\n')
-        assert rows_of(read_csv(spark, str(tmp_path / "in.csv"), "id int, note string")) == [
-            (1, "two\nlines"),
-            (2, "x"),
-        ]
+        (tmp_path / "in.csv").write_bytes(b'\xef\xbb\xbfid,note\r\n1,"two\nlines"\r\n2,x\r\n')
+        for schema in (None, "id int, note string"):
+            table = read_csv(spark, str(tmp_path / "in.csv"), schema)
+            assert table.columns == ["id", "note"] and rows_of(table) == [(1, "two\nlines"), (2, "x")]
+
+    def test_files_with_different_headers_are_not_mixed_up(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text("year,fte\n2020,1\n")
+        (tmp_path / "b.csv").write_text("fte,year\n2,2021\n")
+        with pytest.raises(Exception, match="header does not conform"):
+            read_csv(spark, str(tmp_path)).collect()
+
+    def test_a_blank_header_field_is_fine_but_no_header_is_not(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text(",fte\n0,1\n")
+        assert rows_of(read_csv(spark, str(tmp_path / "a.csv"))) == [(0, 1)]
+        (tmp_path / "b.csv").write_text("")
+        with pytest.raises(InputError, match="no header"):
+            read_csv(spark, str(tmp_path / "b.csv"))
 
     def test_file_order_survives_splitting(self, spark, tmp_path):
         for name, numbers in [("a.csv", range(300)), ("b.csv", range(300, 3000))]:
@@ -186,8 +198,9 @@ class TestStoredTables:
     def test_a_batch_replaces_itself_and_a_broken_one_is_invisible(self, spark, tmp_path):
         ledger = Ledger(spark, str(tmp_path), self.SCHEMA)
         assert ledger.read().collect() == []
-        for batch, value in [(0, 1), (0, 2), (1, 3)]:
-            ledger.append(spark.createDataFrame([("a", value)], self.SCHEMA), batch)
+        with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+            for batch, value in [(0, 1), (0, 2), (1, 3)]:
+                ledger.append(spark.createDataFrame([("a", value)], self.SCHEMA), batch)
         with pytest.raises(Exception, match="disk full"):
             ledger.append(spark.range(1).selectExpr("'a' AS key", "int(raise_error('disk full')) AS value"), 2)
         assert_same_rows(ledger.read(), [("a", 2, 0), ("a", 3, 1)])
@@ -214,13 +227,12 @@ class TestStoredTables:
 class TestSharedFolder:
     @staticmethod
     def session(master, setting):
-        """A stand-in for a session that has no checkpoint folder yet."""
-        folders = [None]
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+        """A stand-in for a session with this master and this value of the setting."""
+        context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
     def test_the_cluster_setting_is_used(self):
-        assert workspace.shared_folder(self.session("yarn", "hdfs:///shared")) == "hdfs:///shared"
+        assert workspace.shared_folder(self.session("yarn", "hdfs:///shared/")) == "hdfs:///shared/staffscope-app-1"
 
     def test_only_a_single_machine_may_go_without(self):
         assert workspace.shared_folder(self.session("local[2]", None))
