@@ -85,8 +85,10 @@ def _read_sqlite(
         ),
         **{f"c{place}": F.max(F.get("classes", place)) for place in range(len(names))},
     )
-    found = [widest[f"c{place}"] for place in range(len(names))]
-    classes = [_STORAGE_CLASSES.index("text") if rank is None else rank for rank in found]
+    classes = []
+    for place, name in enumerate(names):
+        without_values = _STORAGE_CLASSES.index("integer" if name == partition_on else "text")
+        classes.append(without_values if widest[f"c{place}"] is None else widest[f"c{place}"])
 
     ranges = profiles.selectExpr("path", "low", "high", f"explode(sequence(0, {partitions - 1})) AS part")
     fields = ", ".join(f"c{place} {_SPARK_TYPES[storage]}" for place, storage in enumerate(classes))

@@ -120,7 +120,7 @@ class TestDatabase:
 
     def test_an_empty_result_keeps_its_columns(self, spark, tmp_path):
         table = read_query(spark, make_database(tmp_path / "a.db", []), "SELECT id, area FROM visits", "id")
-        assert table.columns == ["id", "area"] and table.collect() == []
+        assert table.dtypes == [("id", "bigint"), ("area", "string")] and table.collect() == []
 
     def test_jdbc_with_the_embedded_engine_that_spark_ships(self, spark, tmp_path):
         spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "engine.log"))
