@@ -45,7 +45,7 @@ def awkward_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
 def any_dir(request):
     """The sample tables, and then the small tables of odd rows."""
     return request.getfixturevalue(request.param)

@@ -38,6 +38,16 @@ def panel_rows(any_dir):
     return by_hand.read_rows(any_dir, "staffing_panel")
 
 
+@pytest.fixture(scope="module")
+def found_weights(spark, panel_rows):
+    return searched_weights(spark, panel_rows)
+
+
+@pytest.fixture(scope="module")
+def forecast_by_hand(spark, panel_rows):
+    return expected_forecast(spark, panel_rows)
+
+
 class TestWorkedExamples:
     def test_holdout_sizes(self, spark):
         sizes = spark.range(3, 14).selectExpr(holdout_size("id")).collect()
@@ -157,13 +167,13 @@ class TestSelectionRules:
 
 
 class TestAgainstSeriesBySeries:
-    def test_auto_forecast(self, spark, any_dir, panel_rows):
+    def test_auto_forecast(self, spark, any_dir, forecast_by_hand):
         forecast = queries.auto_forecast(spark, any_dir).collect()
         assert {row.selected_model for row in forecast} == {"linear", "quadratic", "holt_winters"}
-        assert_same_rows(forecast, expected_forecast(spark, panel_rows))
+        assert_same_rows(forecast, forecast_by_hand)
 
-    def test_history_with_auto_forecast(self, spark, any_dir, panel_rows):
-        band = [(*row[:2], "forecast", *row[2:6]) for row in expected_forecast(spark, panel_rows)]
+    def test_history_with_auto_forecast(self, spark, any_dir, panel_rows, forecast_by_hand):
+        band = [(*row[:2], "forecast", *row[2:6]) for row in forecast_by_hand]
         forecast_series, history = by_hand.series_of(panel_rows), defaultdict(float)
         for row in panel_rows:
             key, supply = (row["region"], row["profession"]), row["workforce_supply"]
@@ -176,8 +186,8 @@ class TestAgainstSeriesBySeries:
         pooled = [row | {"profession": "Allied Health"} for row in panel_rows]
         assert_same_rows(queries.forecast_without_profession(spark, any_dir), expected_forecast(spark, pooled))
 
-    def test_diagnostics_and_their_summary(self, spark, any_dir, panel_rows):
-        training_weights, _, warned = searched_weights(spark, panel_rows)
+    def test_diagnostics_and_their_summary(self, spark, any_dir, panel_rows, found_weights):
+        training_weights, _, warned = found_weights
         expected, winners = [], defaultdict(list)
         for key, (years, values) in by_hand.series_of(panel_rows).items():
             scores = by_hand.diagnostics(years, values, training_weights.get(key))
@@ -197,8 +207,8 @@ class TestAgainstSeriesBySeries:
             summary.append((profession, *counts, statistics.median(errors) if errors else None))
         assert_same_rows(queries.model_selection_summary(spark, any_dir), summary)
 
-    def test_backtest_and_error_quantiles(self, spark, any_dir, panel_rows):
-        training_weights, _, _ = searched_weights(spark, panel_rows)
+    def test_backtest_and_error_quantiles(self, spark, any_dir, panel_rows, found_weights):
+        training_weights, _, _ = found_weights
         expected, errors = [], defaultdict(list)
         for key, (years, values) in by_hand.series_of(panel_rows, 5).items():
             k = by_hand.training_length(len(values))
@@ -219,8 +229,8 @@ class TestAgainstSeriesBySeries:
                 assert sum(error < value - 1e-7 for error in errors[profession]) <= (level + 0.002) * count
                 assert sum(error > value + 1e-7 for error in errors[profession]) <= (1.002 - level) * count
 
-    def test_smoothing_weights_and_forecast(self, spark, any_dir, panel_rows):
-        _, weights, _ = searched_weights(spark, panel_rows)
+    def test_smoothing_weights_and_forecast(self, spark, any_dir, panel_rows, found_weights):
+        _, weights, _ = found_weights
         parameters, forecast = [], []
         for key, (years, values) in by_hand.series_of(panel_rows, 5).items():
             level, trend, _, sse = by_hand.smooth(values.tolist(), *weights[key])
