@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffscope.functions.formulas import literal
 from staffscope.functions.names import all_quoted, quoted
 from staffscope.operators.joins import attach_summary
-from staffscope.workspace import materialize_with_totals
+from staffscope.workspace import materialize, materialize_with_totals
 
 VALUES_PER_TASK = 250_000
 
@@ -76,18 +76,20 @@ def _ranges_of_large_groups(
     unbounded = [
         bound for i in range(len(quantiles)) for bound in (f"double('-inf') AS _low{i}", f"double('inf') AS _high{i}")
     ]
-    ranges = sizes.selectExpr("*", *unbounded)
-    values_left = None
-    while True:
-        ranges, found = materialize_with_totals(ranges, groups=F.count("*"), largest=F.max("_size"))
-        if not found["groups"]:
-            return None
-        if keys and found["groups"] <= _BROADCAST_RANGES:
-            ranges = F.broadcast(ranges)
-        values_left = found["largest"] if values_left is None else values_left // _SHRINK_PER_PASS
-        if values_left <= values_per_task:
-            return ranges
-        ranges = _narrow(values, ranges, keys, quantiles)
+    ranges, found = materialize_with_totals(
+        sizes.selectExpr("*", *unbounded), groups=F.count("*"), largest=F.max("_size")
+    )
+    if not found["groups"]:
+        return None
+
+    def for_joining(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if keys and found["groups"] <= _BROADCAST_RANGES else table
+
+    values_left = found["largest"]
+    while values_left > values_per_task:
+        ranges = materialize(_narrow(values, for_joining(ranges), keys, quantiles))
+        values_left //= _SHRINK_PER_PASS
+    return for_joining(ranges)
 
 
 def _narrow(values: DataFrame, ranges: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from staffscope.errors import InputError
+from staffscope.functions.csv_lines import split_fields
 from staffscope.functions.names import column
 from staffscope.functions.numbers import CELL_TYPES, cell_type_rank
 from staffscope.functions.text import null_if_missing, strip
@@ -52,14 +53,18 @@ def read_csv(
 
     Without a schema, columns are text, narrowed to numbers if `infer_types` and all their cells allow it.
     Spark can't split a file whose quoted fields span lines, so unless `multiline` says, one scan checks for them.
+    If it finds none, that scan also rejects a file in which a line has more fields than the header.
     `order_column` adds each row's `file_order` under that name.
     """
     if not files.has_match(spark, path):
         raise InputError(f"CSV input not found: {path}")
+    most_fields = 0
     if multiline is None:
-        multiline = _has_open_quotes(spark, path)
+        multiline, most_fields = _scan_lines(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=multiline)
     raw = _by_header(reader, path) if schema is None else reader.csv(path, schema=schema)
+    if not multiline and most_fields > len(raw.columns):
+        raise InputError(f"A line has {most_fields} fields, but there are only {len(raw.columns)} columns: {path}")
     text_columns = [field.name for field in raw.schema if field.dataType == StringType()]
     if order_column:
         raw = raw.withColumn(order_column, file_order())
@@ -77,8 +82,10 @@ def _by_header(reader: DataFrameReader, path: str) -> DataFrame:
     return table if has_blanks else reader.csv(path, schema=table.schema, enforceSchema=False)
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') & 1 = 1""").isEmpty()
+def _scan_lines(spark: SparkSession, path: str) -> tuple[bool, int]:
+    """Whether the quoting of any line is incomplete on its own, and the most fields that a line has."""
+    widths = spark.read.text(path).select(F.array_size(split_fields(F.col("value"))).alias("fields"))
+    return tuple(widths.selectExpr("count(fields) < count(*)", "coalesce(max(fields), 0)").first())
 
 
 def _narrow_types(table: DataFrame, names: list[str]) -> DataFrame:

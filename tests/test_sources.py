@@ -52,6 +52,13 @@ class TestCsv:
         with pytest.raises(Exception, match="header does not conform"):
             read_csv(spark, str(tmp_path)).collect()
 
+    def test_surplus_fields_are_an_error_while_short_lines_are_padded(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text("year,fte\n2020\n")
+        assert rows_of(read_csv(spark, str(tmp_path / "a.csv"))) == [(2020, None)]
+        (tmp_path / "b.csv").write_text("year,fte\n2020,1,200\n")
+        with pytest.raises(InputError, match="3 fields"):
+            read_csv(spark, str(tmp_path / "b.csv"))
+
     def test_a_blank_header_field_is_fine_but_no_header_is_not(self, spark, tmp_path):
         (tmp_path / "a.csv").write_text(",fte\n0,1\n")
         assert rows_of(read_csv(spark, str(tmp_path / "a.csv"))) == [(0, 1)]
