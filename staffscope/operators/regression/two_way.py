@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffscope.errors import InputError
 from staffscope.functions.formulas import literal
 from staffscope.functions.names import all_quoted, quoted
 from staffscope.operators.joins import join_lookup
@@ -26,8 +29,9 @@ def two_way_residuals(
     Regions are absorbed by centring. The second effect is then solved for each variable, which takes its share
     out of the variables' products and leaves the usual small system for the slopes.
     """
+    if spec.by:
+        raise InputError("A regression with two sets of effects can't be fitted by group")
     size = len(spec.variables)
-    variables = range(size)
     rows = drop_incomplete(regression_frame(panel, spec), [second_effect, *spec.covariates]).selectExpr(
         "*",
         f"{quoted(spec.effect)} AS unit",
@@ -39,34 +43,45 @@ def two_way_residuals(
     if (within["rows"] or 0) < spec.min_rows:
         return _with_predictions(rows.where("false"), panel.columns, spec, "double(NULL)")
 
-    unit_means = units.selectExpr("unit", "n AS unit_n", *[f"mean{i}" for i in variables])
-    cell_means = rows.groupBy("unit", "level").agg(
-        F.expr("count(*) AS n"), *[F.expr(f"avg(x{i}) AS cell_mean{i}") for i in variables]
-    )
-    cells = materialize(join_lookup(cell_means, unit_means, ["unit"]))
+    cells = materialize(_cells(rows, units, size))
     levels = cells.groupBy("level").agg(
-        F.expr("sum(n) AS level_n"), *[F.expr(f"sum(n * (cell_mean{i} - mean{i})) AS total{i}") for i in variables]
-    )
-    effects = level_effects(cells, levels, [within[entry(i, i)] for i in variables], max_direct_levels)
-
-    remaining = effects.selectExpr(
-        *[f"{literal(within[entry(i, j)])} - sum(total{i} * effect{j}) AS {entry(i, j)}" for i, j in pairs(size)],
-        *[f"{literal(within[entry(i, i)])} AS scale{i}" for i in variables],
+        F.expr("sum(n) AS level_n"), *[F.expr(f"sum(n * (cell_mean{i} - mean{i})) AS total{i}") for i in range(size)]
     )
-    solved = solve_slopes(remaining, size - 1).first()
-
-    def net_of_slopes(prefix: str) -> str:
-        explained = " + ".join(f"{literal(solved[f'slope{i}'])} * {prefix}{i}" for i in range(size - 1))
-        return f"({prefix}{size - 1} - ({explained}))"
+    effects = level_effects(cells, levels, [within[entry(i, i)] for i in range(size)], max_direct_levels)
+    slopes = _slopes(within, effects, size)
 
-    level_terms = effects.selectExpr("level", f"{net_of_slopes('effect')} AS level_term")
+    level_terms = effects.selectExpr("level", f"{_net_of_slopes('effect', slopes)} AS level_term")
     unit_terms = (
         join_lookup(cells, level_terms, ["level"])
         .groupBy("unit")
-        .agg(F.expr(f"sum(n * ({net_of_slopes('cell_mean')} - level_term)) / sum(n) AS unit_term"))
+        .agg(F.expr(f"sum(n * ({_net_of_slopes('cell_mean', slopes)} - level_term)) / sum(n) AS unit_term"))
     )
     with_terms = join_lookup(join_lookup(rows, level_terms, ["level"]), unit_terms, ["unit"])
-    return _with_predictions(with_terms, panel.columns, spec, f"{net_of_slopes('x')} - level_term - unit_term")
+    return _with_predictions(with_terms, panel.columns, spec, f"{_net_of_slopes('x', slopes)} - level_term - unit_term")
+
+
+def _cells(rows: DataFrame, units: DataFrame, size: int) -> DataFrame:
+    """One row per unit and level, with the row count and the means of both the cell and its unit."""
+    unit_means = units.selectExpr("unit", "n AS unit_n", *[f"mean{i}" for i in range(size)])
+    cell_means = rows.groupBy("unit", "level").agg(
+        F.expr("count(*) AS n"), *[F.expr(f"avg(x{i}) AS cell_mean{i}") for i in range(size)]
+    )
+    return join_lookup(cell_means, unit_means, ["unit"])
+
+
+def _slopes(within: Mapping[str, float], effects: DataFrame, size: int) -> list[float]:
+    """The slopes, from what the level effects leave of the products `within` units."""
+    remaining = effects.selectExpr(
+        *[f"{literal(within[entry(i, j)])} - sum(total{i} * effect{j}) AS {entry(i, j)}" for i, j in pairs(size)],
+        *[f"{literal(within[entry(i, i)])} AS scale{i}" for i in range(size)],
+    )
+    return list(solve_slopes(remaining, size - 1).select(*[f"slope{i}" for i in range(size - 1)]).first())
+
+
+def _net_of_slopes(prefix: str, slopes: Sequence[float]) -> str:
+    """Of the numbered columns with this prefix: the target's, minus what the slopes make of the others."""
+    explained = " + ".join(f"{literal(slope)} * {prefix}{i}" for i, slope in enumerate(slopes))
+    return f"({prefix}{len(slopes)} - ({explained}))"
 
 
 def _with_predictions(rows: DataFrame, columns: list[str], spec: RegressionSpec, residual: str) -> DataFrame:
