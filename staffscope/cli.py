@@ -146,7 +146,13 @@ def _parser() -> argparse.ArgumentParser:
         "sources": {"required": True, "help": "folder with the raw sources and the authority list"},
         "base-year": {"type": int, "default": BASE_YEAR, "help": "population year that the headcounts belong to"},
         "date-format": {"help": "Spark pattern of the report dates, if they aren't YYYY-MM-DD"},
-        "rename": {"nargs": 3, "action": "append", "default": [], "metavar": ("SOURCE", "HEADER", "NAME")},
+        "rename": {
+            "nargs": 3,
+            "action": "append",
+            "default": [],
+            "metavar": ("SOURCE", "HEADER", "NAME"),
+            "help": "read a source's header as this column",
+        },
         "horizon": {"type": int, "default": DEFAULT_HORIZON, "help": "years to forecast"},
         "skip-model": {"action": "store_true", "help": "leave the regression and the forecast out"},
         "panel": {"help": "a panel as CSV or Parquet"},
@@ -158,6 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         added.add_argument("--output", required=True, help="the folder to publish in")
         added.add_argument("--format", choices=formats, default=formats[0], help="default: %(default)s")
+        added.add_argument(
+            "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Spark setting"
+        )
         for option in options:
             added.add_argument(f"--{option}", **shared_options[option])
         return added
@@ -202,7 +211,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staffscope").setLevel(logging.INFO)
     try:
-        args.run(OutputFolder(spark or build_session(), args.output, args.format), args)
+        args.run(OutputFolder(spark or build_session(settings=dict(args.set)), args.output, args.format), args)
     except (InputError, refresh.RefreshFailed) as error:
         log.error("%s", error)
         return 1

@@ -53,7 +53,7 @@ def to_period(cell: Column) -> Column:
 
 
 def round_estimate(number: Column, digits: int = 2) -> Column:
-    """Round with halves going to the even digit, so that totals of estimates aren't biased upward."""
+    """Keep this many decimals, halves going to the even digit so that totals of estimates aren't biased upward."""
     return F.bround(number, digits)
 
 

@@ -75,7 +75,7 @@ def _publish_regression(panel: DataFrame, out: OutputFolder) -> None:
 
 
 def _publish_forecast(panel: DataFrame, out: OutputFolder, horizon: int) -> None:
-    selection = materialize(select_models(build_series(panel)))
+    selection = materialize(select_models(build_series(panel)).drop("test"))
     in_parallel(
         out.spark,
         lambda: out.write(FORECAST, forecast_selected(selection, horizon=horizon)),

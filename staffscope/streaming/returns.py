@@ -11,9 +11,9 @@ from staffscope.operators.deliveries import parse_deliveries, rejected_lines
 from staffscope.operators.headers import canonical_headers
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.tables import stack_results
-from staffscope.session import in_parallel
 from staffscope.sources.stored import KeyedTable, Ledger
 from staffscope.streaming.job import FeedJob
+from staffscope.workspace import cached
 
 
 class FirstReturns(FeedJob):
@@ -56,12 +56,9 @@ class FileIntake(FeedJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        lines = parse_deliveries(rows.select("file_path", "file_id", "body"))
-        in_parallel(
-            self.spark,
-            lambda: self.accepted.append(lines.where("accepted").drop("accepted", "raw_text"), batch),
-            lambda: self.quarantine.append(rejected_lines(lines), batch),
-        )
+        with cached(parse_deliveries(rows.select("file_path", "file_id", "body"))) as lines:
+            self.accepted.append(lines.where("accepted").drop("accepted", "raw_text"), batch)
+            self.quarantine.append(rejected_lines(lines), batch)
         known = join_lookup(self.paths.read(before=batch), rows.select("file_path").distinct(), ["file_path"])
         merged = (
             known.unionByName(self._versions(rows, batch))
