@@ -3,6 +3,7 @@
 import json
 import sqlite3
 from contextlib import closing
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -160,6 +161,11 @@ class TestManifest:
             "visits": [("North",)],
         }
 
+    def test_the_example_manifest_is_valid(self, spark):
+        specs = read_manifest(spark, str(Path(__file__).parents[1] / "examples" / "config" / "datasets.json"))
+        assert [spec.source for spec in specs] == ["csv", "jdbc", "sqlite"]
+        assert specs[1].location.startswith("jdbc:") and specs[2].location.endswith("/examples/extracts/visits.db")
+
     @pytest.mark.parametrize(
         "entries, message",
         [

@@ -59,6 +59,16 @@ def test_a_crash_between_storing_and_committing_a_batch_doubles_nothing(spark, a
         assert_matches_sql(job.records(), newest, awkward_dir)
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches_across_a_compaction(spark, awkward_dir, tmp_path):
+    feed, job = str(tmp_path / "feed"), LatestRevisions(spark, str(tmp_path / "job"))
+    read_table(spark, awkward_dir, "panel_revisions").repartition(5).write.parquet(feed)
+    job.latest.compact_every = 2
+    for _ in range(2):
+        job.catch_up(feed, files_per_batch=2)
+    assert job.quarantine.batches() == [0, 1, 2]
+    assert_matches_sql(job.result(), RESULTS[LatestRevisions], awkward_dir)
+
+
 def test_an_empty_history_gives_an_empty_result(spark, tmp_path):
     result = backfill(
         FirstReturns(spark, str(tmp_path)), spark.createDataFrame([], SCHEMAS["workforce_returns"]), "line_no"
