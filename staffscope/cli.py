@@ -211,7 +211,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staffscope").setLevel(logging.INFO)
     try:
-        args.run(OutputFolder(spark or build_session(settings=dict(args.set)), args.output, args.format), args)
+        args.run(OutputFolder(spark or build_session(overrides=dict(args.set)), args.output, args.format), args)
     except (InputError, refresh.RefreshFailed) as error:
         log.error("%s", error)
         return 1

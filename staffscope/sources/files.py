@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from staffscope.errors import InputError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -25,19 +26,19 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full addresses of the files and folders that a path or glob pattern names, sorted."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern names anything."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a file has content, or a folder holds a data file that has; markers and checksums don't count."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     listing = system.listFiles(location, True)
     while listing.hasNext():
         found = listing.next()
@@ -51,9 +52,9 @@ def overwriting(df: DataFrame, path: str) -> DataFrameWriter:
 
     Fails unless the path is free or holds only a table's parts, so that a mistyped path destroys nothing.
     """
-    system, location = _locate(df.sparkSession, path)
+    system, location = locate(df.sparkSession, path)
     if system.exists(location):
-        _, table_parts = _locate(df.sparkSession, path + "/{part-*,*=*,_*,.*.crc}")
+        _, table_parts = locate(df.sparkSession, path + "/{part-*,*=*,_*,.*.crc}")
         if len(system.listStatus(location)) > len(system.globStatus(table_parts) or []):
             raise InputError(f"{path} holds something other than an earlier output, and won't be overwritten")
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -62,8 +63,8 @@ def overwriting(df: DataFrame, path: str) -> DataFrameWriter:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parent if needed."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
@@ -71,7 +72,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file such as a manifest or a run status."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -81,7 +82,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing any earlier content."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())

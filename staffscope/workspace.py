@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from staffscope.session import settings
+from staffscope.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files stay on the executors' disks until the JVM happens to collect the finished plan.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`.
@@ -30,13 +39,34 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose materialized tables go to a new folder of its own, which is removed when the block ends.
+
+    Shuffle files are released as each job finishes. The yielded function materializes a result that outlives the block.
+    """
+    outer, own = _scratch_folder.get(), new_folder(spark, "scratch")
+    token = _scratch_folder.set(own)
+    try:
+        with settings(spark, _RELEASE_SHUFFLES):
+            yield lambda result: _store(result, outer)
+    finally:
+        _scratch_folder.reset(token)
+        system, location = locate(spark, own)
+        system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a table in the shared folder, which cuts its lineage and lets several readers share it.
 
     Unlike `DataFrame.checkpoint`, a Parquet table lets each reader skip columns, and gives joins its true size.
     """
-    folder = new_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
+    return _store(df, _scratch_folder.get())
+
+
+def _store(df: DataFrame, parent: str | None) -> DataFrame:
+    folder = f"{parent or shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -1,7 +1,6 @@
 """Comparing tables with DuckDB statements and with results worked out by hand."""
 
 import math
-from contextlib import contextmanager
 
 import duckdb
 
@@ -105,16 +104,3 @@ def expected_forecast(spark, rows):
         for key, (years, values) in by_hand.series_of(rows).items()
         for row in by_hand.forecast(key, years, values, training.get(key), final.get(key), key in warned)
     ]
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

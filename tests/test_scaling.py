@@ -10,8 +10,8 @@ from staffscope.operators.deliveries import LINES_PER_CHUNK, parse_deliveries
 from staffscope.operators.forecasting.selection import TREND_MODELS, auto_forecast
 from staffscope.operators.regression.one_way import fit_regression
 from staffscope.queries import forecasting, planning
+from staffscope.session import settings
 from staffscope.sources.tables import read_table
-from tests.support import settings
 
 # Thresholds shrunk until a few thousand rows count as too large to broadcast, and a third of them as skew.
 AS_IF_HUGE = {

@@ -10,13 +10,14 @@ import pytest
 
 from staffscope import workspace
 from staffscope.errors import InputError
+from staffscope.session import settings
 from staffscope.sources.csv_files import read_csv
 from staffscope.sources.database import read_query
 from staffscope.sources.manifest import load_manifest, read_manifest
 from staffscope.sources.outputs import OutputFolder, read_any
 from staffscope.sources.quality_report import read_quality_json, write_quality_json
 from staffscope.sources.stored import KeyedTable, Ledger
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 
 def make_database(path, rows):

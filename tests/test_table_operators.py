@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from staffscope.operators import quantiles, tables
 from staffscope.operators.joins import attach_summary, filter_in, join_lookup
 from staffscope.operators.ranking import dedupe_first, number_rows, top_per_group
-from tests.support import assert_same_rows, rows_of, settings
+from staffscope.session import settings
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
