@@ -81,6 +81,11 @@ class _Attempts(NamedTuple):
     fixed_words: np.ndarray
     last_mandatory: np.ndarray
 
+    @property
+    def place(self) -> np.ndarray:
+        """The position, numbered so that the end of one text differs from the start of the next."""
+        return 2 * self.position - (self.position == self.limit)
+
     def pick(self, chosen: np.ndarray) -> _Attempts:
         return _Attempts(*(field[chosen] for field in self))
 
@@ -123,7 +128,7 @@ class _Automaton:
             if arrivals := waiting.pop(state, None):
                 attempts = _Attempts(*np.hstack(arrivals))
                 if len(arrivals) > 1:
-                    attempts = _fullest(attempts, attempts.position)
+                    attempts = _fullest(attempts, attempts.place)
                 for edge in edges:
                     waiting[edge.target] += [moved for moved in _follow(edge, attempts, tokens) if len(moved.first)]
         accepted = _Attempts(*np.hstack(waiting[len(self.edges)]))
