@@ -1,0 +1,70 @@
+"""Refusing CSV files that Spark would read wrongly without a word: broken quoting, and more fields than columns."""
+
+from __future__ import annotations
+
+import csv
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staffscope.errors import InputError
+from staffscope.functions.csv_lines import split_fields
+
+# Ship this module's functions with the task, so that executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LONGEST_FIELD = 1 << 26
+
+
+def file_order() -> Column:
+    """A value that sorts the rows of a fresh file scan by path, then by their place in the file.
+
+    It holds for any split of the files over tasks, because the row counter only has to rise within one block.
+    """
+    return F.expr(
+        "struct(_metadata.file_path AS path, _metadata.file_block_start AS block, monotonically_increasing_id() AS row)"
+    )
+
+
+def require_well_formed(spark: SparkSession, path: str, columns: int, multiline: bool) -> None:
+    """Fail, naming a file and its fault, unless every record closes its quotes and has `columns` fields at most."""
+    line = F.regexp_replace("value", r"\A\ufeff", "")
+    lines = spark.read.text(path).select(file_order().alias("place"), line.alias("line"))
+    if found := (_record_faults if multiline else _line_faults)(lines, columns).first():
+        raise InputError(f"{found.file} is not well-formed CSV: {found.fault}")
+
+
+def _line_faults(lines: DataFrame, columns: int) -> DataFrame:
+    fields = F.array_size(split_fields(F.col("line")))
+    fault = F.when(fields.isNull(), "broken quoting (if fields span lines, say multiline)").otherwise(
+        F.format_string(f"%d fields for {columns} columns", fields)
+    )
+    return lines.where(F.coalesce(fields > columns, F.lit(True))).select(
+        F.col("place.path").alias("file"), F.format_string("%s in the line %.200s", fault, "line").alias("fault")
+    )
+
+
+def _record_faults(lines: DataFrame, columns: int) -> DataFrame:
+    """Where records may span lines, only reading a file from its start tells where they begin."""
+    in_order = lines.repartition("place.path").sortWithinPartitions("place").select("place.path", "line")
+    return in_order.mapInArrow(partial(_parse_strictly, columns), "file string, fault string")
+
+
+def _parse_strictly(columns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(_LONGEST_FIELD)
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["line"].to_pylist()))
+    for path, own in groupby(rows, key=lambda row: row[0]):
+        records, next_line = csv.reader((line for _, line in own), strict=True), 1
+        try:
+            for fields in records:
+                if len(fields) > columns:
+                    raise csv.Error(f"{len(fields)} fields for {columns} columns")
+                next_line = records.line_num + 1
+        except csv.Error as fault:
+            yield pa.record_batch({"file": [path], "fault": [f"{fault} in the record that starts on line {next_line}"]})

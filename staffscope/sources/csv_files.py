@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from staffscope.errors import InputError
-from staffscope.functions.csv_lines import split_fields
 from staffscope.functions.names import column
 from staffscope.functions.numbers import CELL_TYPES, cell_type_rank
 from staffscope.functions.text import null_if_missing, strip
 from staffscope.sources import files
+from staffscope.sources.csv_checks import file_order, require_well_formed
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -20,24 +20,22 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _NULL_MARKER = "\uffff"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV part files; an empty table still leaves its header."""
-    files.overwriting(df, path).options(**_DIALECT, lineSep="\n").csv(path)
+def write_csv(df: DataFrame, path: str) -> bool:
+    """Overwrite a folder of CSV part files, and say whether any field spans lines. An empty table leaves its header."""
+    texts = [column(field.name) for field in df.schema if field.dataType == StringType()]
+    breaks = Observation()
+    observed = df.observe(breaks, F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("rows"))
+    files.overwriting(observed, path).options(**_DIALECT, lineSep="\n").csv(path)
+    return bool(breaks.get["rows"]) or any("\n" in name or "\r" in name for name in df.columns)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back exactly what `write_csv` wrote, including padding, line breaks and empty strings."""
-    return spark.read.schema(schema).options(**_DIALECT, lineSep="\n", multiLine=True, nullValue=_NULL_MARKER).csv(path)
+def read_written_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
+    """Read back exactly what `write_csv` wrote, including padding, line breaks and empty strings.
 
-
-def file_order() -> Column:
-    """A value that sorts the rows of a fresh file scan by path, then by their place in the file.
-
-    It holds for any split of the files over tasks, because the row counter only has to rise within one block.
+    Files are split over tasks unless fields span lines, or a record of one blank field could pass for an empty line.
     """
-    return F.expr(
-        "struct(_metadata.file_path AS path, _metadata.file_block_start AS block, monotonically_increasing_id() AS row)"
-    )
+    options = {"lineSep": "\n", "nullValue": _NULL_MARKER, "multiLine": multiline or len(schema) == 1}
+    return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
 
 
 def read_csv(
@@ -46,25 +44,22 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     infer_types: bool = True,
-    multiline: bool | None = None,
+    multiline: bool = False,
     order_column: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, folder or glob pattern, with missing-value tokens as nulls.
 
     Without a schema, columns are text, narrowed to numbers if `infer_types` and all their cells allow it.
-    Spark can't split a file whose quoted fields span lines, so unless `multiline` says, one scan checks for them.
-    If it finds none, that scan also rejects a file in which a line has more fields than the header.
+    Every line is a record unless `multiline` says that quoted fields may span lines, which keeps Spark from splitting
+    the files. It is never guessed, because a cut-off record looks just the same and would swallow those after it.
+    Either way, a file with an unclosed quote or with more fields than columns is an error; short records are padded.
     `order_column` adds each row's `file_order` under that name.
     """
     if not files.has_match(spark, path):
         raise InputError(f"CSV input not found: {path}")
-    most_fields = 0
-    if multiline is None:
-        multiline, most_fields = _scan_lines(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=multiline)
     raw = _by_header(reader, path) if schema is None else reader.csv(path, schema=schema)
-    if not multiline and most_fields > len(raw.columns):
-        raise InputError(f"A line has {most_fields} fields, but there are only {len(raw.columns)} columns: {path}")
+    require_well_formed(spark, path, len(raw.columns), multiline)
     text_columns = [field.name for field in raw.schema if field.dataType == StringType()]
     if order_column:
         raw = raw.withColumn(order_column, file_order())
@@ -82,12 +77,6 @@ def _by_header(reader: DataFrameReader, path: str) -> DataFrame:
     return table if has_blanks else reader.csv(path, schema=table.schema, enforceSchema=False)
 
 
-def _scan_lines(spark: SparkSession, path: str) -> tuple[bool, int]:
-    """Whether the quoting of any line is incomplete on its own, and the most fields that a line has."""
-    widths = spark.read.text(path).select(F.array_size(split_fields(F.col("value"))).alias("fields"))
-    return tuple(widths.selectExpr("count(fields) < count(*)", "coalesce(max(fields), 0)").first())
-
-
 def _narrow_types(table: DataFrame, names: list[str]) -> DataFrame:
     ranks = table.agg(*[F.max(cell_type_rank(column(name))) for name in names]).first()
     types = {name: CELL_TYPES[rank or 0] for name, rank in zip(names, ranks)}

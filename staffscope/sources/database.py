@@ -1,6 +1,7 @@
 """The result of a SQL query on a database, read in parallel by the executors.
 
-SQLite files are opened directly, since Spark ships no JDBC jar for them; other databases go through JDBC.
+SQLite files are opened in place, since Spark ships no JDBC jar for them, so they must lie on a file system that the
+executors have mounted. Other databases go through JDBC.
 """
 
 from __future__ import annotations
@@ -13,14 +14,13 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.errors import InputError, require_columns
 from staffscope.sources import files
-from staffscope.workspace import materialize_with_totals
+from staffscope.workspace import materialize
 
 # Ship this module's functions with the task, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_PARTITIONS = 8
 
 _FETCH_ROWS = 20_000
+_RANGES = "path string, part bigint, condition string, names array<string>"
 
 # SQLite types each value rather than each column, so a column takes the widest storage class it holds.
 _STORAGE_CLASSES = ("integer", "real", "text", "blob")
@@ -42,9 +43,12 @@ def read_query(
     partition_on: str | None = None,
     partitions: int = DEFAULT_PARTITIONS,
     order_column: str | None = None,
+    sharded: bool = False,
 ) -> DataFrame:
-    """Run `query` on a JDBC URL, on a SQLite file, or on each SQLite file that a glob pattern matches.
+    """Run `query` on a JDBC URL or a SQLite file.
 
+    With `sharded`, `database` may be a glob pattern, and the query runs on each matching file separately. That is right
+    only for a query that treats every row on its own, which is why it has to be asked for.
     `partition_on` names an integer column of the result; each database is then read in `partitions` ranges of it.
     The first and last range are open-ended and the first takes the nulls, so every row is read exactly once.
     `order_column` adds a value that sorts the rows by file, then range, then the order the query gave them in.
@@ -53,7 +57,7 @@ def read_query(
     if not statement:
         raise InputError(f"A SQL query is required to read {database}")
     subquery = f"({statement}\n) result_rows"
-    read = _read_jdbc if database.startswith("jdbc:") else _read_sqlite
+    read = _read_jdbc if database.startswith("jdbc:") else partial(_read_sqlite, sharded=sharded)
     rows = read(spark, database, subquery, partition_on, partitions if partition_on else 1)
     return rows.withColumnRenamed("_position", order_column) if order_column else rows.drop("_position")
 
@@ -68,67 +72,75 @@ def _read_jdbc(spark: SparkSession, url: str, subquery: str, partition_on: str |
 
 
 def _read_sqlite(
-    spark: SparkSession, pattern: str, subquery: str, partition_on: str | None, partitions: int
+    spark: SparkSession, pattern: str, subquery: str, partition_on: str | None, partitions: int, sharded: bool
 ) -> DataFrame:
-    paths = files.matching(spark, pattern)
-    if not paths:
-        raise InputError(f"Database file not found: {pattern}")
-    with closing(_connect(paths[0])) as connection:
-        names = [field[0] for field in connection.execute(f"SELECT * FROM {subquery} WHERE 0").description]
+    paths = _database_files(spark, pattern, sharded)
+    databases = spark.createDataFrame(pa.table({"path": paths})).repartition(len(paths))
+    planned = materialize(databases.mapInArrow(partial(_plan_ranges, subquery, partition_on, partitions), _RANGES))
+    names, ranges = planned.first().names, planned.drop("names").repartition(len(paths) * partitions)
     if partition_on:
         require_columns(names, [partition_on], "The query's result")
 
-    databases = spark.createDataFrame(pa.table({"path": paths})).repartition(len(paths))
-    profiles, widest = materialize_with_totals(
-        databases.mapInArrow(
-            partial(_profile, subquery, names, partition_on), "path string, low bigint, high bigint, classes array<int>"
-        ),
-        **{f"c{place}": F.max(F.get("classes", place)) for place in range(len(names))},
-    )
-    classes = []
-    for place, name in enumerate(names):
-        without_values = _STORAGE_CLASSES.index("integer" if name == partition_on else "text")
-        classes.append(without_values if widest[f"c{place}"] is None else widest[f"c{place}"])
-
-    ranges = profiles.selectExpr("path", "low", "high", f"explode(sequence(0, {partitions - 1})) AS part")
+    profiles = ranges.mapInArrow(partial(_profile, subquery, names), "classes array<int>")
+    widest = profiles.agg(*[F.max(F.get("classes", place)) for place in range(len(names))]).first()
+    classes = [
+        _STORAGE_CLASSES.index("integer" if name == partition_on else "text") if storage is None else storage
+        for name, storage in zip(names, widest)
+    ]
     fields = ", ".join(f"c{place} {_SPARK_TYPES[storage]}" for place, storage in enumerate(classes))
-    rows = ranges.repartition(len(paths) * partitions).mapInArrow(
-        partial(_fetch, subquery, names, classes, partition_on, partitions), f"{fields}, path string, part int"
-    )
+    rows = ranges.mapInArrow(partial(_fetch, subquery, names, classes), f"{fields}, path string, part int")
     return rows.select(
         *[F.col(f"c{place}").alias(name) for place, name in enumerate(names)],
         F.expr("struct(path, part, monotonically_increasing_id() AS row) AS _position"),
     )
 
 
-def _connect(path: str) -> sqlite3.Connection:
-    """Open a database read-only: in place on a mounted file system, otherwise from a copy in memory."""
-    if path.startswith("file:"):
-        return sqlite3.connect(f"file:{quote(path.removeprefix('file:'))}?mode=ro", uri=True)
-    system, location = pyarrow.fs.FileSystem.from_uri(path)
-    connection = sqlite3.connect(":memory:")
-    with system.open_input_file(location) as source:
-        connection.deserialize(source.read())
-    return connection
+def _database_files(spark: SparkSession, pattern: str, sharded: bool) -> list[str]:
+    paths = files.matching(spark, pattern)
+    if not paths:
+        raise InputError(f"Database file not found: {pattern}")
+    if len(paths) > 1 and not sharded:
+        raise InputError(f"{pattern} names {len(paths)} files; say sharded to run the query on each of them separately")
+    if not paths[0].startswith("file:"):
+        raise InputError(f"SQLite can only read a file on a mounted file system, not {paths[0]}")
+    return paths
+
+
+def _connect(path: str) -> closing[sqlite3.Connection]:
+    return closing(sqlite3.connect(f"file:{quote(path.removeprefix('file:'))}?mode=ro", uri=True))
 
 
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _profile(
-    subquery: str, names: list[str], partition_on: str | None, batches: Iterator[pa.RecordBatch]
+def _plan_ranges(
+    subquery: str, partition_on: str | None, partitions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each database, the bounds of the partition column and the widest storage class of every column."""
-    key = f"CAST({_identifier(partition_on)} AS INTEGER)" if partition_on else "0"
+    """For each database, the result's column names and the condition of every range."""
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with _connect(path) as connection:
+            names = [field[0] for field in connection.execute(f"SELECT * FROM {subquery} WHERE 0").description]
+            low, high = _key_bounds(connection, subquery, partition_on) if partition_on in names else (0, 0)
+        for part in range(partitions):
+            condition = _range_condition(partition_on, partitions, low, high, part)
+            yield pa.record_batch({"path": [path], "part": [part], "condition": [condition], "names": [names]})
+
+
+def _key_bounds(connection: sqlite3.Connection, subquery: str, key: str) -> list[int]:
+    """Asked for one at a time, each bound comes straight from an index if there is one."""
+    statements = (f"SELECT CAST({end}({_identifier(key)}) AS INTEGER) FROM {subquery}" for end in ("min", "max"))
+    return sorted(connection.execute(statement).fetchone()[0] or 0 for statement in statements)
+
+
+def _profile(subquery: str, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each range, the widest storage class of every column."""
     ranks = " ".join(f"WHEN '{storage}' THEN {rank}" for rank, storage in enumerate(_STORAGE_CLASSES))
     widest = ", ".join(f"max(CASE typeof({_identifier(name)}) {ranks} END)" for name in names)
-    schema = pa.schema({"path": pa.string(), "low": pa.int64(), "high": pa.int64(), "classes": pa.list_(pa.int32())})
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            with closing(_connect(path)) as connection:
-                found = connection.execute(f"SELECT min({key}), max({key}), {widest} FROM {subquery}").fetchone()
-            yield pa.record_batch([[path], [found[0] or 0], [found[1] or 0], [found[2:]]], schema=schema)
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with _connect(piece["path"]) as connection:
+            found = connection.execute(f"SELECT {widest} FROM {subquery} WHERE {piece['condition']}").fetchone()
+        yield pa.record_batch({"classes": pa.array([found], pa.list_(pa.int32()))})
 
 
 def _range_condition(partition_on: str | None, partitions: int, low: int, high: int, part: int) -> str:
@@ -144,22 +156,15 @@ def _range_condition(partition_on: str | None, partitions: int, low: int, high:
 
 
 def _fetch(
-    subquery: str,
-    names: list[str],
-    classes: list[int],
-    partition_on: str | None,
-    partitions: int,
-    batches: Iterator[pa.RecordBatch],
+    subquery: str, names: list[str], classes: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Stream the rows of each range, a bounded batch at a time."""
     cells = ", ".join(f"CAST({_identifier(name)} AS {_STORAGE_CLASSES[rank]})" for name, rank in zip(names, classes))
     fields = {f"c{place}": _ARROW_TYPES[rank] for place, rank in enumerate(classes)}
     schema = pa.schema({**fields, "path": "string", "part": "int32"})
-    for batch in batches:
-        for piece in batch.to_pylist():
-            condition = _range_condition(partition_on, partitions, piece["low"], piece["high"], piece["part"])
-            with closing(_connect(piece["path"])) as connection:
-                cursor = connection.execute(f"SELECT {cells} FROM {subquery} WHERE {condition}")
-                while rows := cursor.fetchmany(_FETCH_ROWS):
-                    origin = [[piece["path"]] * len(rows), [piece["part"]] * len(rows)]
-                    yield pa.record_batch([*zip(*rows), *origin], schema=schema)
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with _connect(piece["path"]) as connection:
+            cursor = connection.execute(f"SELECT {cells} FROM {subquery} WHERE {piece['condition']}")
+            while rows := cursor.fetchmany(_FETCH_ROWS):
+                origin = [[piece["path"]] * len(rows), [piece["part"]] * len(rows)]
+                yield pa.record_batch([*zip(*rows), *origin], schema=schema)

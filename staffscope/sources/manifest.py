@@ -33,7 +33,8 @@ class DatasetSpec:
     column_map: Mapping[str, str] = field(default_factory=dict)
     partition_on: str | None = None
     partitions: int = DEFAULT_PARTITIONS
-    multiline: bool | None = None
+    sharded: bool = False
+    multiline: bool = False
 
     @classmethod
     def parse(cls, entry: Mapping[str, Any], root: str) -> DatasetSpec:
@@ -57,7 +58,8 @@ class DatasetSpec:
             column_map=entry.get("column_map") or {},
             partition_on=entry.get("partition_on"),
             partitions=entry.get("partitions", DEFAULT_PARTITIONS),
-            multiline=entry.get("multiline"),
+            sharded=entry.get("sharded") is True,
+            multiline=entry.get("multiline") is True,
         )
 
     def load(self, spark: SparkSession, *, infer_types: bool = True, order_column: str | None = None) -> DataFrame:
@@ -66,7 +68,9 @@ class DatasetSpec:
             return read_csv(
                 spark, self.location, infer_types=infer_types, multiline=self.multiline, order_column=order_column
             )
-        return read_query(spark, self.location, self.query, self.partition_on, self.partitions, order_column)
+        return read_query(
+            spark, self.location, self.query, self.partition_on, self.partitions, order_column, self.sharded
+        )
 
 
 def read_manifest(spark: SparkSession, path: str) -> list[DatasetSpec]:

@@ -15,7 +15,7 @@ from staffscope.workspace import new_folder
 
 FILE_FORMATS = ("csv", "parquet")
 
-# CSV has no types, so each CSV table keeps them in this file. Readers skip names that start with an underscore.
+# Each CSV table keeps its column types, and whether fields span lines, in this file, which Spark's readers skip.
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -45,9 +45,9 @@ class OutputFolder:
         if self.file_format == "parquet":
             files.overwriting(df, self.path(name)).parquet(self.path(name))
             return self.spark.read.schema(df.schema).parquet(self.path(name))
-        write_csv(df, self.path(name))
-        files.write_text(self.spark, self.path(f"{name}/{_SCHEMA_FILE}"), df.schema.json())
-        return read_written_csv(self.spark, self.path(name), df.schema)
+        multiline = write_csv(df, self.path(name))
+        self.write_note(f"{name}/{_SCHEMA_FILE}", json.dumps({**df.schema.jsonValue(), "multiline": multiline}))
+        return read_written_csv(self.spark, self.path(name), df.schema, multiline)
 
     def read(self, name: str) -> DataFrame:
         """Read a table exactly as it was written."""
@@ -55,8 +55,7 @@ class OutputFolder:
             raise InputError(f"No complete table at {self.path(name)}")
         if self.file_format == "parquet":
             return self.spark.read.parquet(self.path(name))
-        schema = json.loads(files.read_text(self.spark, self.path(f"{name}/{_SCHEMA_FILE}")))
-        return read_written_csv(self.spark, self.path(name), StructType.fromJson(schema))
+        return read_written_csv(self.spark, self.path(name), *_layout(self.spark, self.path(name)))
 
     def has(self, name: str) -> bool:
         """Whether a table of this name was written completely."""
@@ -67,11 +66,20 @@ class OutputFolder:
         files.write_text(self.spark, self.path(name), text + "\n")
 
 
-def read_any(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, or a CSV table as text columns, judging by the files' names."""
+def read_any(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read a Parquet table, or a CSV table as text columns, judging by the files' names.
+
+    `multiline` is as in `read_csv`. A table that an `OutputFolder` wrote says so itself.
+    """
     if not files.exists(spark, path):
         raise InputError(f"Input not found: {path}")
     if ".csv" in path.rstrip("/").rsplit("/", 1)[-1] or files.has_match(spark, f"{path}/*.csv*"):
-        already_in_parts = files.is_committed(spark, path)
-        return read_csv(spark, path, infer_types=False, multiline=already_in_parts or None)
+        if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+            _, multiline = _layout(spark, path)
+        return read_csv(spark, path, infer_types=False, multiline=multiline)
     return spark.read.parquet(path)
+
+
+def _layout(spark: SparkSession, folder: str) -> tuple[StructType, bool]:
+    noted = json.loads(files.read_text(spark, f"{folder}/{_SCHEMA_FILE}"))
+    return StructType.fromJson(noted), noted.get("multiline", True)

@@ -1,16 +1,12 @@
-"""The data quality report: JSON documents of the form {"quality_summary": [one record per dataset]}."""
+"""The data quality report: a folder of JSON Lines, with one {"quality_summary": [record]} for each dataset."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.sources import files
 
-RECORDS_PER_DOCUMENT = 10_000
-
 _DOCUMENT_SCHEMA = """
     quality_summary array<struct<
         entry_id: bigint,
@@ -25,24 +21,20 @@ _DOCUMENT_SCHEMA = """
 """
 
 
-def write_quality_json(
-    records: DataFrame, path: str, record_count: int, records_per_document: int = RECORDS_PER_DOCUMENT
-) -> None:
-    """Overwrite the report with up to `record_count` quality records, each with an `entry_id` of its own.
-
-    A short report is one document. A long one is spread over several, one per file, so that no task holds it all.
-    """
-    document_count = max(1, math.ceil(record_count / records_per_document))
-    in_entry_order = "array_sort(collect_list(record), (a, b) -> int(sign(double(a.entry_id) - b.entry_id)))"
-    documents = (
-        records.selectExpr("struct(*) AS record", f"pmod(xxhash64(entry_id), {document_count}) AS document")
-        .groupBy("document")
-        .agg(F.expr(in_entry_order).alias("quality_summary"))
-        .drop("document")
-    )
-    files.overwriting(documents, path).option("maxRecordsPerFile", 1).json(path)
+def write_quality_json(records: DataFrame, path: str) -> None:
+    """Overwrite the report. Its layout is the same at every size; without records it is one line with an empty list."""
+    size = Observation()
+    lines = records.selectExpr("array(struct(*)) AS quality_summary").observe(size, F.count("*").alias("lines"))
+    files.overwriting(lines, path).json(path)
+    if not size.get["lines"]:
+        files.overwriting(records.sparkSession.sql("SELECT array() AS quality_summary"), path).json(path)
 
 
 def read_quality_json(spark: SparkSession, path: str) -> DataFrame:
-    """One row per dataset of a report file or folder; an absent or empty list gives no rows."""
-    return spark.read.schema(_DOCUMENT_SCHEMA).json(path, multiLine=True).select(F.inline("quality_summary"))
+    """One row per dataset of a report; an absent or empty list gives no rows, and anything but JSON is an error.
+
+    Besides a report folder or its part files, `path` may be a file with one document that lists all datasets.
+    """
+    in_lines = path.rsplit("/", 1)[-1].startswith("part-") or files.has_match(spark, f"{path}/part-*")
+    documents = spark.read.schema(_DOCUMENT_SCHEMA).json(path, multiLine=not in_lines, mode="FAILFAST")
+    return documents.select(F.inline("quality_summary"))
