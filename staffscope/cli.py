@@ -27,11 +27,13 @@ from staffscope.queries import (
 )
 from staffscope.queries import intake as intake_queries
 from staffscope.session import build_session
+from staffscope.sources import files
 from staffscope.sources.outputs import FILE_FORMATS, OutputFolder, read_any
 from staffscope.sources.tables import read_as
 from staffscope.streaming.cases import DemandIndex, WeeklyCases
 from staffscope.streaming.planning import ForecastChecks, LatestRevisions, TrendForecast
 from staffscope.streaming.returns import FileIntake, FirstReturns
+from staffscope.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
 
@@ -61,14 +63,24 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> prepare.RawSource
     column_maps: dict[str, dict[str, str]] = {}
     for source, header, name in args.rename:
         column_maps.setdefault(source, {})[header] = name
-    return prepare.RawSources.in_folder(
-        spark, args.sources, column_maps=column_maps, base_year=args.base_year, date_format=args.date_format
-    )
+    options = {"base_year": args.base_year, "date_format": args.date_format, "multiline": args.multiline}
+    return prepare.RawSources.in_folder(spark, args.sources, column_maps=column_maps, **options)
+
+
+def _panel(out: OutputFolder, args: argparse.Namespace) -> DataFrame:
+    return read_any(out.spark, args.panel, args.multiline) if args.panel else out.read(integrate.PANEL)
+
+
+def _panel_sql(spark: SparkSession, args: argparse.Namespace) -> str | None:
+    if args.sql and not files.exists(spark, args.sql):
+        raise InputError(f"SQL file not found: {args.sql}")
+    return files.read_text(spark, args.sql) if args.sql else None
 
 
 def _refresh(out: OutputFolder, args: argparse.Namespace) -> None:
     """Rebuild everything from the raw sources, or finish a run that failed."""
-    refresh.refresh(_sources(out.spark, args), out, args.horizon, args.skip_model, args.stop_after)
+    sources, panel_sql = _sources(out.spark, args), _panel_sql(out.spark, args)
+    refresh.refresh(sources, out, args.horizon, args.skip_model, args.stop_after, panel_sql)
 
 
 def _prepare(out: OutputFolder, args: argparse.Namespace) -> None:
@@ -92,12 +104,12 @@ def _intake(out: OutputFolder, args: argparse.Namespace) -> None:
 
 def _integrate(out: OutputFolder, args: argparse.Namespace) -> None:
     """Join the cleaned tables in the output folder into the panel."""
-    integrate.integrate_cleaned(out)
+    integrate.integrate_cleaned(out, _panel_sql(out.spark, args))
 
 
 def _model(out: OutputFolder, args: argparse.Namespace) -> None:
     """Fit the regression and forecast a panel, by default the one in the output folder."""
-    model.run_models(read_any(out.spark, args.panel) if args.panel else out.read(integrate.PANEL), out, args.horizon)
+    model.run_models(materialize(model_input(_panel(out, args))), out, args.horizon)
 
 
 def _validate(out: OutputFolder, args: argparse.Namespace) -> None:
@@ -107,8 +119,7 @@ def _validate(out: OutputFolder, args: argparse.Namespace) -> None:
 
 def _export(out: OutputFolder, args: argparse.Namespace) -> None:
     """Export the panel rows of chosen regions, professions and years."""
-    panel = read_any(out.spark, args.panel) if args.panel else out.read(integrate.PANEL)
-    export.export_selection(panel, Selection(args.regions, args.professions, args.years), out)
+    export.export_selection(_panel(out, args), Selection(args.regions, args.professions, args.years), out)
 
 
 def _revise(out: OutputFolder, args: argparse.Namespace) -> None:
@@ -116,7 +127,7 @@ def _revise(out: OutputFolder, args: argparse.Namespace) -> None:
     supply, forecast = revise.SupplyStore(out.spark, out.root), revise.ForecastStore(out.spark, out.root, args.horizon)
     revisions = read_as(out.spark, args.revisions, "panel_revisions")
     if args.panel:
-        supply.load(model_input(read_any(out.spark, args.panel)))
+        supply.load(model_input(_panel(out, args)))
         forecast.publish(supply.current())
     supply.apply(revisions)
     forecast.update(supply.current(), revisions)
@@ -156,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
         "horizon": {"type": int, "default": DEFAULT_HORIZON, "help": "years to forecast"},
         "skip-model": {"action": "store_true", "help": "leave the regression and the forecast out"},
         "panel": {"help": "a panel as CSV or Parquet"},
+        "multiline": {"action": "store_true", "help": "quoted CSV fields may span lines"},
+        "sql": {"help": "a file of Spark SQL that builds the panel from the three tables named <dataset>_clean"},
         "report": {"help": "where to write the quality report"},
     }
 
@@ -171,26 +184,26 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **shared_options[option])
         return added
 
-    source_options = ("sources", "base-year", "date-format", "rename")
-    refresh_command = command(_refresh, *source_options, "horizon", "skip-model")
+    source_options = ("sources", "base-year", "date-format", "rename", "multiline")
+    refresh_command = command(_refresh, *source_options, "horizon", "skip-model", "sql")
     refresh_command.add_argument("--stop-after", choices=refresh.STAGE_NAMES, help="end, as failed, after this stage")
 
     command(_prepare, *source_options)
     command(_clean, "report").add_argument("--manifest", help="a JSON manifest")
-    command(_integrate)
-    command(_model, "panel", "horizon")
+    command(_integrate, "sql")
+    command(_model, "panel", "multiline", "horizon")
     command(_validate, "skip-model")
 
     intake_command = command(_intake, "report", formats=["parquet"])
     intake_command.add_argument("--entries", required=True, help="the manifest table")
     intake_command.add_argument("--files", required=True, help="the table of delivered files")
 
-    export_command = command(_export, "panel")
+    export_command = command(_export, "panel", "multiline")
     export_command.add_argument("--regions", nargs="+", default=[])
     export_command.add_argument("--professions", nargs="+", default=[])
     export_command.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"))
 
-    revise_command = command(_revise, "panel", "horizon", formats=["parquet"])
+    revise_command = command(_revise, "panel", "multiline", "horizon", formats=["parquet"])
     revise_command.add_argument("--revisions", required=True, help="the corrections, as Parquet")
 
     stream_command = command(_stream, formats=["parquet"])
@@ -210,8 +223,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staffscope").setLevel(logging.INFO)
+    spark = spark or build_session(overrides=dict(args.set))
     try:
-        args.run(OutputFolder(spark or build_session(overrides=dict(args.set)), args.output, args.format), args)
+        with scratch(spark):
+            args.run(OutputFolder(spark, args.output, args.format), args)
     except (InputError, refresh.RefreshFailed) as error:
         log.error("%s", error)
         return 1

@@ -16,10 +16,11 @@ from staffscope.operators.quality import quality_profile
 from staffscope.operators.tables import stack_results
 from staffscope.plans import prepare
 from staffscope.session import in_parallel
-from staffscope.sources.csv_files import file_order
-from staffscope.sources.manifest import read_manifest
+from staffscope.sources.csv_checks import file_order
+from staffscope.sources.manifest import DatasetSpec, read_manifest
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.quality_report import write_quality_json
+from staffscope.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
 
@@ -43,32 +44,49 @@ def cleaned_table(name: str) -> str:
 
 def clean_manifest_file(manifest_path: str, out: OutputFolder, report_path: str | None = None) -> None:
     """Clean every dataset that a JSON manifest lists. A faulty entry stops the job before anything is written."""
-    datasets = [
-        _Dataset(spec.name, spec.load(out.spark, infer_types=False, order_column=_ROW_ORDER), spec.column_map)
-        for spec in read_manifest(out.spark, manifest_path)
-    ]
-    _clean_all(datasets, out, report_path)
 
+    def load(spec: DatasetSpec) -> _Dataset:
+        rows = spec.load(out.spark, infer_types=False, order_column=_ROW_ORDER)
+        return _Dataset(spec.name, rows, spec.column_map)
+
+    with scratch(out.spark):
+        specs = read_manifest(out.spark, manifest_path)
+        _clean_all(in_parallel(out.spark, *[partial(load, spec) for spec in specs]), out, report_path)
 
-def clean_prepared(out: OutputFolder, report_path: str | None = None) -> None:
-    """Clean the three tables that the preparation job left in the same folder. Being sums, they have no gaps."""
-    tables = {"workforce": prepare.WORKFORCE, "population": prepare.POPULATION, "demand": prepare.DEMAND}
-    datasets = [
-        _Dataset(name, out.read(table).withColumn(_ROW_ORDER, file_order()), STANDARD_RENAMES, may_have_gaps=False)
-        for name, table in tables.items()
-    ]
-    _clean_all(datasets, out, report_path)
 
+def clean_prepared(
+    out: OutputFolder, report_path: str | None = None, handed_over: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Clean the three prepared tables, as `prepare_sources` handed them over or else left them in the folder.
 
-def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str | None) -> None:
-    profiles = in_parallel(out.spark, *[partial(_clean_one, dataset, out) for dataset in datasets])
-    records = [profile.selectExpr(f"{number}L AS entry_id", "*") for number, profile in enumerate(profiles, start=1)]
-    write_quality_json(stack_results(records), report_path or out.path(QUALITY_REPORT), len(records))
+    Being sums, they have no gaps. The cleaned tables are written, and returned by name as intermediates.
+    """
 
+    def in_order(table: str) -> DataFrame:
+        if handed_over:
+            return handed_over[table].withColumnRenamed("spelling", _ROW_ORDER)
+        return out.read(table).withColumn(_ROW_ORDER, file_order())
 
-def _clean_one(dataset: _Dataset, out: OutputFolder) -> DataFrame:
-    """Write one cleaned table and return its quality record."""
-    cleaned = clean_table(dataset.rows, _ROW_ORDER, dataset.column_map, fill_gaps=dataset.may_have_gaps)
-    written = out.write(cleaned_table(dataset.name), cleaned.drop(_ROW_ORDER))
-    log.info("Cleaned %s into %s", dataset.name, out.path(cleaned_table(dataset.name)))
-    return quality_profile(apply_column_map(dataset.rows.drop(_ROW_ORDER), dataset.column_map), written, dataset.name)
+    tables = {"workforce": prepare.WORKFORCE, "population": prepare.POPULATION, "demand": prepare.DEMAND}
+    datasets = [_Dataset(name, in_order(tables[name]), STANDARD_RENAMES, may_have_gaps=False) for name in tables]
+    return _clean_all(datasets, out, report_path)
+
+
+def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str | None) -> dict[str, DataFrame]:
+    results = in_parallel(out.spark, *[partial(_clean_one, dataset) for dataset in datasets])
+    cleaned = {cleaned_table(dataset.name): table for dataset, (table, _) in zip(datasets, results)}
+    records = [record.selectExpr(f"{number}L AS entry_id", "*") for number, (_, record) in enumerate(results, start=1)]
+    in_parallel(
+        out.spark,
+        lambda: write_quality_json(stack_results(records), report_path or out.path(QUALITY_REPORT)),
+        *[partial(out.write, name, table) for name, table in cleaned.items()],
+    )
+    log.info("Cleaned %s into %s", ", ".join(dataset.name for dataset in datasets), out.root)
+    return cleaned
+
+
+def _clean_one(dataset: _Dataset) -> tuple[DataFrame, DataFrame]:
+    """One cleaned table and its quality record."""
+    rows = clean_table(dataset.rows, _ROW_ORDER, dataset.column_map, fill_gaps=dataset.may_have_gaps)
+    cleaned, raw = materialize(rows.drop(_ROW_ORDER)), apply_column_map(dataset.rows, dataset.column_map)
+    return cleaned, quality_profile(raw.drop(_ROW_ORDER), cleaned, dataset.name)

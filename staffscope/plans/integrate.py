@@ -3,30 +3,47 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.layout import KEY_COLUMNS
+from staffscope.errors import require_columns
+from staffscope.layout import KEY_COLUMNS, PANEL_REQUIRES
 from staffscope.operators.integration import integrate_panel
 from staffscope.operators.tables import sort_rows
 from staffscope.plans.clean import cleaned_table
 from staffscope.sources.outputs import OutputFolder
+from staffscope.sources.sql import run_sql
+from staffscope.workspace import materialize_with_totals
 
 log = logging.getLogger(__name__)
 
 PANEL = "panel"
 
 
-def publish_panel(out: OutputFolder, workforce: DataFrame, population: DataFrame, demand: DataFrame) -> DataFrame:
-    """Overwrite the panel, sorted by its key, and log its size."""
-    size = Observation()
-    ordered = sort_rows(integrate_panel(workforce, population, demand), KEY_COLUMNS)
-    panel = out.write(PANEL, ordered.observe(size, F.count("*").alias("rows")))
-    log.info("The panel has %d rows and %d columns", size.get["rows"], len(panel.columns))
+def publish_panel(
+    out: OutputFolder, workforce: DataFrame, population: DataFrame, demand: DataFrame, sql: str | None = None
+) -> DataFrame:
+    """Overwrite the panel, sorted by its key, log its size, and return it as an intermediate.
+
+    `sql` replaces the standard join: a statement over `workforce_clean`, `population_clean` and `demand_clean`.
+    """
+    if sql is None:
+        joined = integrate_panel(workforce, population, demand)
+    else:
+        views = {"workforce_clean": workforce, "population_clean": population, "demand_clean": demand}
+        joined = run_sql(out.spark, sql, views)
+        require_columns(joined.columns, PANEL_REQUIRES, "The result of the panel's SQL")
+    panel, size = materialize_with_totals(joined, rows=F.count("*"))
+    out.write(PANEL, sort_rows(panel, KEY_COLUMNS))
+    log.info("The panel has %d rows and %d columns", size["rows"], len(panel.columns))
     return panel
 
 
-def integrate_cleaned(out: OutputFolder) -> DataFrame:
-    """Build the panel from the datasets 'workforce', 'population' and 'demand' that cleaning left in the folder."""
-    return publish_panel(out, *[out.read(cleaned_table(name)) for name in ("workforce", "population", "demand")])
+def integrate_cleaned(
+    out: OutputFolder, sql: str | None = None, handed_over: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Publish the panel of 'workforce', 'population' and 'demand', as cleaning handed them over or else left them."""
+    names = map(cleaned_table, ("workforce", "population", "demand"))
+    return {PANEL: publish_panel(out, *[handed_over[name] if handed_over else out.read(name) for name in names], sql)}

@@ -11,7 +11,7 @@ from staffscope.operators.regression.one_way import fit_regression
 from staffscope.operators.tables import project
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
-from staffscope.workspace import materialize
+from staffscope.workspace import materialize, scratch
 
 COEFFICIENTS = "reports/regression_coefficients"
 FIT_STATISTICS = "reports/regression_fit_statistics"
@@ -41,18 +41,20 @@ _PREDICTION_COLUMNS = (
 def run_models(panel: DataFrame, out: OutputFolder, horizon: int = DEFAULT_HORIZON) -> None:
     """Model a panel and overwrite all of `TABLES`; a table with nothing to say is written with its columns only.
 
-    The status file says 'completed' only once everything else is in place.
+    The status file says 'completed' only once everything else is in place. The panel is read several times, a few
+    columns at a time, so materialize one that comes from CSV.
     """
     require_horizon(horizon)
     panel = model_input(panel)
     out.write_note(RUN_STATUS, "running")
-    in_parallel(
-        out.spark,
-        lambda: _publish_regression(panel, out),
-        lambda: _publish_forecast(panel, out, horizon),
-        lambda: out.write(SUPPLY_TREND, dashboard.trend_totals(dashboard.modelled_rows(panel))),
-        lambda: out.write(SUPPLY_VS_POPULATION, dashboard.supply_vs_population(panel)),
-    )
+    with scratch(out.spark):
+        in_parallel(
+            out.spark,
+            lambda: _publish_regression(panel, out),
+            lambda: _publish_forecast(panel, out, horizon),
+            lambda: out.write(SUPPLY_TREND, dashboard.trend_totals(dashboard.modelled_rows(panel))),
+            lambda: out.write(SUPPLY_VS_POPULATION, dashboard.supply_vs_population(panel)),
+        )
     out.write_note(RUN_STATUS, "completed")
 
 

@@ -42,13 +42,15 @@ SOURCE_SCHEMAS = {
 class RawSources:
     """Where each source of `SOURCE_SCHEMAS` is, as Parquet or CSV, and how to read it.
 
-    Headers are matched in snake case; `column_maps` holds further renames by source name.
+    Headers are matched in snake case; `column_maps` holds further renames by source name. `multiline` says that quoted
+    CSV fields may span lines.
     """
 
     paths: Mapping[str, str]
     column_maps: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     base_year: int = preparation.BASE_YEAR
     date_format: str | None = None
+    multiline: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, **settings) -> RawSources:
@@ -67,7 +69,8 @@ class RawSources:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read one source in its schema; fails if it lacks a column."""
-        raw = apply_column_map(normalize_headers(read_any(spark, self.paths[name])), self.column_maps.get(name, {}))
+        delivered = read_any(spark, self.paths[name], self.multiline)
+        raw = apply_column_map(normalize_headers(delivered), self.column_maps.get(name, {}))
         require_columns(raw.columns, SOURCE_SCHEMAS[name], f"The source {name}")
         parsers = {"int": period_column, "double": number_column, "string": lambda df, text: df[text].cast("string")}
         return raw.select(*[parsers[kind](raw, column).alias(column) for column, kind in SOURCE_SCHEMAS[name].items()])
@@ -93,8 +96,11 @@ def publish_demand(out: OutputFolder, demand: DataFrame) -> DataFrame:
     return out.write(DEMAND, sort_rows(demand, ["year", "health_authority"]))
 
 
-def prepare_sources(sources: RawSources, out: OutputFolder) -> None:
-    """Write all three prepared tables. Nothing is written if a source is missing or no base population is usable."""
+def prepare_sources(sources: RawSources, out: OutputFolder) -> dict[str, DataFrame]:
+    """Write all three prepared tables. Nothing is written if a source is missing or no base population is usable.
+
+    They are also returned by name, as intermediates in which `spelling` gives the published order of a key's rows.
+    """
     spark = out.spark
     sources.require_present(spark)
     demographics, snapshot, case_reports, authorities = in_parallel(
@@ -103,7 +109,8 @@ def prepare_sources(sources: RawSources, out: OutputFolder) -> None:
 
     def population_and_workforce() -> tuple[DataFrame, DataFrame]:
         residents = materialize(preparation.prepare_population(demographics, authorities))
-        return residents, preparation.prepare_workforce(snapshot, residents, authorities, sources.base_year)
+        estimates = preparation.prepare_workforce(snapshot, residents, authorities, sources.base_year)
+        return residents, materialize(estimates)
 
     (population, workforce), demand = in_parallel(
         spark,
@@ -116,3 +123,4 @@ def prepare_sources(sources: RawSources, out: OutputFolder) -> None:
         lambda: publish_workforce(out, workforce),
         lambda: publish_demand(out, demand),
     )
+    return {POPULATION: population, WORKFORCE: workforce, DEMAND: demand.selectExpr("*", "0 AS spelling")}

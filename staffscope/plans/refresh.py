@@ -1,28 +1,34 @@
 """The full refresh: prepare, clean, integrate, model and validate, as one Spark application.
 
-Stages hand over through the output folder, and a status file records how far a run got. After a failure, a new
-run on the same inputs keeps the finished stages and overwrites everything from the first unfinished one on.
+Each stage publishes its tables and hands them to the next as Parquet intermediates, which go when the run ends.
+A status file records how far a run got. After a failure, a new run on the same inputs keeps the finished stages, picks
+up from what the last of them published, and overwrites everything from there on.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark.sql import DataFrame
+
 from staffscope.errors import InputError
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, require_horizon
 from staffscope.plans import clean, integrate, model, prepare
 from staffscope.plans.validate import validate_release
 from staffscope.sources import files
 from staffscope.sources.outputs import OutputFolder
+from staffscope.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
 
 STATUS_FILE = "refresh_status.json"
 STAGE_NAMES = ("prepare", "clean", "integrate", "model", "validate")
 
+_Tables = Mapping[str, DataFrame]
+
 
 class RefreshFailed(RuntimeError):
     """A refresh ended before its last stage had passed; the status file says the same."""
@@ -58,8 +64,10 @@ class RefreshStatus:
 
 @dataclass(frozen=True)
 class _Stage:
+    """`run` takes the tables that the stage before handed over, if it ran, and returns those for the next."""
+
     name: str
-    run: Callable[[], object]
+    run: Callable[[_Tables | None], _Tables | None]
     outputs: Sequence[str] = ()
 
 
@@ -69,47 +77,55 @@ def refresh(
     horizon: int = DEFAULT_HORIZON,
     skip_model: bool = False,
     stop_after: str | None = None,
+    panel_sql: str | None = None,
 ) -> RefreshStatus:
     """Rebuild all outputs from the raw sources; raises `RefreshFailed` at the first stage that fails.
 
     Bad arguments and missing sources fail before anything is written. With `skip_model`, earlier model outputs
     are neither touched nor validated. `stop_after` names a stage after which to end the run as failed, to inspect
-    its outputs or to rehearse a restart.
+    its outputs or to rehearse a restart. `panel_sql` replaces the standard join, as in `publish_panel`.
     """
     require_horizon(horizon)
     if stop_after not in (None, *STAGE_NAMES):
         raise InputError(f"There is no stage {stop_after!r} to stop after")
     sources.require_present(out.spark)
 
-    stages = _stages(sources, out, horizon, skip_model)
-    status = RefreshStatus(_identify_inputs(sources, out, horizon))
+    stages = _stages(sources, out, horizon, skip_model, panel_sql)
+    status = RefreshStatus(_identify_inputs(sources, out, horizon, panel_sql))
     status.reused = _reusable(stages, RefreshStatus.load(out), status.inputs, out)
     status.finished = list(status.reused)
-    for stage in stages[len(status.reused) :]:
-        status.save(out)
-        log.info("Stage %s: started", stage.name)
-        try:
-            stage.run()
-        except Exception as error:
-            raise _recorded(RefreshFailed(f"Stage {stage.name} failed: {error}"), status, out) from error
-        log.info("Stage %s: finished", stage.name)
-        status.finished.append(stage.name)
-        if stage.name == stop_after:
-            raise _recorded(RefreshStopped(f"Stopped after stage {stage.name}"), status, out)
+    with scratch(out.spark):
+        tables = None
+        for stage in stages[len(status.reused) :]:
+            status.save(out)
+            log.info("Stage %s: started", stage.name)
+            try:
+                tables = stage.run(tables)
+            except Exception as error:
+                raise _recorded(RefreshFailed(f"Stage {stage.name} failed: {error}"), status, out) from error
+            log.info("Stage %s: finished", stage.name)
+            status.finished.append(stage.name)
+            if stage.name == stop_after:
+                raise _recorded(RefreshStopped(f"Stopped after stage {stage.name}"), status, out)
     status.state = "succeeded"
     status.save(out)
     return status
 
 
-def _stages(sources: prepare.RawSources, out: OutputFolder, horizon: int, skip_model: bool) -> list[_Stage]:
+def _stages(
+    sources: prepare.RawSources, out: OutputFolder, horizon: int, skip_model: bool, panel_sql: str | None
+) -> list[_Stage]:
+    def run_models(tables: _Tables | None) -> None:
+        model.run_models(tables[integrate.PANEL] if tables else materialize(out.read(integrate.PANEL)), out, horizon)
+
     prepared = (prepare.POPULATION, prepare.WORKFORCE, prepare.DEMAND)
     cleaned = (*map(clean.cleaned_table, ("population", "workforce", "demand")), clean.QUALITY_REPORT)
     stages = [
-        _Stage("prepare", lambda: prepare.prepare_sources(sources, out), prepared),
-        _Stage("clean", lambda: clean.clean_prepared(out), cleaned),
-        _Stage("integrate", lambda: integrate.integrate_cleaned(out), [integrate.PANEL]),
-        _Stage("model", lambda: model.run_models(out.read(integrate.PANEL), out, horizon), model.TABLES),
-        _Stage("validate", lambda: validate_folder(out, skip_model)),
+        _Stage("prepare", lambda _: prepare.prepare_sources(sources, out), prepared),
+        _Stage("clean", lambda tables: clean.clean_prepared(out, handed_over=tables), cleaned),
+        _Stage("integrate", lambda tables: integrate.integrate_cleaned(out, panel_sql, tables), [integrate.PANEL]),
+        _Stage("model", run_models, model.TABLES),
+        _Stage("validate", lambda _: validate_folder(out, skip_model)),
     ]
     return [stage for stage in stages if not (skip_model and stage.name == "model")]
 
@@ -123,11 +139,11 @@ def validate_folder(out: OutputFolder, skip_model: bool = False) -> None:
         raise InputError("; ".join(verdict.problems))
 
 
-def _identify_inputs(sources: prepare.RawSources, out: OutputFolder, horizon: int) -> str:
+def _identify_inputs(sources: prepare.RawSources, out: OutputFolder, horizon: int, panel_sql: str | None) -> str:
     """The settings, and a digest of the source files' names, sizes and times; no file is opened."""
     listing = out.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(sources.paths.values()))
     digest = listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
-    return f"{sources}, horizon {horizon}, {out.file_format}, files {digest}"
+    return f"{sources}, horizon {horizon}, panel SQL {panel_sql!r}, {out.file_format}, files {digest}"
 
 
 def _reusable(stages: Sequence[_Stage], earlier: RefreshStatus | None, inputs: str, out: OutputFolder) -> list[str]:

@@ -13,11 +13,12 @@ from staffscope.operators.headers import canonical_headers
 from staffscope.operators.imputation import trace_imputation
 from staffscope.operators.tables import preview, stack_results
 from staffscope.plans.clean import cleaned_table
-from staffscope.plans.integrate import publish_panel
+from staffscope.plans.integrate import PANEL, publish_panel
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.sql import run_sql
 from staffscope.sources.tables import read_table
+from staffscope.workspace import scratch
 
 DATASETS = ("workforce", "population", "demand")
 HEADLINE_REGIONS = ("Aldermere", "Brennock Coast", "Corvane/Dunlow", "Elswyth", "O'Tarrin Uplands")
@@ -51,8 +52,10 @@ def parse_workforce_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_workforce(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the workforce returns with first submissions only, gaps filled and labels in title case."""
-    cleaned = cleaning.clean_table(_returns(spark, data_dir, "workforce", with_remarks=True), "line_no")
-    return OutputFolder.at(spark, output).write(cleaned_table("workforce"), cleaned.select(*_WORKFORCE_LINE, "remark"))
+    out = OutputFolder.at(spark, output)
+    with scratch(spark):
+        cleaned = cleaning.clean_table(_returns(spark, data_dir, "workforce", with_remarks=True), "line_no")
+        return out.write(cleaned_table("workforce"), cleaned.select(*_WORKFORCE_LINE, "remark"))
 
 
 def clean_covariates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,9 +66,9 @@ def clean_covariates(spark: SparkSession, data_dir: str, output: str | None = No
         written = out.write(cleaned_table(dataset), _cleaned(spark, data_dir, dataset))
         return written.selectExpr(f"'{dataset}' AS dataset", "line_no", "year", "region", f"{measure} AS value")
 
-    return stack_results(
-        in_parallel(spark, lambda: publish("population", "population"), lambda: publish("demand", "demand_indicator"))
-    )
+    jobs = [partial(publish, "population", "population"), partial(publish, "demand", "demand_indicator")]
+    with scratch(spark):
+        return stack_results(in_parallel(spark, *jobs))
 
 
 def clean_workforce_fold_case(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +108,15 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.title_case_labels(traced).select(*_WORKFORCE_LINE, "fill_method")
 
 
-def integrate_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the analytical panel: cleaned workforce rows with their region's population and demand."""
-    return publish_panel(OutputFolder.at(spark, output), **_all_cleaned(spark, data_dir))
+def integrate_panel(spark: SparkSession, data_dir: str, output: str | None = None, sql: str | None = None) -> DataFrame:
+    """Publish the analytical panel: cleaned workforce rows with their region's population and demand.
+
+    `sql` may build it differently from `workforce_clean`, `population_clean` and `demand_clean`.
+    """
+    out = OutputFolder.at(spark, output)
+    with scratch(spark):
+        publish_panel(out, **_all_cleaned(spark, data_dir), sql=sql)
+    return out.read(PANEL)
 
 
 def join_coverage(spark: SparkSession, data_dir: str, sql: str = integration.COVERAGE_CHECK) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from staffscope import cli
-from staffscope.plans import export, intake, model
+from staffscope.plans import export, intake, integrate, model
 from staffscope.plans.revise import ForecastStore
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import read_table, table_path
@@ -40,6 +40,13 @@ def test_the_stages_one_by_one_equal_a_refresh(tmp_path, out, run):
     assert run("export", "--regions", "North", "--years", "2012", "2013") == 0
     assert out.read(export.EXPORT).count() == 6
 
+    statement = tmp_path / "panel.sql"
+    statement.write_text("SELECT * FROM workforce_clean JOIN demand_clean USING (year, region);")
+    assert run("integrate", "--sql", str(statement)) == 0
+    assert out.read(integrate.PANEL).count() == 9
+    statement.write_text("SELECT * FROM population_clean")
+    assert run("integrate", "--sql", str(statement)) == 1
+
 
 def test_intake(spark, tiny_dir, out, run):
     entries, files = (table_path(tiny_dir, name) for name in ("manifest_entries", "landed_files"))
