@@ -24,7 +24,7 @@ from staffscope.layout import (
     PANEL_REQUIRES,
 )
 from staffscope.operators.cleaning import parse_cells, title_case_labels
-from staffscope.operators.deliveries import parse_deliveries
+from staffscope.operators.deliveries import chunk_count, file_chunks, parse_chunks
 from staffscope.operators.headers import resolve_header_arrays
 from staffscope.operators.imputation import impute_global_median, impute_group_median
 from staffscope.operators.joins import join_lookup
@@ -51,11 +51,12 @@ def require_entries(entries: DataFrame) -> None:
 
 
 def resolve_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Give each entry its `dataset` name, its `status`, and the `file_id` and `header` of its path's newest file.
+    """Give each entry its `dataset` name, its `status`, and `file_id`, `header` and `chunks` of its newest file.
 
     Only headers are shuffled, never file bodies.
     """
-    version = F.struct("file_id", split_fields(header_line(F.col("body"))).alias("header"))
+    body = F.col("body")
+    version = F.struct("file_id", split_fields(header_line(body)).alias("header"), chunk_count(body).alias("chunks"))
     newest = files.select("file_path", "file_id", version.alias("version")).groupBy("file_path")
     kinds = entries.selectExpr("*", f"lower(coalesce(source_kind, '{DEFAULT_SOURCE}')) AS kind")
     joined = join_lookup(kinds, newest.agg(F.expr("max_by(version, file_id) AS newest")), ["file_path"], "left")
@@ -65,6 +66,7 @@ def resolve_entries(entries: DataFrame, files: DataFrame) -> DataFrame:
         f"{_STATUS} AS status",
         "IF(kind = 'csv', newest.file_id, NULL) AS file_id",
         "IF(kind = 'csv', newest.header, NULL) AS header",
+        "newest.chunks",
         "column_map",
     )
 
@@ -110,9 +112,19 @@ def dataset_lines(layouts: DataFrame, files: DataFrame) -> DataFrame:
 
     Cells go into the canonical columns, or else into the map `extras`. A column that the dataset lacks is null;
     `has_<key>` tells that apart from a key cell that is null.
+
+    The text is shuffled once, and parsed once for all entries of a file that lie in one partition of `layouts`, which
+    bounds the list of entries that a chunk carries.
     """
-    cleanable = layouts.where("skip_reason IS NULL").select("entry_id", "file_id", "final_names")
-    return parse_deliveries(cleanable.join(files.select("file_id", "body"), "file_id")).selectExpr(
+    sharing = (
+        layouts.where("skip_reason IS NULL")
+        .withColumn("pack", F.spark_partition_id())
+        .groupBy("file_id", "chunks", "pack")
+        .agg(F.expr("collect_list(struct(entry_id, final_names)) AS entries"))
+        .selectExpr("file_id", "entries", "explode(sequence(0, chunks - 1)) AS chunk_no")
+    )
+    lines = parse_chunks(file_chunks(files.select("file_id", "body")).join(sharing, ["file_id", "chunk_no"]))
+    return lines.selectExpr("* EXCEPT (entries)", "inline(entries)").selectExpr(
         "entry_id",
         "file_id",
         "line_no",

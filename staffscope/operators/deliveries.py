@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions.csv_lines import header_line, split_fields, text_lines
@@ -14,11 +14,18 @@ from staffscope.operators.tables import evaluate_once
 LINES_PER_CHUNK = 5000
 
 
-def _filled_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines of the files that have a usable header, each with that `header` and its own `fields`.
+def chunk_count(body: Column) -> Column:
+    """How many rows `file_chunks` makes of a file with a usable header."""
+    line_breaks = F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n")))
+    return F.floor(line_breaks / LINES_PER_CHUNK).cast("int") + 1
 
-    The header is read from the body before the lines part, so it reaches them without a join or a window.
-    Lines are then spread over the cluster in chunks, so that a very long file isn't parsed by one task.
+
+def file_chunks(files: DataFrame) -> DataFrame:
+    """The files that have a usable header, cut into chunks of lines numbered `chunk_no` from 0, with that `header`.
+
+    The header is read from the body before the lines part, so it reaches them without a join or a window. Chunks are
+    spread over the cluster by `file_id` and `chunk_no`, so a very long file isn't parsed by one task, and a join on
+    those two columns doesn't move the text again.
     """
     carried = all_quoted(name for name in files.columns if name != "body")
     body = F.col("body")
@@ -26,12 +33,21 @@ def _filled_lines(files: DataFrame) -> DataFrame:
     headed = whole.withColumns(
         {"header": split_fields(F.col("_header_line")), "_header_no": F.expr("array_position(_lines, _header_line)")}
     )
-    starts = f"IF(header IS NULL, NULL, sequence(1, size(_lines), {LINES_PER_CHUNK}))"
-    cut = f"transform({starts}, start -> struct(bigint(start), slice(_lines, start, {LINES_PER_CHUNK})))"
-    chunks = headed.selectExpr(*carried, "header", "_header_no", f"inline({cut}) AS (_start, _chunk)")
-    lines = chunks.repartition(*carried, "_start").selectExpr("*", "posexplode(_chunk) AS (_place, raw_text)")
-    filled = lines.where("raw_text != ''").selectExpr(
-        *carried, "header", "_start + _place AS line_no", "_start + _place <=> _header_no AS is_header", "raw_text"
+    numbers = f"IF(header IS NULL, NULL, sequence(0, int((size(_lines) - 1) div {LINES_PER_CHUNK})))"
+    cut = f"transform({numbers}, n -> struct(n, slice(_lines, n * {LINES_PER_CHUNK} + 1, {LINES_PER_CHUNK})))"
+    chunks = headed.selectExpr(*carried, "header", "_header_no", f"inline({cut}) AS (chunk_no, _chunk)")
+    return chunks.repartition("file_id", "chunk_no")
+
+
+def _filled_lines(chunks: DataFrame) -> DataFrame:
+    """The non-empty lines of `file_chunks`, each with its own `fields`."""
+    line_no = f"bigint(chunk_no) * {LINES_PER_CHUNK} + _place + 1"
+    lines = chunks.selectExpr("*", "posexplode(_chunk) AS (_place, _line)").where("_line != ''")
+    filled = lines.selectExpr(
+        "* EXCEPT (_header_no, chunk_no, _chunk, _place, _line)",
+        f"{line_no} AS line_no",
+        f"{line_no} <=> _header_no AS is_header",
+        "_line AS raw_text",
     )
     return evaluate_once(filled, {"fields": split_fields(F.col("raw_text"))})
 
@@ -48,7 +64,12 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     A line is rejected if its quoting is broken or it has more fields than the header. An accepted line has one
     cell per header field: short lines are padded, and missing-value tokens are null.
     """
-    return _with_cells(_filled_lines(files).where("NOT is_header")).drop("header", "is_header")
+    return parse_chunks(file_chunks(files))
+
+
+def parse_chunks(chunks: DataFrame) -> DataFrame:
+    """The second half of `parse_deliveries`, for `file_chunks` that were joined with something in between."""
+    return _with_cells(_filled_lines(chunks).where("NOT is_header")).drop("header", "is_header")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +83,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     The header line takes part as a row without a vote, so that a file without records still lists its columns.
     """
-    lines = _with_cells(_filled_lines(files.select("file_id", "body")))
+    lines = _with_cells(_filled_lines(file_chunks(files.select("file_id", "body"))))
     cells = lines.selectExpr("file_id", "header", "is_header", "posexplode_outer(cells) AS (place, cell)")
     is_record = ~F.col("is_header")
     columns = (

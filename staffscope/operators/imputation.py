@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffscope.functions.names import all_quoted, column, quoted
-from staffscope.operators.joins import attach_summary
+from staffscope.operators.joins import attach_summary, join_lookup
 from staffscope.operators.quantiles import approximate_quantiles, exact_quantiles
 from staffscope.workspace import materialize_with_totals
 
@@ -40,7 +40,7 @@ def impute_global_median(
     """Fill nulls with the median of the whole column, or of each dataset that `by` tells apart.
 
     The table is materialized, since the medians and the fill both read it. That pass also shows which
-    measures have gaps at all; the others need no median.
+    measures have gaps at all; the others need no median, and neither do the datasets without a gap.
     """
     if not measures:
         return df
@@ -52,6 +52,9 @@ def impute_global_median(
         return stored
     one_per_row = f"posexplode(array({', '.join(all_quoted(gapped))})) AS (_measure, _cell)"
     cells = stored.selectExpr(*all_quoted(by), one_per_row)
+    if by:
+        gaps = cells.where("_cell IS NULL").drop("_cell").distinct()
+        cells = join_lookup(cells, gaps, [*by, "_measure"], "left_semi", match_nulls=True)
     medians = _medians(cells, [*by, "_measure"], "_cell", counts["_rows"], approximate)
     fills = [f"_median{place}" for place in range(len(gapped))]
     side_by_side = medians.groupBy(*all_quoted(by)).agg(

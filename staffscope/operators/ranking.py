@@ -15,19 +15,18 @@ from staffscope.workspace import materialize
 def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str, count_as: str | None = None) -> DataFrame:
     """Keep each key's row with the least `order_by`. Null keys equal each other; without keys all rows stay.
 
-    This is an aggregate, so copies collapse before the shuffle, and it works on streams too.
-    `count_as` adds the number of rows that the key had.
+    This is an aggregate, so copies collapse before the shuffle; if all columns but the keys are numbers, it needs no
+    sort. `count_as` adds the number of rows that the key had.
     """
     if not keys:
         return df.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else df
-    order, others = quoted(order_by), [name for name in df.columns if name not in (*keys, order_by)]
+    order, others = quoted(order_by), all_quoted(name for name in df.columns if name not in (*keys, order_by))
     first = df.groupBy(*all_quoted(keys)).agg(
         F.expr(f"min({order}) AS {order}"),
-        F.expr(f"min_by(struct({', '.join(all_quoted(others))}), {order}) AS _first"),
+        *[F.expr(f"min_by({name}, {order}) AS {name}") for name in others],
         F.expr("count(*) AS _rows"),
     )
-    kept = [f"_first.{quoted(name)}" if name in others else quoted(name) for name in df.columns]
-    return first.selectExpr(*kept, *([f"_rows AS {quoted(count_as)}"] if count_as else []))
+    return first.selectExpr(*all_quoted(df.columns), *([f"_rows AS {quoted(count_as)}"] if count_as else []))
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, name: str) -> DataFrame:

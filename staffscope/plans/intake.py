@@ -19,7 +19,7 @@ from staffscope.plans.clean import QUALITY_REPORT
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.quality_report import write_quality_json
-from staffscope.workspace import materialize, materialize_with_totals
+from staffscope.workspace import materialize, materialize_with_totals, scratch
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,11 @@ def clean_manifest_table(
     An entry or line that can't be used is reported with its reason and stops nothing; an empty manifest fails.
     """
     datasets.require_entries(entries)
-    out = OutputFolder(entries.sparkSession, folder, "parquet")
+    with scratch(entries.sparkSession):
+        return _clean_entries(entries, files, OutputFolder(entries.sparkSession, folder, "parquet"), report_path)
+
+
+def _clean_entries(entries: DataFrame, files: DataFrame, out: OutputFolder, report_path: str | None) -> DataFrame:
     layouts, found = materialize_with_totals(
         datasets.dataset_layouts(datasets.resolve_entries(entries, files)).drop("header", "snake_names"),
         entries=F.count("*"),
@@ -50,7 +54,7 @@ def clean_manifest_table(
     def clean_and_report() -> DataFrame:
         cleaned = out.write(RECORDS, datasets.clean_datasets(records).sortWithinPartitions("entry_id", "line_no"))
         quality = datasets.dataset_quality(layouts, records, cleaned)
-        write_quality_json(quality, report_path or out.path(QUALITY_REPORT), found["entries"])
+        write_quality_json(quality, report_path or out.path(QUALITY_REPORT))
         return cleaned
 
     cleanable, skipped = layouts.where("skip_reason IS NULL"), layouts.where("skip_reason IS NOT NULL")
@@ -61,7 +65,7 @@ def clean_manifest_table(
         lambda: out.write(SKIPPED_ENTRIES, skipped.selectExpr("entry_id", "dataset", "skip_reason AS reason")),
         lambda: out.write(REJECTED_LINES, rejected),
     )
-    log.info("Cleaned %d of %d datasets into %s", found["entries"] - found["skipped"], found["entries"], folder)
+    log.info("Cleaned %d of %d datasets into %s", found["entries"] - found["skipped"], found["entries"], out.root)
     return cleaned
 
 

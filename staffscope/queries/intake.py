@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffscope.layout import PANEL_COLUMNS
 from staffscope.operators import datasets, deliveries
@@ -11,6 +12,7 @@ from staffscope.plans.intake import REJECTED_LINES, clean_manifest_table
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.quality_report import read_quality_json
 from staffscope.sources.tables import read_table
+from staffscope.workspace import materialize
 
 
 def _manifest_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -23,7 +25,8 @@ def _layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record line of every delivered file as cells. Broken lines are also quarantined with their text."""
-    lines = deliveries.parse_deliveries(read_table(spark, data_dir, "landed_files").select("file_id", "body"))
+    parsed = deliveries.parse_deliveries(read_table(spark, data_dir, "landed_files").select("file_id", "body"))
+    lines = materialize(parsed.withColumn("raw_text", F.expr("IF(accepted, NULL, raw_text)")))
     OutputFolder.at(spark, output, "parquet").write(REJECTED_LINES, deliveries.rejected_lines(lines))
     return lines.select("file_id", "line_no", "accepted", "cells")
 
