@@ -72,7 +72,7 @@ def solve_slopes(totals: DataFrame, slopes: int) -> DataFrame:
     """Solve each row's normal equations with the sweep operator (Goodnight 1979).
 
     A row holds the summed products and, as `scale<i>`, each slope's variance to measure collinearity against.
-    They are replaced by `slope<i>`, `kept<i>`, the `inverse` matrix and the residual sum of squares `sse`.
+    They are replaced by `slope<i>`, `kept<i>` and the `inverse` matrix.
     A slope that is left out has `kept<i>` false, and is zero, as are its row and column of the inverse.
     """
     matrix = {entry(i, j): (i, j) for i, j in pairs(slopes + 1)}
@@ -88,7 +88,6 @@ def solve_slopes(totals: DataFrame, slopes: int) -> DataFrame:
         *all_quoted(others),
         *[f"{entry(i, slopes)} AS slope{i}" for i in range(slopes)],
         *[f"-{entry(i, j)} AS {entry(i, j, 'inverse')}" for i, j in pairs(slopes)],
-        f"greatest({entry(slopes, slopes)}, 0D) AS sse",
     )
 
 

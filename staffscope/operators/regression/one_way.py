@@ -27,8 +27,8 @@ from staffscope.operators.regression.moments import (
 from staffscope.operators.tables import drop_incomplete
 from staffscope.workspace import materialize, materialize_with_totals
 
-# Below this share of the target's variation, what is left unexplained is rounding noise from an exact fit.
-_EXACT_FIT = 1e-14
+# Residuals below this share of the numbers they are the difference of are the rounding noise of an exact fit.
+_ROUNDING_NOISE = 1e-14
 _BROADCAST_MODELS = 10_000
 _QUARTILES = {"residual_q1": 0.25, "residual_median": 0.5, "residual_q3": 0.75}
 
@@ -47,14 +47,20 @@ def _is_used(slope: int) -> str:
 def fit_regression(panel: DataFrame, spec: RegressionSpec = POOLED) -> RegressionFit:
     """Fit each group on the covariates it has any value for, and on its rows that are complete in those.
 
-    One scan is enough: rows are summarised by which covariates they have, and a group's complete rows are those
-    that have all that any of its rows has. Groups with fewer than `spec.min_rows` of them aren't fitted.
+    One scan gives the slopes: rows are summarised by which covariates they have, and a group's complete rows are those
+    that have all that any of its rows has. Groups with fewer than `spec.min_rows` of them aren't fitted. A second scan
+    sums the squared residuals, since the first one's large sums would lose them to rounding in a close fit.
     """
-    regions = materialize(_region_moments(panel, spec))
-    solved = solve_slopes(_complete_totals(regions, spec), len(spec.slopes))
-    models, found = materialize_with_totals(
-        _with_error_terms(solved, spec), models=F.count("*"), rows=F.sum("row_count"), used=F.bit_and("used_slopes")
+    rows = _numbered_variables(panel, spec)
+    regions = materialize(group_moments(rows, [*spec.by, spec.effect, "used_slopes"], len(spec.variables)))
+    solved, found = materialize_with_totals(
+        solve_slopes(_complete_totals(regions, spec), len(spec.slopes)),
+        models=F.count("*"),
+        rows=F.sum("row_count"),
+        used=F.bit_and("used_slopes"),
     )
+    errors = _squared_residuals(_join_models(rows, solved, found["models"], spec), spec)
+    models = materialize(_with_error_terms(_join_models(errors, solved, found["models"], spec), spec))
     return RegressionFit(
         spec,
         models,
@@ -65,15 +71,21 @@ def fit_regression(panel: DataFrame, spec: RegressionSpec = POOLED) -> Regressio
     )
 
 
-def _region_moments(panel: DataFrame, spec: RegressionSpec) -> DataFrame:
-    """The moments per group, region and `used_slopes`, a mask with bit i set if the rows have a value for slope i."""
+def _join_models(
+    rows: DataFrame, models: DataFrame, model_count: int, spec: RegressionSpec, how: str = "inner"
+) -> DataFrame:
+    small_enough = model_count <= _BROADCAST_MODELS
+    return join_lookup(rows, F.broadcast(models) if small_enough else models, [*spec.by, "used_slopes"], how)
+
+
+def _numbered_variables(panel: DataFrame, spec: RegressionSpec) -> DataFrame:
+    """Each row's group, region, variables and `used_slopes`, a mask with bit i set if it has a value for slope i."""
     mask = " + ".join(f"IF({quoted(name)} IS NULL, 0, {1 << i})" for i, name in enumerate(spec.slopes))
-    rows = regression_frame(panel, spec).selectExpr(
+    return regression_frame(panel, spec).selectExpr(
         *all_quoted([*spec.by, spec.effect]),
         f"{mask} AS used_slopes",
         *[f"coalesce(double({quoted(name)}), 0D) AS x{i}" for i, name in enumerate(spec.variables)],
     )
-    return group_moments(rows, [*spec.by, spec.effect, "used_slopes"], len(spec.variables))
 
 
 def _complete_totals(regions: DataFrame, spec: RegressionSpec) -> DataFrame:
@@ -95,16 +107,26 @@ def _complete_totals(regions: DataFrame, spec: RegressionSpec) -> DataFrame:
     )
 
 
+def _squared_residuals(rows: DataFrame, spec: RegressionSpec) -> DataFrame:
+    """Per group, `sse`: how far what the slopes leave of the target spreads around its mean in each region."""
+    keys, target = [*all_quoted(spec.by), "used_slopes"], len(spec.slopes)
+    unexplained = f"x{target} - {weighted_sum([f'x{i}' for i in range(target)])}"
+    magnitude = " + ".join([f"abs(x{target})", *[f"abs(slope{i} * x{i})" for i in range(target)]])
+    by_region = rows.groupBy(*keys, quoted(spec.effect)).agg(
+        F.expr(f"var_pop({unexplained}) * count(*) AS squares"),
+        F.expr(f"sum(pow({literal(_ROUNDING_NOISE)} * ({magnitude}), 2)) AS noise"),
+    )
+    return by_region.groupBy(*keys).agg(F.expr("IF(sum(squares) > sum(noise), sum(squares), 0D) AS sse"))
+
+
 def _with_error_terms(solved: DataFrame, spec: RegressionSpec) -> DataFrame:
     """Add the degrees of freedom, the residual `variance` and the critical t value."""
     slopes = len(spec.slopes)
     estimated = "region_count + " + " + ".join(f"int(kept{i})" for i in range(slopes))
     counted = solved.selectExpr("*", f"{estimated} - 1 AS model_df", f"row_count - ({estimated}) AS residual_df")
     return counted.selectExpr(
-        "* EXCEPT (sse)",
-        f"IF(sse > {literal(_EXACT_FIT)} * scale{slopes}, sse, 0D) AS sse",
-        f"{t_critical('residual_df')} AS t_critical",
-    ).selectExpr("*", "try_divide(sse, residual_df) AS variance")
+        "*", f"{t_critical('residual_df')} AS t_critical", "try_divide(sse, residual_df) AS variance"
+    )
 
 
 @dataclass(frozen=True)
@@ -120,8 +142,7 @@ class RegressionFit:
     always_used: Sequence[str]
 
     def _with_models(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        models = F.broadcast(self.models) if self.model_count <= _BROADCAST_MODELS else self.models
-        return join_lookup(rows, models, [*self.spec.by, "used_slopes"], how)
+        return _join_models(rows, self.models, self.model_count, self.spec, how)
 
     def _slope_terms(self) -> str:
         """Array of (term, estimate, std_error) for the slopes in use; both numbers are null for one left out."""

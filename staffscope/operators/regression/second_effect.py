@@ -7,12 +7,15 @@ counts `n` of the cell and `unit_n` of its unit. For each variable, the levels'
 
 where `total` sums the variable after centring within units. The system is singular, since a constant can move
 between the two sets of effects, but all its solutions give the same fitted values.
+
+It is solved by block conjugate gradients (O'Leary 1980). The matrix is never built: a step is one pass over the cached
+cells, which multiplies it with a whole block of directions and so takes about as many levels out of the problem.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,126 +24,89 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.functions.formulas import literal
-from staffscope.operators.joins import join_lookup
-from staffscope.workspace import materialize_with_totals
+from staffscope.errors import InputError
+from staffscope.operators.array_sums import sum_over_partitions
+from staffscope.workspace import cached
 
 # Ship this module's functions with the task, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_DIRECT_LEVELS = 500
+# These two bound a block of directions, the only thing that goes to every task, at about 50 MB.
+MAX_LEVELS = 100_000
+_BLOCK_WIDTH = 64
 
 _NULL_EIGENVALUE = 1e-13
 _RELATIVE_RESIDUAL = 1e-11
-_MAX_ITERATIONS = 10_000
 
 
-def level_effects(cells: DataFrame, levels: DataFrame, scales: list[float], max_direct_levels: int) -> DataFrame:
+def level_effects(cells: DataFrame, levels: DataFrame, scales: list[float]) -> DataFrame:
     """Add `effect<i>` to `levels`, which holds `level`, `level_n` and one `total<i>` per variable.
 
-    With few levels the system's matrix is small, and one pass over the cells builds it. With more, nothing is
-    gathered: conjugate gradients iterate on the tables. `scales` are the variables' sums of squares.
+    `scales` are the variables' sums of squares.
     """
-    few = levels.limit(max_direct_levels + 1).toArrow()
-    if len(few) <= max_direct_levels:
-        return _solve_directly(cells, few, len(scales))
-    return _solve_iteratively(cells, levels, scales)
-
-
-def _overlap(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This task's share of the matrix that says how much the levels occur in the same units, row by row."""
-    overlap = np.zeros((size, size))
-    for batch in batches:
-        weights = np.zeros((len(batch), size))
-        places, values = batch["cells"].flatten().flatten()
-        weights[batch["cells"].value_parent_indices().to_numpy(), places.to_numpy()] = values.to_numpy()
-        overlap += weights.T @ weights
-    yield pa.record_batch({"row": pa.array(range(size), pa.int32()), "entries": pa.array(list(overlap))})
-
-
-def _solve_directly(cells: DataFrame, levels: pa.Table, variables: int) -> DataFrame:
-    """Sum the system's matrix over the units on the cluster, and solve it by its eigenvectors."""
-    spark, size = cells.sparkSession, len(levels)
-    places = spark.createDataFrame(pa.table({"level": levels["level"], "place": np.arange(size)}))
-    overlap = (
+    spark, table = cells.sparkSession, levels.limit(MAX_LEVELS + 1).toArrow().sort_by("level")
+    if len(table) > MAX_LEVELS:
+        raise InputError(f"The second effect has over {MAX_LEVELS} levels; only the first may have any number")
+    balance = 1 / np.sqrt(table["level_n"].to_numpy())
+    places = spark.createDataFrame(pa.table({"level": table["level"], "place": range(len(table)), "balance": balance}))
+    units = (
         cells.join(F.broadcast(places), "level")
         .groupBy("unit")
-        .agg(F.expr("collect_list(struct(place, n / sqrt(unit_n) AS weight)) AS cells"))
-        .select("cells")
-        .mapInArrow(partial(_overlap, size), "row int, entries array<double>")
-        .selectExpr("row", "posexplode(entries) AS (col, entry)")
-        .where("entry != 0")
-        .groupBy("row", "col")
-        .agg(F.sum("entry").alias("entry"))
-        .toArrow()
-    )
-    counts = levels["level_n"].to_numpy().astype(float)
-    matrix = np.diag(counts)
-    matrix[overlap["row"].to_numpy(), overlap["col"].to_numpy()] -= overlap["entry"].to_numpy()
-
-    balance = 1 / np.sqrt(counts)[:, None]
-    eigenvalues, vectors = np.linalg.eigh(balance * matrix * balance.T)
-    determined = eigenvalues > _NULL_EIGENVALUE
-    basis = balance * vectors[:, determined]
-    for i in range(variables):
-        effects = basis @ (basis.T @ levels[f"total{i}"].to_numpy() / eigenvalues[determined])
-        levels = levels.append_column(f"effect{i}", pa.array(effects))
-    return spark.createDataFrame(levels)
-
-
-def _apply_system(cells: DataFrame, state: DataFrame, variables: range) -> DataFrame:
-    """Add `image<i>`, the left-hand side of the system at `direction<i>`."""
-    directions = state.select("level", *[f"direction{i}" for i in variables])
-    unit_means = (
-        join_lookup(cells, directions, ["level"])
-        .groupBy("unit")
-        .agg(*[F.expr(f"sum(n * direction{i} / unit_n) AS unit_mean{i}") for i in variables])
-    )
-    absorbed = (
-        join_lookup(cells, unit_means, ["unit"])
-        .groupBy("level")
-        .agg(*[F.expr(f"sum(n * unit_mean{i}) AS absorbed{i}") for i in variables])
-    )
-    images = [f"level_n * direction{i} - absorbed{i} AS image{i}" for i in variables]
-    return state.join(absorbed, "level").selectExpr(*state.columns, *images)
-
-
-def _combine(state: DataFrame, into: str, base: str, factors: Sequence[float], addend: str) -> DataFrame:
-    """For each variable i, set `into<i>` to `base<i>` plus its factor times `addend<i>`."""
-    sums = {f"{into}{i}": F.expr(f"{base}{i} + {literal(factor)} * {addend}{i}") for i, factor in enumerate(factors)}
-    return state.withColumns(sums)
-
-
-def _store_with_products(state: DataFrame, left: str, right: str, variables: range) -> tuple[DataFrame, np.ndarray]:
-    """Materialize the state, and in that pass take each variable's inner product of two of its vectors."""
-    products = {f"product{i}": F.expr(f"sum({left}{i} * {right}{i})") for i in variables}
-    stored, found = materialize_with_totals(state, **products)
-    return stored, np.array([found[name] for name in products])
-
-
-def _solve_iteratively(cells: DataFrame, levels: DataFrame, scales: list[float]) -> DataFrame:
-    """Conjugate gradients for all variables at once, preconditioned by the levels' row counts."""
-    variables = range(len(scales))
-    limits = np.array([_RELATIVE_RESIDUAL**2 * scale if scale > 0 else np.inf for scale in scales])
-    state = levels.selectExpr(
-        "*",
-        *[f"total{i} AS residual{i}" for i in variables],
-        *[f"0D AS {vector}{i}" for vector in ("effect", "direction") for i in variables],
+        .agg(F.expr("collect_list(struct(place, n * balance / sqrt(unit_n) AS weight)) AS cells"))
     )
-    earlier_sizes = np.ones(len(scales))
-    for _ in range(_MAX_ITERATIONS):
-        state = state.withColumns({f"scaled{i}": F.expr(f"residual{i} / level_n") for i in variables})
-        state, sizes = _store_with_products(state, "residual", "scaled", variables)
-        unsettled = sizes > limits
+    sizes = np.sqrt(scales)
+    totals = np.column_stack([table[f"total{i}"].to_numpy() * balance for i in range(len(scales))])
+    with cached(units.select("cells")) as kept:
+        solution = _block_conjugate_gradients(
+            lambda block: block - sum_over_partitions(kept, partial(_absorbed_by_units, block), block.shape),
+            totals / np.where(sizes > 0, sizes, np.inf),
+        )
+    for i, effects in enumerate((solution * sizes).T):
+        table = table.append_column(f"effect{i}", pa.array(effects * balance))
+    return spark.createDataFrame(table)
+
+
+def _absorbed_by_units(block: np.ndarray, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """These units' share of the system's second term, for each direction of a block."""
+    places, weights = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+    units = batch["cells"].value_parent_indices().to_numpy()
+    unit_means = (np.bincount(units, weights * direction[places]) for direction in block.T)
+    yield np.column_stack([np.bincount(places, weights * means[units], len(block)) for means in unit_means])
+
+
+def _block_conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], targets: np.ndarray) -> np.ndarray:
+    """Solve a symmetric system with eigenvalues from 0 to 1 for several right-hand sides of length 1 at most.
+
+    A block holds the residuals, filled up with the images of the last block, or at first with random directions.
+    """
+    solution, residuals, recent = np.zeros_like(targets), targets, []
+    images = np.random.default_rng(0).standard_normal((len(targets), _BLOCK_WIDTH))
+    for _ in range(len(targets) + _BLOCK_WIDTH):
+        lengths = np.linalg.norm(residuals, axis=0)
+        unsettled = lengths > _RELATIVE_RESIDUAL
         if not unsettled.any():
-            return state.select(*levels.columns, *[f"effect{i}" for i in variables])
-
-        turns = np.divide(sizes, earlier_sizes, out=np.zeros_like(sizes), where=unsettled)
-        state = _apply_system(cells, _combine(state, "direction", "scaled", turns, "direction"), variables)
-        state, curvatures = _store_with_products(state, "direction", "image", variables)
-
-        steps = np.divide(sizes, curvatures, out=np.zeros_like(sizes), where=unsettled)
-        state = _combine(state, "effect", "effect", steps, "direction")
-        state = _combine(state, "residual", "residual", -steps, "image").drop(*[f"image{i}" for i in variables])
-        earlier_sizes = sizes
-    raise ArithmeticError(f"The effects did not settle within {_MAX_ITERATIONS} iterations")
+            return solution
+        wanted = np.hstack([residuals[:, unsettled] / lengths[unsettled], images])
+        for earlier, its_images in recent:
+            wanted = wanted - earlier @ (its_images.T @ wanted)
+        leading, filling = np.hsplit(wanted, [unsettled.sum()])
+        leading = _orthonormal(leading)
+        filling = _orthonormal(filling - leading @ (leading.T @ filling))
+        block = np.linalg.qr(np.hstack([leading, filling])[:, :_BLOCK_WIDTH]).Q
+
+        images = multiply(block) if block.size else block
+        curvatures, axes = np.linalg.eigh(block.T @ images)
+        conjugate = axes[:, curvatures > _NULL_EIGENVALUE] / np.sqrt(curvatures[curvatures > _NULL_EIGENVALUE])
+        if not conjugate.size:
+            return solution
+        block, images = block @ conjugate, images @ conjugate
+        steps = block.T @ residuals
+        solution, residuals = solution + block @ steps, residuals - images @ steps
+        recent = [*recent[-1:], (block, images)]
+    raise ArithmeticError("The effects did not settle")
+
+
+def _orthonormal(vectors: np.ndarray) -> np.ndarray:
+    """A basis of what the vectors span beyond rounding noise, the most prominent direction first."""
+    basis, prominence, _ = np.linalg.svd(vectors, full_matrices=False)
+    return basis[:, prominence > 1e-9]

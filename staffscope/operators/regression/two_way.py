@@ -13,17 +13,12 @@ from staffscope.functions.names import all_quoted, quoted
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.regression.moments import POOLED, RegressionSpec, entry, group_moments, pairs, solve_slopes
 from staffscope.operators.regression.one_way import regression_frame
-from staffscope.operators.regression.second_effect import MAX_DIRECT_LEVELS, level_effects
+from staffscope.operators.regression.second_effect import level_effects
 from staffscope.operators.tables import drop_incomplete
 from staffscope.workspace import materialize, materialize_with_totals
 
 
-def two_way_residuals(
-    panel: DataFrame,
-    second_effect: str = "profession",
-    spec: RegressionSpec = POOLED,
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
-) -> DataFrame:
+def two_way_residuals(panel: DataFrame, second_effect: str = "profession", spec: RegressionSpec = POOLED) -> DataFrame:
     """The panel's complete rows with their least-squares prediction and `residual`; none under `spec.min_rows`.
 
     Regions are absorbed by centring. The second effect is then solved for each variable, which takes its share
@@ -47,7 +42,7 @@ def two_way_residuals(
     levels = cells.groupBy("level").agg(
         F.expr("sum(n) AS level_n"), *[F.expr(f"sum(n * (cell_mean{i} - mean{i})) AS total{i}") for i in range(size)]
     )
-    effects = level_effects(cells, levels, [within[entry(i, i)] for i in range(size)], max_direct_levels)
+    effects = level_effects(cells, levels, [within[entry(i, i)] for i in range(size)])
     slopes = _slopes(within, effects, size)
 
     level_terms = effects.selectExpr("level", f"{_net_of_slopes('effect', slopes)} AS level_term")

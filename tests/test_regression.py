@@ -183,6 +183,24 @@ def test_statistics_that_would_divide_by_zero_are_null(spark):
     assert (row.residual_se, row.r_squared, row.adj_r_squared, row.f_statistic, row.f_p_value) == (0, *[None] * 4)
 
 
+@pytest.mark.parametrize("slope", [1e4, 1e5])
+def test_a_close_fit_keeps_its_small_residuals(spark, slope):
+    noise = random.Random(1)
+    rows = made_rows(years=20, workforce_supply=lambda region, year: slope * (year - 2015) + noise.gauss(region, 0.01))
+    panel, expected = as_panel(spark, rows), by_hand.Regression(rows)
+    fit = fit_regression(panel)
+    fitted = fit.fitted_rows(panel)
+    assert fit.fit_statistics(fitted).first().residual_se == pytest.approx(expected.sigma, rel=1e-5)
+    errors = fit.coefficients().select("term", "estimate", "std_error")
+    assert_same_rows(errors, [row[:3] for row in expected_coefficients(expected)], 1e-6)
+    assert_same_rows(fitted.select("line_no", "predicted_supply", "lwr", "upr"), expected_predictions(expected), 1e-6)
+
+
+def test_an_exact_fit_has_no_error(spark):
+    row = statistics_of(as_panel(spark, made_rows(workforce_supply=lambda region, year: 0.3 * year + region))).first()
+    assert (row.residual_se, row.r_squared, row.f_statistic) == (0, 1, None)
+
+
 def test_with_one_slope_the_f_test_is_the_t_test(spark):
     panel = as_panel(spark, made_rows(regions=1, years=12))
     fit = fit_regression(panel, RegressionSpec(covariates=()))
@@ -225,13 +243,19 @@ TWO_WAY_PANELS = {
 }
 
 
-@pytest.mark.parametrize("max_direct_levels", [500, 1], ids=["direct", "iterative"])
 @pytest.mark.parametrize("rows", TWO_WAY_PANELS.values(), ids=TWO_WAY_PANELS)
-def test_two_way_effects(spark, rows, max_direct_levels):
-    fitted = two_way_residuals(as_panel(spark, rows), max_direct_levels=max_direct_levels)
+def test_two_way_effects(spark, rows):
+    fitted = two_way_residuals(as_panel(spark, rows))
     assert_same_rows(fitted.select("line_no", "predicted_supply", "residual"), expected_two_way(rows))
 
 
+@pytest.mark.parametrize("professions", [24, 500, 501])
+def test_two_way_effects_of_professions_linked_only_in_a_ring(spark, professions):
+    rows = made_rows(regions=professions, profession=lambda region, year: f"trade {(region + year % 2) % professions}")
+    fitted = two_way_residuals(as_panel(spark, rows))
+    assert_same_rows(fitted.select("line_no", "predicted_supply", "residual"), expected_two_way(rows), 1e-6)
+
+
 def test_two_way_effects_need_ten_rows(spark):
     fitted = two_way_residuals(as_panel(spark, made_rows(years=3)))
     assert fitted.columns[-2:] == ["predicted_supply", "residual"] and fitted.collect() == []
