@@ -198,9 +198,10 @@ def selection_summary(selection: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def fit_warnings(series: DataFrame, spec: SeriesSpec = SUPPLY, model: Model = HOLT) -> DataFrame:
-    """The fits that warned or failed, on a series' training points or on all of them; sound fits give no row.
+    """The fits that failed, warned or left a note, on a series' training points or on all of them.
 
-    A fit has failed if its errors aren't finite, which takes it out of the selection.
+    A fit has 'failed' if its errors aren't finite, which takes it out of the selection. One that 'warned' is penalised
+    there, and one that is only 'noted' is not. `warning_text` holds the distinct messages of both kinds.
     """
     long_enough = series.where(f"size(points) >= {model.min_points}")
     fitted = model.with_fit(fit_candidates(long_enough, [model]), "points", "fit")
@@ -209,7 +210,8 @@ def fit_warnings(series: DataFrame, spec: SeriesSpec = SUPPLY, model: Model = HO
             'fitted_on', '{stage}',
             'point_count', size({points}),
             'failed', NOT {finite(sum_of_squares(model.residuals(fit, points)))},
-            'messages', {model.warnings(fit)})"""
+            'warnings', {model.warnings(fit)},
+            'messages', concat({model.warnings(fit)}, {model.notes(fit)}))"""
         for stage, points, fit in [("training_points", "train", training_fit(model)), ("all_points", "points", "fit")]
     )
     troubled = fitted.selectExpr(*spec.key_columns, f"inline(array({attempts}))").where("failed OR size(messages) > 0")
@@ -217,7 +219,7 @@ def fit_warnings(series: DataFrame, spec: SeriesSpec = SUPPLY, model: Model = HO
         *spec.key_columns,
         "fitted_on",
         "point_count",
-        "IF(failed, 'failed', 'warned') AS status",
-        "size(messages) AS warning_count",
+        "CASE WHEN failed THEN 'failed' WHEN size(warnings) > 0 THEN 'warned' ELSE 'noted' END AS status",
+        "size(warnings) AS warning_count",
         "array_join(array_distinct(messages), ' | ') AS warning_text",
     )

@@ -22,10 +22,8 @@ from staffscope.operators.forecasting.weight_search import DEFAULT_ALPHA, DEFAUL
 NEGLIGIBLE_SPREAD = 1e-9
 MIN_SPREAD = 1e-6
 
-WARNINGS = {
-    "undetermined": "the series is exactly straight, so any weights fit",
-    "overflowed": "the squared error overflows for some weights",
-}
+OVERFLOW_WARNING = "the squared error overflows for some weights"
+EXACT_FIT_NOTE = "the series is exactly straight, so any weights fit"
 
 
 @dataclass(frozen=True)
@@ -65,14 +63,14 @@ class Holt(Model):
 
     def with_fit(self, series: DataFrame, points: str, into: str) -> DataFrame:
         weights = F.expr(self._given_weights()) if self.weights else best_weights(F.expr(f"({points}).value"))
-        messages = ", ".join(f"IF(_weights.{flag}, '{text}', NULL)" for flag, text in WARNINGS.items())
         fit = f"""IF(history IS NULL, NULL, named_struct(
             'alpha', _weights.alpha,
             'beta', _weights.beta,
             'level', element_at(history, -1).level,
             'trend', element_at(history, -1).trend,
             'fitted', transform(slice(history, 1, size(history) - 1), past -> past.level + past.trend),
-            'warnings', array_compact(array({messages}))))"""
+            'warnings', IF(_weights.overflowed, array('{OVERFLOW_WARNING}'), array()),
+            'notes', IF(_weights.undetermined, array('{EXACT_FIT_NOTE}'), array())))"""
         fitted = series.withColumn("_weights", weights).selectExpr(
             "*", f"{bind('history', self._states(points, '_weights'), fit)} AS {into}"
         )
@@ -104,6 +102,9 @@ class Holt(Model):
     def warnings(self, fit: str) -> str:
         return f"{fit}.warnings"
 
+    def notes(self, fit: str) -> str:
+        return f"{fit}.notes"
+
 
 HOLT = Holt()
 HOLT_FIXED = Holt("holt_fixed", weights=(DEFAULT_ALPHA, DEFAULT_BETA))

@@ -54,6 +54,10 @@ class Model(ABC):
         """Array of the messages that fitting raised."""
         return "CAST(array() AS array<string>)"
 
+    def notes(self, fit: str) -> str:
+        """Array of remarks on a sound fit. Unlike warnings, they cost it nothing in the selection."""
+        return "CAST(array() AS array<string>)"
+
 
 def forecast_with(
     series: DataFrame,

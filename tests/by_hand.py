@@ -122,18 +122,15 @@ def diagnostics(years, values, training_weights):
     return scores
 
 
-def winner(scores, warned=False):
-    totals = {
-        model: (insample if holdout is None else holdout) + 1e6 * (warned and model == "holt_winters")
-        for model, (holdout, insample, _) in scores.items()
-    }
+def winner(scores):
+    totals = {model: insample if holdout is None else holdout for model, (holdout, insample, _) in scores.items()}
     return next(model for model, total in totals.items() if total <= min(totals.values()) + 1e-7)
 
 
-def forecast(key, years, values, training_weights, final_weights, warned, horizon=5):
+def forecast(key, years, values, training_weights, final_weights, horizon=5):
     """The rows of the automatic forecast for one series."""
     scores = diagnostics(years, values, training_weights)
-    model = winner(scores, warned)
+    model = winner(scores)
     holdout_rmse, _, addon = scores[model]
     ahead = years[-1] + np.arange(1, horizon + 1)
     if model == "holt_winters":

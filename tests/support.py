@@ -1,13 +1,16 @@
 """Comparing tables with DuckDB statements and with results worked out by hand."""
 
 import math
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 
 from staffscope.operators.forecasting import evaluation
 from staffscope.operators.forecasting.holt import holt_parameters
 from staffscope.operators.forecasting.series import build_series
-from staffscope.sources.tables import SCHEMAS, table_path
+from staffscope.sources import files
+from staffscope.workspace import shared_folder
 from tests import by_hand
 
 PANEL_SCHEMA = "year int, region string, profession string, workforce_supply double"
@@ -16,8 +19,9 @@ PANEL_SCHEMA = "year int, region string, profession string, workforce_supply dou
 def duckdb_result(sql, data_dir):
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.read_parquet(str(table)).create_view(table.stem)
         cursor = connection.execute(sql)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
@@ -78,7 +82,7 @@ def assert_matches_sql(df, sql, data_dir):
 
 
 def searched_weights(spark, rows):
-    """The smoothing weights found for each series' training points and for all its points, and who warned.
+    """The smoothing weights found for each series' training points and for all its points.
 
     Many pairs can be right, so the version by hand uses the ones found, after checking that they are.
     """
@@ -92,15 +96,23 @@ def searched_weights(spark, rows):
         by_hand.assert_good_weights(values[: by_hand.training_length(len(values))], *weights)
     for key, weights in final.items():
         by_hand.assert_good_weights(points[key][1], *weights)
-    warned = evaluation.fit_warnings(series).where("fitted_on = 'training_points'").collect()
-    return training, final, {(row.region, row.profession) for row in warned}
+    return training, final
 
 
 def expected_forecast(spark, rows):
     """The automatic forecast of panel rows, given as dictionaries, worked out series by series."""
-    training, final, warned = searched_weights(spark, rows)
+    training, final = searched_weights(spark, rows)
     return [
         row
         for key, (years, values) in by_hand.series_of(rows).items()
-        for row in by_hand.forecast(key, years, values, training.get(key), final.get(key), key in warned)
+        for row in by_hand.forecast(key, years, values, training.get(key), final.get(key))
     ]
+
+
+@contextmanager
+def intermediates_left(spark):
+    """Yields a list that afterwards holds what the block left in the application's shared folder."""
+    pattern, left = f"{shared_folder(spark)}/*", []
+    before = set(files.matching(spark, pattern))
+    yield left
+    left += set(files.matching(spark, pattern)) - before

@@ -119,6 +119,12 @@ class TestSelectionRules:
         assert (row.warning_count, row.warning_text, row.selection_score) == (3, "unsure | slow", 1e6)
         assert not row.selected and row.calibration_addon is None
 
+    def test_an_exact_smoothing_fit_can_win(self, spark):
+        years = [2000, 2001, 2003, 2004, 2007, 2008, 2009, 2013, 2014]
+        rows = [(year, "North", "Nurses", 10.0 + 2 * step) for step, year in enumerate(years)]
+        row = selection.auto_forecast(spark.createDataFrame(rows, PANEL_SCHEMA)).first()
+        assert (row.selected_model, row.holdout_rmse, row.model_warning_count) == ("holt_winters", 0, 0)
+
     def test_a_failed_fit_removes_only_that_candidate(self, spark):
         class Failing(Holt):
             def prediction(self, fit, period, step):
@@ -137,8 +143,8 @@ class TestSelectionRules:
         assert_same_rows(
             troubled,
             [
-                (region, stage, status, 1)
-                for region, status in [("area 1", "failed"), ("area 2", "warned")]
+                (region, stage, status, warnings)
+                for region, status, warnings in [("area 1", "failed", 1), ("area 2", "noted", 0)]
                 for stage in ("training_points", "all_points")
             ],
         )
@@ -187,11 +193,11 @@ class TestAgainstSeriesBySeries:
         assert_same_rows(queries.forecast_without_profession(spark, any_dir), expected_forecast(spark, pooled))
 
     def test_diagnostics_and_their_summary(self, spark, any_dir, panel_rows, found_weights):
-        training_weights, _, warned = found_weights
+        training_weights, _ = found_weights
         expected, winners = [], defaultdict(list)
         for key, (years, values) in by_hand.series_of(panel_rows).items():
             scores = by_hand.diagnostics(years, values, training_weights.get(key))
-            best = by_hand.winner(scores, key in warned)
+            best = by_hand.winner(scores)
             winners[key[1]].append((best, scores[best][0], len(values)))
             for model, (holdout, insample, addon) in scores.items():
                 expected.append((*key, model, holdout, insample, model == best, addon if model == best else None))
@@ -269,7 +275,7 @@ class TestAgainstSeriesBySeries:
                 errors = by_hand.smooth(values[:length], *by_hand.WEIGHT_GRID)[3]
                 if length >= 5 and errors.max() <= 1e-15:
                     expected.append(
-                        (*key, stage, length, "warned", 1, "the series is exactly straight, so any weights fit")
+                        (*key, stage, length, "noted", 0, "the series is exactly straight, so any weights fit")
                     )
         assert expected
         assert_same_rows(queries.fit_warnings(spark, any_dir), expected)

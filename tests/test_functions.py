@@ -83,6 +83,10 @@ def test_text_functions_agree_with_python(spark, labels):
     assert applied(spark, text.snake_case, labels) == [snake_name(label) for label in labels]
 
 
+def test_letters_without_a_single_capital_are_title_cased(spark):
+    assert applied(spark, text.title_case, ["ﬁeld", "ßeta"]) == ["Field", "Sseta"]
+
+
 def test_every_short_line_splits_like_a_strict_csv_reader(spark):
     def strictly(line):
         try:
