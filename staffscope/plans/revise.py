@@ -12,6 +12,7 @@ from staffscope.operators.revisions import invalid_revisions, latest_revisions,
 from staffscope.session import in_parallel
 from staffscope.sources.stored import KeyedTable
 from staffscope.sources.tables import SCHEMAS
+from staffscope.workspace import cached
 
 _SUPPLY_SCHEMA = (
     "year int, region string, profession string, workforce_supply double, "
@@ -39,20 +40,23 @@ class SupplyStore:
         )
 
     def load(self, panel: DataFrame) -> None:
-        """Start over from a panel's summed supplies."""
+        """Start over from a panel's summed supplies, with nothing in quarantine."""
         unrevised = ["bigint(NULL) AS revision_id", "CAST(NULL AS timestamp_ntz) AS issued_at", "false AS withdrawn"]
         self.table.overwrite(series_points(panel).selectExpr("*", *unrevised, "true AS first_stored"))
+        if self.quarantine.next_batch():
+            self.quarantine.overwrite(self.quarantine.read().limit(0))
 
     def apply(self, revisions: DataFrame) -> None:
         """Merge the valid revisions and quarantine the others. Order, copies and repeated calls don't matter."""
-        changes = superseding(latest_revisions(revisions), self.table.read()).selectExpr(
-            "* EXCEPT (stored)", "stored.first_stored IS TRUE AS first_stored"
-        )
-        in_parallel(
-            self.spark,
-            lambda: self.table.upsert(changes),
-            lambda: self.quarantine.upsert(invalid_revisions(revisions).distinct()),
-        )
+        with cached(latest_revisions(revisions)) as latest:
+            changes = superseding(latest, self.table.look_up(latest)).selectExpr(
+                "* EXCEPT (stored)", "stored.first_stored IS TRUE AS first_stored"
+            )
+            in_parallel(
+                self.spark,
+                lambda: self.table.upsert(changes),
+                lambda: self.quarantine.upsert(invalid_revisions(revisions).distinct()),
+            )
 
     def current(self) -> DataFrame:
         """The keys that aren't withdrawn, each marked as 'kept', 'updated' or 'inserted' since `load`."""

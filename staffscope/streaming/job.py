@@ -16,19 +16,20 @@ class FeedJob(ABC):
     """A job fed by Parquet files that land in a folder, keeping its progress and its tables under `folder`.
 
     After a stop Spark runs the unfinished batch again under the same number. `store` writes by that number, so
-    the second attempt replaces the first and every input row counts exactly once.
+    the second attempt replaces the first and every input row counts exactly once. No row is ever too late, so no
+    watermark could bound Spark's state; what a job has to remember lives in its tables instead.
     """
 
-    # The input table whose schema the feed has.
+    # The input table whose schema the feed has, and those of its columns that the job never reads.
     feed_table: str
-    output_mode = "append"
+    unused_columns: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job, including any state it keeps."""
+        """The part of the job that looks at one row at a time."""
         return feed
 
     @abstractmethod
@@ -46,9 +47,8 @@ class FeedJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.feed_table]).option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(reader.option("recursiveFileLookup", True).parquet(feed_folder))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            self.transform(reader.option("recursiveFileLookup", True).parquet(feed_folder).drop(*self.unused_columns))
+            .writeStream.foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

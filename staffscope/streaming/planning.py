@@ -9,7 +9,6 @@ from staffscope.layout import KEY_COLUMNS, LABEL_COLUMNS
 from staffscope.operators.forecasting.model import forecast_with
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, build_series, require_horizon, series_points
 from staffscope.operators.forecasting.trend import LINEAR
-from staffscope.operators.joins import join_lookup
 from staffscope.operators.revisions import invalid_revisions, latest_revisions, superseding
 from staffscope.operators.tables import stack_results
 from staffscope.operators.validation import with_broken_rules
@@ -31,12 +30,13 @@ class LatestRevisions(FeedJob):
         self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{SCHEMAS[self.feed_table]}, reason string")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        newer = superseding(latest_revisions(rows), self.latest.read(before=batch)).drop("stored")
-        in_parallel(
-            self.spark,
-            lambda: self.latest.upsert(newer, batch),
-            lambda: self.quarantine.append(invalid_revisions(rows), batch),
-        )
+        with cached(latest_revisions(rows)) as arrived:
+            newer = superseding(arrived, self.latest.look_up(arrived, before=batch)).drop("stored")
+            in_parallel(
+                self.spark,
+                lambda: self.latest.upsert(newer, batch),
+                lambda: self.quarantine.append(invalid_revisions(rows), batch),
+            )
 
     def result(self) -> DataFrame:
         return self.latest.read().select(*KEY_COLUMNS, "revision_id", "withdrawn", "workforce_supply")
@@ -79,22 +79,28 @@ class TrendForecast(FeedJob):
     """Every series' straight-line forecast. A batch adds to the stored points and refits the series it touches."""
 
     feed_table = "staffing_panel"
+    unused_columns = ("line_no", "population", "demand_indicator")
 
     def __init__(self, spark: SparkSession, folder: str, horizon: int = DEFAULT_HORIZON) -> None:
         super().__init__(spark, folder)
         require_horizon(horizon)
         self.horizon = horizon
         key = "region string, profession string, year int"
-        self.points = Ledger(spark, f"{folder}/points", f"{key}, workforce_supply double")
+        self.points = KeyedTable(spark, f"{folder}/points", f"{key}, workforce_supply double", LABEL_COLUMNS)
         self.forecast = KeyedTable(
             spark, f"{folder}/forecast", f"{key}, predicted_supply double, lower double, upper double", LABEL_COLUMNS
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.points.append(series_points(rows), batch)
-        touched = self.points.read([batch]).select(*LABEL_COLUMNS).distinct()
-        series = build_series(join_lookup(self.points.read(), touched, LABEL_COLUMNS))
-        self.forecast.upsert(forecast_with(series, LINEAR, horizon=self.horizon), batch)
+        with (
+            cached(series_points(rows)) as arrived,
+            cached(series_points(arrived.unionByName(self.points.look_up(arrived, before=batch)))) as points,
+        ):
+            in_parallel(
+                self.spark,
+                lambda: self.points.upsert(points, batch),
+                lambda: self.forecast.upsert(forecast_with(build_series(points), LINEAR, horizon=self.horizon), batch),
+            )
 
     def result(self) -> DataFrame:
         return self.forecast.read()

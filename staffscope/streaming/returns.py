@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.layout import KEY_COLUMNS, STANDARD_RENAMES
-from staffscope.operators.cleaning import first_submissions, parse_cells
+from staffscope.operators.cleaning import parse_cells
 from staffscope.operators.deliveries import parse_deliveries, rejected_lines
 from staffscope.operators.headers import canonical_headers
 from staffscope.operators.joins import join_lookup
-from staffscope.operators.tables import stack_results
+from staffscope.session import in_parallel
 from staffscope.sources.stored import KeyedTable, Ledger
 from staffscope.streaming.job import FeedJob
 from staffscope.workspace import cached
@@ -20,7 +20,7 @@ class FirstReturns(FeedJob):
     """The first workforce line of each year, region and profession: first by line number, not by arrival."""
 
     feed_table = "workforce_returns"
-    output_mode = "update"
+    unused_columns = ("remark",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -28,11 +28,12 @@ class FirstReturns(FeedJob):
         self.first_lines = KeyedTable(spark, f"{folder}/first_lines", f"{line}, submission_count bigint", KEY_COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        parsed = parse_cells(canonical_headers(feed.drop("remark"), STANDARD_RENAMES))
-        return first_submissions(parsed, "line_no", count_as="submission_count")
+        parsed = parse_cells(canonical_headers(feed, STANDARD_RENAMES))
+        return parsed.where("year IS NOT NULL").withColumn("submission_count", F.lit(1))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.first_lines.upsert(rows, batch)
+        first = ["min_by(workforce_supply, line_no) AS workforce_supply", "min(line_no) AS line_no"]
+        self.first_lines.merge(rows, batch, *first, "sum(submission_count) AS submission_count")
 
     def result(self) -> DataFrame:
         return self.first_lines.read()
@@ -46,7 +47,7 @@ class FileIntake(FeedJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         line = "file_path string, file_id bigint, line_no bigint"
-        self.accepted = Ledger(spark, f"{folder}/accepted", f"{line}, cells array<string>")
+        self.accepted = KeyedTable(spark, f"{folder}/accepted", f"{line}, cells array<string>", ["file_path"])
         self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{line}, raw_text string, reason string")
         self.paths = KeyedTable(
             spark,
@@ -56,33 +57,40 @@ class FileIntake(FeedJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(parse_deliveries(rows.select("file_path", "file_id", "body"))) as lines:
-            self.accepted.append(lines.where("accepted").drop("accepted", "raw_text"), batch)
-            self.quarantine.append(rejected_lines(lines), batch)
-        known = join_lookup(self.paths.read(before=batch), rows.select("file_path").distinct(), ["file_path"])
-        merged = (
-            known.unionByName(self._versions(rows, batch))
-            .groupBy("file_path")
-            .agg(
-                F.expr("max(struct(file_id, accepted_records, rejected_records)) AS newest"),
-                F.expr("sum(version_count) AS version_count"),
+        with (
+            cached(parse_deliveries(rows.select("file_path", "file_id", "body"))) as lines,
+            cached(self._versions(rows, lines)) as arrived,
+            cached(self._newest(arrived.unionByName(self.paths.look_up(arrived, before=batch)))) as paths,
+        ):
+            replacing = join_lookup(paths, arrived.select("file_id"), ["file_id"], "left_semi")
+            records = join_lookup(lines.where("accepted"), replacing.select("file_id"), ["file_id"], "left_semi")
+            self.paths.upsert(paths, batch)
+            in_parallel(
+                self.spark,
+                lambda: self.accepted.upsert(records.drop("accepted", "raw_text"), batch, clear=replacing),
+                lambda: self.quarantine.append(rejected_lines(lines), batch),
             )
+
+    @staticmethod
+    def _versions(files: DataFrame, lines: DataFrame) -> DataFrame:
+        """One row per file of the batch, with its lines counted."""
+        counts = lines.groupBy("file_id").agg(
+            F.expr("count_if(accepted) AS accepted_records"), F.expr("count_if(NOT accepted) AS rejected_records")
+        )
+        versions = files.selectExpr("file_path", "file_id", "1L AS version_count")
+        return versions.join(counts, "file_id", "left").fillna(0, ["accepted_records", "rejected_records"])
+
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        by_path = versions.groupBy("file_path").agg(
+            F.expr("max(struct(file_id, accepted_records, rejected_records)) AS newest"),
+            F.expr("sum(version_count) AS version_count"),
         )
-        self.paths.upsert(merged.select("file_path", "newest.*", "version_count"), batch)
-
-    def _versions(self, files: DataFrame, batch: int) -> DataFrame:
-        """One row per file of the batch, with its lines counted from what was just stored."""
-        marks = {
-            "version_count": files,
-            "accepted_records": self.accepted.read([batch]),
-            "rejected_records": self.quarantine.read([batch]),
-        }
-        stacked = stack_results(rows.selectExpr("file_path", "file_id", f"1 AS {name}") for name, rows in marks.items())
-        return stacked.groupBy("file_path", "file_id").agg(*[F.count(name).alias(name) for name in marks])
+        return by_path.select("file_path", "newest.*", "version_count")
 
     def records(self) -> DataFrame:
         """The accepted records of each path's newest version."""
-        return join_lookup(self.accepted.read().drop("batch"), self.paths.read().select("file_id"), ["file_id"])
+        return self.accepted.read()
 
     def result(self) -> DataFrame:
         return self.paths.read()

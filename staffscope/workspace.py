@@ -82,10 +82,9 @@ def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame,
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of `df` and keep it on the executors for the length of a block; lost parts are recomputed."""
+    """Keep `df` on the executors, once computed, for the length of a block; lost parts are recomputed."""
     df.persist()
     try:
-        df.count()
         yield df
     finally:
         df.unpersist()

@@ -22,7 +22,15 @@ from staffscope.sources.quality_report import read_quality_json
 from staffscope.sources.tables import SCHEMAS, read_table
 from tests import by_hand
 from tests.awkward_tables import write_table
-from tests.support import PANEL_SCHEMA, assert_same_rows, duckdb_records, expected_forecast, rows_of, write_raw_sources
+from tests.support import (
+    PANEL_SCHEMA,
+    assert_same_rows,
+    duckdb_records,
+    expected_forecast,
+    intermediates_left,
+    rows_of,
+    write_raw_sources,
+)
 
 
 @pytest.fixture
@@ -54,9 +62,20 @@ class TestRefresh:
         keys = [(int(row["year"]), row["region"], row["profession"]) for row in csv_records(out, integrate.PANEL)]
         assert keys == sorted(keys)
         assert list(csv_records(out, prepare.WORKFORCE)[0]) == ["health_authority", "profession_name", "year", "count"]
-        (report,) = part_files(out, clean.QUALITY_REPORT)
-        records = json.loads(report.read_text())["quality_summary"]
-        assert [record["dataset"] for record in records] == ["workforce", "population", "demand"]
+        lines = "".join(path.read_text() for path in part_files(out, clean.QUALITY_REPORT)).splitlines()
+        datasets = [record["dataset"] for line in lines for record in json.loads(line)["quality_summary"]]
+        assert datasets == ["workforce", "population", "demand"]
+
+    def test_stages_hand_over_without_reading_what_they_published_and_leave_nothing(self, spark, sources, out):
+        class WriteOnly(OutputFolder):
+            def write(self, name, df):
+                super().write(name, df)
+
+            read = None
+
+        with intermediates_left(spark) as left:
+            assert refresh(sources, WriteOnly(spark, out.root)).state == "succeeded"
+        assert left == []
 
     def test_nothing_is_written_for_bad_input(self, spark, tmp_path, sources, out):
         with pytest.raises(InputError, match="horizon"):
@@ -72,7 +91,7 @@ class TestRefresh:
         assert not Path(out.root).exists()
 
     def test_a_failed_run_resumes_at_its_first_unfinished_stage(self, spark, sources, out, monkeypatch):
-        def break_off(folder):
+        def break_off(folder, *_):
             folder.write(integrate.PANEL, spark.range(3))
             raise OSError("lost the cluster")
 
@@ -285,3 +304,6 @@ class TestRevisions:
         assert rows_of(supply.quarantine.read().select("revision_id", "reason")) == [(3, "no_usable_supply")]
         published = forecast.current().select("region", "year", "predicted_supply", "refitted")
         assert_same_rows(published, [("Steady", 2024, 5.0, False), ("Growing", 2025, 6.0, True)])
+
+        supply.load(spark.createDataFrame(panel, PANEL_SCHEMA))
+        assert supply.quarantine.read().collect() == []

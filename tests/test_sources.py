@@ -10,14 +10,14 @@ import pytest
 
 from staffscope import workspace
 from staffscope.errors import InputError
-from staffscope.session import settings
+from staffscope.session import in_parallel, settings
 from staffscope.sources.csv_files import read_csv
 from staffscope.sources.database import read_query
 from staffscope.sources.manifest import load_manifest, read_manifest
 from staffscope.sources.outputs import OutputFolder, read_any
 from staffscope.sources.quality_report import read_quality_json, write_quality_json
 from staffscope.sources.stored import KeyedTable, Ledger
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, intermediates_left, rows_of
 
 
 def make_database(path, rows):
@@ -42,12 +42,24 @@ class TestCsv:
         assert table.dtypes == [("Year", "bigint"), ("Region.Name", "string"), ("FTE", "double"), ("Note", "string")]
         assert rows_of(table) == [(2020, None, 1.5, None), (None, 'a,"b"', 2.0, "12d")]
 
-    def test_fields_that_span_lines_are_noticed(self, spark, tmp_path):
+    def test_fields_may_span_lines_on_request(self, spark, tmp_path):
         (tmp_path / "in.csv").write_bytes(b'\xef\xbb\xbfid,note\r\n1,"two\nlines"\r\n2,x\r\n')
         for schema in (None, "id int, note string"):
-            table = read_csv(spark, str(tmp_path / "in.csv"), schema)
+            table = read_csv(spark, str(tmp_path / "in.csv"), schema, multiline=True)
             assert table.columns == ["id", "note"] and rows_of(table) == [(1, "two\nlines"), (2, "x")]
 
+    @pytest.mark.parametrize("multiline", [False, True])
+    @pytest.mark.parametrize("later_record", ["1500,South", '1500,"South"'])
+    def test_a_cut_off_record_is_an_error_that_names_its_file(self, spark, tmp_path, multiline, later_record):
+        records = [f"{1000 + number},North" for number in range(1000)]
+        (tmp_path / "good.csv").write_text("\n".join(["id,region", *records]))
+        records[9], records[500] = '1009,"Nor', later_record
+        (tmp_path / "cut.csv").write_text("\n".join(["id,region", *records]))
+        (tmp_path / "_SUCCESS").touch()
+        for read in (read_csv, read_any):
+            with pytest.raises(InputError, match='cut.csv is not well-formed.*(1009,"Nor|line 11)$'):
+                read(spark, str(tmp_path), multiline=multiline)
+
     def test_files_with_different_headers_are_not_mixed_up(self, spark, tmp_path):
         (tmp_path / "a.csv").write_text("year,fte\n2020,1\n")
         (tmp_path / "b.csv").write_text("fte,year\n2,2021\n")
@@ -60,6 +72,18 @@ class TestCsv:
         (tmp_path / "b.csv").write_text("year,fte\n2020,1,200\n")
         with pytest.raises(InputError, match="3 fields"):
             read_csv(spark, str(tmp_path / "b.csv"))
+        (tmp_path / "c.csv").write_text('year,note,fte\n2020,"two\nlines",1\n2021,x,1,200\n')
+        with pytest.raises(InputError, match="4 fields.*line 4"):
+            read_csv(spark, str(tmp_path / "c.csv"), multiline=True)
+
+    def test_a_published_table_without_line_breaks_is_read_back_by_several_tasks(self, spark, tmp_path):
+        out = OutputFolder(spark, str(tmp_path))
+        rows = [(number, [None, "", " a ", '"'][number % 4]) for number in range(3000)]
+        out.write("table", spark.createDataFrame(rows, "id int, note string").coalesce(1))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "10"}):
+            assert_same_rows(out.read("table"), rows)
+            for table in (out.read("table"), read_any(spark, out.path("table"))):
+                assert table.selectExpr("spark_partition_id()").distinct().count() > 5
 
     def test_a_blank_header_field_is_fine_but_no_header_is_not(self, spark, tmp_path):
         (tmp_path / "a.csv").write_text(",fte\n0,1\n")
@@ -121,12 +145,20 @@ class TestDatabase:
         widened = [(key, area, None if amount is None else float(amount)) for key, area, amount in self.ROWS]
         assert_same_rows(table, widened)
 
-    def test_a_pattern_reads_every_file_in_order(self, spark, tmp_path):
+    def test_shards_are_read_in_order_and_only_on_request(self, spark, tmp_path):
         make_database(tmp_path / "part-1.db", [(2, "a", 1), (1, "b", 1)])
         make_database(tmp_path / "part-2.db", [(0, "c", "many")])
-        table = read_query(spark, f"{tmp_path}/part-*.db", "SELECT id, amount FROM visits -- all", order_column="place")
+        arguments = (spark, f"{tmp_path}/part-*.db", "SELECT id, amount FROM visits -- all")
+        with pytest.raises(InputError, match="say sharded"):
+            read_query(*arguments)
+        table = read_query(*arguments, order_column="place", sharded=True)
         assert rows_of(table.orderBy("place").drop("place")) == [(2, "1"), (1, "1"), (0, "many")]
 
+    def test_only_tasks_open_the_database(self, spark, tmp_path, monkeypatch):
+        path = make_database(tmp_path / "a.db", self.ROWS)
+        monkeypatch.delattr(sqlite3, "connect")
+        assert read_query(spark, path, "SELECT * FROM visits", "id").count() == len(self.ROWS)
+
     def test_an_empty_result_keeps_its_columns(self, spark, tmp_path):
         table = read_query(spark, make_database(tmp_path / "a.db", []), "SELECT id, area FROM visits", "id")
         assert table.dtypes == [("id", "bigint"), ("area", "string")] and table.collect() == []
@@ -184,8 +216,9 @@ class TestManifest:
 
 
 class TestQualityReport:
-    def test_a_long_report_is_several_valid_documents(self, spark, tmp_path):
-        records = spark.range(25).selectExpr(
+    @pytest.mark.parametrize("size", [0, 3, 10_001])
+    def test_the_layout_is_the_same_at_every_size(self, spark, tmp_path, size):
+        records = spark.range(size).selectExpr(
             "id AS entry_id",
             "'staff' AS dataset",
             "id AS rows_before",
@@ -195,9 +228,9 @@ class TestQualityReport:
             "map('', id) AS missing_values_before",
             "map('é', id) AS missing_values_after",
         )
-        write_quality_json(records, str(tmp_path / "report"), 25, records_per_document=10)
-        documents = [json.loads(path.read_text()) for path in (tmp_path / "report").glob("*.json")]
-        assert [list(document) for document in documents] == [["quality_summary"]] * 3
+        write_quality_json(records, str(tmp_path / "report"))
+        lines = [line for path in (tmp_path / "report").glob("*.json") for line in path.read_text().splitlines()]
+        assert [len(json.loads(line)["quality_summary"]) for line in lines] == ([1] * size or [0])
         assert_same_rows(read_quality_json(spark, str(tmp_path / "report")), records)
 
     @pytest.mark.parametrize("document", [{}, {"quality_summary": []}])
@@ -237,6 +270,23 @@ class TestStoredTables:
         assert_same_rows(table.read(), [*expected, ("b", 9)])
         assert_same_rows(table.read(before=1), first)
 
+    def test_a_lookup_opens_only_the_bucket_of_its_key(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"])
+        table.overwrite(spark.range(1000).selectExpr("string(id) AS key", "int(id) AS value"))
+        own = spark.read.parquet(str(tmp_path / "snapshots")).where("key = '7'").first().bucket
+        others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != f"bucket={own}"]
+        for path in others:
+            path.write_text("corrupted on purpose, so that opening this file fails")
+        assert len(others) > 10
+        assert rows_of(table.look_up(spark.createDataFrame([("7",)], "key string"))) == [("7", 7)]
+
+    def test_superseded_batches_go_unless_another_run_made_them(self, spark, tmp_path):
+        earlier, current = (KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"], 2) for _ in range(2))
+        for batch in (0, 1, 2, 3, 4, 5, 5):
+            (current if batch else earlier).merge(spark.sql("SELECT 'a' AS key, 1 AS n"), batch, "sum(n) AS n")
+        left = [f"{path.parent.name[0]}{path.name[-1]}" for path in sorted(tmp_path.glob("*/batch=*"))]
+        assert left == ["c0", "c4", "c5", "s3", "s5"] and rows_of(current.read()) == [("a", 6)]
+
 
 class TestSharedFolder:
     @staticmethod
@@ -248,6 +298,12 @@ class TestSharedFolder:
     def test_the_cluster_setting_is_used(self):
         assert workspace.shared_folder(self.session("yarn", "hdfs:///shared/")) == "hdfs:///shared/staffscope-app-1"
 
+    def test_a_scratch_block_leaves_only_what_it_keeps(self, spark):
+        with intermediates_left(spark) as left, workspace.scratch(spark) as keep:
+            (inner,) = in_parallel(spark, lambda: workspace.materialize(spark.range(3)))
+            result = keep(inner)
+        assert len(left) == 1 and result.count() == 3
+
     def test_only_a_single_machine_may_go_without(self):
         assert workspace.shared_folder(self.session("local[2]", None))
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staffscope.errors import InputError
 from staffscope.queries import forecasting_sql, intake_sql, preparation_sql, streams_sql
 from staffscope.sources.tables import SCHEMAS, allow_list, read_table
 from staffscope.streaming.backfill import backfill
 from staffscope.streaming.cases import DemandIndex, WeeklyCases
 from staffscope.streaming.planning import ForecastChecks, LatestRevisions, TrendForecast
 from staffscope.streaming.returns import FileIntake, FirstReturns
-from tests.support import assert_matches_sql, duckdb_result, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_result, rows_of
 
 RESULTS = {
     DemandIndex: preparation_sql.DEMAND_INDEX,
@@ -48,6 +49,7 @@ def test_a_crash_between_storing_and_committing_a_batch_doubles_nothing(spark, a
 
     job = kind(*arguments)
     assert_matches_sql(backfill(job, history, spread_by, deliveries=4), RESULTS[kind], awkward_dir)
+    assert not (tmp_path / "progress" / "state").exists()
     if kind in QUARANTINED_ROWS:
         assert [(job.quarantine.read().count(),)] == duckdb_result(QUARANTINED_ROWS[kind], awkward_dir)[1]
     if kind is FileIntake:
@@ -69,6 +71,14 @@ def test_a_backlog_is_worked_off_in_bounded_batches_across_a_compaction(spark, a
     assert_matches_sql(job.result(), RESULTS[LatestRevisions], awkward_dir)
 
 
+def test_a_folder_refuses_another_history(spark, tiny_dir, tmp_path):
+    job, history = ForecastChecks(spark, str(tmp_path)), read_table(spark, tiny_dir, "submitted_forecasts")
+    first = backfill(job, history, "line_no", deliveries=1).collect()
+    assert_same_rows(backfill(job, history.repartition(3), "line_no", deliveries=1), first)
+    with pytest.raises(InputError, match="other rows"):
+        backfill(job, history.withColumn("year", history.year + 1), "line_no", deliveries=1)
+
+
 def test_an_empty_history_gives_an_empty_result(spark, tmp_path):
     result = backfill(
         FirstReturns(spark, str(tmp_path)), spark.createDataFrame([], SCHEMAS["workforce_returns"]), "line_no"
