@@ -14,7 +14,14 @@ from staffscope.functions.numbers import finite_or_null, is_finite, ratio
 from staffscope.layout import COVARIATE_COLUMNS, KEY_COLUMNS, LABEL_COLUMNS
 from staffscope.operators.joins import attach_summary, filter_in, join_lookup
 from staffscope.operators.ranking import number_rows
-from staffscope.operators.tables import drop_incomplete, pivot_wide, stack_results, sum_measures, unpivot_long
+from staffscope.operators.tables import (
+    drop_incomplete,
+    filter_equals,
+    pivot_wide,
+    stack_results,
+    sum_measures,
+    unpivot_long,
+)
 from staffscope.workspace import materialize
 
 
@@ -117,8 +124,17 @@ def supply_per_capita(panel: DataFrame) -> DataFrame:
     )
 
 
-def history_with_forecast(panel: DataFrame, forecast: DataFrame) -> DataFrame:
-    """The forecast series' yearly history and their forecast band in one table, told apart by `kind`."""
+def one_series(table: DataFrame, series: tuple[str, str] | None) -> DataFrame:
+    """The rows of one (region, profession), or all rows if none is chosen."""
+    return filter_equals(table, dict(zip(LABEL_COLUMNS, series))) if series else table
+
+
+def history_with_forecast(panel: DataFrame, forecast: DataFrame, series: tuple[str, str] | None = None) -> DataFrame:
+    """The forecast series' yearly history and their forecast band in one table, told apart by `kind`.
+
+    `series` narrows both inputs to one region and profession; `dimension_domains(forecast)` lists the choices.
+    """
+    panel, forecast = one_series(panel, series), one_series(forecast, series)
     yearly = sum_measures(panel, KEY_COLUMNS, {"supply": F.col("workforce_supply")})
     charted = ["'forecast' AS kind", "year", "predicted_supply AS supply", "lower", "upper"]
     band = materialize(forecast.selectExpr(*LABEL_COLUMNS, *charted))

@@ -13,11 +13,12 @@ from staffscope.plans.export import export_selection
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import read_table
 
+EVERYTHING = Selection()
 CORE_PROFESSIONS = Selection(professions=("Physiotherapists", "Pharmacists", "Dietitians"), years=(2010, 2024))
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staffing_panel")
+def _panel(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    return dashboard.filter_panel(read_table(spark, data_dir, "staffing_panel"), selection)
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +35,19 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, selection: Selection = CO
     )
 
 
-def supply_trend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total supply per year and region, for the trend chart."""
-    return dashboard.trend_totals(_panel(spark, data_dir))
+def supply_trend_by_region(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """A selection's total supply per year and region, for the trend chart."""
+    return dashboard.trend_totals(_panel(spark, data_dir, selection))
 
 
-def supply_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly supply beside the demand indicator summed over all rows."""
-    return dashboard.supply_vs_demand(_panel(spark, data_dir))
+def supply_vs_demand(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Yearly supply beside the demand indicator summed over all rows of a selection."""
+    return dashboard.supply_vs_demand(_panel(spark, data_dir, selection))
 
 
-def supply_vs_regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_vs_regional_demand(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Yearly supply beside demand counted once per region, so that reporting more professions doesn't inflate it."""
-    return dashboard.supply_vs_demand(dashboard.region_years(_panel(spark, data_dir)))
+    return dashboard.supply_vs_demand(dashboard.region_years(_panel(spark, data_dir, selection)))
 
 
 def supply_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +60,15 @@ def supply_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.supply_per_capita(_panel(spark, data_dir))
 
 
-def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' history followed by its latest submitted forecast band, for one chart."""
-    latest = submissions.latest_issue(read_table(spark, data_dir, "submitted_forecasts"))
-    return dashboard.history_with_forecast(_panel(spark, data_dir), latest)
+def history_with_forecast(spark: SparkSession, data_dir: str, series: tuple[str, str] | None = None) -> DataFrame:
+    """The history of each series, or of one (region, profession), followed by its latest submitted forecast band."""
+    submitted = dashboard.one_series(read_table(spark, data_dir, "submitted_forecasts"), series)
+    return dashboard.history_with_forecast(_panel(spark, data_dir), submissions.latest_issue(submitted), series)
 
 
-def history_with_auto_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' history followed by the band of its automatic forecast, for one chart."""
-    panel = _panel(spark, data_dir)
+def history_with_auto_forecast(spark: SparkSession, data_dir: str, series: tuple[str, str] | None = None) -> DataFrame:
+    """The history of each series, or of one (region, profession), followed by the band of its automatic forecast."""
+    panel = dashboard.one_series(_panel(spark, data_dir), series)
     return dashboard.history_with_forecast(panel, auto_forecast(panel))
 
 

@@ -4,14 +4,18 @@ import re
 
 import pytest
 
+from staffscope.operators import datasets
 from staffscope.operators.cleaning import discarded_submissions, first_submissions, parse_cells
-from staffscope.operators.dashboard import Selection, filter_panel
+from staffscope.operators.dashboard import Selection
 from staffscope.operators.deliveries import LINES_PER_CHUNK, parse_deliveries
 from staffscope.operators.forecasting.selection import TREND_MODELS, auto_forecast
+from staffscope.operators.headers import canonical_headers
 from staffscope.operators.regression.one_way import fit_regression
-from staffscope.queries import forecasting, planning
+from staffscope.queries import dashboard, forecasting, planning
 from staffscope.session import settings
 from staffscope.sources.tables import read_table
+from staffscope.workspace import materialize
+from tests.support import assert_same_rows
 
 # Thresholds shrunk until a few thousand rows count as too large to broadcast, and a third of them as skew.
 AS_IF_HUGE = {
@@ -65,16 +69,37 @@ def test_only_the_weight_search_needs_python(spark, tiny_dir, panel):
         assert "Python" not in plan and plan.count("Exchange") == 2
 
 
-def test_a_selection_is_filtered_in_the_scan(spark, panel):
+@pytest.mark.parametrize("chart", [dashboard.supply_trend_by_region, dashboard.supply_vs_demand])
+def test_a_selection_is_filtered_in_the_scan(spark, tiny_dir, chart):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(filter_panel(panel, Selection(professions=["a", "b"], years=(2010, 2020))))
+        plan = plan_of(chart(spark, tiny_dir, Selection(professions=["a", "b"], years=(2010, 2020))))
     pushed = plan.split("PushedFilters")[1]
     assert "In(profession" in pushed and "GreaterThanOrEqual(year,2010)" in pushed
 
 
+@pytest.mark.parametrize("chart", [dashboard.history_with_forecast, dashboard.history_with_auto_forecast])
+def test_one_series_is_filtered_in_the_scan(spark, tiny_dir, chart):
+    everything = chart(spark, tiny_dir).collect()
+    series = everything[0][:2]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        chosen = chart(spark, tiny_dir, series)
+        assert f"EqualTo(region,{series[0]})" in plan_of(chosen)
+    assert_same_rows(chosen, [row for row in everything if row[:2] == series])
+
+
+def test_delivered_text_is_shuffled_once(spark, tiny_dir):
+    entries, files = (read_table(spark, tiny_dir, name) for name in ("manifest_entries", "landed_files"))
+    layouts = materialize(datasets.dataset_layouts(datasets.resolve_entries(entries, files)))
+    with settings(spark, AS_IF_HUGE):
+        lines = datasets.dataset_lines(layouts, files)
+        plan = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Exchange\nInput .*(body|_chunk|raw_text|cells)#", plan)) == 1
+
+
 def test_cells_are_parsed_once_and_copies_collapse_before_the_shuffle(spark, tiny_dir):
-    plan = plan_of(first_submissions(parse_cells(read_table(spark, tiny_dir, "demand_returns")), "line_no"))
-    assert "partial_min_by" in plan and not re.search("Filter.*RLIKE", plan)
+    returns = read_table(spark, tiny_dir, "demand_returns")
+    plan = plan_of(first_submissions(parse_cells(canonical_headers(returns)), "line_no"))
+    assert "partial_min_by" in plan and not re.search("Filter.*RLIKE|SortAggregate", plan)
 
 
 def test_the_top_regions_are_picked_before_the_shuffle(spark, tiny_dir):
