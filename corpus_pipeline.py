@@ -7,6 +7,8 @@ operator's documentation says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from staffscope.llm.jaccard_join import drop_near_duplicates
 from staffscope.llm.quality import GOOD_ENOUGH
 from staffscope.llm.queries import BYTE_RANKS, quality_model, read_corpus_table, tokenizer_file
 from staffscope.llm.substring_dedup import remove_repeats
+from staffscope.session import build_session
 from staffscope.workspace import materialize, scratch
 
 
@@ -67,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
