@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.llm.batches import column_of, map_texts, sum_over_partitions, text_portions, whole_text
+from staffscope.llm.batches import column_of, map_texts, text_portions, whole_text
 from staffscope.llm.hmm import HiddenMarkovModel
 from staffscope.llm.ragged import from_binary, owners, portions, ranges, reduce_rows, to_binary
 from staffscope.llm.shards import Shards, measure_text
 from staffscope.llm.words import mix, split_words
+from staffscope.operators.array_sums import sum_over_partitions
 from staffscope.workspace import materialize, scratch
 
 # No word holds white space, so this can't be mistaken for one.

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staffscope.errors import InputError
-from staffscope.llm.batches import map_texts, sum_over_partitions, text_portions
+from staffscope.llm.batches import map_texts, text_portions
 from staffscope.llm.huffman import HuffmanCode, code_lengths
 from staffscope.llm.ragged import bounds_of, from_binary, portions, to_binary, to_lists
 from staffscope.llm.words import split_words
+from staffscope.operators.array_sums import sum_over_partitions
 from staffscope.sources import files
 from staffscope.workspace import materialize, scratch
 

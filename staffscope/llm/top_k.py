@@ -33,9 +33,8 @@ def quantize(vectors: DataFrame, id_column: str, vector_column: str, scale: int
         column(id_column).cast("bigint").alias("id"), column(vector_column).cast("array<double>").alias("vector")
     )
     usable = named.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
-    return usable.selectExpr(
-        "id", "transform(vector, (x, place) -> place) AS terms", f"transform(vector, x -> floor({scale} * x)) AS weights"
-    )
+    weights = f"transform(vector, x -> floor({scale} * x)) AS weights"
+    return usable.selectExpr("id", "transform(vector, (x, place) -> place) AS terms", weights)
 
 
 def top_k_search(
