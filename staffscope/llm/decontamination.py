@@ -11,7 +11,6 @@ Both sides are compared in lower case, with each run of anything but letters, ma
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
