@@ -214,7 +214,7 @@ class TestAgainstSeriesBySeries:
         assert_same_rows(queries.model_selection_summary(spark, any_dir), summary)
 
     def test_backtest_and_error_quantiles(self, spark, any_dir, panel_rows, found_weights):
-        training_weights, _, _ = found_weights
+        training_weights, _ = found_weights
         expected, errors = [], defaultdict(list)
         for key, (years, values) in by_hand.series_of(panel_rows, 5).items():
             k = by_hand.training_length(len(values))
@@ -236,7 +236,7 @@ class TestAgainstSeriesBySeries:
                 assert sum(error > value + 1e-7 for error in errors[profession]) <= (1.002 - level) * count
 
     def test_smoothing_weights_and_forecast(self, spark, any_dir, panel_rows, found_weights):
-        _, weights, _ = found_weights
+        _, weights = found_weights
         parameters, forecast = [], []
         for key, (years, values) in by_hand.series_of(panel_rows, 5).items():
             level, trend, _, sse = by_hand.smooth(values.tolist(), *weights[key])
