@@ -18,6 +18,7 @@ from staffscope.llm.decontamination import find_leaks
 from staffscope.llm.jaccard_join import near_duplicate_groups
 from staffscope.llm.license_scan import STANDARD_TEMPLATES, Template, scan_licenses
 from staffscope.llm.substring_dedup import remove_repeats
+from staffscope.llm.tokenizing import TextTokenizer
 from staffscope.llm.url_filter import ALLOW, BLOCK, ListedRule
 from staffscope.sources.tables import table_path
 from staffscope.workspace import new_folder
@@ -86,7 +87,7 @@ def token_file_index(
 ) -> DataFrame:
     """Write all documents as token files, and list each one's place, length and checksum as read back from them."""
     folder = output or new_folder(spark, "tokens")
-    tokenizer = token_files.TextTokenizer(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, by_word=True)
+    tokenizer = TextTokenizer(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     token_files.write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer)
     return token_files.read_token_files(spark, folder).drop("token_ids")
 

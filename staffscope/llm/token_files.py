@@ -15,98 +15,45 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import partial
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from staffscope.errors import InputError
-from staffscope.llm.batches import map_texts, text_portions
+from staffscope.llm.batches import text_portions
 from staffscope.llm.huffman import HuffmanCode, code_lengths
-from staffscope.llm.ragged import bounds_of, from_binary, portions, to_binary, to_lists
-from staffscope.llm.words import split_words
+from staffscope.llm.ragged import bounds_of, from_binary, portions, to_lists
+from staffscope.llm.tokenizing import TextTokenizer
 from staffscope.operators.array_sums import sum_over_partitions
 from staffscope.sources import files
 from staffscope.workspace import materialize, scratch
 
-_CODED = "doc_id bigint, n_tokens bigint, checkpoints array<bigint>, payload binary"
-_STORED = f"{_CODED}, part int, offset bigint"
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2000
+_STORED = "doc_id bigint, part int, offset bigint, n_tokens bigint, checkpoints array<bigint>, payload binary"
 _TOKENS_PER_PORTION = 1 << 20
 
 
-class TextTokenizer:
-    """A tokenizer file of the `tokenizers` library, applied without special tokens, with `end_id` after each text.
-
-    Set `by_word` only for a tokenizer that drops white space and looks at each word on its own. Each distinct word
-    then goes through the library once per task instead of once per occurrence.
-    """
-
-    def __init__(self, path: str, end_id: int, by_word: bool = False):
-        self._definition, self._end_id, self._by_word = Path(path).read_text("utf-8"), end_id, by_word
-        self.id_count = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-        self.dtype = np.min_scalar_type(self.id_count - 1)
-        self._known: dict[str, bytes] = {}
-
-    @cached_property
-    def _library(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids, packed as `dtype`."""
-        ids, bounds = self._word_by_word(texts) if self._by_word else self._text_by_text(texts)
-        return to_binary(np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
-
-    def _text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._library.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        rows = [np.array(encoding.ids, self.dtype) for encoding in encodings]
-        return np.concatenate(rows), bounds_of([len(row) for row in rows])
-
-    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts, lower_ascii=False)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        packed = pa.array([self._known[word] for word in distinct], pa.binary())
-        ids, word_bounds = from_binary(packed.take(words.codes), self.dtype)
-        return ids, word_bounds[words.bounds]
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        packed = to_binary(np.array(encoding.ids, self.dtype), bounds)
-        self._known.update(zip(words, packed.to_numpy(zero_copy_only=False)))
-
-
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: TextTokenizer, max_bits: int = 18, block_tokens: int = 256
 ) -> None:
     """Tokenize all texts, build one code of at most `max_bits` from the counts of all ids, and write a token folder.
 
     A null or empty text is the end id alone. Every row is written: null ids come last, and rows of one id are ordered
-    by their payload. No rows give a folder without documents. Other columns are ignored. Nothing is overwritten.
+    by a hash of their ids. No rows give a folder without documents. Other columns are ignored. Nothing is overwritten.
     """
     spark = docs.sparkSession
     with scratch(spark):
-        packed = map_texts("text", tokenizer, "binary", budget=4 << 20)
-        tokens = materialize(docs.select(F.col("doc_id").cast("bigint"), packed.alias("ids")))
+        tokens = materialize(docs.select(F.expr("bigint(doc_id)"), tokenizer.packed_ids(spark, "text").alias("ids")))
         code = HuffmanCode(code_lengths(_count_ids(tokens, tokenizer), max_bits), block_tokens)
-        order = [F.asc_nulls_last("doc_id"), F.xxhash64("payload")]
-        in_order = _encode(tokens, code, tokenizer.dtype).repartitionByRange(*order).sortWithinPartitions(*order)
-        numbered = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(_with_offsets, _STORED)
-        numbered.write.parquet(f"{folder}/documents", compression="none")
+        order = [F.asc_nulls_last("doc_id"), F.xxhash64("ids")]
+        in_order = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
+        coded = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(
+            partial(_encode_part, code, tokenizer.dtype), _STORED
+        )
+        coded.write.parquet(f"{folder}/documents", compression="none")
 
     totals = dict(_documents(spark, folder).groupBy("part").sum("n_tokens").collect())
     part_starts = bounds_of([totals.get(part, 0) for part in range(max(totals, default=0))])
@@ -127,7 +74,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     code = HuffmanCode(np.array(codebook["lengths"], np.uint8), codebook["block_tokens"])
     part_starts = F.from_json(F.lit(json.dumps(codebook["part_starts"])), "array<bigint>")
 
-    def decoded(present: Callable[[np.ndarray, np.ndarray], pa.Array], result_type: str):
+    def decoded(present: Callable[[np.ndarray, np.ndarray], pa.Array], result_type: str) -> Column:
         def decode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for payloads, checkpoints, n_tokens in batches:
                 counts = n_tokens.to_numpy()
@@ -159,24 +106,16 @@ def _count_ids(tokens: DataFrame, tokenizer: TextTokenizer) -> np.ndarray:
     return np.rint(sum_over_partitions(tokens.select("ids"), tally, (id_count,))).astype(np.int64)
 
 
-def _encode(tokens: DataFrame, code: HuffmanCode, dtype: np.dtype) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_portions(batch["ids"], 1 << 17):
-                ids, bounds = from_binary(batch["ids"][rows], dtype)
-                payloads, checkpoints = code.encode(ids, bounds)
-                columns = [batch["doc_id"][rows], np.diff(bounds), checkpoints, payloads]
-                yield pa.record_batch(columns, names=["doc_id", "n_tokens", "checkpoints", "payload"])
-
-    return tokens.mapInArrow(encode, _CODED)
-
-
-def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_part(code: HuffmanCode, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before = 0
     for batch in batches:
-        bounds = before + bounds_of(batch["n_tokens"].to_numpy())
-        before = bounds[-1]
-        yield batch.append_column("offset", pa.array(bounds[:-1]))
+        for rows in text_portions(batch["ids"], 1 << 19):
+            ids, bounds = from_binary(batch["ids"][rows], dtype)
+            payloads, checkpoints = code.encode(ids, bounds)
+            place = {"doc_id": batch["doc_id"][rows], "part": batch["part"][rows], "offset": before + bounds[:-1]}
+            content = {"n_tokens": np.diff(bounds), "checkpoints": checkpoints, "payload": payloads}
+            yield pa.record_batch(place | content)
+            before += len(ids)
 
 
 def _checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
