@@ -44,35 +44,46 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all paths of states."""
         places, steps = _by_time(bounds)
-        scales = np.concatenate([np.ones(0), *(scale for _, _, scale in self._forward(symbols[places], steps))])
-        return np.bincount(owners(bounds)[places], np.log10(scales), len(bounds) - 1)
+        chances = np.empty(len(symbols))
+        for step, (_, chance) in zip(steps, self._forward(symbols[places], steps, np.float64)):
+            chances[step] = chance[:, 0]
+        return np.bincount(owners(bounds)[places], np.log10(chances), len(bounds) - 1)
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The expectation step over some sequences, in the layout that `from_counts` takes."""
+        """The expectation step over some sequences, in the layout that `from_counts` takes.
+
+        Going backwards, each step's forward probabilities become posteriors in place: `ahead` is how much likelier the
+        whole sequence makes each next state than its past alone does. Every step is rescaled, so single precision is
+        enough for the short sequences of training.
+        """
         places, steps = _by_time(bounds)
         symbols, states = symbols[places].astype(np.intp), len(self.initial)
-        posteriors, moves = np.empty((states, len(symbols))), np.zeros((states, states))
-        ahead = np.zeros((states, 0))
-        for step, (alpha, emitted, scale) in reversed(list(zip(steps, self._forward(symbols, steps)))):
-            going_on = ahead.shape[1]
-            moves += alpha[:, :going_on] @ ahead.T
-            beta = np.ones_like(alpha)
-            beta[:, :going_on] = self.transitions @ ahead
-            np.multiply(alpha, beta, out=posteriors[:, step])
-            ahead = beta * emitted * (1 / scale)
-        emissions = [np.bincount(symbols, posterior, self.emissions.shape[1]) for posterior in posteriors]
-        return np.column_stack([posteriors[:, steps[0]].sum(axis=1), moves * self.transitions, emissions])
-
-    def _forward(self, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """At each step, with a column per sequence: P(state | past), P(symbol | state) and P(symbol | earlier ones)."""
-        alpha = None
+        posteriors, transitions = np.empty((len(symbols), states), np.float32), self.transitions.astype(np.float32)
+        for step, (alpha, _) in zip(steps, self._forward(symbols, steps, np.float32)):
+            posteriors[step] = alpha
+
+        moves = np.zeros((states, states))
+        for later, step in pairwise(reversed(steps)):
+            going_on = posteriors[step][: later.stop - later.start]
+            ahead = posteriors[later] / going_on.dot(transitions)
+            moves += going_on.T.dot(ahead)
+            going_on *= ahead.dot(transitions.T)
+        emissions = [np.bincount(symbols, posterior, self.emissions.shape[1]) for posterior in posteriors.T]
+        return np.column_stack([posteriors[steps[0]].sum(axis=0), moves * self.transitions, emissions])
+
+    def _forward(self, symbols: np.ndarray, steps: list[slice], dtype: type) -> Iterator[tuple[np.ndarray, ...]]:
+        """P(state | symbols so far) and P(symbol | earlier ones) at each step.
+
+        Both have a row per sequence and a column per state; the second is the same in every column.
+        """
+        transitions, emissions = self.transitions.astype(dtype), np.ascontiguousarray(self.emissions.T, dtype)
+        alpha, summing = None, np.ones_like(transitions)
         for step in steps:
-            emitted = self.emissions.take(symbols[step], axis=1)
-            prior = self.initial[:, None] if alpha is None else self.transitions.T @ alpha[:, : emitted.shape[1]]
-            alpha = prior * emitted
-            scale = alpha.sum(axis=0)
-            alpha *= 1 / scale
-            yield alpha, emitted, scale
+            emitted = emissions.take(symbols[step], axis=0)
+            alpha = emitted * (self.initial.astype(dtype) if alpha is None else alpha[: len(emitted)].dot(transitions))
+            chance = alpha.dot(summing)
+            alpha /= chance
+            yield alpha, chance
 
 
 def _by_time(bounds: np.ndarray) -> tuple[np.ndarray, list[slice]]:

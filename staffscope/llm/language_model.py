@@ -22,7 +22,7 @@ from staffscope.llm.batches import column_of, map_texts, text_portions, whole_te
 from staffscope.llm.hmm import HiddenMarkovModel
 from staffscope.llm.ragged import from_binary, owners, portions, ranges, reduce_rows, to_binary
 from staffscope.llm.shards import Shards, measure_text
-from staffscope.llm.words import mix, split_words
+from staffscope.llm.words import mix
 from staffscope.operators.array_sums import sum_over_partitions
 from staffscope.workspace import materialize, scratch
 
@@ -31,7 +31,7 @@ END = "\n"
 SMOOTHING = 0.1
 
 _LONGEST_FREQUENT_TOKEN = 64
-_TOKENS_PER_PORTION = 1 << 17
+_TOKENS_PER_PORTION = 1 << 18
 _SHARD_BYTES = 8 << 20
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -129,15 +129,19 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     shards = Shards.deal(texts, F.xxhash64("doc_id", "text"), measure_text(docs), _SHARD_BYTES)
-    counts = shards.visit(_distinct_tokens, "shard bigint, token string").join(model.vocabulary, "token")
+    asked = shards.visit(_distinct_tokens, "shard bigint, place int, token string")
+    counts = asked.join(model.vocabulary.hint("shuffle_hash"), "token").drop("token")
     return shards.visit_with(counts, partial(_score_shard, lexicon=model.lexicon, chain=model.chain), _SCORES)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens of some texts, and each text as a row of places among them."""
-    words = split_words(texts)
-    codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-    return pa.concat_arrays([words.vocabulary, pa.array([END])]), codes, words.bounds + np.arange(len(words.bounds))
+    # With white space at its end and none at its start, a text splits into its words and one empty string.
+    padded = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(padded))
+    coded = split.values.dictionary_encode()
+    tokens = pc.if_else(pc.equal(coded.dictionary, ""), END, coded.dictionary)
+    return tokens, coded.indices.to_numpy(), split.offsets.to_numpy().astype(np.int64)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,13 +182,16 @@ def _expected_counts(
 
 
 def _distinct_tokens(shard: pa.Table) -> pa.Table:
-    tokens, _, _ = _tokenize(column_of(shard, "text"))
-    return pa.table({"shard": pa.repeat(shard["shard"][0], len(tokens)), "token": tokens})
+    """Both visits sort the shard, so that a token has the same `place` in each and the answers needn't spell it."""
+    tokens, _, _ = _tokenize(column_of(shard, "text").sort())
+    places = np.arange(len(tokens), dtype=np.int32)
+    return pa.table({"shard": pa.repeat(shard["shard"][0], len(tokens)), "place": places, "token": tokens})
 
 
 def _score_shard(shard: pa.Table, known: pa.Table, lexicon: Lexicon, chain: HiddenMarkovModel) -> pa.Table:
+    shard = shard.sort_by("text")
     tokens, codes, bounds = _tokenize(column_of(shard, "text"))
-    counts = known["count"].take(pc.index_in(tokens, column_of(known, "token"))).fill_null(0).to_numpy()
+    counts = np.bincount(known["place"].to_numpy(), known["count"].to_numpy(), len(tokens))
     symbols, rows = lexicon.alphabet.symbols(tokens), owners(bounds)
     within_symbols = np.bincount(rows, lexicon.log10_within_symbol(counts, symbols)[codes])
     return pa.table(
