@@ -15,6 +15,7 @@ from staffscope.operators.headers import apply_column_map
 from staffscope.operators.quality import quality_profile
 from staffscope.operators.tables import stack_results
 from staffscope.plans import prepare
+from staffscope.plans.draft import Draft
 from staffscope.session import in_parallel
 from staffscope.sources.csv_checks import file_order
 from staffscope.sources.manifest import DatasetSpec, read_manifest
@@ -51,20 +52,21 @@ def clean_manifest_file(manifest_path: str, out: OutputFolder, report_path: str
 
     with scratch(out.spark):
         specs = read_manifest(out.spark, manifest_path)
-        _clean_all(in_parallel(out.spark, *[partial(load, spec) for spec in specs]), out, report_path)
+        _clean_all(in_parallel(out.spark, *[partial(load, spec) for spec in specs]), out, report_path).publish()
 
 
-def clean_prepared(
-    out: OutputFolder, report_path: str | None = None, handed_over: Mapping[str, DataFrame] | None = None
-) -> dict[str, DataFrame]:
-    """Clean the three prepared tables, as `prepare_sources` handed them over or else left them in the folder.
+def clean_prepared(out: OutputFolder, report_path: str | None = None) -> None:
+    """Clean the three tables that the preparation job left in the same folder."""
+    with scratch(out.spark):
+        draft_cleaned(out, report_path=report_path).publish()
+
 
-    Being sums, they have no gaps. The cleaned tables are written, and returned by name as intermediates.
-    """
+def draft_cleaned(out: OutputFolder, prepared: Draft | None = None, report_path: str | None = None) -> Draft:
+    """Compute the cleaned form of the `prepared` tables, or of the published ones. Being sums, they have no gaps."""
 
     def in_order(table: str) -> DataFrame:
-        if handed_over:
-            return handed_over[table].withColumnRenamed("spelling", _ROW_ORDER)
+        if prepared:
+            return prepared.tables[table].withColumnRenamed("spelling", _ROW_ORDER)
         return out.read(table).withColumn(_ROW_ORDER, file_order())
 
     tables = {"workforce": prepare.WORKFORCE, "population": prepare.POPULATION, "demand": prepare.DEMAND}
@@ -72,17 +74,18 @@ def clean_prepared(
     return _clean_all(datasets, out, report_path)
 
 
-def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str | None) -> dict[str, DataFrame]:
+def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str | None) -> Draft:
     results = in_parallel(out.spark, *[partial(_clean_one, dataset) for dataset in datasets])
     cleaned = {cleaned_table(dataset.name): table for dataset, (table, _) in zip(datasets, results)}
     records = [record.selectExpr(f"{number}L AS entry_id", "*") for number, (_, record) in enumerate(results, start=1)]
-    in_parallel(
-        out.spark,
-        lambda: write_quality_json(stack_results(records), report_path or out.path(QUALITY_REPORT)),
-        *[partial(out.write, name, table) for name, table in cleaned.items()],
-    )
-    log.info("Cleaned %s into %s", ", ".join(dataset.name for dataset in datasets), out.root)
-    return cleaned
+    writes = [partial(out.write, name, table) for name, table in cleaned.items()]
+    report = partial(write_quality_json, stack_results(records), report_path or out.path(QUALITY_REPORT))
+
+    def publish() -> None:
+        in_parallel(out.spark, report, *writes)
+        log.info("Cleaned %s into %s", ", ".join(dataset.name for dataset in datasets), out.root)
+
+    return Draft(publish, cleaned)
 
 
 def _clean_one(dataset: _Dataset) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +12,33 @@ from staffscope.layout import KEY_COLUMNS, PANEL_REQUIRES
 from staffscope.operators.integration import integrate_panel
 from staffscope.operators.tables import sort_rows
 from staffscope.plans.clean import cleaned_table
+from staffscope.plans.draft import Draft
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.sql import run_sql
-from staffscope.workspace import materialize_with_totals
+from staffscope.workspace import materialize_with_totals, scratch
 
 log = logging.getLogger(__name__)
 
 PANEL = "panel"
 
 
-def publish_panel(
+def integrate_cleaned(out: OutputFolder, sql: str | None = None) -> DataFrame:
+    """Publish and return the panel of the datasets 'workforce', 'population' and 'demand' that cleaning left."""
+    with scratch(out.spark):
+        draft_panel(out, sql=sql).publish()
+    return out.read(PANEL)
+
+
+def draft_panel(out: OutputFolder, cleaned: Draft | None = None, sql: str | None = None) -> Draft:
+    """Compute the panel from the `cleaned` tables, or from the published ones."""
+    names = map(cleaned_table, ("workforce", "population", "demand"))
+    return draft_joined(out, *[cleaned.tables[name] if cleaned else out.read(name) for name in names], sql)
+
+
+def draft_joined(
     out: OutputFolder, workforce: DataFrame, population: DataFrame, demand: DataFrame, sql: str | None = None
-) -> DataFrame:
-    """Overwrite the panel, sorted by its key, log its size, and return it as an intermediate.
+) -> Draft:
+    """Compute the panel of any three tables. Publishing overwrites it, sorted by its key, and logs its size.
 
     `sql` replaces the standard join: a statement over `workforce_clean`, `population_clean` and `demand_clean`.
     """
@@ -36,14 +49,9 @@ def publish_panel(
         joined = run_sql(out.spark, sql, views)
         require_columns(joined.columns, PANEL_REQUIRES, "The result of the panel's SQL")
     panel, size = materialize_with_totals(joined, rows=F.count("*"))
-    out.write(PANEL, sort_rows(panel, KEY_COLUMNS))
-    log.info("The panel has %d rows and %d columns", size["rows"], len(panel.columns))
-    return panel
 
+    def publish() -> None:
+        out.write(PANEL, sort_rows(panel, KEY_COLUMNS))
+        log.info("The panel has %d rows and %d columns", size["rows"], len(panel.columns))
 
-def integrate_cleaned(
-    out: OutputFolder, sql: str | None = None, handed_over: Mapping[str, DataFrame] | None = None
-) -> dict[str, DataFrame]:
-    """Publish the panel of 'workforce', 'population' and 'demand', as cleaning handed them over or else left them."""
-    names = map(cleaned_table, ("workforce", "population", "demand"))
-    return {PANEL: publish_panel(out, *[handed_over[name] if handed_over else out.read(name) for name in names], sql)}
+    return Draft(publish, {PANEL: panel})

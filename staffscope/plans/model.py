@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from staffscope.operators import dashboard
 from staffscope.operators.forecasting.selection import forecast_selected, model_diagnostics, select_models
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, build_series, model_input, require_horizon
-from staffscope.operators.regression.one_way import fit_regression
+from staffscope.operators.regression.one_way import RegressionFit, fit_regression
 from staffscope.operators.tables import project
+from staffscope.plans.draft import Draft
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
 from staffscope.workspace import materialize, scratch
@@ -44,18 +45,34 @@ def run_models(panel: DataFrame, out: OutputFolder, horizon: int = DEFAULT_HORIZ
     The status file says 'completed' only once everything else is in place. The panel is read several times, a few
     columns at a time, so materialize one that comes from CSV.
     """
+    with scratch(out.spark):
+        draft_models(panel, out, horizon).publish()
+
+
+def draft_models(panel: DataFrame, out: OutputFolder, horizon: int = DEFAULT_HORIZON) -> Draft:
+    """Fit the regression and choose every series' model, ready to publish as `run_models` does."""
     require_horizon(horizon)
     panel = model_input(panel)
-    out.write_note(RUN_STATUS, "running")
-    with scratch(out.spark):
+    fit, selection = in_parallel(
+        out.spark,
+        lambda: fit_regression(panel),
+        lambda: materialize(select_models(build_series(panel)).drop("test")),
+    )
+
+    def publish() -> None:
+        out.write_note(RUN_STATUS, "running")
         in_parallel(
             out.spark,
-            lambda: _publish_regression(panel, out),
-            lambda: _publish_forecast(panel, out, horizon),
+            lambda: _publish_fitted_rows(panel, fit, out),
+            lambda: out.write(COEFFICIENTS, fit.coefficients()),
+            lambda: out.write(FORECAST, forecast_selected(selection, horizon=horizon)),
+            lambda: out.write(DIAGNOSTICS, model_diagnostics(selection)),
             lambda: out.write(SUPPLY_TREND, dashboard.trend_totals(dashboard.modelled_rows(panel))),
             lambda: out.write(SUPPLY_VS_POPULATION, dashboard.supply_vs_population(panel)),
         )
-    out.write_note(RUN_STATUS, "completed")
+        out.write_note(RUN_STATUS, "completed")
+
+    return Draft(publish)
 
 
 def publish_predictions(out: OutputFolder, fitted_rows: DataFrame) -> DataFrame:
@@ -63,23 +80,12 @@ def publish_predictions(out: OutputFolder, fitted_rows: DataFrame) -> DataFrame:
     return out.write(PREDICTIONS, project(fitted_rows, _PREDICTION_COLUMNS, missing_ok=True))
 
 
-def _publish_regression(panel: DataFrame, out: OutputFolder) -> None:
-    fit = fit_regression(panel)
+def _publish_fitted_rows(panel: DataFrame, fit: RegressionFit, out: OutputFolder) -> None:
     fitted_rows = materialize(fit.fitted_rows(panel))
     in_parallel(
         out.spark,
-        lambda: out.write(COEFFICIENTS, fit.coefficients()),
         lambda: out.write(FIT_STATISTICS, fit.fit_statistics(fitted_rows)),
         lambda: publish_predictions(out, fitted_rows),
     )
     too_few = f"Not enough rows: the regression needs {fit.spec.min_rows} complete ones."
     out.write_note(REGRESSION_NOTICE, "The regression was fitted." if fit.model_count else too_few)
-
-
-def _publish_forecast(panel: DataFrame, out: OutputFolder, horizon: int) -> None:
-    selection = materialize(select_models(build_series(panel)).drop("test"))
-    in_parallel(
-        out.spark,
-        lambda: out.write(FORECAST, forecast_selected(selection, horizon=horizon)),
-        lambda: out.write(DIAGNOSTICS, model_diagnostics(selection)),
-    )

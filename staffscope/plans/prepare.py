@@ -13,11 +13,12 @@ from staffscope.operators import preparation
 from staffscope.operators.cleaning import number_column, period_column
 from staffscope.operators.headers import apply_column_map, normalize_headers
 from staffscope.operators.tables import sort_rows
+from staffscope.plans.draft import Draft
 from staffscope.session import in_parallel
 from staffscope.sources import files
 from staffscope.sources.outputs import OutputFolder, read_any
 from staffscope.sources.tables import table_path
-from staffscope.workspace import materialize
+from staffscope.workspace import materialize, scratch
 
 POPULATION = "prepared/population"
 WORKFORCE = "prepared/workforce"
@@ -96,11 +97,14 @@ def publish_demand(out: OutputFolder, demand: DataFrame) -> DataFrame:
     return out.write(DEMAND, sort_rows(demand, ["year", "health_authority"]))
 
 
-def prepare_sources(sources: RawSources, out: OutputFolder) -> dict[str, DataFrame]:
-    """Write all three prepared tables. Nothing is written if a source is missing or no base population is usable.
+def prepare_sources(sources: RawSources, out: OutputFolder) -> None:
+    """Write all three prepared tables. Nothing is written if a source is missing or no base population is usable."""
+    with scratch(out.spark):
+        draft_prepared(sources, out).publish()
 
-    They are also returned by name, as intermediates in which `spelling` gives the published order of a key's rows.
-    """
+
+def draft_prepared(sources: RawSources, out: OutputFolder) -> Draft:
+    """Compute the prepared tables. In those handed over, `spelling` gives the published order of a key's rows."""
     spark = out.spark
     sources.require_present(spark)
     demographics, snapshot, case_reports, authorities = in_parallel(
@@ -117,10 +121,10 @@ def prepare_sources(sources: RawSources, out: OutputFolder) -> dict[str, DataFra
         population_and_workforce,
         lambda: materialize(preparation.prepare_demand(case_reports, authorities, sources.date_format)),
     )
-    in_parallel(
-        spark,
-        lambda: publish_population(out, population),
-        lambda: publish_workforce(out, workforce),
-        lambda: publish_demand(out, demand),
-    )
-    return {POPULATION: population, WORKFORCE: workforce, DEMAND: demand.selectExpr("*", "0 AS spelling")}
+    writes = [
+        partial(publish_population, out, population),
+        partial(publish_workforce, out, workforce),
+        partial(publish_demand, out, demand),
+    ]
+    tables = {POPULATION: population, WORKFORCE: workforce, DEMAND: demand.selectExpr("*", "0 AS spelling")}
+    return Draft(partial(in_parallel, spark, *writes), tables)

@@ -1,23 +1,26 @@
 """The full refresh: prepare, clean, integrate, model and validate, as one Spark application.
 
-Each stage publishes its tables and hands them to the next as Parquet intermediates, which go when the run ends.
-A status file records how far a run got. After a failure, a new run on the same inputs keeps the finished stages, picks
-up from what the last of them published, and overwrites everything from there on.
+Stages hand over Parquet intermediates, which go when the run ends. While one stage publishes, the next is already being
+computed, but it publishes nothing unless the one before has finished. A status file records how far a run got. After a
+failure, a new run on the same inputs keeps the finished stages, picks up from what the last of them published, and
+overwrites everything from there on.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-
-from pyspark.sql import DataFrame
+from functools import partial
+from itertools import pairwise
 
 from staffscope.errors import InputError
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, require_horizon
 from staffscope.plans import clean, integrate, model, prepare
+from staffscope.plans.draft import Draft
 from staffscope.plans.validate import validate_release
+from staffscope.session import in_background
 from staffscope.sources import files
 from staffscope.sources.outputs import OutputFolder
 from staffscope.workspace import materialize, scratch
@@ -27,8 +30,6 @@ log = logging.getLogger(__name__)
 STATUS_FILE = "refresh_status.json"
 STAGE_NAMES = ("prepare", "clean", "integrate", "model", "validate")
 
-_Tables = Mapping[str, DataFrame]
-
 
 class RefreshFailed(RuntimeError):
     """A refresh ended before its last stage had passed; the status file says the same."""
@@ -64,10 +65,10 @@ class RefreshStatus:
 
 @dataclass(frozen=True)
 class _Stage:
-    """`run` takes the tables that the stage before handed over, if it ran, and returns those for the next."""
+    """`compute` takes the draft of the stage before, or None if that was kept from an earlier run."""
 
     name: str
-    run: Callable[[_Tables | None], _Tables | None]
+    compute: Callable[[Draft | None], Draft]
     outputs: Sequence[str] = ()
 
 
@@ -83,7 +84,7 @@ def refresh(
 
     Bad arguments and missing sources fail before anything is written. With `skip_model`, earlier model outputs
     are neither touched nor validated. `stop_after` names a stage after which to end the run as failed, to inspect
-    its outputs or to rehearse a restart. `panel_sql` replaces the standard join, as in `publish_panel`.
+    its outputs or to rehearse a restart. `panel_sql` replaces the standard join, as in `draft_joined`.
     """
     require_horizon(horizon)
     if stop_after not in (None, *STAGE_NAMES):
@@ -94,13 +95,17 @@ def refresh(
     status = RefreshStatus(_identify_inputs(sources, out, horizon, panel_sql))
     status.reused = _reusable(stages, RefreshStatus.load(out), status.inputs, out)
     status.finished = list(status.reused)
-    with scratch(out.spark):
-        tables = None
-        for stage in stages[len(status.reused) :]:
+    remaining = stages[len(status.reused) :]
+    with scratch(out.spark), in_background(out.spark) as start:
+        computing = start(partial(remaining[0].compute, None))
+        for stage, following in pairwise([*remaining, None]):
             status.save(out)
             log.info("Stage %s: started", stage.name)
             try:
-                tables = stage.run(tables)
+                draft = computing.result()
+                if following and stage.name != stop_after:
+                    computing = start(partial(following.compute, draft))
+                draft.publish()
             except Exception as error:
                 raise _recorded(RefreshFailed(f"Stage {stage.name} failed: {error}"), status, out) from error
             log.info("Stage %s: finished", stage.name)
@@ -115,17 +120,18 @@ def refresh(
 def _stages(
     sources: prepare.RawSources, out: OutputFolder, horizon: int, skip_model: bool, panel_sql: str | None
 ) -> list[_Stage]:
-    def run_models(tables: _Tables | None) -> None:
-        model.run_models(tables[integrate.PANEL] if tables else materialize(out.read(integrate.PANEL)), out, horizon)
+    def draft_models(integrated: Draft | None) -> Draft:
+        panel = integrated.tables[integrate.PANEL] if integrated else materialize(out.read(integrate.PANEL))
+        return model.draft_models(panel, out, horizon)
 
     prepared = (prepare.POPULATION, prepare.WORKFORCE, prepare.DEMAND)
     cleaned = (*map(clean.cleaned_table, ("population", "workforce", "demand")), clean.QUALITY_REPORT)
     stages = [
-        _Stage("prepare", lambda _: prepare.prepare_sources(sources, out), prepared),
-        _Stage("clean", lambda tables: clean.clean_prepared(out, handed_over=tables), cleaned),
-        _Stage("integrate", lambda tables: integrate.integrate_cleaned(out, panel_sql, tables), [integrate.PANEL]),
-        _Stage("model", run_models, model.TABLES),
-        _Stage("validate", lambda _: validate_folder(out, skip_model)),
+        _Stage("prepare", lambda _: prepare.draft_prepared(sources, out), prepared),
+        _Stage("clean", partial(clean.draft_cleaned, out), cleaned),
+        _Stage("integrate", partial(integrate.draft_panel, out, sql=panel_sql), [integrate.PANEL]),
+        _Stage("model", draft_models, model.TABLES),
+        _Stage("validate", lambda _: Draft(partial(validate_folder, out, skip_model))),
     ]
     return [stage for stage in stages if not (skip_model and stage.name == "model")]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from staffscope.errors import missing_columns
 from staffscope.layout import FORECAST_REQUIRES, PANEL_REQUIRES
 from staffscope.operators.tables import stack_results
 from staffscope.operators.validation import check_forecast, check_panel
+from staffscope.session import in_parallel
 from staffscope.sources import files
 from staffscope.sources.outputs import read_any
 from staffscope.workspace import materialize_with_totals
@@ -58,10 +60,11 @@ def _assess(spark: SparkSession, panel_path: str, forecast_path: str | None, als
     checks = [(panel_path, PANEL_REQUIRES, check_panel)]
     if forecast_path:
         checks.append((forecast_path, FORECAST_REQUIRES, check_forecast))
-    if problems := check_outputs(spark, [*[path for path, _, _ in checks], *also_required]):
+    paths = [path for path, _, _ in checks]
+    if problems := check_outputs(spark, [*paths, *also_required]):
         return Verdict(problems)
 
-    tables = {path: read_any(spark, path) for path, _, _ in checks}
+    tables = dict(zip(paths, in_parallel(spark, *[partial(read_any, spark, path) for path in paths])))
     for path, required, _ in checks:
         if missing := missing_columns(tables[path].columns, required):
             problems.append(f"{path} lacks the columns: {', '.join(missing)}")

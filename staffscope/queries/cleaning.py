@@ -13,7 +13,7 @@ from staffscope.operators.headers import canonical_headers
 from staffscope.operators.imputation import trace_imputation
 from staffscope.operators.tables import preview, stack_results
 from staffscope.plans.clean import cleaned_table
-from staffscope.plans.integrate import PANEL, publish_panel
+from staffscope.plans.integrate import PANEL, draft_joined
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.sql import run_sql
@@ -115,7 +115,7 @@ def integrate_panel(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     out = OutputFolder.at(spark, output)
     with scratch(spark):
-        publish_panel(out, **_all_cleaned(spark, data_dir), sql=sql)
+        draft_joined(out, **_all_cleaned(spark, data_dir), sql=sql).publish()
     return out.read(PANEL)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
@@ -49,11 +49,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Result]], Future[Result]]]:
+    """Yields a function that starts a Spark job on another thread. The block ends only when all such jobs have."""
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
+        yield lambda job: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs together and return their results in order.
 
     Every job runs to its end before the first error is raised, so no write is left running behind a failure.
     """
-    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    with in_background(spark) as start:
+        futures = [start(job) for job in jobs]
     return [future.result() for future in futures]

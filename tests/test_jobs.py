@@ -12,6 +12,7 @@ from staffscope.errors import InputError
 from staffscope.layout import FORECAST_REQUIRES
 from staffscope.operators.validation import FORECAST_RULES, check_forecast, check_panel, with_broken_rules
 from staffscope.plans import clean, intake, integrate, model, prepare
+from staffscope.plans.draft import Draft
 from staffscope.plans.refresh import STAGE_NAMES, RefreshFailed, RefreshStatus, refresh
 from staffscope.plans.revise import ForecastStore, SupplyStore
 from staffscope.plans.validate import validate_release
@@ -91,12 +92,12 @@ class TestRefresh:
         assert not Path(out.root).exists()
 
     def test_a_failed_run_resumes_at_its_first_unfinished_stage(self, spark, sources, out, monkeypatch):
-        def break_off(folder, *_):
-            folder.write(integrate.PANEL, spark.range(3))
+        def break_off():
+            out.write(integrate.PANEL, spark.range(3))
             raise OSError("lost the cluster")
 
         with monkeypatch.context() as patch, pytest.raises(RefreshFailed, match="integrate failed: lost the cluster"):
-            patch.setattr(integrate, "integrate_cleaned", break_off)
+            patch.setattr(integrate, "draft_panel", lambda *_, sql: Draft(break_off))
             refresh(sources, out)
         status = RefreshStatus.load(out)
         assert (status.state, status.finished) == ("failed", ["prepare", "clean"])
