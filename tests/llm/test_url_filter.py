@@ -94,3 +94,10 @@ def test_the_query_matches_sql_where_a_rule_is_listed(spark, data_dir, tmp_path)
         assert {row.verdict for row in result.collect()} <= {ALLOW, BLOCK}
         listed = result.selectExpr("* EXCEPT (verdict)", "IF(rule IS NULL, NULL, verdict) AS verdict")
         assert_matches_corpus_sql(listed, queries_sql.LISTED_URL_VERDICTS, folder, "pages")
+
+
+def test_the_query_blocks_a_variant_that_slips_past_the_list_but_not_other_sites(spark, tmp_path):
+    sites = {"spam.example.com": 60, "fine.example.org": 60, "spam.example.com:8080": 1}
+    urls = [f"http://{host}/en/{number}" for host, count in sites.items() for number in range(count)]
+    result = queries.url_verdicts(spark, write_tables(tmp_path, pages=spark.createDataFrame(enumerate(urls), PAGES)))
+    assert {(row.host, row.verdict) for row in result.collect()} == set(zip(sites, [BLOCK, ALLOW, BLOCK]))
