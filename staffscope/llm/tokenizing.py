@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 import string
-from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -15,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from staffscope.llm.batches import map_texts, text_portions
-from staffscope.llm.ragged import bounds_of, from_binary, to_binary
+from staffscope.llm.batches import map_texts
+from staffscope.llm.ragged import from_binary, to_binary
+from staffscope.llm.short_strings import StringCache
 
 # The steps of a tokenizer that lower-cases, drops white space, and gives each run of letters to its model alone.
 _WORDWISE_NORMALIZERS = [
@@ -38,10 +38,6 @@ _BYTE_CHARACTERS = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BY
 # alone by NFC and lower-case one to one.
 _SIMPLE_SCRIPTS = "^[A-\u012f\u0131-\u024f\u0400-\u04ff\u1e00-\u1eff\u3040-\u9fff\uac00-\ud7a3]+$"
 
-_BATCH_BYTES = 40 << 20
-_REMEMBERED_BYTES = 1 << 24
-_BYTES_PER_CALL = 1 << 11
-
 
 class TextTokenizer:
     """A tokenizer file, applied to whole texts without adding special tokens, with `end_id` after each text.
@@ -54,7 +50,6 @@ class TextTokenizer:
         self.id_count = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.dtype = np.min_scalar_type(self.id_count - 1)
         self.is_wordwise = _is_wordwise(json.loads(self._definition))
-        self._known_letters, self._known_others = _Memo(), _Memo()
 
     def packed_ids(self, spark: SparkSession, text: Column | str) -> Column:
         """Each text's ids, packed as `dtype` into a binary value."""
@@ -64,7 +59,7 @@ class TextTokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             return per_worker.value.setdefault("tokenizer", self).encode(texts)
 
-        return map_texts(text, encode, "binary", _BATCH_BYTES)
+        return map_texts(text, encode, "binary")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """`packed_ids` of a batch."""
@@ -78,27 +73,26 @@ class TextTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _cache(self) -> StringCache:
+        return StringCache()
+
     def _through_all_steps(self, texts: pa.Array) -> pa.Array:
         encodings = (self._library.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings], pa.binary())
 
     def _through_the_model(self, letters: pa.Array) -> pa.Array:
-        tokenize = self._library.model.tokenize
-        rows = [
-            tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
-            for word in letters.to_numpy(zero_copy_only=False)
-        ]
-        ids = np.array([token.id for row in rows for token in row], self.dtype)
-        return to_binary(ids, bounds_of(list(map(len, rows))))
+        tokenize, ids, bounds = self._library.model.tokenize, [], [0]
+        for word in letters.to_numpy(zero_copy_only=False):
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids += [token.id for token in tokenize(spelled)]
+            bounds.append(len(ids))
+        return to_binary(np.array(ids, self.dtype), np.array(bounds))
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
-        split = [pc.ascii_split_whitespace(texts[rows]) for rows in text_portions(texts)]
-        coded = pa.chunked_array([words.values for words in split]).dictionary_encode().chunks
-        ids_of_words, packed = self._encode_words(coded[0].dictionary), []
-        for words, codes in zip(split, coded, strict=True):
-            ids, word_bounds = from_binary(ids_of_words.take(codes.indices))
-            packed.append(to_binary(ids, word_bounds[words.offsets]))
-        return pa.concat_arrays(packed)
+        words = pc.ascii_split_whitespace(texts)
+        ids, word_bounds = from_binary(self._cache.look_up(words.values, self._encode_words))
+        return to_binary(ids, word_bounds[words.offsets])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Most words are letters and perhaps punctuation. Their letters skip the costly steps before the model."""
@@ -109,8 +103,8 @@ class TextTokenizer:
         cuts = bounds[:-1] + pc.if_else(plain, pc.binary_length(stems), 0).to_numpy()
         others = to_binary(content, np.column_stack([cuts, bounds[1:]]).ravel()).take(np.arange(0, 2 * len(words), 2))
         return pc.binary_join_element_wise(
-            self._known_letters.look_up(pc.if_else(plain, letters, ""), self._through_the_model),
-            self._known_others.look_up(others.view(pa.string()), self._through_all_steps),
+            self._cache.look_up(pc.if_else(plain, letters, ""), self._through_the_model),
+            self._cache.look_up(others.view(pa.string()), self._through_all_steps),
             b"",
         )
 
@@ -122,18 +116,3 @@ def _is_wordwise(definition: dict) -> bool:
         and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORDWISE_SPLITTERS}
         and all(re.fullmatch(r"<\S*[a-z]\S*", token["content"]) for token in definition["added_tokens"])
     )
-
-
-class _Memo:
-    """The packed ids of the strings seen so far. It starts afresh when it has grown large."""
-
-    def __init__(self) -> None:
-        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def look_up(self, strings: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        known = len(self._strings) if self._strings.nbytes < _REMEMBERED_BYTES else 0
-        coded = pa.concat_arrays([self._strings[:known], strings]).dictionary_encode()
-        self._strings, new = coded.dictionary, coded.dictionary[known:]
-        learned = [encode(new[some]) for some in text_portions(new, _BYTES_PER_CALL)]
-        self._ids = pa.concat_arrays([self._ids[:known], *learned])
-        return self._ids.take(coded.indices[known:])

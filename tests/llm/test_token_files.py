@@ -76,10 +76,13 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts():
     parts = [*"aJsΣςİßǅé漢한ᄒ ᅡ\u030c\u212b1²'.<|>_ \n\x1c\x85\xa0", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(8))) for _ in range(20_000)]
     texts += [f"A{chr(point)}. {chr(point)}" for point in (*range(0x3400), *range(0xF900, 0x11000))]
-    tokenizer, expected = TextTokenizer(path, 1), Tokenizer.from_file(path).encode_batch(texts)
+    tokenizer, library = TextTokenizer(path, 1), Tokenizer.from_file(path)
     assert tokenizer.is_wordwise
     found = [np.frombuffer(packed, tokenizer.dtype).tolist() for packed in tokenizer.encode(pa.array(texts)).tolist()]
-    assert found == [[*encoding.ids, 1] for encoding in expected]
+    assert found == [[*encoding.ids, 1] for encoding in library.encode_batch(texts)]
+    for text in ("", " ", "new", "new"):
+        packed = tokenizer.encode(pa.array([text]))[0].as_py()
+        assert np.frombuffer(packed, tokenizer.dtype).tolist() == [*library.encode(text).ids, 1]
 
 
 @pytest.mark.parametrize("name, end_id", [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70000)])
