@@ -56,17 +56,17 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         system.delete(location, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str = "zstd") -> DataFrame:
     """Compute `df` once into a table in the shared folder, which cuts its lineage and lets several readers share it.
 
     Unlike `DataFrame.checkpoint`, a Parquet table lets each reader skip columns, and gives joins its true size.
     """
-    return _store(df, _scratch_folder.get())
+    return _store(df, _scratch_folder.get(), compression)
 
 
-def _store(df: DataFrame, parent: str | None) -> DataFrame:
+def _store(df: DataFrame, parent: str | None, compression: str = "zstd") -> DataFrame:
     folder = f"{parent or shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(folder, compression="zstd")
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
