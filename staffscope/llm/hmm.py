@@ -68,7 +68,7 @@ class HiddenMarkovModel:
             ahead = posteriors[later] / going_on.dot(transitions)
             moves += going_on.T.dot(ahead)
             going_on *= ahead.dot(transitions.T)
-        emissions = [np.bincount(symbols, posterior, self.emissions.shape[1]) for posterior in posteriors.T]
+        emissions = _sum_by_symbol(posteriors, symbols, self.emissions.shape[1])
         return np.column_stack([posteriors[steps[0]].sum(axis=0), moves * self.transitions, emissions])
 
     def _forward(self, symbols: np.ndarray, steps: list[slice], dtype: type) -> Iterator[tuple[np.ndarray, ...]]:
@@ -86,6 +86,16 @@ class HiddenMarkovModel:
             yield alpha, chance
 
 
+def _sum_by_symbol(posteriors: np.ndarray, symbols: np.ndarray, symbol_count: int) -> list[np.ndarray]:
+    """Each state's summed posteriors per symbol. Two states are added at a time, as the parts of a complex number."""
+    paired, totals = posteriors.shape[1] // 2 * 2, []
+    for pair in posteriors[:, :paired].view(np.complex64).T:
+        total = np.zeros(symbol_count, complex)
+        np.add.at(total, symbols, pair.astype(complex))
+        totals += [total.real, total.imag]
+    return totals + [np.bincount(symbols, single, symbol_count) for single in posteriors.T[paired:]]
+
+
 def _by_time(bounds: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     """The places of all first symbols, then of all second ones and so on, and the slice of each such step.
 

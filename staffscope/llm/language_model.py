@@ -22,6 +22,7 @@ from staffscope.llm.batches import column_of, map_texts, text_portions, whole_te
 from staffscope.llm.hmm import HiddenMarkovModel
 from staffscope.llm.ragged import from_binary, owners, portions, ranges, reduce_rows, to_binary
 from staffscope.llm.shards import Shards, measure_text
+from staffscope.llm.short_strings import number_distinct
 from staffscope.llm.words import mix
 from staffscope.operators.array_sums import sum_over_partitions
 from staffscope.workspace import materialize, scratch
@@ -32,7 +33,8 @@ SMOOTHING = 0.1
 
 _LONGEST_FREQUENT_TOKEN = 64
 _TOKENS_PER_PORTION = 1 << 18
-_SHARD_BYTES = 8 << 20
+_PORTION_BYTES = 8 << 20
+_SHARD_BYTES = 16 << 20
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -109,10 +111,11 @@ def train_language_model(
     """
     texts = docs.select(whole_text("text").alias("text"))
     with scratch(docs.sparkSession) as keep:
-        partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint")
+        # The counts are summed per batch already, so summing them again before the shuffle would gain little.
+        partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint").repartition("token")
         vocabulary = keep(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
         lexicon = _build_lexicon(vocabulary, frequent_tokens, pools)
-        spelled = map_texts("text", partial(_spell, alphabet=lexicon.alphabet), "binary")
+        spelled = map_texts("text", partial(_spell, alphabet=lexicon.alphabet), "binary", _PORTION_BYTES)
         sequences = materialize(docs.select(spelled.alias("symbols")))
         chain = HiddenMarkovModel.starting_point(lexicon.tokens, states, seed)
         for _ in range(iterations):
@@ -139,14 +142,13 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     # With white space at its end and none at its start, a text splits into its words and one empty string.
     padded = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
     split = pc.ascii_split_whitespace(pc.ascii_lower(padded))
-    coded = split.values.dictionary_encode()
-    tokens = pc.if_else(pc.equal(coded.dictionary, ""), END, coded.dictionary)
-    return tokens, coded.indices.to_numpy(), split.offsets.to_numpy().astype(np.int64)
+    tokens, codes = number_distinct(split.values)
+    return pc.if_else(pc.equal(tokens, ""), END, tokens), codes, split.offsets.to_numpy().astype(np.int64)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokenized = (_tokenize(batch["text"][rows]) for rows in text_portions(batch["text"]))
+        tokenized = (_tokenize(batch["text"][rows]) for rows in text_portions(batch["text"], _PORTION_BYTES))
         counts = [pa.table({"token": tokens, "count": np.bincount(codes)}) for tokens, codes, _ in tokenized]
         summed = pa.concat_tables(counts).group_by("token", use_threads=False).aggregate([("count", "sum")])
         yield from summed.select(["token", "count_sum"]).rename_columns(["token", "count"]).to_batches()
