@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.errors import InputError
-from staffscope.llm.batches import text_portions
+from staffscope.llm.batches import text_portions, whole_text
 from staffscope.llm.huffman import HuffmanCode, code_lengths
 from staffscope.llm.ragged import bounds_of, from_binary, portions, to_lists
 from staffscope.llm.tokenizing import TextTokenizer
@@ -46,8 +46,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     with scratch(spark):
-        tokens = materialize(docs.select(F.expr("bigint(doc_id)"), tokenizer.packed_ids(spark, "text").alias("ids")))
-        code = HuffmanCode(code_lengths(_count_ids(tokens, tokenizer), max_bits), block_tokens)
+        tokens, counts = _tokenize_and_count(docs, tokenizer)
+        code = HuffmanCode(code_lengths(counts, max_bits), block_tokens)
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("ids")]
         in_order = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
         coded = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(
@@ -96,14 +96,28 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_STORED).parquet(f"{folder}/documents")
 
 
-def _count_ids(tokens: DataFrame, tokenizer: TextTokenizer) -> np.ndarray:
-    dtype, id_count = tokenizer.dtype, tokenizer.id_count
-
-    def tally(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for rows in text_portions(batch["ids"]):
-            yield np.bincount(from_binary(batch["ids"][rows], dtype)[0], minlength=id_count)
-
-    return np.rint(sum_over_partitions(tokens.select("ids"), tally, (id_count,))).astype(np.int64)
+def _tokenize_and_count(docs: DataFrame, tokenizer: TextTokenizer) -> tuple[DataFrame, np.ndarray]:
+    """Each document's packed `ids`, and how often every id occurs. A task writes its counts as one last row."""
+    # A Python worker keeps a broadcast value from task to task, and so the loaded model and the words it knows.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "counts": pa.binary()})
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded, counts = per_worker.value.setdefault("tokenizer", tokenizer), np.zeros(tokenizer.id_count, np.int64)
+        for batch in batches:
+            for rows in text_portions(batch["text"]):
+                ids = loaded.encode(batch["text"][rows])
+                np.add.at(counts, from_binary(ids, loaded.dtype)[0], 1)
+                yield pa.record_batch([batch["doc_id"][rows], ids, pa.nulls(len(ids), pa.binary())], schema=schema)
+        yield pa.record_batch([[None], [None], [counts.tobytes()]], schema=schema)
+
+    def unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (np.frombuffer(counts.as_py(), np.int64) for counts in batch["counts"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+    table = materialize(texts.mapInArrow(tokenize, "doc_id bigint, ids binary, counts binary"), compression="snappy")
+    totals = sum_over_partitions(table.select("counts").dropna(), unpack, (tokenizer.id_count,))
+    return table.where("ids IS NOT NULL").drop("counts"), np.rint(totals).astype(np.int64)
 
 
 def _encode_part(code: HuffmanCode, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

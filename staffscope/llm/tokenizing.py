@@ -1,4 +1,4 @@
-"""Applying a tokenizer file of the `tokenizers` library to a column of texts."""
+"""Applying a tokenizer file of the `tokenizers` library to batches of texts."""
 
 from __future__ import annotations
 
@@ -11,10 +11,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from staffscope.llm.batches import map_texts
 from staffscope.llm.ragged import from_binary, to_binary
 from staffscope.llm.short_strings import StringCache
 
@@ -51,18 +49,8 @@ class TextTokenizer:
         self.dtype = np.min_scalar_type(self.id_count - 1)
         self.is_wordwise = _is_wordwise(json.loads(self._definition))
 
-    def packed_ids(self, spark: SparkSession, text: Column | str) -> Column:
-        """Each text's ids, packed as `dtype` into a binary value."""
-        # A Python worker keeps a broadcast value from task to task, and so the loaded model and the words it knows.
-        per_worker = spark.sparkContext.broadcast({})
-
-        def encode(texts: pa.Array) -> pa.Array:
-            return per_worker.value.setdefault("tokenizer", self).encode(texts)
-
-        return map_texts(text, encode, "binary")
-
     def encode(self, texts: pa.Array) -> pa.Array:
-        """`packed_ids` of a batch."""
+        """Each text's ids, packed as `dtype` into a binary value."""
         packed = self._word_by_word(texts) if self.is_wordwise else self._through_all_steps(texts)
         return pc.binary_join_element_wise(packed, self.dtype.type(self._end_id).tobytes(), b"")
 
