@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from staffscope.llm.batches import column_of, map_texts, text_portions, whole_text
 from staffscope.llm.hmm import HiddenMarkovModel
 from staffscope.llm.ragged import from_binary, owners, portions, ranges, reduce_rows, to_binary
-from staffscope.llm.shards import Shards, measure_text
+from staffscope.llm.shards import Shards, text_size
 from staffscope.llm.short_strings import number_distinct
 from staffscope.llm.words import mix
 from staffscope.operators.array_sums import sum_over_partitions
@@ -131,7 +131,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     smoothed token frequencies alone) and `score`, the model's exact log10 probability of the whole text.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-    shards = Shards.deal(texts, F.xxhash64("doc_id", "text"), measure_text(docs), _SHARD_BYTES)
+    shards = Shards.deal_with_copies(texts, F.xxhash64("doc_id", "text"), text_size(), _SHARD_BYTES)
     asked = shards.visit(_distinct_tokens, "shard bigint, place int, token string")
     counts = asked.join(model.vocabulary.hint("shuffle_hash"), "token").drop("token")
     return shards.visit_with(counts, partial(_score_shard, lexicon=model.lexicon, chain=model.chain), _SCORES)

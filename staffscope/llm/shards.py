@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from staffscope.llm.batches import column_of
 from staffscope.llm.ragged import bounds_of, from_binary, look_up, owners, reduce_rows, runs, to_binary
+from staffscope.operators.joins import join_lookup
+from staffscope.workspace import materialize
 
 SHARD_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 32
@@ -27,14 +29,20 @@ _PACKED_COUNTS = "shard bigint, bucket bigint, prints binary, counts binary"
 CorpusCounts = Callable[[np.ndarray], np.ndarray]
 
 
-def text_size() -> Column:
-    """The bytes that a row's `text` takes in a shard."""
-    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
+def text_size(text: str = "text") -> Column:
+    """The bytes that a row's text takes in a shard."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
 
 
-def measure_text(docs: DataFrame) -> int:
-    """The bytes that all texts take in shards."""
-    return docs.agg(F.sum(text_size())).first()[0] or 0
+def measure(rows: DataFrame, key: Column, size: Column) -> tuple[int, int]:
+    """The total `size` of the rows, and the most that the repeats of any one `key` add to it."""
+    per_key = rows.groupBy(key).agg(F.sum(size).alias("total"), _size_of_repeats(size))
+    total, repeats = per_key.agg(F.sum("total"), F.max("repeats")).first()
+    return total or 0, repeats or 0
+
+
+def _size_of_repeats(size: Column) -> Column:
+    return (F.sum(size) - F.max(size)).alias("repeats")
 
 
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
@@ -53,8 +61,27 @@ class Shards:
     def deal(cls, rows: DataFrame, key: Column, total_bytes: int, shard_bytes: int = SHARD_BYTES) -> Shards:
         """Deal rows by a 64-bit hash. Each shard takes one range of it, so shard numbers order as the hashes do."""
         count = group_count(rows.sparkSession, total_bytes, shard_bytes)
-        shard = F.shiftright((F.shiftright(key, 32) + (1 << 31)) * count, 32)
-        return cls(rows.withColumn("shard", shard).repartition("shard"), count)
+        return cls(rows.withColumn("shard", _hash_range(key, count)).repartition("shard"), count)
+
+    @classmethod
+    def deal_with_copies(cls, rows: DataFrame, key: Column, size: Column, shard_bytes: int = SHARD_BYTES) -> Shards:
+        """Deal rows of which any number may be identical, and so share their hash.
+
+        Where the copies of a row would overfill its shard, one stays there and the others are spread over further
+        shards, numbered after all the regular ones. Only their position tells copies apart, so they are numbered in a
+        written table, from which a retried task deals them as before.
+        """
+        total, repeats = measure(rows, key, size)
+        if repeats <= shard_bytes:
+            return cls.deal(rows, key, total, shard_bytes)
+        count = group_count(rows.sparkSession, total, shard_bytes)
+        numbered = materialize(rows.withColumns({"_key": key, "_serial": F.monotonically_increasing_id()}))
+        per_key = numbered.groupBy("_key").agg(F.min("_serial").alias("_first"), _size_of_repeats(size))
+        crowded = materialize(per_key.where(F.col("repeats") > shard_bytes).drop("repeats"))
+        further = count + F.pmod(F.xxhash64("_serial"), F.lit(count))
+        shard = F.when(F.col("_serial") > F.col("_first"), further).otherwise(_hash_range(F.col("_key"), count))
+        dealt = join_lookup(numbered, crowded, ["_key"], "left").withColumn("shard", shard)
+        return cls(dealt.drop("_key", "_serial", "_first").repartition("shard"), 2 * count)
 
     def visit(self, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply a kernel to each shard."""
@@ -92,6 +119,10 @@ class Shards:
         return self.visit_with(repeated, use, schema)
 
 
+def _hash_range(key: Column, count: int) -> Column:
+    return F.shiftright((F.shiftright(key, 32) + (1 << 31)) * count, 32)
+
+
 def _pack(shard: int, fingerprints: np.ndarray) -> pa.Table:
     prints, occurrences = runs(np.sort(fingerprints))
     buckets, bounds = runs(prints >> 32)

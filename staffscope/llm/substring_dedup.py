@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from staffscope.functions.names import column
 from staffscope.llm.batches import column_of
 from staffscope.llm.ragged import from_binary, ranges
-from staffscope.llm.shards import CorpusCounts, Shards, measure_text
+from staffscope.llm.shards import CorpusCounts, Shards, text_size
 from staffscope.llm.words import WHITE_SPACE, RunHasher, hash_strings, mix, split_words
 
 _UNITS = "digest bigint, repeated boolean, rank bigint, shard bigint, start int, end int"
@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, sizes: UnitSizes = UnitSizes(), rank_by: str
         F.xxhash64(column(rank_by), "text").alias("tie"),
         F.struct("*").withField("text", F.make_valid_utf8("text")).alias("doc"),
     )
-    shards = Shards.deal(ranked, F.col("tie"), measure_text(docs))
+    shards = Shards.deal_with_copies(ranked, F.col("tie"), text_size("doc.text"))
     units = shards.visit_with_counts(lambda shard: _Shard(shard, sizes).anchors(), partial(_units, sizes=sizes), _UNITS)
     earliest_first = Window.partitionBy("digest", "repeated").orderBy(F.asc_nulls_last("rank"), "shard")
     later = units.withColumn("place", F.row_number().over(earliest_first)).where("repeated OR place > 1")

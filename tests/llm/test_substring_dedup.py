@@ -89,6 +89,13 @@ def test_rank_decides_and_null_and_repeated_ids_are_rows_like_any(spark):
     assert cleaned(docs.selectExpr("*", "-doc_id AS priority"), rank_by="priority")[7] == a
 
 
+def test_of_more_identical_rows_than_fit_a_shard_one_keeps_its_text(spark):
+    early, copied = prose(1, 60), prose(2, 1000)
+    docs = spark.createDataFrame([(1, early), *[(2, f"{copied} {early}")] * 600, (3, f"{copied} end")], DOCUMENTS)
+    result = remove_repeats(docs).groupBy("doc.doc_id", "text").count()
+    assert_same_rows(result, [(1, early, 1), (2, copied, 1), (2, "", 599), (3, "end", 1)])
+
+
 def test_the_texts_are_shuffled_once(spark):
     result = remove_repeats(documents(spark, [prose(1, 60)] * 20))
     assert sum(row.text != "" for row in result.collect()) == 1
