@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from staffscope.functions.names import column
 from staffscope.llm.batches import column_of
 from staffscope.llm.ragged import from_lists, look_up, owners, runs
-from staffscope.llm.shards import group_count
+from staffscope.llm.shards import group_count, measure
 from staffscope.operators.ranking import top_per_group
 
 _SCORES_PER_TILE = 1 << 17
@@ -51,11 +51,15 @@ def top_k_search(
         raise ValueError(f"k must be at least 1, not {k}.")
     columns = ["bigint(id) id", "cast(terms AS array<bigint>) terms", "cast(weights AS array<bigint>) weights"]
     queries, candidates = queries.selectExpr(*columns).distinct(), candidates.selectExpr(*columns)
-    query_blocks = max(-(-_weight_count(queries) // block_weights), 1)
-    candidate_blocks = group_count(candidates.sparkSession, _weight_count(candidates), block_weights)
+    row_hash, row_size = F.xxhash64("id", "terms", "weights"), F.size("weights") + 1
+    query_blocks = max(-(-(queries.agg(F.sum(row_size)).first()[0] or 0) // block_weights), 1)
+    candidate_weights, repeated_weights = measure(candidates, row_hash, row_size)
+    candidate_blocks = group_count(candidates.sparkSession, candidate_weights, block_weights)
+    if repeated_weights > block_weights:
+        candidates = _copies_that_can_rank(candidates, k)
 
     def in_cells(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        placed = side.withColumn(own, F.pmod(F.hash("id", "weights"), F.lit(own_count)))
+        placed = side.withColumn(own, F.pmod(row_hash, F.lit(own_count)).cast("int"))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return copied.groupBy("query_block", "candidate_block")
 
@@ -68,8 +72,10 @@ def top_k_search(
     return merged.select("query_id", "rank", "id", "score")
 
 
-def _weight_count(vectors: DataFrame) -> int:
-    return vectors.agg(F.sum(F.size("weights") + 1)).first()[0] or 0
+def _copies_that_can_rank(candidates: DataFrame, k: int) -> DataFrame:
+    """Identical rows share a block however many they are, yet no ranking has room for more than `k` of them."""
+    counted = candidates.groupBy(*candidates.columns).count()
+    return counted.selectExpr("*", f"explode(sequence(1, least(count, {k}))) AS copy").drop("count", "copy")
 
 
 class _Postings:

@@ -46,6 +46,13 @@ def test_dense_vectors_with_many_ties_and_sparse_ones_with_large_weights(
     assert_same_rows(found, by_sorting(asked, rows, 7, exclude_self))
 
 
+def test_more_copies_of_a_candidate_than_fit_a_block_still_fill_the_ranking(spark):
+    rows = [(number, [0, 1], [number, 5 - number]) for number in range(9)] + [(7, [0, 1], [7, -2])] * 200
+    rows += rows[:1]
+    found = top_k_search(spark.createDataFrame(rows[:9], SPARSE), spark.createDataFrame(rows, SPARSE), 4, True, 50)
+    assert_same_rows(found, by_sorting(rows[:9], rows, 4, True))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, tmp_path):
     usable = [(0, [0.5, -0.001]), (1, [-1.0, 0.999]), (2, []), (3, [0.0, 0.0, 9.0])]
     unusable = [(50, None), (4, [None, 1.0]), (100, [float("nan"), 1.0]), (5, [float("-inf"), 1.0]), (None, [1.0, 1.0])]
