@@ -49,7 +49,8 @@ def write_token_files(
         tokens, counts = _tokenize_and_count(docs, tokenizer)
         code = HuffmanCode(code_lengths(counts, max_bits), block_tokens)
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("ids")]
-        in_order = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
+        # The task that a row came from lets a long run of identical rows be cut into several parts.
+        in_order = tokens.repartitionByRange(*order, "task").sortWithinPartitions(*order).drop("task")
         coded = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(
             partial(_encode_part, code, tokenizer.dtype), _STORED
         )
@@ -97,7 +98,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokenize_and_count(docs: DataFrame, tokenizer: TextTokenizer) -> tuple[DataFrame, np.ndarray]:
-    """Each document's packed `ids`, and how often every id occurs. A task writes its counts as one last row."""
+    """Each document's packed `ids` and `task`, and how often every id occurs. A task's counts are its last row."""
     # A Python worker keeps a broadcast value from task to task, and so the loaded model and the words it knows.
     per_worker = docs.sparkSession.sparkContext.broadcast({})
     schema = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "counts": pa.binary()})
@@ -115,7 +116,8 @@ def _tokenize_and_count(docs: DataFrame, tokenizer: TextTokenizer) -> tuple[Data
         return (np.frombuffer(counts.as_py(), np.int64) for counts in batch["counts"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-    table = materialize(texts.mapInArrow(tokenize, "doc_id bigint, ids binary, counts binary"), compression="snappy")
+    tokenized = texts.mapInArrow(tokenize, "doc_id bigint, ids binary, counts binary")
+    table = materialize(tokenized.withColumn("task", F.spark_partition_id()), compression="snappy")
     totals = sum_over_partitions(table.select("counts").dropna(), unpack, (tokenizer.id_count,))
     return table.where("ids IS NOT NULL").drop("counts"), np.rint(totals).astype(np.int64)
 
