@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import unicodedata
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from staffscope.llm.ragged import (
     to_structs,
 )
 from staffscope.llm.words import GOLDEN
-from staffscope.workspace import materialize
+from staffscope.operators.joins import join_lookup
+from staffscope.workspace import materialize, scratch
 
 _LEAKS = "array<struct<item_id: bigint, item_start: bigint, item_end: bigint, text_end: bigint, edits: int>>"
 _SPACE = ord(" ")
@@ -68,8 +70,8 @@ def find_leaks(
     and the first `text_end` of such a match, all in characters of the original texts. `benchmark` has an integer
     `item_id` and a `text`; its repeated rows count once. Null and empty texts on either side match nothing.
 
-    The documents aren't shuffled. An index of about `index_chars` benchmark characters at most goes to the tasks; a
-    larger benchmark takes one pass over the documents for each such block.
+    An index of about `index_chars` benchmark characters at most goes to the tasks, and the documents stay in place. A
+    larger benchmark takes one pass over them for each such block; only the leaks are written, and joined back once.
     """
     searched = _with_leaks(docs, benchmark, rule, index_chars)
     return searched.select(F.col("doc").withField("leaks", F.col("leaks")).alias("doc")).select("doc.*")
@@ -85,16 +87,24 @@ def drop_contaminated(
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_chars: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text")).distinct()
     blocks = -(-(items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // index_chars)
-    searched = docs.select(F.struct("*").alias("doc"), F.array().cast(_LEAKS).alias("leaks"))
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        searched = materialize(searched) if block else searched
-        searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", _leaks(own.toArrow(), rule))))
-    return searched
-
-
-def _leaks(items: pa.Table, rule: LeakRule) -> Column:
-    return map_texts("doc.text", _PassageIndex(items, rule).search, _LEAKS)
+    rows = docs.select(F.struct("*").alias("doc"))
+    if blocks <= 1:
+        return rows.withColumn("leaks", _leaks(items, rule) if blocks else F.array().cast(_LEAKS))
+
+    keyed = rows.withColumn("digest", F.unhex(F.sha2(whole_text("doc.text"), 256)))
+    with scratch(docs.sparkSession) as keep:
+        items, found = materialize(items), []
+        for block in range(blocks):
+            own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+            found.append(materialize(keyed.select("digest", F.explode(_leaks(own, rule)).alias("leak"))))
+        by_text = reduce(DataFrame.union, found).groupBy("digest")
+        leaks = keep(by_text.agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    joined = join_lookup(keyed, leaks, ["digest"], "left")
+    return joined.select("doc", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
+
+
+def _leaks(items: DataFrame, rule: LeakRule) -> Column:
+    return F.sort_array(F.array_distinct(map_texts("doc.text", _PassageIndex(items.toArrow(), rule).search, _LEAKS)))
 
 
 class _Normalised:

@@ -9,7 +9,7 @@ import pytest
 from staffscope.llm import queries
 from staffscope.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, intermediates_left
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -94,6 +94,17 @@ def test_odd_rows_on_both_sides(spark):
     assert leaks_of(documents(spark, []), items).collect() == leaks_of(documents(spark, [None]), items).collect() == []
 
 
+def test_a_benchmark_in_blocks_gives_the_same_rows_and_leaves_only_the_leaks_behind(spark):
+    a, b = prose(1, 12), prose(2, 12)
+    rows = [*enumerate(ODD_TEXTS), (None, a), (3, f"{b} and {a}"), (3, f"{b} and {a}")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS).coalesce(2))
+    items = spark.createDataFrame([(None, a), (None, a.capitalize()), (1, b), (2, None)], BENCHMARK)
+    with intermediates_left(spark) as left:
+        in_blocks = find_leaks(docs, items, index_chars=90).collect()
+    assert sorted(map(repr, in_blocks)) == sorted(map(repr, find_leaks(docs, items).collect()))
+    assert sum(len(row.leaks) for row in in_blocks) == 5 and len(left) == 1
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, data_dir):
     docs, items = (queries.read_corpus_table(spark, data_dir, name).collect() for name in ("documents", "benchmark"))
     quoted = re.compile("|".join(re.escape(item.text) for item in items))
