@@ -25,6 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 
 # Host, path and query of a URL, from its first "://".
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_TOKEN_LISTS = "array<array<string>>"
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def judge_urls(
     described = [{**vars(rule), "tokens": " & ".join(rule.tokens)} for rule in mined]
     by_number = _constant(described, "array<struct<verdict: string, tokens: string, confidence: double>>")
     ruled = apply_listed_rules(pages, listed).withColumn("mined_rule", F.when(F.isnull("rule"), url_tokens("url")))
-    first = F.array_min(_fitting_rules(F.col("mined_rule"), mined))
+    first = F.array_min(_fitting_rules(F.col("mined_rule"), mined)["number"])
     return ruled.withColumn("mined_rule", F.get(by_number, first)).withColumns(
         {
             "verdict": F.coalesce("verdict", "mined_rule.verdict", F.lit(default)),
@@ -115,25 +116,39 @@ def mine_rules(
     """Mine rules of up to `rule_tokens` tokens from all rows of `url` and `verdict`, the most trustworthy first.
 
     A rule needs `min_support` of the labelled rows, and `min_count` at least. Rows with another verdict than allow or
-    block are ignored, and repeated rows each count. FP-growth lists every subset of a frequent basket, so each URL
-    proposes combinations from its `basket_tokens` most telling tokens; that and `min_support` bound the number of rules
-    at any size. Support and confidence are then counted over all tokens of all rows.
+    block are ignored, and repeated rows each count. Since the support is a share, the number of rules doesn't grow
+    with the number of rows.
+
+    FP-growth lists every subset of a frequent basket, so URLs with over `basket_tokens` frequent tokens propose their
+    rules a token at a time instead. No rule depends on that choice: one that is too rare among the short URLs must
+    have the rest of its support among the long ones, and all proposals are counted over all rows.
     """
     usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(url_tokens("url").alias("tokens"), "verdict")
     with scratch(labelled.sparkSession):
-        baskets, found = materialize_with_totals(usable, rows=F.count("*"), blocked=_blocked())
-        least = max(math.ceil(min_support * found["rows"]), min_count)
+        urls, found = materialize_with_totals(usable, rows=F.count("*"))
+        least = max(math.ceil(min_support * found["rows"]), min_count, 1)
         if least > found["rows"]:
             return []
-        telling = _constant(_telling_tokens(baskets, least, found["blocked"] / found["rows"]), "array<string>")
-        items = F.array_append(F.slice(F.array_intersect(telling, "tokens"), 1, basket_tokens), F.col("verdict"))
-        model = FPGrowth(minSupport=(least - 0.5) / found["rows"]).fit(baskets.select(items.alias("items")))
-        proposals = model.setMinConfidence(min_confidence).associationRules.where(
+        frequent = F.array_intersect(_constant(_frequent_tokens(urls, least), "array<string>"), "tokens")
+        is_long = F.size("tokens") > basket_tokens
+        baskets, sizes = materialize_with_totals(urls.withColumn("tokens", frequent), long=F.count_if(is_long))
+
+        least_short = max(least - sizes["long"], (least + 1) // 2)
+        # A rule less confident than this among the short URLs falls short even if all long ones agree with it.
+        hopeful = min_confidence / (1 + 1e-9 + sizes["long"] * (1 - min_confidence) / least_short)
+        miner = FPGrowth(minSupport=(least_short - 0.5) / found["rows"], minConfidence=hopeful)
+        items = F.when(is_long, F.array()).otherwise(F.array_append("tokens", F.col("verdict")))
+        proposals = miner.fit(baskets.select(items.alias("items"))).associationRules.where(
             F.col("consequent")[0].isin(ALLOW, BLOCK) & (F.size("antecedent") <= rule_tokens)
         )
         proposed = [MinedRule(row.consequent[0], tuple(sorted(row.antecedent))) for row in proposals.collect()]
-        rules = [rule for rule in _counted(baskets, proposed) if rule.confidence >= min_confidence]
-    return sorted(_without_redundant(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+        counted = set(_counted(baskets, proposed))
+        if (least_long := least - least_short + 1) <= sizes["long"]:
+            counted.update(_grown_rules(baskets, is_long, least_long, rule_tokens))
+    rules = [rule for rule in counted if rule.support >= least and rule.confidence >= min_confidence]
+    return sorted(
+        _without_redundant(rules), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens, rule.verdict)
+    )
 
 
 def _url_part(url: Column | str, group: int) -> Column:
@@ -148,16 +163,35 @@ def _blocked() -> Column:
     return F.count_if(F.col("verdict") == BLOCK)
 
 
-def _telling_tokens(baskets: DataFrame, least: int, blocked_share: float) -> list[str]:
-    """The frequent tokens, first those whose share of blocked URLs differs most surely from the overall one."""
-    tokens = baskets.select(F.explode("tokens").alias("token"), "verdict").groupBy("token")
-    frequent = tokens.agg(F.count("*").alias("urls"), _blocked().alias("blocked")).where(F.col("urls") >= least)
-    surprise = {token: abs(blocked - urls * blocked_share) / urls**0.5 for token, urls, blocked in frequent.collect()}
-    return sorted(surprise, key=lambda token: (-surprise[token], token))
+def _frequent_tokens(urls: DataFrame, least: int) -> list[str]:
+    counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    return sorted(row.token for row in counts.where(F.col("count") >= least).collect())
+
+
+def _grown_rules(baskets: DataFrame, proposing: Column, least: int, rule_tokens: int) -> Iterable[MinedRule]:
+    """The rules that `least` of the proposing baskets support, grown from stems one later token at a time.
+
+    A rule is no stem if it is always right, or fits the same URLs as its own stem: all that follows is redundant.
+    """
+    known, fitting_stems = {}, _constant([[]], _TOKEN_LISTS)
+    for _ in range(rule_tokens):
+        stemmed = baskets.where(proposing).withColumn("stem", F.explode(fitting_stems))
+        grown = stemmed.withColumn("token", F.explode("tokens")).where("token > coalesce(array_max(stem), '')")
+        common = grown.groupBy("verdict", "stem", "token").count().where(F.col("count") >= least)
+        stems = {}
+        for rule in _counted(baskets, [MinedRule(row.verdict, (*row.stem, row.token)) for row in common.collect()]):
+            known[rule.verdict, rule.tokens] = rule
+            as_its_stem = replace(rule, tokens=rule.tokens[:-1])
+            if rule.confidence < 1 and known.get((rule.verdict, as_its_stem.tokens)) != as_its_stem:
+                stems[rule.tokens] = rule
+        if not stems:
+            break
+        fitting_stems = _fitting_rules(F.col("tokens"), list(stems.values()))["tokens"]
+    return known.values()
 
 
 def _fitting_rules(tokens: Column, rules: Sequence[MinedRule]) -> Column:
-    """The numbers of the rules whose tokens are all there.
+    """The `number` and `tokens` of the rules whose tokens are all there.
 
     An inverted index lists each rule under the one of its tokens that the fewest rules have, so a URL is only
     compared with the rules under its own tokens.
@@ -167,11 +201,11 @@ def _fitting_rules(tokens: Column, rules: Sequence[MinedRule]) -> Column:
         postings[min(rule.tokens, key=uses.__getitem__)].append({"number": number, "tokens": rule.tokens})
     index = _constant(postings, "map<string, array<struct<number: int, tokens: array<string>>>>")
     listed = F.flatten(F.array_compact(F.transform(tokens, lambda token: F.try_element_at(index, token))))
-    return F.filter(listed, lambda rule: F.size(F.array_except(rule["tokens"], tokens)) == 0)["number"]
+    return F.filter(listed, lambda rule: F.size(F.array_except(rule["tokens"], tokens)) == 0)
 
 
 def _counted(baskets: DataFrame, rules: Sequence[MinedRule]) -> Iterable[MinedRule]:
-    fitting = baskets.select(F.explode(_fitting_rules(F.col("tokens"), rules)).alias("number"), "verdict")
+    fitting = baskets.select(F.explode(_fitting_rules(F.col("tokens"), rules)["number"]).alias("number"), "verdict")
     for number, urls, blocked in fitting.groupBy("number").agg(F.count("*"), _blocked()).collect():
         support = blocked if rules[number].verdict == BLOCK else urls - blocked
         yield replace(rules[number], support=support, confidence=support / urls)

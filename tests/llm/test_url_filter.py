@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from staffscope.llm import queries, queries_sql
 from staffscope.llm.url_filter import ALLOW, BLOCK, ListedRule, MinedRule, judge_urls, mine_rules, url_tokens
 from tests.llm.corpus import assert_matches_corpus_sql, with_clashing_columns, write_tables
@@ -41,28 +43,38 @@ def labelled_urls(seed, count):
         yield url, BLOCK if blocked else ALLOW
 
 
-def test_tokens(spark):
-    tokens = spark.createDataFrame([(0, "https://M.Win-24.test/Été/12/34.html?ref=m#top")], PAGES).select(
-        url_tokens("url")
-    )
-    assert " ".join(tokens.first()[0]) == "host:m host:win host:0 host:test path:été path:0 path:html query:ref query:m"
+def all_rules(rows, least, min_confidence, rule_tokens):
+    """The rules of URLs whose host has two words, from counting every combination of tokens."""
 
+    def subsets(tokens, largest):
+        return (found for size in range(1, largest + 1) for found in combinations(tokens, size))
 
-def test_mined_rules_equal_brute_force_and_predict_held_out_urls(spark):
-    rows, seen, agreeing = list(labelled_urls(0, 800)), Counter(), Counter()
+    seen, agreeing = Counter(), Counter()
     for url, verdict in rows:
-        tokens = sorted(map(":".join, zip(["host", "host", "path", "path"], re.findall(r"\w+", url)[1:])))
-        for combination in (found for size in (1, 2) for found in combinations(tokens, size)):
+        words = re.findall(r"\w+", url)[1:]
+        tokens = sorted(("host:" if place < 2 else "path:") + word for place, word in enumerate(words))
+        for combination in subsets(tokens, rule_tokens):
             seen[combination] += 1
             agreeing[verdict, combination] += 1
-    confidence = {key: count / seen[key[1]] for key, count in agreeing.items() if count >= max(16, 0.9 * seen[key[1]])}
-    expected = {
+    confidence = {key: count / seen[key[1]] for key, count in agreeing.items() if count >= least}
+    return {
         MinedRule(verdict, tokens, agreeing[verdict, tokens], own)
         for (verdict, tokens), own in confidence.items()
-        if len(tokens) == 1 or all(confidence.get((verdict, (token,)), 0) < own for token in tokens)
+        if own >= min_confidence and all(confidence[verdict, some] < own for some in subsets(tokens, len(tokens) - 1))
     }
+
+
+def test_tokens(spark):
+    tokens = spark.createDataFrame([(0, "https://M.Win-24.test/Été/12/34.html?ref=m#top")], PAGES).select(
+        url_tokens("url")
+    )
+    assert " ".join(tokens.first()[0]) == "host:m host:win host:0 host:test path:été path:0 path:html query:ref query:m"
+
+
+def test_mined_rules_equal_brute_force_and_predict_held_out_urls(spark):
+    rows = list(labelled_urls(0, 800))
     mined = mine_rules(spark.createDataFrame(rows, LABELLED), min_support=0.02, min_confidence=0.9, rule_tokens=2)
-    assert set(mined) == expected and ("host:free", "path:pills") in [rule.tokens for rule in mined]
+    assert set(mined) == all_rules(rows, 16, 0.9, 2) and ("host:free", "path:pills") in [rule.tokens for rule in mined]
 
     held_out = spark.createDataFrame(labelled_urls(1, 500), "url string, truth string")
     judged = judge_urls(held_out, [], mined).withColumn("tokens", url_tokens("url")).collect()
@@ -72,6 +84,18 @@ def test_mined_rules_equal_brute_force_and_predict_held_out_urls(spark):
         assert row.mined_rule == next(iter(fitting), None)
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 8, 13])
+def test_long_urls_lose_no_rule(spark, basket_tokens):
+    draw, rows = random.Random(0), []
+    for length in [*draw.choices(range(1, 10), k=400), 14, 14]:
+        words = draw.sample("abcdefghijklmn", length)
+        blocked = {"l", "m", "n"} <= set(words) or {"a", "b"} <= set(words) or draw.random() < 0.05
+        rows.append((f"http://{draw.choice(['one', 'two'])}.test/{'/'.join(words)}", BLOCK if blocked else ALLOW))
+    mined = mine_rules(spark.createDataFrame(rows, LABELLED), 0.0, 0.85, min_count=9, basket_tokens=basket_tokens)
+    assert set(mined) == all_rules(rows, 9, 0.85, 3)
+    assert ("path:l", "path:m", "path:n") in [rule.tokens for rule in mined]
+
+
 def test_a_listed_rule_beats_a_mined_one_which_beats_the_default(spark):
     pages = spark.createDataFrame(enumerate(["x://a.test/win", "x://b.test/win", "x://b.test/", None]), PAGES)
     judged = judge_urls(with_clashing_columns(pages), [ListedRule(ALLOW, "a.test")], [MinedRule(BLOCK, ("path:win",))])
@@ -79,11 +103,13 @@ def test_a_listed_rule_beats_a_mined_one_which_beats_the_default(spark):
 
 
 def test_a_common_url_with_very_many_tokens_does_not_explode(spark):
-    long = "http://spam.test/" + "/".join(map("".join, combinations("abcdefghijklmnop", 2)))
+    words = list(map("".join, combinations("abcdefghijklmnop", 2)))
+    long = "http://spam.test/" + "/".join(words)
     rows = [(long, BLOCK)] * 50 + [("http://fine.invalid/", ALLOW)] * 100 + [(None, ALLOW), (long, None), (long, "?")]
     mined = mine_rules(spark.createDataFrame(rows, LABELLED))
     assert judge_urls(spark.createDataFrame([(0, long)], PAGES), [], mined).first().verdict == BLOCK
-    assert len(mined) < 20
+    tokens = ["host:fine", "host:invalid", "host:spam", "host:test", *(f"path:{word}" for word in words)]
+    assert [rule.tokens for rule in mined] == [(token,) for token in tokens]
 
 
 def test_the_query_matches_sql_where_a_rule_is_listed(spark, data_dir, tmp_path):
