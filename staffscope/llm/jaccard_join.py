@@ -67,9 +67,26 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     with scratch(docs.sparkSession) as keep:
         _, sets = _ordered_sets(docs, similarity)
-        entries = _entries(sets.withColumn("group", F.col("text_id")))
-        links = _verified(_pairs_across_groups(entries, similarity), sets, similarity)
-        return keep(links.select("left_id", "right_id", "jaccard"))
+        return keep(_all_links(sets, similarity).select("left_id", "right_id", "jaccard"))
+
+
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row per document: `doc_id`, the `representative_id` of its text in `similar_pairs`, and `n_links`.
+
+    That is the number of other documents it links with. Exact copies are counted without being paired, but different
+    texts take the work of `similar_pairs`. A null text is a copy of the empty one, and neither has links.
+    """
+    with scratch(docs.sparkSession) as keep:
+        members, sets = _ordered_sets(docs, similarity)
+        copies = members.groupBy("digest").agg(F.count("*").alias("copies"))
+        texts = materialize(sets.select("digest", "text_id", "first_id", "size").join(copies, "digest"))
+        ends = _all_links(sets, similarity).selectExpr("stack(2, left, right, right, left) AS (text_id, partner)")
+        weighted = ends.join(texts.selectExpr("text_id AS partner", "copies"), "partner")
+        partners = weighted.groupBy("text_id").agg(F.sum("copies").alias("partners"))
+        linked = texts.join(partners, "text_id", "left").selectExpr(
+            "digest", "first_id AS representative_id", "if(size > 0, copies - 1, 0) + coalesce(partners, 0) AS n_links"
+        )
+        return keep(join_lookup(members, linked, ["digest"]).drop("digest"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -107,6 +124,11 @@ def _row_key(doc_id: Column, digest: Column) -> Column:
     return F.concat_ws(" ", F.hex(digest), doc_id)
 
 
+def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    entries = _entries(sets.withColumn("group", F.col("text_id")))
+    return _verified(_pairs_across_groups(entries, similarity), sets, similarity)
+
+
 def _grouped_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members, sets = _ordered_sets(docs, similarity)
     texts = _group_texts(sets, similarity).selectExpr("digest", "size AS n_shingles", "group")

@@ -8,7 +8,13 @@ import pytest
 
 from staffscope.llm import jaccard_join, queries, queries_sql
 from staffscope.llm.components import connected_components
-from staffscope.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from staffscope.llm.jaccard_join import (
+    Similarity,
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from staffscope.session import settings
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -79,6 +85,14 @@ def test_groups_and_pairs_equal_brute_force(spark, similarity):
     assert_same_rows(found, [(*pair, index) for pair, index in links.items() if first.issuperset(pair)])
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts = families(3)
+    texts += texts[20:60]
+    links, plain = all_links(texts, Similarity()), [text or "" for text in texts]
+    expected = [(number, plain.index(text), sum(number in pair for pair in links)) for number, text in enumerate(plain)]
+    assert_same_rows(count_links(with_clashing_columns(documents(spark, texts))), expected)
+
+
 def test_exactly_the_threshold_links_and_a_very_long_text_is_compared_whole(spark):
     words, long = prose(1, 14).split(), prose(2, 200_000)
     texts = [" ".join(words), " ".join(words[:12]), " ".join(words[3:]), long, long + " end", long + prose(3, 60_000)]
