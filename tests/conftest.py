@@ -5,13 +5,8 @@ import pytest
 from staffscope.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
-# On top of the shipped settings. Planning takes longer than running on tables this small, so these do less of it.
-MANY_TINY_JOBS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.driver.memory": "3g",
-}
+# On top of the shipped settings.
+ONE_MACHINE = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
 
 
 def sample_tables(name):
@@ -22,7 +17,7 @@ def sample_tables(name):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", MANY_TINY_JOBS)
+    session = build_session("local[*]", ONE_MACHINE)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
