@@ -2,11 +2,13 @@
 
 Units are normalised and hashed, their digests are grouped over the whole corpus, the earliest occurrence of each
 stays, and the others are cut out. There are two kinds of unit: a line, and, because a copied passage needn't begin or
-end with a line, every run of a fixed number of words.
+end with a line, every run of a fixed number of words. A short line may recur by chance, so its later occurrences go
+only if the corpus holds enough of them to mark it as boilerplate.
 
 Nearly all such runs are unique, and shuffling them would dwarf the corpus. A run can repeat only if its anchor does,
 the half-length run inside it with the smallest hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Neighbouring
-runs share their anchor, so the few anchors are counted first and only runs with a repeated one become units.
+runs share their anchor, so the few anchors are counted first and only runs with a repeated one become units. Lines
+are counted with them. Those counts can be too high but never too low, so they only choose what is grouped exactly.
 """
 
 from __future__ import annotations
@@ -24,11 +26,14 @@ from pyspark.sql.types import StructType
 
 from staffscope.functions.names import column
 from staffscope.llm.batches import column_of
-from staffscope.llm.ragged import from_binary, ranges
+from staffscope.llm.ragged import bounds_of, from_binary, ranges, runs, to_lists, to_structs
 from staffscope.llm.shards import CorpusCounts, Shards, text_size
 from staffscope.llm.words import WHITE_SPACE, RunHasher, hash_strings, mix, split_words
 
-_UNITS = "digest bigint, repeated boolean, rank bigint, shard bigint, start int, end int"
+_UNITS = (
+    "digest bigint, repeated boolean, rank bigint, shard bigint, copies bigint, needed bigint, "
+    "spans array<struct<start: int, end: int>>"
+)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -36,16 +41,19 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 class UnitSizes:
     """Lines of `line_words` words or more, and runs of `passage_words` words, count as copied when they recur.
 
-    Shorter lines, such as headings, greetings and licence notices, recur by convention; set `line_words` to 1 to
-    remove those too.
+    A shorter line counts once it occurs `boilerplate_copies` times in the corpus, in one document or in many. Set
+    `line_words` to 1 to remove every line that recurs at all.
     """
 
     line_words: int = 20
     passage_words: int = 50
+    boilerplate_copies: int = 10
 
     def __post_init__(self) -> None:
         if self.line_words < 1 or self.passage_words < 2:
             raise ValueError("A line needs at least one word, and a passage two.")
+        if self.boilerplate_copies < 2:
+            raise ValueError("Boilerplate needs at least two copies.")
 
 
 def remove_repeats(docs: DataFrame, sizes: UnitSizes = UnitSizes(), rank_by: str = "doc_id") -> DataFrame:
@@ -66,11 +74,19 @@ def remove_repeats(docs: DataFrame, sizes: UnitSizes = UnitSizes(), rank_by: str
         F.struct("*").withField("text", F.make_valid_utf8("text")).alias("doc"),
     )
     shards = Shards.deal_with_copies(ranked, F.col("tie"), text_size("doc.text"))
-    units = shards.visit_with_counts(lambda shard: _Shard(shard, sizes).anchors(), partial(_units, sizes=sizes), _UNITS)
-    earliest_first = Window.partitionBy("digest", "repeated").orderBy(F.asc_nulls_last("rank"), "shard")
-    later = units.withColumn("place", F.row_number().over(earliest_first)).where("repeated OR place > 1")
+    units = shards.visit_with_counts(lambda shard: _Shard(shard, sizes).counted(), partial(_units, sizes=sizes), _UNITS)
     outcome = StructType.fromDDL("text string, removed array<struct<start: bigint, end: bigint>>")
-    return shards.visit_with(later.select("shard", "start", "end"), _cut, StructType([ranked.schema["doc"], *outcome]))
+    return shards.visit_with(_later_spans(units), _cut, StructType([ranked.schema["doc"], *outcome]))
+
+
+def _later_spans(units: DataFrame) -> DataFrame:
+    """The `shard`, `start` and `end` of all occurrences but the earliest, for the units that have enough copies."""
+    earliest_first = Window.partitionBy("digest", "repeated").orderBy(F.asc_nulls_last("rank"), "shard")
+    all_shards = earliest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, total = F.row_number().over(earliest_first), F.sum("copies").over(all_shards)
+    copied = units.withColumns({"place": place, "total": total}).where("repeated OR total >= needed")
+    spans = copied.selectExpr("shard", "repeated", "place", "posexplode(spans) AS (number, span)")
+    return spans.where("repeated OR place > 1 OR number > 0").select("shard", "span.*")
 
 
 def _in_rank_order(shard: pa.Table) -> tuple[pa.Table, pa.Array]:
@@ -95,18 +111,22 @@ class _Shard:
         self._halves = self.hasher(np.arange(len(self.words.codes) - anchor_words + 1), anchor_words)
         self.passage_anchors = _sliding(np.minimum, self._halves, self._choices)[self.passages]
 
+    def counted(self) -> np.ndarray:
+        """The hashes to count over the corpus: of the anchors, and of the lines."""
+        return np.concatenate([self.anchors(), self.lines()[2]])
+
     def anchors(self) -> np.ndarray:
         """The hash of every half-length run that is the smallest in some passage, once for each place it stands."""
         smallest = np.zeros(len(self._halves) + self._choices - 1, np.uint64)
         smallest[self.passages + self._choices - 1] = self.passage_anchors
         return mix(self._halves[self._halves == _sliding(np.maximum, smallest, self._choices)])
 
-    def lines(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the number of words of each line that is long enough."""
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the number of words and the digest of each line that isn't blank."""
         breaks = np.flatnonzero((self.content == ord("\n")) | (self.content == ord("\r")))
         bounds = np.union1d(np.searchsorted(self.words.starts, breaks), self.words.bounds)
-        long_enough = np.diff(bounds) >= self.sizes.line_words
-        return bounds[:-1][long_enough], np.diff(bounds)[long_enough]
+        firsts, lengths = bounds[:-1], np.diff(bounds)
+        return firsts, lengths, mix(self.hasher(firsts, lengths))
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -119,29 +139,42 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _units(table: pa.Table, corpus_counts: CorpusCounts, sizes: UnitSizes) -> pa.Table:
-    """The shard's first occurrence of each unit, followed by the spans that are `repeated` within the shard.
+    """A row for each unit that may have the copies `needed` for a cut, then the spans `repeated` within the shard.
 
-    Those need no comparison, so that even the most common digest makes a group of only one row per shard.
+    Those are the later occurrences of units that have enough `copies` in this shard alone, and need no comparison. Any
+    other unit lists all its few `spans`, so that even the most common digest makes a group of only one row per shard.
     """
     shard = _Shard(table, sizes)
-    lines, line_lengths = shard.lines()
+    lines, lengths, digests = shard.lines()
+    needed = np.where(lengths >= sizes.line_words, 2, sizes.boilerplate_copies)
+    common = corpus_counts(digests) >= needed
     passages = shard.passages[corpus_counts(mix(shard.passage_anchors)) > 1]
-    digests = np.concatenate([mix(shard.hasher(lines, line_lengths)), shard.hasher(passages, sizes.passage_words)])
-    starts = shard.words.starts[np.concatenate([lines, passages])]
-    ends = shard.words.ends[np.concatenate([lines + line_lengths, passages + sizes.passage_words]) - 1]
-
-    distinct, first = np.unique(digests, return_index=True)
-    repeat_starts, repeat_ends = _merge_spans(np.delete(starts, first), np.delete(ends, first))
-    starts, ends = np.concatenate([starts[first], repeat_starts]), np.concatenate([ends[first], repeat_ends])
-    rows = shard.rows.select(["rank", "shard", "tie"]).take(np.searchsorted(shard.text_bounds, starts, "right") - 1)
+    digests = np.concatenate([digests[common], shard.hasher(passages, sizes.passage_words)])
+    needed = np.concatenate([needed[common], np.full(len(passages), 2)])
+    starts = shard.words.starts[np.concatenate([lines[common], passages])]
+    ends = shard.words.ends[np.concatenate([(lines + lengths)[common], passages + sizes.passage_words]) - 1]
+
+    order = np.argsort(digests, kind="stable")
+    distinct, bounds = runs(digests[order])
+    copies, needed = np.diff(bounds), needed[order[bounds[:-1]]]
+    span_counts = np.where(copies >= needed, 1, copies)
+    listed = order[ranges(bounds[:-1], span_counts)]
+    repeat_starts, repeat_ends = _merge_spans(np.delete(starts, listed), np.delete(ends, listed))
+    starts, ends = np.concatenate([starts[listed], repeat_starts]), np.concatenate([ends[listed], repeat_ends])
+    singles = np.ones(len(repeat_starts), np.int64)
+    span_bounds = bounds_of(np.concatenate([span_counts, singles]))
+    texts = np.searchsorted(shard.text_bounds, starts[span_bounds[:-1]], "right") - 1
+    rows = shard.rows.select(["rank", "shard", "tie"]).take(texts)
+    scattered = rows["tie"].to_numpy()[len(distinct) :] ^ repeat_starts
     return pa.table(
         {
-            "digest": np.concatenate([distinct.view(np.int64), rows["tie"].to_numpy()[len(first) :] ^ repeat_starts]),
-            "repeated": np.arange(len(starts)) >= len(first),
+            "digest": np.concatenate([distinct.view(np.int64), scattered]),
+            "repeated": np.arange(len(rows)) >= len(distinct),
             "rank": rows["rank"],
             "shard": rows["shard"],
-            "start": starts.astype(np.int32),
-            "end": ends.astype(np.int32),
+            "copies": np.concatenate([copies, singles]),
+            "needed": np.concatenate([needed, singles]),
+            "spans": to_lists(to_structs(start=starts.astype(np.int32), end=ends.astype(np.int32)), span_bounds),
         }
     )
 

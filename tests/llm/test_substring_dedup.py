@@ -3,6 +3,7 @@
 import random
 import re
 import unicodedata
+from collections import Counter
 
 import pytest
 
@@ -14,16 +15,25 @@ from tests.support import assert_same_rows
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def lines_of(text):
+    return [words for line in re.split("[\r\n]", text or "") if (words := re.findall(WORD, line))]
+
+
+def normalised(words):
+    return tuple(unicodedata.normalize("NFKC", word).lower() for word in words)
+
+
 def words_that_stay(texts, sizes):
-    seen = set()
+    seen, copies = set(), Counter(normalised(line) for text in texts for line in lines_of(text))
     for text in texts:
-        lines = [re.findall(WORD, line) for line in re.split("[\r\n]", text or "")]
+        lines = lines_of(text)
         words = [word for line in lines for word in line]
-        plain = [unicodedata.normalize("NFKC", word).lower() for word in words]
+        plain = normalised(words)
         units = [("run", start, start + sizes.passage_words) for start in range(len(words) - sizes.passage_words + 1)]
         start, gone = 0, set()
         for line in lines:
-            units += [("line", start, start + len(line))] * (len(line) >= sizes.line_words)
+            if len(line) >= sizes.line_words or copies[normalised(line)] >= sizes.boilerplate_copies:
+                units.append(("line", start, start + len(line)))
             start += len(line)
         for kind, start, end in units:
             if (kind, *plain[start:end]) in seen:
@@ -80,6 +90,14 @@ def test_cuts_are_exact_and_leave_the_layout_alone(spark):
     assert cleaned(documents(spark, list(texts))) == dict(enumerate(texts.values()))
 
 
+@pytest.mark.parametrize("per_text", [[1] * 9, [1] * 10, [3, 3, 3], [4, 3, 3], [9], [10], [1, 12, 2], [1] * 200])
+def test_a_short_line_goes_once_the_corpus_holds_ten_copies(spark, per_text):
+    line, own = "\nBack to top", [prose(seed, 8) for seed in range(len(per_text))]
+    texts = [text + line * copies for text, copies in zip(own, per_text)]
+    expected = [own[0] + line, *own[1:]] if sum(per_text) >= 10 else texts
+    assert cleaned(documents(spark, texts)) == dict(enumerate(expected))
+
+
 def test_rank_decides_and_null_and_repeated_ids_are_rows_like_any(spark):
     a, b = prose(1, 30), prose(2, 30)
     docs = spark.createDataFrame([(None, a), (7, a), (4, a), (4, a), (None, b), (None, b)], DOCUMENTS)
