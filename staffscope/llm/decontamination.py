@@ -3,7 +3,8 @@
 By the q-gram lemma, a passage of m characters and a stretch of text within k edits of it share at least
 m + 1 - q(k + 1) q-grams, all on k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping bands of
 diagonals, as in Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches" (2006), and
-only bands that reach the bound are aligned.
+only bands that reach the bound are kept. A passage may start anywhere in an item: in each such band the same lemma,
+with shorter grams, picks the starts that could match, and those are aligned.
 
 Both sides are compared in lower case, with each run of anything but letters, marks and digits as one space.
 """
@@ -11,12 +12,14 @@ Both sides are compared in lower case, with each run of anything but letters, ma
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,20 +42,23 @@ from staffscope.workspace import materialize, scratch
 _LEAKS = "array<struct<item_id: bigint, item_start: bigint, item_end: bigint, text_end: bigint, edits: int>>"
 _SPACE = ord(" ")
 _HITS_PER_PORTION = 1 << 20
-_BANDS_PER_ALIGNMENT = 2048
+_BANDS_PER_PORTION = 512
+_STARTS_PER_ALIGNMENT = 4096
+_STARTS_PER_SECTION = 512
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak: a passage of an item, found with at most `error_rate` edits per character.
 
-    Items are cut into equal passages of `passage_chars` to twice as many characters, so a leak of a whole item within
-    the rate is always found, and so is a long part of one. A shorter item is one passage, and is allowed no more edits
-    than leave one q-gram whole. An item under `min_chars` would match by chance, and is never a leak.
+    A passage is any stretch of `passage_chars` or more, at any offset, up to the whole item. One of twice that length
+    is within the rate only if one of its halves is, so longer ones needn't be tried. A shorter item is one passage.
+    No passage is allowed more edits than leave one q-gram whole. An item under `min_chars` would match by chance, and
+    is never a leak.
     """
 
     error_rate: float = 0.1
-    passage_chars: int = 100
+    passage_chars: int = 60
     min_chars: int = 20
     q: int = 8
 
@@ -64,11 +70,13 @@ class LeakRule:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_chars: int = 1 << 21
 ) -> DataFrame:
-    """Add `leaks` to every row, replacing a column of that name: one entry per benchmark passage in its text.
+    """Add `leaks` to every row, replacing a column of that name: one entry per part of an item in its text.
 
-    An entry has the `item_id`, the passage's `item_start` and `item_end`, and the fewest `edits` with which it is found
-    and the first `text_end` of such a match, all in characters of the original texts. `benchmark` has an integer
-    `item_id` and a `text`; its repeated rows count once. Null and empty texts on either side match nothing.
+    From each start in an item, the shortest passage that the text holds is taken, where it has the fewest edits and
+    ends first. Passages that overlap make one entry: the `item_id`, their `item_start` and `item_end`, the `text_end`
+    of the one that reaches furthest, and the fewest `edits` of any. Offsets are in characters of the original texts,
+    and may exceed a quotation by the edits allowed. `benchmark` has an integer `item_id` and a `text`; its repeated
+    rows count once. Null and empty texts on either side match nothing.
 
     An index of about `index_chars` benchmark characters at most goes to the tasks, and the documents stay in place. A
     larger benchmark takes one pass over them for each such block; only the leaks are written, and joined back once.
@@ -142,32 +150,41 @@ def _fold(character: str) -> int:
 
 
 class _PassageIndex:
-    """The passages of some benchmark items, and the places of their q-grams in a hash table."""
+    """Sections of some benchmark items, and the places of their q-grams in a hash table.
+
+    A long item has several sections, which overlap so that every passage lies wholly within the one that has its start.
+    """
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         self.q, self.item_ids, self.items = rule.q, column_of(items, "item_id"), _Normalised(column_of(items, "text"))
         bounds = self.items.bounds
         sizes = np.diff(bounds) - (np.append(0, self.items.points)[bounds[1:]] == _SPACE)
-        counts = np.where(sizes >= rule.min_chars, np.maximum(sizes // rule.passage_chars, 1), 0)
-        self.item, number = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
-        size, count = sizes[self.item], counts[self.item]
-        self.starts = bounds[self.item] + number * size // count
-        self.lengths = (number + 1) * size // count - number * size // count
-        self.budgets = np.minimum((self.lengths * rule.error_rate + 1e-9).astype(int), self.lengths // rule.q - 1)
-        self.least_hits = self.lengths + 1 - rule.q * (self.budgets + 1)
+        shortest, longest = np.minimum(sizes, rule.passage_chars), 2 * rule.passage_chars - 1
+        counts = np.where(sizes >= rule.min_chars, (sizes - shortest) // _STARTS_PER_SECTION + 1, 0)
+        self.item = np.repeat(np.arange(len(sizes)), counts)
+        offsets = ranges(np.zeros_like(counts), counts) * _STARTS_PER_SECTION
+        self.starts, self.shortest = bounds[self.item] + offsets, shortest[self.item]
+        self.lengths = np.minimum(sizes[self.item] - offsets, _STARTS_PER_SECTION - 1 + longest)
+
+        # The edits allowed to a passage of each length, and the q-grams that it then still shares.
+        tried, self.error_rate = np.arange(longest + 1), rule.error_rate
+        self.budgets = np.minimum((tried * rule.error_rate + 1e-9).astype(int), tried // rule.q - 1)
+        shared = tried + 1 - rule.q * (self.budgets + 1)
+        shared[rule.passage_chars :] = np.minimum.accumulate(shared[rule.passage_chars :])
+        self.least_hits = shared[np.minimum(self.lengths, longest)]
 
         # A band is two neighbouring strips of diagonals, so any `budget + 1` diagonals in a row lie within one band.
         self.strip_bits = int(self.budgets.max(initial=0)).bit_length()
         self.margin = int(self.lengths.max(initial=0)) + (4 << self.strip_bits)
 
         gram_counts = self.lengths - rule.q + 1
-        places, passages = ranges(self.starts, gram_counts), np.repeat(np.arange(len(self.starts)), gram_counts)
+        places, sections = ranges(self.starts, gram_counts), np.repeat(np.arange(len(self.starts)), gram_counts)
         self.slot_bits = min(len(places).bit_length() + 4, 23)
         slots = self._slots(self.items)[places]
         order = np.argsort(slots)
         self.slot_bounds = bounds_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
         self.slot_is_used = np.diff(self.slot_bounds) > 0
-        self.postings = ((passages << 40) - (places - self.starts[passages]))[order]
+        self.postings = ((sections << 40) - (places - self.starts[sections]))[order]
 
     def _slots(self, texts: _Normalised) -> np.ndarray:
         return (texts.grams(self.q) >> (64 - self.slot_bits)).view(np.int64)
@@ -175,42 +192,88 @@ class _PassageIndex:
     def search(self, batch: pa.Array) -> pa.Array:
         """The leaks of each text."""
         texts = _Normalised(batch)
-        rows, passages, diagonals = self._promising_bands(texts)
-        edits, ends = np.zeros((2, len(rows)), np.int64)
-        for start in range(0, len(rows), _BANDS_PER_ALIGNMENT):
-            some = slice(start, start + _BANDS_PER_ALIGNMENT)
-            edits[some], ends[some] = self._align(texts, rows[some], passages[some], diagonals[some])
-
-        order = np.lexsort((ends, edits, passages, rows))
-        best = order[runs((rows * len(self.starts) + passages)[order])[1][:-1]]
-        best = best[edits[best] <= self.budgets[passages[best]]]
-        rows, passages, items = rows[best], passages[best], self.item[passages[best]]
+        found = [np.zeros((5, 0), np.int64)]
+        for candidates in self._promising_starts(texts):
+            for start in range(0, candidates.shape[1], _STARTS_PER_ALIGNMENT):
+                found.append(self._best(self._align(texts, *candidates[:, start : start + _STARTS_PER_ALIGNMENT])))
+        rows, starts, ends, edits, text_ends = self._best(np.hstack(found))
+
+        shift = rows * len(self.items.points)
+        reach = np.maximum.accumulate(shift + ends)
+        bounds = np.append(np.flatnonzero(shift + starts >= np.append(0, reach)[:-1]), len(rows))
+        furthest = reduce_rows(np.where(shift + ends == reach, np.arange(len(rows)), 0), bounds, np.maximum)
+        rows, starts = rows[bounds[:-1]], starts[bounds[:-1]]
+        items = np.searchsorted(self.items.bounds, starts, "right") - 1
         leaks = to_structs(
             item_id=self.item_ids.take(items),
-            item_start=self.items.original(self.starts[passages], items),
-            item_end=self.items.original((self.starts + self.lengths)[passages] - 1, items) + 1,
-            text_end=texts.original(ends[best] - 1, rows) + 1,
-            edits=edits[best].astype(np.int32),
+            item_start=self.items.original(starts, items),
+            item_end=self.items.original(ends[furthest] - 1, items) + 1,
+            text_end=texts.original(text_ends[furthest] - 1, rows) + 1,
+            edits=reduce_rows(edits, bounds, np.minimum).astype(np.int32),
         )
         return to_lists(leaks, np.searchsorted(rows, np.arange(len(batch) + 1)))
 
+    def _best(self, matches: np.ndarray) -> np.ndarray:
+        """One match for each text and start, in that order: the shortest, then the least edited, then the earliest."""
+        matches = matches[:, np.lexsort(matches[::-1])]
+        return matches[:, runs(matches[0] * len(self.items.points) + matches[1])[1][:-1]]
+
+    def _promising_starts(self, texts: _Normalised) -> Iterator[np.ndarray]:
+        """Portions of the text, the section, the offset in it and the band's first diagonal of each possible match.
+
+        An edit spoils at most `q` of a passage's q-grams. So `slack`, the spoilt grams that the error rate allows up to
+        a place less those that the band lacks, can hardly fall from the start of a match to its end.
+        """
+        bands = np.stack(self._promising_bands(texts))
+        if not bands.size:
+            return
+        bands = bands[:, np.argsort(self.lengths[bands[1]])]
+        q, lanes = max(self.q // 2, 1), 2 << self.strip_bits
+        text_grams, item_grams = (
+            np.pad((side.grams(q) >> 48).astype(np.uint16), self.margin) for side in (texts, self.items)
+        )
+        waiting = np.zeros((4, 0), np.int64)
+        for start in range(0, bands.shape[1], _BANDS_PER_PORTION):
+            rows, sections, diagonals = bands[:, start : start + _BANDS_PER_PORTION]
+            width, shortest = self.lengths[sections].max(), self.shortest[sections].min()
+            wanted = sliding_window_view(item_grams, width + lanes)[self.starts[sections] + self.margin].ravel()
+            offered = sliding_window_view(text_grams, width + lanes)[diagonals + self.margin].ravel()
+            lacking = np.ones(len(wanted), bool)
+            for lane in range(lanes):
+                lacking[:-lanes] &= offered[lane : lane - lanes] != wanted[:-lanes]
+            lacking = lacking.reshape(len(rows), -1)[:, : width - q + 1]
+            enough = np.count_nonzero(~lacking, axis=1) >= shortest * (1 - q * self.error_rate) - q
+            rows, sections, diagonals = rows[enough], sections[enough], diagonals[enough]
+
+            slack = np.zeros((len(rows), width - q + 2))
+            np.cumsum(q * self.error_rate - lacking[enough], axis=1, out=slack[:, 1:])
+            at_best_end = np.maximum.accumulate(slack[:, ::-1], axis=1)[:, ::-1][:, shortest - q + 1 :]
+            fall = slack[:, : width - shortest + 1] - at_best_end
+            band, offsets = np.nonzero(fall <= (q - 1) * q * self.error_rate + 1e-6)
+            fits = offsets <= (self.lengths[sections] - self.shortest[sections])[band]
+            waiting = np.hstack([waiting, np.stack([rows[band], sections[band], offsets, diagonals[band]])[:, fits]])
+            if waiting.shape[1] >= _STARTS_PER_ALIGNMENT:
+                yield waiting
+                waiting = waiting[:, :0]
+        yield waiting
+
     def _promising_bands(self, texts: _Normalised) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the passage and the first diagonal of each band with enough shared q-grams.
+        """The text, the section and the first diagonal of each band with enough shared q-grams.
 
         Texts are counted as if a margin lay before each, so that no band reaches into two of them.
         """
         margins = np.arange(1, len(texts.bounds)) * self.margin
         strips, hits = self._count_hits(texts, margins)
-        passages = strips >> (40 - self.strip_bits)
-        halves = strips[2 * hits >= self.least_hits[passages]]
+        sections = strips >> (40 - self.strip_bits)
+        halves = strips[2 * hits >= self.least_hits[sections]]
         bands = np.union1d(halves - 1, halves)
-        passages, diagonals = np.divmod(bands << self.strip_bits, 1 << 40)
-        enough = look_up(strips, hits, bands, 0) + look_up(strips, hits, bands + 1, 0) >= self.least_hits[passages]
+        sections, diagonals = np.divmod(bands << self.strip_bits, 1 << 40)
+        enough = look_up(strips, hits, bands, 0) + look_up(strips, hits, bands + 1, 0) >= self.least_hits[sections]
         rows = np.searchsorted(texts.bounds[1:] + margins, diagonals[enough], "right")
-        return rows, passages[enough], diagonals[enough] - margins[rows]
+        return rows, sections[enough], diagonals[enough] - margins[rows]
 
     def _count_hits(self, texts: _Normalised, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The strips that hold shared q-grams, numbered by passage and then diagonal, and how many each holds."""
+        """The strips that hold shared q-grams, numbered by section and then diagonal, and how many each holds."""
         slots = self._slots(texts)
         places = np.flatnonzero(self.slot_is_used.take(slots))
         firsts = self.slot_bounds.take(slots[places])
@@ -228,22 +291,29 @@ class _PassageIndex:
         return strips, reduce_rows(hits[order], bounds)
 
     def _align(
-        self, texts: _Normalised, rows: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each band, the fewest edits that turn its passage into some stretch of its text, and where that ends.
+        self, texts: _Normalised, rows: np.ndarray, sections: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """The shortest match from each start within its band, if any: its text, start, end, edits and end in the text.
 
-        `costs[band, lane]` is for the passage's first `done` characters, ending before `diagonal + lane + done`.
+        `costs[lane, start]` is for the first `done` characters, ending before `diagonal + offset + lane + done`.
         """
-        lengths, lanes = self.lengths[passages], np.arange(2 << self.strip_bits, dtype=np.int32)
-        places = diagonals[:, None] + np.arange(lengths.max() + len(lanes))
-        inside = (places >= texts.bounds[rows, None]) & (places < texts.bounds[rows + 1, None])
-        stretches = np.where(inside, texts.points.take(places, mode="clip"), 0)
-        wanted = self.items.points.take(self.starts[passages, None] + np.arange(lengths.max()), mode="clip")
-
-        costs, final = np.zeros((2, len(rows), len(lanes)), np.int32)
-        for done in range(lengths.max()):
-            stepped = costs + (stretches[:, done : done + len(lanes)] != wanted[:, done, None])
-            np.minimum(stepped[:, :-1], costs[:, 1:] + 1, out=stepped[:, :-1])
-            costs = np.minimum.accumulate(stepped - lanes, axis=1) + lanes
-            np.copyto(final, costs, where=(lengths == done + 1)[:, None])
-        return final.min(axis=1), np.minimum(diagonals + final.argmin(axis=1) + lengths, texts.bounds[rows + 1])
+        starts, shortest, lanes = self.starts[sections] + offsets, self.shortest[sections], 2 << self.strip_bits
+        longest = np.minimum(self.lengths[sections] - offsets, len(self.budgets) - 1)
+        first, last = texts.bounds[rows], texts.bounds[rows + 1]
+        places = diagonals + offsets + np.arange(longest.max() + lanes)[:, None]
+        stretches = texts.points.take(places, mode="clip") * ((places >= first) & (places < last))
+
+        costs = np.zeros((lanes, len(rows)), np.min_scalar_type(len(places)))
+        lengths, edits, ends = np.zeros((3, len(rows)), np.int64)
+        for done in range(1, longest.max() + 1):
+            if not (unsettled := (lengths == 0) & (done <= longest)).any():
+                break
+            wanted = self.items.points.take(starts + done - 1, mode="clip")
+            stepped = costs + (stretches[done - 1 : done - 1 + lanes] != wanted).view(np.uint8)
+            np.minimum(stepped[:-1], costs[1:] + 1, out=stepped[:-1])
+            for gap in (1 << bit for bit in range(self.strip_bits)):
+                np.minimum(stepped[gap:], stepped[:-gap] + gap, out=stepped[gap:])
+            costs = stepped
+            new = np.flatnonzero(unsettled & (done >= shortest) & (costs.min(axis=0) <= self.budgets[done]))
+            lengths[new], edits[new], ends[new] = done, costs[:, new].min(axis=0), costs[:, new].argmin(axis=0) + done
+        return np.stack([rows, starts, starts + lengths, edits, np.minimum(places[0] + ends, last)])[:, lengths > 0]

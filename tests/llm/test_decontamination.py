@@ -24,6 +24,33 @@ def fewest_edits(passage, text):
     return int(costs.min())
 
 
+def leaked_parts(item, text, rule):
+    """The start, end and fewest edits of each run of overlapping passages, from aligning every start with the text."""
+    if len(item) < rule.min_chars:
+        return []
+    shortest, places = min(len(item), rule.passage_chars), np.arange(len(text) + 1, dtype=np.int16)
+    differs = np.array(list(item), "U1")[:, None] != np.array(list(text), "U1")
+    starts, found, parts = np.arange(len(item) - shortest + 1), [], []
+    costs = np.zeros((len(starts), len(places)), np.int16)
+    for done in range(1, len(item) + 1):
+        stepped = costs + 1
+        stepped[:, 1:] = np.minimum(stepped[:, 1:], costs[:, :-1] + differs[starts + done - 1])
+        costs = np.minimum.accumulate(stepped - places, axis=1) + places
+        edits = costs.min(axis=1)
+        matched = (done >= shortest) & (edits <= min(int(done * rule.error_rate), done // rule.q - 1))
+        found += zip(starts[matched].tolist(), (starts[matched] + done).tolist(), edits[matched].tolist())
+        going_on = ~matched & (starts + done < len(item))
+        starts, costs = starts[going_on], costs[going_on]
+    for start, end, edits in sorted(found):
+        if end - start >= 2 * rule.passage_chars:
+            assert any(start <= a and b <= end and b - a < 2 * rule.passage_chars for a, b, _ in found)
+        elif parts and start < parts[-1][1]:
+            parts[-1] = (parts[-1][0], max(parts[-1][1], end), min(parts[-1][2], edits))
+        else:
+            parts.append((start, end, edits))
+    return parts
+
+
 def corrupted(draw, text, edits, alphabet):
     """A made-up copy with random insertions, deletions and substitutions."""
     letters = list(text)
@@ -54,18 +81,42 @@ def test_edited_copies_on_both_sides_of_the_budget(spark, rule, alphabet, index_
         + letters(draw.choice([0, 3, 80]))
         for item in items * 14
     ]
-    expected = []
+    texts += [corrupted(draw, item, 2 * len(item), alphabet) for item in items[1:] * 2]
+    tiled = set()
     for item_id, item in enumerate(items):
         count = max(len(item) // rule.passage_chars, 1) if len(item) >= rule.min_chars else 0
         for start, end in ((part * len(item) // count, (part + 1) * len(item) // count) for part in range(count)):
             budget = min(int((end - start) * rule.error_rate), (end - start) // rule.q - 1)
             distances = enumerate(fewest_edits(item[start:end], text) for text in texts)
-            expected += [(doc_id, item_id, start, end, edits) for doc_id, edits in distances if edits <= budget]
+            tiled |= {(doc_id, item_id) for doc_id, edits in distances if edits <= budget}
+    expected = [
+        (doc_id, item_id, *part)
+        for item_id, item in enumerate(items)
+        for doc_id, text in enumerate(texts)
+        for part in leaked_parts(item, text, rule)
+    ]
+    assert tiled < {row[:2] for row in expected}
     assert 30 < len({row[0] for row in expected}) < len(texts) - 30
     found = leaks_of(documents(spark, texts), list(enumerate(items)), rule=rule, index_chars=index_chars)
     assert_same_rows(found.drop("text_end"), expected)
 
 
+def test_an_excerpt_is_found_at_every_offset_of_short_and_long_items(spark):
+    draw = random.Random(1)
+    items = ["".join(draw.choices("abcdefghijklm", k=count)) for count in (150, 300, 1300)]
+    excerpts = [(n, item[start : start + 60]) for n, item in enumerate(items) for start in range(len(item) - 59)]
+    texts = [f"{'x' * 40}{excerpt}{'z' * 40}" for _, excerpt in excerpts] + [items[1][120:173]]
+    found = leaks_of(documents(spark, texts), list(enumerate(items))).select("doc_id", "item_id", "edits")
+    assert_same_rows(found, [(doc_id, item_id, 0) for doc_id, (item_id, _) in enumerate(excerpts)])
+
+
+def test_a_whole_item_within_the_rate_is_found_though_its_shortest_passages_are_not(spark):
+    item = "".join(random.Random(2).choices("abcdefghijklm", k=100))
+    # Made up for the test: all ten edits lie in the middle, which every stretch of 60 characters covers.
+    found = leaks_of(documents(spark, [item[:45] + "x" * 10 + item[55:]]), [(0, item)])
+    assert_same_rows(found, [(0, 0, 0, 100, 100, 10)])
+
+
 def test_case_and_punctuation_are_ignored_and_offsets_are_those_of_the_originals(spark):
     item = "  Which river, if any, flows through Étang-Vert?  "
     text = "😀 ... Quiz:\n\nWHICH   river (if any) flows\tthrough ÉTANG vert! None."
@@ -77,8 +128,9 @@ def test_case_and_punctuation_are_ignored_and_offsets_are_those_of_the_originals
 def test_a_match_never_spans_two_texts_and_long_or_repetitive_texts_are_searched_whole(spark):
     item = prose(1, 14)
     texts = [item[:60], item[60:], f"{prose(2, 300_000)} {item}", "a" * 30_000, prose(3, 500)]
+    texts += [item[:45], item[45:90]]
     found = leaks_of(documents(spark, texts, partitions=1), [(0, item), (1, "a" * 150)])
-    assert_same_rows(found.select("doc_id", "item_id"), [(2, 0), (3, 1)])
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 0), (1, 0), (2, 0), (3, 1)])
 
 
 def test_odd_rows_on_both_sides(spark):
