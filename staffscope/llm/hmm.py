@@ -45,22 +45,35 @@ class HiddenMarkovModel:
         """The exact log10 probability of each sequence, summed over all paths of states."""
         places, steps = _by_time(bounds)
         chances = np.empty(len(symbols))
-        for step, (_, chance) in zip(steps, self._forward(symbols[places], steps, np.float64)):
+        for step, (_, chance) in zip(steps, self._forward(symbols[places], steps, self.initial, np.float64)):
             chances[step] = chance[:, 0]
         return np.bincount(owners(bounds)[places], np.log10(chances), len(bounds) - 1)
 
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The expectation step over some sequences, in the layout that `from_counts` takes.
+    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, window: int = 256) -> np.ndarray:
+        """The expectation step over some whole sequences, in the layout that `from_counts` takes.
+
+        Sequences are worked through in windows, side by side. Each window is given the forward and backward vectors at
+        its edges, so the counts don't depend on `window`.
 
         Going backwards, each step's forward probabilities become posteriors in place: `ahead` is how much likelier the
         whole sequence makes each next state than its past alone does. Every step is rescaled, so single precision is
-        enough for the short sequences of training.
+        enough within a window.
         """
-        places, steps = _by_time(bounds)
+        windows = -(-np.diff(bounds) // window)
+        numbers = ranges(np.zeros_like(windows), windows)
+        cuts = np.append(np.repeat(bounds[:-1], windows) + numbers * window, len(symbols))
+        order = _longest_first(cuts)
+        before, after = (vectors[order] for vectors in self._edge_vectors(symbols, cuts, numbers))
+        opens = numbers[order] == 0
+        priors = np.where(opens[:, None], self.initial, before.dot(self.transitions))
+
+        places, steps = _by_time(cuts)
         symbols, states = symbols[places].astype(np.intp), len(self.initial)
         posteriors, transitions = np.empty((len(symbols), states), np.float32), self.transitions.astype(np.float32)
-        for step, (alpha, _) in zip(steps, self._forward(symbols, steps, np.float32)):
+        for step, (alpha, _) in zip(steps, self._forward(symbols, steps, priors, np.float32)):
             posteriors[step] = alpha
+        lasts = np.array([step.start for step in steps])[np.diff(cuts)[order] - 1] + np.arange(len(order))
+        posteriors[lasts] = _scaled(posteriors[lasts] * after)
 
         moves = np.zeros((states, states))
         for later, step in pairwise(reversed(steps)):
@@ -68,11 +81,47 @@ class HiddenMarkovModel:
             ahead = posteriors[later] / going_on.dot(transitions)
             moves += going_on.T.dot(ahead)
             going_on *= ahead.dot(transitions.T)
+        firsts = posteriors[steps[0]]
+        moves += before[~opens].T.dot((firsts / priors)[~opens])
         emissions = _sum_by_symbol(posteriors, symbols, self.emissions.shape[1])
-        return np.column_stack([posteriors[steps[0]].sum(axis=0), moves * self.transitions, emissions])
+        return np.column_stack([firsts[opens].sum(axis=0), moves * self.transitions, emissions])
 
-    def _forward(self, symbols: np.ndarray, steps: list[slice], dtype: type) -> Iterator[tuple[np.ndarray, ...]]:
-        """P(state | symbols so far) and P(symbol | earlier ones) at each step.
+    def _edge_vectors(self, symbols: np.ndarray, cuts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each window, P(state before it | earlier symbols) and, up to a factor, P(later symbols | its last state).
+
+        `numbers` counts the windows within each sequence, from 0.
+        """
+        states, continues = len(self.initial), numbers > 0
+        before, after = np.ones((2, len(numbers), states))
+        if not continues.any():
+            return before, after
+        linked, lengths = continues | np.append(continues[1:], False), np.diff(cuts)
+        across = np.empty((len(numbers), states, states))
+        own = symbols[np.repeat(linked, lengths)]
+        across[linked] = self._transfers(own, bounds_of(lengths[linked]), continues[linked])
+        by_number = np.split(np.argsort(numbers), np.cumsum(np.bincount(numbers)))[1:-1]
+        for some in by_number:
+            before[some] = _scaled(np.einsum("wi,wij->wj", before[some - 1], across[some - 1]))
+        for some in reversed(by_number):
+            after[some - 1] = _scaled(np.einsum("wij,wj->wi", across[some], after[some]))
+        return before, after
+
+    def _transfers(self, symbols: np.ndarray, bounds: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """For each window, up to a factor, the matrix of P(its symbols and last state | state before it)."""
+        (places, steps), order, states = _by_time(bounds), _longest_first(bounds), len(self.initial)
+        transitions, emissions = self.transitions.astype(np.float32), self.emissions.astype(np.float32)
+        symbols, transfers = symbols[places], np.empty((len(order), states, states))
+        paths = np.where(continues[order], transitions[:, :, None], self.initial[:, None].astype(np.float32))
+        for step, going_on in zip(steps, [*(later.stop - later.start for later in steps[1:]), 0]):
+            paths *= emissions.take(symbols[step], axis=1) / paths[0].sum(axis=0)
+            transfers[order[going_on : paths.shape[2]]] = paths[:, :, going_on:].transpose(2, 0, 1)
+            paths = transitions.T @ paths[:, :, :going_on]
+        return transfers
+
+    def _forward(
+        self, symbols: np.ndarray, steps: list[slice], priors: np.ndarray, dtype: type
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """P(state | symbols so far) and P(symbol | earlier ones) at each step, where `priors` is P(first state).
 
         Both have a row per sequence and a column per state; the second is the same in every column.
         """
@@ -80,12 +129,20 @@ class HiddenMarkovModel:
         alpha, summing = None, np.ones_like(transitions)
         for step in steps:
             emitted = emissions.take(symbols[step], axis=0)
-            alpha = emitted * (self.initial.astype(dtype) if alpha is None else alpha[: len(emitted)].dot(transitions))
+            alpha = emitted * (priors.astype(dtype) if alpha is None else alpha[: len(emitted)].dot(transitions))
             chance = alpha.dot(summing)
             alpha /= chance
             yield alpha, chance
 
 
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
+
+
+def _longest_first(bounds: np.ndarray) -> np.ndarray:
+    return np.argsort(-np.diff(bounds), kind="stable")
+
+
 def _sum_by_symbol(posteriors: np.ndarray, symbols: np.ndarray, symbol_count: int) -> list[np.ndarray]:
     """Each state's summed posteriors per symbol. Two states are added at a time, as the parts of a complex number."""
     paired, totals = posteriors.shape[1] // 2 * 2, []
@@ -104,6 +161,6 @@ def _by_time(bounds: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     lengths = np.diff(bounds)
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     step_bounds = bounds_of(running)
-    starts = bounds[:-1][np.argsort(-lengths, kind="stable")]
+    starts = bounds[:-1][_longest_first(bounds)]
     places = starts[ranges(np.zeros_like(running), running)] + owners(step_bounds)
     return places, [slice(start, end) for start, end in pairwise(step_bounds.tolist())]

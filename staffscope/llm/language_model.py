@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffscope.llm.batches import column_of, map_texts, text_portions, whole_text
 from staffscope.llm.hmm import HiddenMarkovModel
-from staffscope.llm.ragged import from_binary, owners, portions, ranges, reduce_rows, to_binary
+from staffscope.llm.ragged import from_binary, owners, portions, reduce_rows, to_binary
 from staffscope.llm.shards import Shards, text_size
 from staffscope.llm.short_strings import number_distinct
 from staffscope.llm.words import mix
@@ -106,8 +106,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of all rows, and run `iterations` of Baum-Welch over all of them.
 
-    For training, a text is cut into consecutive sequences of `window` tokens, which bounds the memory of the backward
-    pass. A null or empty text is the end token alone, and repeated rows each count. No rows give a uniform model.
+    Each text is one sequence, however long. `window` tokens at a time are worked through in turn, which affects only
+    speed. A null or empty text is the end token alone, and repeated rows each count. No rows give a uniform model.
     """
     texts = docs.select(whole_text("text").alias("text"))
     with scratch(docs.sparkSession) as keep:
@@ -176,11 +176,9 @@ def _expected_counts(
     batch: pa.RecordBatch, chain: HiddenMarkovModel, dtype: np.dtype, window: int
 ) -> Iterator[np.ndarray]:
     symbols, bounds = from_binary(batch["symbols"], dtype)
-    windows = -(-np.diff(bounds) // window)
-    cuts = np.append(np.repeat(bounds[:-1], windows) + ranges(np.zeros_like(windows), windows) * window, len(symbols))
-    for some in portions(np.diff(cuts), _TOKENS_PER_PORTION):
-        own = cuts[some.start : some.stop + 1]
-        yield chain.expected_counts(symbols[own[0] : own[-1]], own - own[0])
+    for some in portions(np.diff(bounds), _TOKENS_PER_PORTION):
+        own = bounds[some.start : some.stop + 1]
+        yield chain.expected_counts(symbols[own[0] : own[-1]], own - own[0], window)
 
 
 def _distinct_tokens(shard: pa.Table) -> pa.Table:
