@@ -78,25 +78,20 @@ def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     """
     with scratch(docs.sparkSession) as keep:
         members, sets = _ordered_sets(docs, similarity)
-        copies = members.groupBy("digest").agg(F.count("*").alias("copies"))
-        texts = materialize(sets.select("digest", "text_id", "first_id", "size").join(copies, "digest"))
-        ends = _all_links(sets, similarity).selectExpr("stack(2, left, right, right, left) AS (text_id, partner)")
-        weighted = ends.join(texts.selectExpr("text_id AS partner", "copies"), "partner")
-        partners = weighted.groupBy("text_id").agg(F.sum("copies").alias("partners"))
-        linked = texts.join(partners, "text_id", "left").selectExpr(
-            "digest", "first_id AS representative_id", "if(size > 0, copies - 1, 0) + coalesce(partners, 0) AS n_links"
-        )
+        linked = _link_counts(members, sets, _all_links(sets, similarity))
         return keep(join_lookup(members, linked, ["digest"]).drop("digest"))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), with_links: bool = False
+) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     `component_id` is the smallest id that links lead to, the document's own included; null if all those are null.
+    `with_links` adds the `n_links` of `count_links`, which takes quadratic work within a family of near copies.
     """
     with scratch(docs.sparkSession) as keep:
-        grouped = _grouped_documents(docs, similarity)
-        return keep(grouped.select("doc_id", "n_shingles", "component_id", "component_size"))
+        return keep(_grouped_documents(docs, similarity, with_links).drop("digest", "is_head"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -129,9 +124,27 @@ def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return _verified(_pairs_across_groups(entries, similarity), sets, similarity)
 
 
-def _grouped_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_counts(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The `digest`, `representative_id` and `n_links` of each distinct text."""
+    copies = members.groupBy("digest").agg(F.count("*").alias("copies"))
+    texts = materialize(sets.select("digest", "text_id", "first_id", "size").join(copies, "digest"))
+    ends = links.selectExpr("stack(2, left, right, right, left) AS (text_id, partner)")
+    weighted = ends.join(texts.selectExpr("text_id AS partner", "copies"), "partner")
+    partners = weighted.groupBy("text_id").agg(F.sum("copies").alias("partners"))
+    return texts.join(partners, "text_id", "left").selectExpr(
+        "digest", "first_id AS representative_id", "if(size > 0, copies - 1, 0) + coalesce(partners, 0) AS n_links"
+    )
+
+
+def _grouped_documents(docs: DataFrame, similarity: Similarity, with_links: bool = False) -> DataFrame:
     members, sets = _ordered_sets(docs, similarity)
-    texts = _group_texts(sets, similarity).selectExpr("digest", "size AS n_shingles", "group")
+    if with_links:
+        links = materialize(_all_links(sets, similarity).select("left", "right", "left_group", "right_group"))
+        grouped = _merge_groups(sets.withColumn("group", F.col("text_id")), links)
+        grouped, extra = grouped.join(_link_counts(members, sets, links), "digest"), ["n_links"]
+    else:
+        grouped, extra = _group_texts(sets, similarity), []
+    texts = grouped.selectExpr("digest", "size AS n_shingles", "group", *extra)
     placed = materialize(join_lookup(members, texts, ["digest"]))
     heads = (
         placed.where("n_shingles > 0")
@@ -145,6 +158,7 @@ def _grouped_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
         "coalesce(head.doc_id, doc_id) AS component_id",
         "coalesce(members, 1) AS component_size",
         "head IS NULL OR (doc_id <=> head.doc_id AND digest = head.digest) AS is_head",
+        *extra,
     )
 
 

@@ -115,8 +115,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, linked by a Jaccard index of 0.8 or more between sets of five-word shingles."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+    """Each document's group and number of links: Jaccard indexes of 0.8 or more between sets of five-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), with_links=True)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
     words_of,
+    write_tables,
 )
 from tests.support import assert_same_rows
 
@@ -93,6 +94,14 @@ def test_link_counts_equal_brute_force(spark):
     assert_same_rows(count_links(with_clashing_columns(documents(spark, texts))), expected)
 
 
+def test_the_query_counts_direct_links_whatever_the_ids(spark, tmp_path):
+    a, b, c = (" ".join(prose(1, 64).split()[:length]) for length in (44, 54, 64))
+    docs = spark.createDataFrame([(1, a), (1, a), (None, b), (3, c), (4, None), (5, "")], DOCUMENTS)
+    result = queries.near_duplicates(spark, write_tables(tmp_path, documents=docs))
+    expected = [(1, 1, 4, 2), (1, 1, 4, 2), (None, 1, 4, 3), (3, 1, 4, 1), (4, 4, 1, 0), (5, 5, 1, 0)]
+    assert_same_rows(result.select("doc_id", "component_id", "component_size", "n_links"), expected)
+
+
 def test_exactly_the_threshold_links_and_a_very_long_text_is_compared_whole(spark):
     words, long = prose(1, 14).split(), prose(2, 200_000)
     texts = [" ".join(words), " ".join(words[:12]), " ".join(words[3:]), long, long + " end", long + prose(3, 60_000)]
