@@ -6,7 +6,8 @@ those prefixes; a pair must pass the length, positional and suffix filters, and
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
 shingle. A null text or one without words has the empty set, which is similar to nothing. Shingles are compared by
-hash. Every input row is a document, whether its id is null, repeated or neither; other columns are ignored.
+hash. Every input row is a document, whether its id is null, repeated or neither; other columns are ignored. An empty
+table gives no rows. A very long text is compared whole, and has to fit in one task's memory some tens of times over.
 """
 
 from __future__ import annotations
@@ -82,16 +83,32 @@ def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
         return keep(join_lookup(members, linked, ["digest"]).drop("digest"))
 
 
-def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), with_links: bool = False
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     `component_id` is the smallest id that links lead to, the document's own included; null if all those are null.
-    `with_links` adds the `n_links` of `count_links`, which takes quadratic work within a family of near copies.
     """
     with scratch(docs.sparkSession) as keep:
-        return keep(_grouped_documents(docs, similarity, with_links).drop("digest", "is_head"))
+        return keep(_grouped_documents(docs, similarity).drop("digest", "is_head"))
+
+
+def groups_with_evidence(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """`near_duplicate_groups`, with the verified pairs that hold each group together.
+
+    `representative_id` is the smallest id in the group that has the document's text. On a representative's row, `links`
+    lists other representatives as (`doc_id`, `jaccard`); each pair stands at one of its two ends. Following them leads
+    to every text of the group. Two texts that are already known to be connected aren't compared, so the work stays
+    linear in a family of near copies; `similar_pairs` lists those links too.
+    """
+    with scratch(docs.sparkSession) as keep:
+        members, sets = _ordered_sets(docs, similarity)
+        grouped, links = _group_texts(sets, similarity)
+        representatives = sets.selectExpr("digest", "first_id AS representative_id")
+        listed = sets.join(_links_by_text(links), "text_id").selectExpr("digest", "first_id AS doc_id", "links")
+        named = join_lookup(_placed_in_groups(members, grouped), representatives, ["digest"])
+        linked = join_lookup(named, listed, ["digest", "doc_id"], "left", match_nulls=True)
+        own = {"representative_id": "if(n_shingles > 0, representative_id, doc_id)", "links": "nvl(links, array())"}
+        return keep(linked.withColumns({name: F.expr(value) for name, value in own.items()}).drop("digest", "is_head"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -136,15 +153,21 @@ def _link_counts(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
     )
 
 
-def _grouped_documents(docs: DataFrame, similarity: Similarity, with_links: bool = False) -> DataFrame:
+def _links_by_text(links: DataFrame) -> DataFrame:
+    """List each link at the end that has fewer, so that a hub lists none and no list exceeds sqrt(2 * all links)."""
+    ends = links.selectExpr("left", "right", "jaccard", "stack(2, left, right_id, right, left_id) AS (text_id, doc_id)")
+    counted = join_lookup(ends, ends.groupBy("text_id").count(), ["text_id"])
+    quieter = counted.groupBy("left", "right").agg(F.expr("min(struct(count, text_id, doc_id, jaccard)) AS end"))
+    return quieter.groupBy("end.text_id").agg(F.expr("sort_array(collect_list(struct(end.doc_id, end.jaccard))) links"))
+
+
+def _grouped_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members, sets = _ordered_sets(docs, similarity)
-    if with_links:
-        links = materialize(_all_links(sets, similarity).select("left", "right", "left_group", "right_group"))
-        grouped = _merge_groups(sets.withColumn("group", F.col("text_id")), links)
-        grouped, extra = grouped.join(_link_counts(members, sets, links), "digest"), ["n_links"]
-    else:
-        grouped, extra = _group_texts(sets, similarity), []
-    texts = grouped.selectExpr("digest", "size AS n_shingles", "group", *extra)
+    return _placed_in_groups(members, _group_texts(sets, similarity)[0])
+
+
+def _placed_in_groups(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    texts = grouped.selectExpr("digest", "size AS n_shingles", "group")
     placed = materialize(join_lookup(members, texts, ["digest"]))
     heads = (
         placed.where("n_shingles > 0")
@@ -158,21 +181,22 @@ def _grouped_documents(docs: DataFrame, similarity: Similarity, with_links: bool
         "coalesce(head.doc_id, doc_id) AS component_id",
         "coalesce(members, 1) AS component_size",
         "head IS NULL OR (doc_id <=> head.doc_id AND digest = head.digest) AS is_head",
-        *extra,
     )
 
 
-def _group_texts(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give linked texts the same `group`, without pairing all members of a large family.
+def _group_texts(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Give linked texts the same `group`, without pairing all members of a large family; also return the links used.
 
     First each text is tried only against one hub per prefix shingle, which joins up a family in linear work. Then
     all candidates that still lie in different groups are tried, so that no link that could join two groups is missed.
     """
     alone = sets.withColumn("group", F.col("text_id"))
     tried = materialize(_pairs_with_hubs(_entries(alone), similarity))
-    grouped = _merge_groups(alone, _verified(tried, sets, similarity))
+    to_hubs = materialize(_verified(tried, sets, similarity))
+    grouped = _merge_groups(alone, to_hubs)
     remaining = _pairs_across_groups(_entries(grouped), similarity).join(tried, ["left", "right"], "left_anti")
-    return _merge_groups(grouped, _verified(remaining, sets, similarity))
+    bridges = materialize(_verified(remaining, sets, similarity))
+    return _merge_groups(grouped, bridges), to_hubs.unionByName(bridges)
 
 
 def _merge_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -235,7 +259,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         pairs = pairs.join(linkable.toDF(side, f"{side}_id", f"{side}_size", f"{side}_shared"), side)
     compared = pairs.withColumn("overlap", F.expr("bigint(size(array_intersect(left_shared, right_shared)))"))
     linked = compared.where(similarity.is_reached("overlap", "left_size", "right_size"))
-    return linked.withColumn("jaccard", F.expr("overlap / (left_size + right_size - overlap)"))
+    ends = [f"{side}{detail}" for side in ("left", "right") for detail in ("", "_id", "_group")]
+    return linked.selectExpr(*ends, "overlap / (left_size + right_size - overlap) AS jaccard")
 
 
 def _ordered_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

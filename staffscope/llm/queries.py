@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staffscope.errors import InputError
 from staffscope.llm import bpe, language_model, quality, token_files, top_k, url_filter
 from staffscope.llm.decontamination import find_leaks
-from staffscope.llm.jaccard_join import near_duplicate_groups
+from staffscope.llm.jaccard_join import groups_with_evidence
 from staffscope.llm.license_scan import STANDARD_TEMPLATES, Template, scan_licenses
 from staffscope.llm.substring_dedup import remove_repeats
 from staffscope.llm.tokenizing import TextTokenizer
@@ -115,8 +115,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links: Jaccard indexes of 0.8 or more between sets of five-word shingles."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir), with_links=True)
+    """Each document's group and the pairs that join it: Jaccard indexes of 0.8 or more over five-word shingles."""
+    return groups_with_evidence(read_corpus_table(spark, data_dir))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,16 +35,15 @@ WITH RECURSIVE split AS (
     SELECT one, other
     FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
-), degrees AS (
-    SELECT one AS doc_id, count(*) AS partners FROM links WHERE one <> other GROUP BY one
+), copies AS (
+    SELECT doc_id, min(doc_id) OVER (PARTITION BY coalesce(text, '')) AS representative_id FROM documents
 ), reachable AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION
     SELECT doc_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id, count(*) AS component_size,
-    coalesce(max(partners), 0) AS n_links
-FROM sizes JOIN reachable USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY doc_id, n_shingles
+SELECT doc_id, n_shingles, min(reached) AS component_id, count(*) AS component_size, representative_id
+FROM sizes JOIN reachable USING (doc_id) JOIN copies USING (doc_id) GROUP BY doc_id, n_shingles, representative_id
 """
 
 LICENSE_PHRASES = rf"""

@@ -12,6 +12,7 @@ from staffscope.llm.jaccard_join import (
     Similarity,
     count_links,
     drop_near_duplicates,
+    groups_with_evidence,
     near_duplicate_groups,
     similar_pairs,
 )
@@ -94,12 +95,28 @@ def test_link_counts_equal_brute_force(spark):
     assert_same_rows(count_links(with_clashing_columns(documents(spark, texts))), expected)
 
 
-def test_the_query_counts_direct_links_whatever_the_ids(spark, tmp_path):
+def test_the_listed_pairs_are_true_links_and_span_every_group(spark):
+    texts = families(4)
+    texts += texts[20:60]
+    links, plain = all_links(texts, Similarity()), [text or "" for text in texts]
+    rows = groups_with_evidence(with_clashing_columns(documents(spark, texts))).collect()
+    listed = [(tuple(sorted((row.doc_id, link.doc_id))), link.jaccard) for row in rows for link in row.links]
+    assert len(dict(listed)) == len(listed) and all(links[pair] == jaccard for pair, jaccard in listed)
+    membership = sorted((row.doc_id, row.representative_id) for row in rows)
+    assert membership == [(own, plain.index(text) if words_of(text) else own) for own, text in enumerate(plain)]
+    expected = roots(range(len(texts)), links)
+    assert roots(range(len(texts)), [*dict(listed), *membership]) == expected
+    assert {row.doc_id: row.component_id for row in rows} == expected
+
+
+def test_a_chain_is_grouped_and_its_links_are_counted_whatever_the_ids(spark, tmp_path):
     a, b, c = (" ".join(prose(1, 64).split()[:length]) for length in (44, 54, 64))
     docs = spark.createDataFrame([(1, a), (1, a), (None, b), (3, c), (4, None), (5, "")], DOCUMENTS)
     result = queries.near_duplicates(spark, write_tables(tmp_path, documents=docs))
-    expected = [(1, 1, 4, 2), (1, 1, 4, 2), (None, 1, 4, 3), (3, 1, 4, 1), (4, 4, 1, 0), (5, 5, 1, 0)]
-    assert_same_rows(result.select("doc_id", "component_id", "component_size", "n_links"), expected)
+    expected = [(1, 1, 4, 1), (1, 1, 4, 1), (None, 1, 4, None), (3, 1, 4, 3), (4, 4, 1, 4), (5, 5, 1, 5)]
+    assert_same_rows(result.select("doc_id", "component_id", "component_size", "representative_id"), expected)
+    counts = [(1, 2), (1, 2), (None, 3), (3, 1), (4, 0), (5, 0)]
+    assert_same_rows(count_links(docs).select("doc_id", "n_links"), counts)
 
 
 def test_exactly_the_threshold_links_and_a_very_long_text_is_compared_whole(spark):
@@ -109,7 +126,7 @@ def test_exactly_the_threshold_links_and_a_very_long_text_is_compared_whole(spar
     assert_same_rows(groups, enumerate([0, 0, 2, 3, 3, 5]))
 
 
-def test_a_large_family_and_common_boilerplate_take_few_verifications(spark, monkeypatch):
+def test_a_large_family_and_common_boilerplate_take_few_verifications(spark, monkeypatch, tmp_path):
     base, boilerplate, verified = prose(1, 200).split(), prose(2, 100), []
     family = [" ".join([*base[: copy % 200], f"edit{copy}", *base[copy % 200 + 1 :]]) for copy in range(600)]
     unrelated = [f"{boilerplate} {prose(seed, 18)}" for seed in range(3, 303)]
@@ -119,9 +136,11 @@ def test_a_large_family_and_common_boilerplate_take_few_verifications(spark, mon
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
-    groups = near_duplicate_groups(documents(spark, family + unrelated)).select("doc_id", "component_id")
+    result = queries.near_duplicates(spark, write_tables(tmp_path, documents=documents(spark, family + unrelated)))
+    groups = result.select("doc_id", "component_id")
     assert_same_rows(groups, [(number, 0 if number < 600 else number) for number in range(900)])
     assert sum(verified) < 5 * len(family)
+    assert result.selectExpr("max(size(links))").first()[0] < 20
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
@@ -136,6 +155,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert groups_with_evidence(documents(spark, [])).collect() == []
 
 
 def test_the_query_matches_sql(spark, data_dir):
