@@ -19,6 +19,11 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def text_digest(text: Column | str) -> Column:
+    """128 bits that stand for the whole text when it is compared with others. A null text equals the empty one."""
+    return F.unhex(F.substring(F.sha2(whole_text(text), 256), 1, 32))
+
+
 def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> list[slice]:
     """Slices of about `budget` bytes of whole texts. A longer text is never cut."""
     return portions(pc.binary_length(texts).to_numpy() + 1, budget)

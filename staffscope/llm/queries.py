@@ -1,8 +1,8 @@
 """Ready-made corpus queries: each applies one operator, with its production settings, to a table of a data folder.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark` (item_id,
-text), `embeddings` (vec_id, embedding) and `pages` (page_id, url). Tokenizer files are looked for in `tokenizer_dir`,
-which defaults to the environment variable TOKENIZER_DIR.
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic), `benchmark`
+(item_id, text), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html). Tokenizer files are looked for in
+`tokenizer_dir`, which defaults to the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.errors import InputError
-from staffscope.llm import bpe, language_model, quality, token_files, top_k, url_filter
+from staffscope.llm import bpe, filter_audit, importance, language_model, quality, token_files, top_k, url_filter
 from staffscope.llm.decontamination import find_leaks
 from staffscope.llm.jaccard_join import groups_with_evidence
 from staffscope.llm.license_scan import STANDARD_TEMPLATES, Template, scan_licenses
+from staffscope.llm.quality_rules import apply_rules
 from staffscope.llm.substring_dedup import remove_repeats
 from staffscope.llm.tokenizing import TextTokenizer
 from staffscope.llm.url_filter import ALLOW, BLOCK, ListedRule
@@ -33,6 +34,9 @@ BASE_PHRASES = (
     Template("cc-by-nc", "cc by nc"),
 )
 
+# The quality rules that hold for any kind of text.
+BASE_RULES = ["too_short", "repeated_phrases"]
+
 LISTED_URL_RULES = (
     ListedRule(ALLOW, "com", "/"),
     ListedRule(BLOCK, "example.com", "/en/"),
@@ -158,3 +162,39 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes at every step of every order, and how much of it was labelled.
+
+    A: under 100 words. B: under 80% distinct words. C: over 10% capitals. D: holds a symbol. E: a later exact copy.
+    """
+    filters = {
+        "A": filter_audit.too_few_words(100),
+        "B": filter_audit.too_little_variety(80),
+        "C": filter_audit.too_many_capitals(10),
+        "D": filter_audit.holds_any("#$%&*|"),
+        "E": filter_audit.LaterCopy(),
+    }
+    tracked = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs, filters, "lang", labels, tracked).steps(separator="").drop("filter")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main counts, whether it breaks one of the `BASE_RULES`, and its verdict under all the rules."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return apply_rules(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *[f"verdict.counts.{name}" for name in counts],
+        F.arrays_overlap("verdict.broken_rules", F.lit(BASE_RULES)).alias("base_failed"),
+        "verdict.kept",
+        F.array_join("verdict.broken_rules", ",").alias("broken_rules"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark by its words, and the rank of the tenth that is drawn by it."""
+    docs = read_corpus_table(spark, data_dir)
+    model = importance.fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return importance.score_and_draw(docs, model).drop("n_words")

@@ -77,3 +77,61 @@ SELECT page_id, host, path, domain || prefix AS rule, verdict
 FROM split LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """
+
+_CASED_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+
+FILTER_STEPS = f"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter
+    FROM orders JOIN unnest(['A', 'B', 'C', 'D', 'E']) letters(letter) ON NOT contains(filter_order, letter)
+), split AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body, {_CASED_WORDS} AS words FROM documents
+), judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM split
+), alike AS (
+    SELECT part, failed, quality, toxic, count(*) AS n FROM judged LEFT JOIN labels USING (doc_id) GROUP BY ALL
+), applied AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM alike, orders, range(1, 6) steps(step) WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step::INT AS step, letter,
+        sum(if(NOT gone AND NOT fails, n, 0))::BIGINT AS kept,
+        sum(if(NOT gone AND fails, n, 0))::BIGINT AS removed,
+        sum(if(gone AND fails, n, 0))::BIGINT AS redundant,
+        sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+        sum(if(NOT gone AND fails AND quality = 1, n, 0))::BIGINT AS good_lost,
+        sum(if(NOT gone AND fails AND toxic = 1, n, 0))::BIGINT AS toxic_lost
+    FROM applied GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""
+
+BASE_RULE_COUNTS = rf"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body, {_CASED_WORDS} AS words,
+        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(len(words) - 4)) AS place,
+        unnest(list_transform(range(len(words) - 4), lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS phrase
+    FROM split
+), repeats AS (
+    SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + shift) AS repeated FROM repeats, range(5) shifts(shift) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(repeated, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""

@@ -14,6 +14,10 @@ from staffscope.llm.ragged import from_binary, to_binary
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# The same words as `WHITE_SPACE` gives, for Spark's regular expressions.
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+WORD_PATTERN = WORD_CHARACTER + "+"
+
 # An odd multiplier (2^64 over the golden ratio), and the two of the SplitMix64 finalizer.
 GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)

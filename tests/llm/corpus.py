@@ -47,6 +47,7 @@ def documents(spark, texts, partitions=3):
 def with_clashing_columns(docs):
     """Extra columns that have the names of the operators' results and working columns."""
     names = "score leaks shard rank doc row key digest size matches labels token_ids start count host rule a.b"
+    names += " part mask kept verdict counts weight n_words place eligible found step"
     return docs.selectExpr("*", *[f"'extra' AS `{name}`" for name in names.split()])
 
 
@@ -56,9 +57,10 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def assert_matches_corpus_sql(df, sql, data_dir, table):
-    """Compare the columns that a DuckDB statement over one table returns."""
+def assert_matches_corpus_sql(df, sql, data_dir, *tables):
+    """Compare the columns that a DuckDB statement over some tables returns."""
     with duckdb.connect() as connection:
-        connection.register(table, df.sparkSession.read.parquet(table_path(data_dir, table)).toArrow())
+        for table in tables:
+            connection.register(table, df.sparkSession.read.parquet(table_path(data_dir, table)).toArrow())
         cursor = connection.execute(sql)
         assert_same_rows(df.select(*[column[0] for column in cursor.description]), cursor.fetchall())
