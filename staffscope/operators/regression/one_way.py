@@ -10,25 +10,15 @@ from pyspark.sql import functions as F
 
 from staffscope.functions.aggregates import mean_error, rmse
 from staffscope.functions.distributions import f_p_value, t_critical, t_p_value
-from staffscope.functions.formulas import finite, literal
+from staffscope.functions.formulas import finite
 from staffscope.functions.names import all_quoted, column, quoted
 from staffscope.operators.joins import attach_summary, join_lookup
 from staffscope.operators.quantiles import exact_quantiles
-from staffscope.operators.regression.moments import (
-    POOLED,
-    RegressionSpec,
-    entry,
-    group_moments,
-    pairs,
-    slope_variance,
-    solve_slopes,
-    weighted_sum,
-)
+from staffscope.operators.regression.factors import group_factors, solution
+from staffscope.operators.regression.moments import POOLED, RegressionSpec, entry, slope_variance, weighted_sum
 from staffscope.operators.tables import drop_incomplete
 from staffscope.workspace import materialize, materialize_with_totals
 
-# Residuals below this share of the numbers they are the difference of are the rounding noise of an exact fit.
-_ROUNDING_NOISE = 1e-14
 _BROADCAST_MODELS = 10_000
 _QUARTILES = {"residual_q1": 0.25, "residual_median": 0.5, "residual_q3": 0.75}
 
@@ -47,37 +37,29 @@ def _is_used(slope: int) -> str:
 def fit_regression(panel: DataFrame, spec: RegressionSpec = POOLED) -> RegressionFit:
     """Fit each group on the covariates it has any value for, and on its rows that are complete in those.
 
-    One scan gives the slopes: rows are summarised by which covariates they have, and a group's complete rows are those
-    that have all that any of its rows has. Groups with fewer than `spec.min_rows` of them aren't fitted. A second scan
-    sums the squared residuals, since the first one's large sums would lose them to rounding in a close fit.
+    It takes one scan: rows are summarised by which covariates they have, and a group's complete rows are those that
+    have all that any of its rows has. Groups with fewer than `spec.min_rows` of them aren't fitted.
     """
     rows = _numbered_variables(panel, spec)
-    regions = materialize(group_moments(rows, [*spec.by, spec.effect, "used_slopes"], len(spec.variables)))
-    solved, found = materialize_with_totals(
-        solve_slopes(_complete_totals(regions, spec), len(spec.slopes)),
+    regions = materialize(group_factors(rows, [*spec.by, "used_slopes"], spec.effect, len(spec.variables)))
+    fit = solution(F.col("factors"), F.col("mean_squares"), len(spec.slopes))
+    solved = _complete_totals(regions, spec).withColumn("fit", fit).select("*", "fit.*")
+    models, found = materialize_with_totals(
+        _with_error_terms(solved.drop("fit", "factors", "mean_squares"), spec),
         models=F.count("*"),
         rows=F.sum("row_count"),
         used=F.bit_and("used_slopes"),
     )
-    errors = _squared_residuals(_join_models(rows, solved, found["models"], spec), spec)
-    models = materialize(_with_error_terms(_join_models(errors, solved, found["models"], spec), spec))
     return RegressionFit(
         spec,
         models,
-        regions.drop(*[entry(i, j) for i, j in pairs(len(spec.variables))]),
+        regions.drop("factor"),
         model_count=found["models"],
         row_count=found["rows"] or 0,
         always_used=[name for i, name in enumerate(spec.slopes) if (found["used"] or 0) & (1 << i)],
     )
 
 
-def _join_models(
-    rows: DataFrame, models: DataFrame, model_count: int, spec: RegressionSpec, how: str = "inner"
-) -> DataFrame:
-    small_enough = model_count <= _BROADCAST_MODELS
-    return join_lookup(rows, F.broadcast(models) if small_enough else models, [*spec.by, "used_slopes"], how)
-
-
 def _numbered_variables(panel: DataFrame, spec: RegressionSpec) -> DataFrame:
     """Each row's group, region, variables and `used_slopes`, a mask with bit i set if it has a value for slope i."""
     mask = " + ".join(f"IF({quoted(name)} IS NULL, 0, {1 << i})" for i, name in enumerate(spec.slopes))
@@ -89,34 +71,22 @@ def _numbered_variables(panel: DataFrame, spec: RegressionSpec) -> DataFrame:
 
 
 def _complete_totals(regions: DataFrame, spec: RegressionSpec) -> DataFrame:
-    """Per group with enough complete rows: their summed products, and their first region as the `baseline`."""
+    """Per group with enough complete rows: their stacked `factors`, and their first region as the `baseline`."""
     groups, size = all_quoted(spec.by), len(spec.variables)
     means = ", ".join(f"mean{i}" for i in range(size))
     by_mask = regions.groupBy(*groups, "used_slopes").agg(
         F.expr("sum(n) AS row_count"),
         F.expr("count(*) AS region_count"),
         F.expr(f"min(struct({quoted(spec.effect)} AS name, n, {means})) AS baseline"),
-        *[F.expr(f"sum({entry(i, j)}) AS {entry(i, j)}") for i, j in pairs(size)],
+        F.expr("flatten(sort_array(collect_list(factor))) AS factors"),
+        F.array(*[F.expr(f"sum(n * mean{i} * mean{i})") for i in range(size)]).alias("mean_squares"),
     )
     totals = [name for name in by_mask.columns if name not in spec.by]
     by_group = by_mask.groupBy(*groups).agg(
         F.expr(f"max_by(struct({', '.join(totals)}), used_slopes) AS fullest"), F.expr("bit_or(used_slopes) AS offered")
     )
-    return by_group.where(f"fullest.used_slopes = offered AND fullest.row_count >= {spec.min_rows}").selectExpr(
-        *groups, "fullest.*", *[f"fullest.{entry(i, i)} AS scale{i}" for i in range(size)]
-    )
-
-
-def _squared_residuals(rows: DataFrame, spec: RegressionSpec) -> DataFrame:
-    """Per group, `sse`: how far what the slopes leave of the target spreads around its mean in each region."""
-    keys, target = [*all_quoted(spec.by), "used_slopes"], len(spec.slopes)
-    unexplained = f"x{target} - {weighted_sum([f'x{i}' for i in range(target)])}"
-    magnitude = " + ".join([f"abs(x{target})", *[f"abs(slope{i} * x{i})" for i in range(target)]])
-    by_region = rows.groupBy(*keys, quoted(spec.effect)).agg(
-        F.expr(f"var_pop({unexplained}) * count(*) AS squares"),
-        F.expr(f"sum(pow({literal(_ROUNDING_NOISE)} * ({magnitude}), 2)) AS noise"),
-    )
-    return by_region.groupBy(*keys).agg(F.expr("IF(sum(squares) > sum(noise), sum(squares), 0D) AS sse"))
+    fitted = by_group.where(f"fullest.used_slopes = offered AND fullest.row_count >= {spec.min_rows}")
+    return fitted.select(*groups, "fullest.*")
 
 
 def _with_error_terms(solved: DataFrame, spec: RegressionSpec) -> DataFrame:
@@ -142,7 +112,8 @@ class RegressionFit:
     always_used: Sequence[str]
 
     def _with_models(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        return _join_models(rows, self.models, self.model_count, self.spec, how)
+        models = F.broadcast(self.models) if self.model_count <= _BROADCAST_MODELS else self.models
+        return join_lookup(rows, models, [*self.spec.by, "used_slopes"], how)
 
     def _slope_terms(self) -> str:
         """Array of (term, estimate, std_error) for the slopes in use; both numbers are null for one left out."""

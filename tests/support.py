@@ -116,3 +116,15 @@ def intermediates_left(spark):
     before = set(files.matching(spark, pattern))
     yield left
     left += set(files.matching(spark, pattern)) - before
+
+
+@contextmanager
+def bytes_read(spark):
+    """Yields a function that afterwards tells how many bytes of files Spark read during the block."""
+
+    def so_far():
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    readings = [so_far()]
+    yield lambda: readings[1] - readings[0]
+    readings.append(so_far())

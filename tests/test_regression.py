@@ -4,17 +4,20 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
+from staffscope.operators.regression.factors import triangular_factors
 from staffscope.operators.regression.moments import POOLED, RegressionSpec
 from staffscope.operators.regression.one_way import fit_regression, holdout_score
 from staffscope.operators.regression.two_way import two_way_residuals
 from staffscope.queries import regression as queries
+from staffscope.session import settings
 from staffscope.sources.tables import SCHEMAS
 from tests import by_hand
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bytes_read
 
 
 def made_rows(regions=3, years=6, **overrides):
@@ -196,6 +199,31 @@ def test_a_close_fit_keeps_its_small_residuals(spark, slope):
     assert_same_rows(fitted.select("line_no", "predicted_supply", "lwr", "upr"), expected_predictions(expected), 1e-6)
 
 
+def test_factors_merged_from_many_tasks_keep_a_close_fit_and_take_one_scan(spark, tmp_path):
+    noise = np.random.default_rng(0)
+    region = np.where(np.arange(60_000) % 3, noise.integers(1, 40, 60_000), 0)
+    year, population = noise.integers(2000, 2026, 60_000), noise.uniform(1e8, 1.1e8, 60_000)
+    supply = 1e5 * year + 0.5 * population + region + noise.normal(0, 0.001, 60_000)
+    columns = {"region": region, "year": year, "population": population, "workforce_supply": supply}
+    spark.createDataFrame(pa.table(columns)).repartition(7).write.parquet(str(tmp_path / "panel"))
+    panel = spark.read.parquet(str(tmp_path / "panel"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}), bytes_read(spark) as read:
+        fit = fit_regression(panel, RegressionSpec(covariates=("population",)))
+    assert read() < 1.3 * sum(path.stat().st_size for path in tmp_path.glob("panel/*.parquet"))
+
+    design = np.column_stack([year - 2013, (population - 1e8) / 1e6, np.eye(40)[region]])
+    slopes, (sse,), *_ = np.linalg.lstsq(design, supply - 1e5 * year - 0.5 * population)
+    model = fit.models.first()
+    assert model.sse == pytest.approx(sse, rel=1e-5) and model.slope0 == pytest.approx(1e5 + slopes[0], abs=1e-8)
+
+
+def test_the_factor_of_stacked_factors_is_that_of_all_their_rows():
+    rows = np.random.default_rng(1).normal(size=(50, 4))
+    parts = triangular_factors(rows, np.array([0, 1, 3, 20, 50]))
+    (merged,) = triangular_factors(parts.reshape(-1, 4), np.array([0, 16]))
+    assert np.abs(merged) == pytest.approx(np.abs(np.linalg.qr(rows, "r")))
+
+
 def test_an_exact_fit_has_no_error(spark):
     row = statistics_of(as_panel(spark, made_rows(workforce_supply=lambda region, year: 0.3 * year + region))).first()
     assert (row.residual_se, row.r_squared, row.f_statistic) == (0, 1, None)
