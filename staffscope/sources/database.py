@@ -1,39 +1,34 @@
-"""The result of a SQL query on a database, read in parallel by the executors.
-
-SQLite files are opened in place, since Spark ships no JDBC jar for them, so they must lie on a file system that the
-executors have mounted. Other databases go through JDBC.
-"""
+"""The result of a SQL query on a SQLite file or over JDBC, read in parallel by the executors."""
 
 from __future__ import annotations
 
+import re
 import sqlite3
-import sys
-from collections.abc import Iterator
-from contextlib import closing
+from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffscope.errors import InputError, require_columns
-from staffscope.sources import files
-from staffscope.workspace import materialize
-
-# Ship this module's functions with the task, so that executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from staffscope.functions.names import column, quoted
+from staffscope.sources import files, sqlite
 
 DEFAULT_PARTITIONS = 8
 
-_FETCH_ROWS = 20_000
-_RANGES = "path string, part bigint, condition string, names array<string>"
+_NO_STATEMENT = re.compile(r"(?:[\s;]|--[^\n]*|/\*.*?(?:\*/|\Z))*+", re.DOTALL)
 
-# SQLite types each value rather than each column, so a column takes the widest storage class it holds.
-_STORAGE_CLASSES = ("integer", "real", "text", "blob")
-_SPARK_TYPES = ("bigint", "double", "string", "binary")
-_ARROW_TYPES = ("int64", "float64", "string", "binary")
+
+@dataclass(frozen=True)
+class _Request:
+    subquery: str
+    key: str | None
+    partitions: int
+    schema: StructType | None
+    where: Column | str | None
 
 
 def read_query(
@@ -44,55 +39,115 @@ def read_query(
     partitions: int = DEFAULT_PARTITIONS,
     order_column: str | None = None,
     sharded: bool = False,
+    *,
+    schema: StructType | str | None = None,
+    where: Column | str | None = None,
 ) -> DataFrame:
-    """Run `query` on a JDBC URL or a SQLite file.
+    """Run `query`, which comments and a semicolon may follow, on a JDBC URL or a SQLite file.
+
+    Each database is read in about `partitions` ranges that hold every row exactly once. They are cut at the quantiles
+    of the result's column `partition_on`, so outlying keys unbalance nothing. Over JDBC that must be a number, and
+    without one a single task reads. In SQLite it may be anything, and rows that share a key, or all rows if there is no
+    key, are shared out by position.
 
+    `schema` names the columns to read and their types; values that aren't of the type are null. Without it, a SQLite
+    column takes the widest type that it holds, which costs one more run of each range.
+    `where` is a Spark condition on the result. What the database can test of it, it tests.
     With `sharded`, `database` may be a glob pattern, and the query runs on each matching file separately. That is right
     only for a query that treats every row on its own, which is why it has to be asked for.
-    `partition_on` names an integer column of the result; each database is then read in `partitions` ranges of it.
-    The first and last range are open-ended and the first takes the nulls, so every row is read exactly once.
-    `order_column` adds a value that sorts the rows by file, then range, then the order the query gave them in.
+    `order_column` adds a 64-bit number that sorts rows by file, by `partition_on`, and then as the query gave them.
     """
-    statement = (query or "").strip().rstrip(";")
-    if not statement:
+    if partitions < 1:
+        raise InputError(f"A database is read in at least one partition, not {partitions}")
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    request = _Request(f"({_statement(query, database)}\n) result_rows", partition_on, partitions, declared, where)
+    if database.startswith("jdbc:"):
+        rows = _read_jdbc(spark, database, request)
+    else:
+        rows = _read_sqlite(spark, _database_files(spark, database, sharded), request)
+    return _numbered(rows, partition_on, order_column) if order_column else rows
+
+
+def _statement(query: str | None, database: str) -> str:
+    """The query up to the semicolon that ends it, as opposed to one in a string or a comment."""
+    text = query or ""
+    ends = (found.start() for found in re.finditer(";", text) if sqlite3.complete_statement(text[: found.end()]))
+    end = next(ends, len(text))
+    if _NO_STATEMENT.fullmatch(text[:end]):
         raise InputError(f"A SQL query is required to read {database}")
-    subquery = f"({statement}\n) result_rows"
-    read = _read_jdbc if database.startswith("jdbc:") else partial(_read_sqlite, sharded=sharded)
-    rows = read(spark, database, subquery, partition_on, partitions if partition_on else 1)
-    return rows.withColumnRenamed("_position", order_column) if order_column else rows.drop("_position")
-
-
-def _read_jdbc(spark: SparkSession, url: str, subquery: str, partition_on: str | None, partitions: int) -> DataFrame:
-    rows = spark.read.jdbc(url, subquery)
-    if partition_on:
-        bounds = f"(SELECT MIN({partition_on}) AS low_key, MAX({partition_on}) AS high_key FROM {subquery}) bounds"
-        low, high = spark.read.jdbc(url, bounds).first()
-        rows = spark.read.jdbc(url, subquery, partition_on, low or 0, (high or 0) + 1, partitions)
-    return rows.withColumn("_position", F.monotonically_increasing_id())
-
-
-def _read_sqlite(
-    spark: SparkSession, pattern: str, subquery: str, partition_on: str | None, partitions: int, sharded: bool
-) -> DataFrame:
-    paths = _database_files(spark, pattern, sharded)
-    databases = spark.createDataFrame(pa.table({"path": paths})).repartition(len(paths))
-    planned = materialize(databases.mapInArrow(partial(_plan_ranges, subquery, partition_on, partitions), _RANGES))
-    names, ranges = planned.first().names, planned.drop("names").repartition(len(paths) * partitions)
-    if partition_on:
-        require_columns(names, [partition_on], "The query's result")
-
-    profiles = ranges.mapInArrow(partial(_profile, subquery, names), "classes array<int>")
+    if not _NO_STATEMENT.fullmatch(text[end:]):
+        raise InputError(f"The query for {database} must be a single statement")
+    return text[:end]
+
+
+def _numbered(rows: DataFrame, key: str | None, name: str) -> DataFrame:
+    """The partitions are the ranges in their order. Sorting within them makes the order independent of the cuts."""
+    if key:
+        rows = rows.withColumn(name, F.monotonically_increasing_id()).sortWithinPartitions(quoted(key), quoted(name))
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
+def _read_jdbc(spark: SparkSession, url: str, request: _Request) -> DataFrame:
+    ranges = _jdbc_ranges(spark, url, request) if request.key and request.partitions > 1 else None
+    rows = spark.read.jdbc(url, request.subquery, predicates=ranges)
+    if request.schema:
+        rows = rows.select(*[column(field.name).try_cast(field.dataType).alias(field.name) for field in request.schema])
+    return rows if request.where is None else rows.where(request.where)
+
+
+def _jdbc_ranges(spark: SparkSession, url: str, request: _Request) -> list[str] | None:
+    """Databases share no way to ask for quantiles, so Spark sketches them from the key column alone."""
+    key, count = request.key, request.partitions
+    bounds = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {request.subquery}) bounds"
+    low, high = spark.read.jdbc(url, bounds).first()
+    if low is None:
+        return None
+    keys = spark.read.jdbc(url, f"(SELECT {key} FROM {request.subquery}) key_rows", key, low, high + 1, count)
+    sketch = F.percentile_approx(column(keys.columns[0]), [part / count for part in range(1, count)])
+    edges = sorted(set(keys.agg(sketch).first()[0]))
+    between = [f"{key} > {start} AND {key} <= {end}" for start, end in pairwise(edges)]
+    return [f"{key} IS NULL OR {key} <= {edges[0]}", *between, f"{key} > {edges[-1]}"]
+
+
+def _read_sqlite(spark: SparkSession, paths: list[str], request: _Request) -> DataFrame:
+    plan = partial(sqlite.plan_ranges, request.subquery, request.key, request.partitions)
+    plans = _spread(spark, "path", paths).mapInArrow(plan, "path string, names array<string>, ranges array<string>")
+    planned = sorted(plans.collect())
+    names, ranges = planned[0].names, [piece for database in planned for piece in database.ranges]
+    keys, wanted = [request.key] if request.key else [], request.schema.names if request.schema else names
+    for database in planned:
+        require_columns(database.names, [*keys, *wanted], f"The query's result on {database.path}")
+    schema = request.schema or _widest_types(spark, names, ranges, request)
+    require_columns(schema.names, keys, "The schema")
+    if unknown := {field.dataType.simpleString() for field in schema} - set(sqlite.STORAGE_TYPES.values()):
+        raise InputError(f"SQLite holds {', '.join(sqlite.STORAGE_TYPES.values())}, not {', '.join(sorted(unknown))}")
+
+    spark.dataSource.register(sqlite.SqliteSource)
+    options = {"subquery": request.subquery, "ranges": "\n".join(ranges), "filters": request.where is not None}
+    rows = spark.read.load(format=sqlite.SqliteSource.name(), schema=schema, **options)
+    if request.where is None:
+        return rows
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark 4.1 keeps the filters that it last handed to a Python source for all later uses of the same DataFrame, which
+    # would lose rows. It moves no filter past one that isn't deterministic, so the source only ever gets `where`.
+    return rows.where(request.where).where("monotonically_increasing_id() >= 0")
+
+
+def _widest_types(spark: SparkSession, names: list[str], ranges: list[str], request: _Request) -> StructType:
+    """A column without any value is text, unless it is the key."""
+    profile = partial(sqlite.widest_classes, request.subquery, names)
+    profiles = _spread(spark, "range", ranges).mapInArrow(profile, "classes array<int>")
     widest = profiles.agg(*[F.max(F.get("classes", place)) for place in range(len(names))]).first()
-    classes = [
-        _STORAGE_CLASSES.index("integer" if name == partition_on else "text") if storage is None else storage
-        for name, storage in zip(names, widest)
+    types = dict(enumerate(sqlite.STORAGE_TYPES.values()))
+    fields = [
+        f"{quoted(name)} {types.get(rank, 'bigint' if name == request.key else 'string')}"
+        for name, rank in zip(names, widest)
     ]
-    fields = ", ".join(f"c{place} {_SPARK_TYPES[storage]}" for place, storage in enumerate(classes))
-    rows = ranges.mapInArrow(partial(_fetch, subquery, names, classes), f"{fields}, path string, part int")
-    return rows.select(
-        *[F.col(f"c{place}").alias(name) for place, name in enumerate(names)],
-        F.expr("struct(path, part, monotonically_increasing_id() AS row) AS _position"),
-    )
+    return StructType.fromDDL(", ".join(fields))
+
+
+def _spread(spark: SparkSession, name: str, values: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: values})).repartition(len(values))
 
 
 def _database_files(spark: SparkSession, pattern: str, sharded: bool) -> list[str]:
@@ -104,67 +159,3 @@ def _database_files(spark: SparkSession, pattern: str, sharded: bool) -> list[st
     if not paths[0].startswith("file:"):
         raise InputError(f"SQLite can only read a file on a mounted file system, not {paths[0]}")
     return paths
-
-
-def _connect(path: str) -> closing[sqlite3.Connection]:
-    return closing(sqlite3.connect(f"file:{quote(path.removeprefix('file:'))}?mode=ro", uri=True))
-
-
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _plan_ranges(
-    subquery: str, partition_on: str | None, partitions: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each database, the result's column names and the condition of every range."""
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with _connect(path) as connection:
-            names = [field[0] for field in connection.execute(f"SELECT * FROM {subquery} WHERE 0").description]
-            low, high = _key_bounds(connection, subquery, partition_on) if partition_on in names else (0, 0)
-        for part in range(partitions):
-            condition = _range_condition(partition_on, partitions, low, high, part)
-            yield pa.record_batch({"path": [path], "part": [part], "condition": [condition], "names": [names]})
-
-
-def _key_bounds(connection: sqlite3.Connection, subquery: str, key: str) -> list[int]:
-    """Asked for one at a time, each bound comes straight from an index if there is one."""
-    statements = (f"SELECT CAST({end}({_identifier(key)}) AS INTEGER) FROM {subquery}" for end in ("min", "max"))
-    return sorted(connection.execute(statement).fetchone()[0] or 0 for statement in statements)
-
-
-def _profile(subquery: str, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each range, the widest storage class of every column."""
-    ranks = " ".join(f"WHEN '{storage}' THEN {rank}" for rank, storage in enumerate(_STORAGE_CLASSES))
-    widest = ", ".join(f"max(CASE typeof({_identifier(name)}) {ranks} END)" for name in names)
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        with _connect(piece["path"]) as connection:
-            found = connection.execute(f"SELECT {widest} FROM {subquery} WHERE {piece['condition']}").fetchone()
-        yield pa.record_batch({"classes": pa.array([found], pa.list_(pa.int32()))})
-
-
-def _range_condition(partition_on: str | None, partitions: int, low: int, high: int, part: int) -> str:
-    if partitions == 1:
-        return "1"
-    key = _identifier(partition_on)
-    start, stop = (low + (high + 1 - low) * edge // partitions for edge in (part, part + 1))
-    if part == 0:
-        return f"{key} IS NULL OR {key} < CAST({stop} AS INTEGER)"
-    if part == partitions - 1:
-        return f"{key} >= CAST({start} AS INTEGER)"
-    return f"{key} >= CAST({start} AS INTEGER) AND {key} < CAST({stop} AS INTEGER)"
-
-
-def _fetch(
-    subquery: str, names: list[str], classes: list[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Stream the rows of each range, a bounded batch at a time."""
-    cells = ", ".join(f"CAST({_identifier(name)} AS {_STORAGE_CLASSES[rank]})" for name, rank in zip(names, classes))
-    fields = {f"c{place}": _ARROW_TYPES[rank] for place, rank in enumerate(classes)}
-    schema = pa.schema({**fields, "path": "string", "part": "int32"})
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        with _connect(piece["path"]) as connection:
-            cursor = connection.execute(f"SELECT {cells} FROM {subquery} WHERE {piece['condition']}")
-            while rows := cursor.fetchmany(_FETCH_ROWS):
-                origin = [[piece["path"]] * len(rows), [piece["part"]] * len(rows)]
-                yield pa.record_batch([*zip(*rows), *origin], schema=schema)
