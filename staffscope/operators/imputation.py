@@ -48,6 +48,13 @@ def impute_global_median(
         df, _rows=F.count("*"), **{name: F.count(column(name)) for name in measures}
     )
     gapped = [name for name in measures if 0 < counts[name] < counts["_rows"]]
+    return fill_from_medians(stored, gapped, counts["_rows"], by, approximate)
+
+
+def fill_from_medians(
+    stored: DataFrame, gapped: Sequence[str], row_count: int, by: Sequence[str] = (), approximate: bool = False
+) -> DataFrame:
+    """The second half of `impute_global_median`, for a materialized table whose size and gaps are known."""
     if not gapped:
         return stored
     one_per_row = f"posexplode(array({', '.join(all_quoted(gapped))})) AS (_measure, _cell)"
@@ -55,7 +62,7 @@ def impute_global_median(
     if by:
         gaps = cells.where("_cell IS NULL").drop("_cell").distinct()
         cells = join_lookup(cells, gaps, [*by, "_measure"], "left_semi", match_nulls=True)
-    medians = _medians(cells, [*by, "_measure"], "_cell", counts["_rows"], approximate)
+    medians = _medians(cells, [*by, "_measure"], "_cell", row_count, approximate)
     fills = [f"_median{place}" for place in range(len(gapped))]
     side_by_side = medians.groupBy(*all_quoted(by)).agg(
         *[F.expr(f"max(IF(_measure = {place}, median, NULL)) AS {fill}") for place, fill in enumerate(fills)]

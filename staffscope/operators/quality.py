@@ -2,15 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.functions.names import quoted
-from staffscope.layout import PANEL_COLUMNS
-from staffscope.operators.cleaning import parse_cells, present
+from staffscope.functions.names import all_quoted, quoted
+from staffscope.layout import KEY_COLUMNS, LABEL_COLUMNS, MEASURE_COLUMNS, PANEL_COLUMNS
+from staffscope.operators.cleaning import parse_cells, present, title_case_labels
+from staffscope.operators.headers import apply_column_map, canonical_headers
+from staffscope.operators.imputation import fill_from_medians, impute_group_median
+from staffscope.operators.ranking import dedupe_first
 from staffscope.operators.tables import side_by_side
+from staffscope.workspace import materialize_with_totals
+
+
+def clean_and_profile(
+    raw: DataFrame, order_by: str, name: str, column_map: Mapping[str, str] | None = None, fill_gaps: bool = True
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`clean_table` without its `order_by` column, and the record of `quality_profile`, from one pass over `raw`.
+
+    Counters in the scan would count a task twice if its executor were lost. So the first submission of each key carries
+    the tallies of all the key's lines to the last stage, where they are added up once. Lines without a year go along
+    for that reason, without their values, and are left out at the end.
+    """
+    named = canonical_headers(raw, column_map)
+    columns = [column for column in named.columns if column != order_by]
+    measures, is_dated = present(named, MEASURE_COLUMNS), "year IS NOT NULL" if "year" in columns else "true"
+    tallies = {f"_nulls_{place}": f"bigint({column} IS NULL)" for place, column in enumerate(all_quoted(columns))}
+    tallied = named.selectExpr("*", "1L AS _lines", *[f"{tally} AS {label}" for label, tally in tallies.items()])
+
+    first = dedupe_first(parse_cells(tallied), present(named, KEY_COLUMNS), order_by, summed=["_lines", *tallies])
+    if fill_gaps:
+        dated_values = {measure: F.expr(f"IF({is_dated}, {measure}, NULL)") for measure in measures}
+        first = impute_group_median(first.withColumns(dated_values), present(named, LABEL_COLUMNS), measures)
+    gaps = {f"_gaps_{place}": f"{is_dated} AND {column} IS NULL" for place, column in enumerate(all_quoted(columns))}
+    stored, found = materialize_with_totals(
+        title_case_labels(first.drop(order_by)),
+        lines=F.expr("coalesce(sum(_lines), 0)"),
+        rows=F.expr(f"count_if({is_dated})"),
+        **{label: F.expr(f"coalesce(sum({label}), 0)") for label in tallies},
+        **{label: F.expr(f"count_if({is_gap})") for label, is_gap in gaps.items()},
+    )
+
+    before = dict(zip(apply_column_map(raw.drop(order_by), column_map or {}).columns, map(found.get, tallies)))
+    after = dict(zip(columns, map(found.get, gaps)))
+    gapped = [measure for measure in measures if fill_gaps and 0 < after[measure] < found["rows"]]
+    record = {
+        "dataset": name,
+        "rows_before": found["lines"],
+        "rows_after": found["rows"],
+        "dropped_rows": found["lines"] - found["rows"],
+        "columns_after": columns,
+        "missing_values_before": before,
+        "missing_values_after": after | dict.fromkeys(gapped, 0),
+    }
+    return fill_from_medians(stored.where(is_dated).select(*all_quoted(columns)), gapped, found["rows"]), record
 
 
 def _null_counts(df: DataFrame, **column_sets: Sequence[str]) -> DataFrame:

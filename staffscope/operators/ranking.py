@@ -12,18 +12,21 @@ from staffscope.operators.joins import join_lookup
 from staffscope.workspace import materialize
 
 
-def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str, count_as: str | None = None) -> DataFrame:
+def dedupe_first(
+    df: DataFrame, keys: Sequence[str], order_by: str, count_as: str | None = None, summed: Sequence[str] = ()
+) -> DataFrame:
     """Keep each key's row with the least `order_by`. Null keys equal each other; without keys all rows stay.
 
     This is an aggregate, so copies collapse before the shuffle; if all columns but the keys are numbers, it needs no
-    sort. `count_as` adds the number of rows that the key had.
+    sort. `count_as` adds the number of rows that the key had, and the `summed` columns are totals over all of them.
     """
     if not keys:
         return df.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else df
-    order, others = quoted(order_by), all_quoted(name for name in df.columns if name not in (*keys, order_by))
+    order, others = quoted(order_by), all_quoted(name for name in df.columns if name not in (*keys, order_by, *summed))
     first = df.groupBy(*all_quoted(keys)).agg(
         F.expr(f"min({order}) AS {order}"),
         *[F.expr(f"min_by({name}, {order}) AS {name}") for name in others],
+        *[F.expr(f"sum({name}) AS {name}") for name in all_quoted(summed)],
         F.expr("count(*) AS _rows"),
     )
     return first.selectExpr(*all_quoted(df.columns), *([f"_rows AS {quoted(count_as)}"] if count_as else []))

@@ -10,18 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from staffscope.layout import STANDARD_RENAMES
-from staffscope.operators.cleaning import clean_table
-from staffscope.operators.headers import apply_column_map
-from staffscope.operators.quality import quality_profile
-from staffscope.operators.tables import stack_results
+from staffscope.operators.quality import clean_and_profile
 from staffscope.plans import prepare
 from staffscope.plans.draft import Draft
 from staffscope.session import in_parallel
-from staffscope.sources.csv_checks import file_order
+from staffscope.sources.csv_scan import refusing_malformed_csv
 from staffscope.sources.manifest import DatasetSpec, read_manifest
-from staffscope.sources.outputs import OutputFolder
-from staffscope.sources.quality_report import write_quality_json
-from staffscope.workspace import materialize, scratch
+from staffscope.sources.outputs import OutputFolder, written_order
+from staffscope.sources.quality_report import quality_records, write_quality_json
+from staffscope.workspace import scratch
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +34,9 @@ class _Dataset:
     column_map: Mapping[str, str]
     may_have_gaps: bool = True
 
+    def clean(self) -> tuple[DataFrame, dict]:
+        return clean_and_profile(self.rows, _ROW_ORDER, self.name, self.column_map, self.may_have_gaps)
+
 
 def cleaned_table(name: str) -> str:
     """What the cleaned form of a dataset is called in the output folder."""
@@ -44,13 +44,15 @@ def cleaned_table(name: str) -> str:
 
 
 def clean_manifest_file(manifest_path: str, out: OutputFolder, report_path: str | None = None) -> None:
-    """Clean every dataset that a JSON manifest lists. A faulty entry stops the job before anything is written."""
+    """Clean every dataset that a JSON manifest lists. A faulty entry or file stops the job before anything is written.
+
+    One pass over each input checks its form, parses it, and counts what the quality report says of it.
+    """
 
     def load(spec: DatasetSpec) -> _Dataset:
-        rows = spec.load(out.spark, infer_types=False, order_column=_ROW_ORDER)
-        return _Dataset(spec.name, rows, spec.column_map)
+        return _Dataset(spec.name, spec.scan(out.spark, _ROW_ORDER), spec.column_map)
 
-    with scratch(out.spark):
+    with scratch(out.spark), refusing_malformed_csv():
         specs = read_manifest(out.spark, manifest_path)
         _clean_all(in_parallel(out.spark, *[partial(load, spec) for spec in specs]), out, report_path).publish()
 
@@ -67,7 +69,7 @@ def draft_cleaned(out: OutputFolder, prepared: Draft | None = None, report_path:
     def in_order(table: str) -> DataFrame:
         if prepared:
             return prepared.tables[table].withColumnRenamed("spelling", _ROW_ORDER)
-        return out.read(table).withColumn(_ROW_ORDER, file_order())
+        return out.read(table).withColumn(_ROW_ORDER, written_order())
 
     tables = {"workforce": prepare.WORKFORCE, "population": prepare.POPULATION, "demand": prepare.DEMAND}
     datasets = [_Dataset(name, in_order(tables[name]), STANDARD_RENAMES, may_have_gaps=False) for name in tables]
@@ -75,21 +77,13 @@ def draft_cleaned(out: OutputFolder, prepared: Draft | None = None, report_path:
 
 
 def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str | None) -> Draft:
-    results = in_parallel(out.spark, *[partial(_clean_one, dataset) for dataset in datasets])
-    cleaned = {cleaned_table(dataset.name): table for dataset, (table, _) in zip(datasets, results)}
-    records = [record.selectExpr(f"{number}L AS entry_id", "*") for number, (_, record) in enumerate(results, start=1)]
+    tables, records = zip(*in_parallel(out.spark, *[dataset.clean for dataset in datasets]))
+    cleaned = {cleaned_table(dataset.name): table for dataset, table in zip(datasets, tables)}
     writes = [partial(out.write, name, table) for name, table in cleaned.items()]
-    report = partial(write_quality_json, stack_results(records), report_path or out.path(QUALITY_REPORT))
+    report = partial(write_quality_json, quality_records(out.spark, records), report_path or out.path(QUALITY_REPORT))
 
     def publish() -> None:
         in_parallel(out.spark, report, *writes)
         log.info("Cleaned %s into %s", ", ".join(dataset.name for dataset in datasets), out.root)
 
     return Draft(publish, cleaned)
-
-
-def _clean_one(dataset: _Dataset) -> tuple[DataFrame, DataFrame]:
-    """One cleaned table and its quality record."""
-    rows = clean_table(dataset.rows, _ROW_ORDER, dataset.column_map, fill_gaps=dataset.may_have_gaps)
-    cleaned, raw = materialize(rows.drop(_ROW_ORDER)), apply_column_map(dataset.rows, dataset.column_map)
-    return cleaned, quality_profile(raw.drop(_ROW_ORDER), cleaned, dataset.name)

@@ -16,6 +16,7 @@ from staffscope.operators.tables import sort_rows
 from staffscope.plans.draft import Draft
 from staffscope.session import in_parallel
 from staffscope.sources import files
+from staffscope.sources.csv_scan import refusing_malformed_csv
 from staffscope.sources.outputs import OutputFolder, read_any
 from staffscope.sources.tables import table_path
 from staffscope.workspace import materialize, scratch
@@ -70,7 +71,7 @@ class RawSources:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read one source in its schema; fails if it lacks a column."""
-        delivered = read_any(spark, self.paths[name], self.multiline)
+        delivered = read_any(spark, self.paths[name], self.multiline, check_first=False)
         raw = apply_column_map(normalize_headers(delivered), self.column_maps.get(name, {}))
         require_columns(raw.columns, SOURCE_SCHEMAS[name], f"The source {name}")
         parsers = {"int": period_column, "double": number_column, "string": lambda df, text: df[text].cast("string")}
@@ -103,6 +104,7 @@ def prepare_sources(sources: RawSources, out: OutputFolder) -> None:
         draft_prepared(sources, out).publish()
 
 
+@refusing_malformed_csv()
 def draft_prepared(sources: RawSources, out: OutputFolder) -> Draft:
     """Compute the prepared tables. In those handed over, `spelling` gives the published order of a key's rows."""
     spark = out.spark

@@ -1,4 +1,7 @@
-"""The release gate: presence first, then required columns, then the row rules."""
+"""The release gate: presence first, then required columns, then the row rules.
+
+Each table is read once. The pass that counts the rows which break a rule also checks the form of a CSV table.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.errors import missing_columns
+from staffscope.errors import InputError, missing_columns
 from staffscope.layout import FORECAST_REQUIRES, PANEL_REQUIRES
 from staffscope.operators.tables import stack_results
 from staffscope.operators.validation import check_forecast, check_panel
 from staffscope.session import in_parallel
 from staffscope.sources import files
+from staffscope.sources.csv_scan import refusing_malformed_csv
 from staffscope.sources.outputs import read_any
 from staffscope.workspace import materialize_with_totals
 
@@ -49,7 +53,11 @@ def validate_release(
     spark: SparkSession, panel_path: str, forecast_path: str | None, also_required: Sequence[str] = ()
 ) -> Verdict:
     """Check a stored panel and, unless its path is None, a stored forecast. `also_required` must merely be there."""
-    verdict = _assess(spark, panel_path, forecast_path, also_required)
+    try:
+        with refusing_malformed_csv():
+            verdict = _assess(spark, panel_path, forecast_path, also_required)
+    except InputError as unreadable:
+        verdict = Verdict([str(unreadable)])
     for problem in verdict.problems:
         log.warning("Validation: %s", problem)
     log.info("Validation %s", "passed" if verdict.passed else "failed")
@@ -64,7 +72,8 @@ def _assess(spark: SparkSession, panel_path: str, forecast_path: str | None, als
     if problems := check_outputs(spark, [*paths, *also_required]):
         return Verdict(problems)
 
-    tables = dict(zip(paths, in_parallel(spark, *[partial(read_any, spark, path) for path in paths])))
+    scans = [partial(read_any, spark, path, check_first=False) for path in paths]
+    tables = dict(zip(paths, in_parallel(spark, *scans)))
     for path, required, _ in checks:
         if missing := missing_columns(tables[path].columns, required):
             problems.append(f"{path} lacks the columns: {', '.join(missing)}")

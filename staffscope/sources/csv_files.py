@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from staffscope.errors import InputError
 from staffscope.functions.names import column
 from staffscope.functions.numbers import CELL_TYPES, cell_type_rank
-from staffscope.functions.text import null_if_missing, strip
+from staffscope.functions.text import strip
 from staffscope.sources import files
-from staffscope.sources.csv_checks import file_order, require_well_formed
+from staffscope.sources.csv_records import CsvOptions
+from staffscope.sources.csv_scan import refusing_malformed_csv, scan_csv
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -44,37 +45,27 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     infer_types: bool = True,
-    multiline: bool = False,
     order_column: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Read a CSV file, folder or glob pattern, with missing-value tokens as nulls.
+    """`scan_csv` with these `CsvOptions`, after a pass over the files that refuses a malformed one here and now.
 
-    Without a schema, columns are text, narrowed to numbers if `infer_types` and all their cells allow it.
-    Every line is a record unless `multiline` says that quoted fields may span lines, which keeps Spark from splitting
-    the files. It is never guessed, because a cut-off record looks just the same and would swallow those after it.
-    Either way, a file with an unclosed quote or with more fields than columns is an error; short records are padded.
-    `order_column` adds each row's `file_order` under that name.
+    A `schema` names and types the columns by their place, and cells that aren't of their type are null. Without one,
+    columns are text; if `infer_types`, the same pass narrows them to numbers where all their cells allow it.
     """
-    if not files.has_match(spark, path):
-        raise InputError(f"CSV input not found: {path}")
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    raw = _by_header(reader, path) if schema is None else reader.csv(path, schema=schema)
-    require_well_formed(spark, path, len(raw.columns), multiline)
-    text_columns = [field.name for field in raw.schema if field.dataType == StringType()]
-    if order_column:
-        raw = raw.withColumn(order_column, file_order())
-    table = raw.withColumns({name: null_if_missing(column(name)) for name in text_columns})
-    return _narrow_types(table, text_columns) if infer_types and schema is None and text_columns else table
-
-
-def _by_header(reader: DataFrameReader, path: str) -> DataFrame:
-    """Text columns named by the header. Spark matches files by position, so one with another header must fail."""
-    table = reader.csv(path)
-    if not table.columns:
-        raise InputError(f"CSV input has no header: {path}")
-    # Spark invents names for blank header fields, and those would never match a header.
-    has_blanks = any(name == f"_c{place}" for place, name in enumerate(table.columns))
-    return table if has_blanks else reader.csv(path, schema=table.schema, enforceSchema=False)
+    table = scan_csv(spark, path, CsvOptions(**options), order_column)
+    names = table.columns[:-1] if order_column else table.columns
+    with refusing_malformed_csv():
+        if infer_types and schema is None:
+            return _narrow_types(table, names)
+        table.count()
+    if schema is None:
+        return table
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if len(fields) != len(names):
+        raise InputError(f"{path} has {len(names)} columns, and its schema {len(fields)}")
+    typed = [column(name).try_cast(field.dataType).alias(field.name) for name, field in zip(names, fields)]
+    return table.select(*typed, *map(column, table.columns[len(names) :]))
 
 
 def _narrow_types(table: DataFrame, names: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import posixpath
 import re
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from staffscope.errors import InputError
 from staffscope.layout import DEFAULT_DATASET_NAME, DEFAULT_SOURCE
 from staffscope.sources import files
 from staffscope.sources.csv_files import read_csv
+from staffscope.sources.csv_records import CsvOptions
+from staffscope.sources.csv_scan import scan_csv
 from staffscope.sources.database import DEFAULT_PARTITIONS, read_query
 
 # The manifest field that says where a dataset of each kind is.
@@ -34,7 +36,9 @@ class DatasetSpec:
     partition_on: str | None = None
     partitions: int = DEFAULT_PARTITIONS
     sharded: bool = False
-    multiline: bool = False
+    schema: str | None = None
+    where: str | None = None
+    csv: CsvOptions = CsvOptions()
 
     @classmethod
     def parse(cls, entry: Mapping[str, Any], root: str) -> DatasetSpec:
@@ -50,6 +54,8 @@ class DatasetSpec:
             raise InputError(f"Dataset {name!r} needs a {_LOCATION_FIELDS[source]}")
         if source != "csv" and not entry.get("query"):
             raise InputError(f"Dataset {name!r} needs a query")
+        if source == "csv" and (entry.get("schema") or entry.get("where")):
+            raise InputError(f"Dataset {name!r} is no database, and can't have a schema or a where")
         return cls(
             name=name,
             source=source,
@@ -59,17 +65,28 @@ class DatasetSpec:
             partition_on=entry.get("partition_on"),
             partitions=entry.get("partitions", DEFAULT_PARTITIONS),
             sharded=entry.get("sharded") is True,
-            multiline=entry.get("multiline") is True,
+            schema=entry.get("schema"),
+            where=entry.get("where"),
+            csv=CsvOptions(
+                entry.get("multiline") is True,
+                entry.get("align_headers") is True,
+                entry.get("longest_record", CsvOptions.longest_record),
+            ),
         )
 
-    def load(self, spark: SparkSession, *, infer_types: bool = True, order_column: str | None = None) -> DataFrame:
-        """Read the dataset under its own headers; `order_column` adds a value that sorts rows as delivered."""
+    def load(self, spark: SparkSession) -> DataFrame:
+        """Read the dataset under its own headers and with its types. A malformed CSV file is refused right away."""
+        if self.source != "csv":
+            return self.scan(spark)
+        return read_csv(spark, self.location, **asdict(self.csv))
+
+    def scan(self, spark: SparkSession, order_column: str | None = None) -> DataFrame:
+        """The dataset for a job that reads it once: CSV is as in `scan_csv`. `order_column` sorts rows as delivered."""
         if self.source == "csv":
-            return read_csv(
-                spark, self.location, infer_types=infer_types, multiline=self.multiline, order_column=order_column
-            )
+            return scan_csv(spark, self.location, self.csv, order_column)
+        ranges = {"partition_on": self.partition_on, "partitions": self.partitions, "sharded": self.sharded}
         return read_query(
-            spark, self.location, self.query, self.partition_on, self.partitions, order_column, self.sharded
+            spark, self.location, self.query, order_column=order_column, schema=self.schema, where=self.where, **ranges
         )
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffscope.errors import InputError
 from staffscope.sources import files
 from staffscope.sources.csv_files import read_csv, read_written_csv, write_csv
+from staffscope.sources.csv_records import CsvOptions
+from staffscope.sources.csv_scan import scan_csv
 from staffscope.workspace import new_folder
 
 FILE_FORMATS = ("csv", "parquet")
@@ -18,6 +21,9 @@ FILE_FORMATS = ("csv", "parquet")
 # Each CSV table keeps its column types, and whether fields span lines, in this file, which Spark's readers skip.
 _SCHEMA_FILE = "_schema.json"
 
+# Spark names a part file after the task that wrote it and, at the end, after its number within that task.
+_PART_FILE = r"^part-(\d+)-.*c(\d+)\."
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -66,18 +72,30 @@ class OutputFolder:
         files.write_text(self.spark, self.path(name), text + "\n")
 
 
-def read_any(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def written_order() -> Column:
+    """Four numbers that sort the rows of a table, fresh from `OutputFolder.read`, in the order they were written in.
+
+    This holds for any split of the files over tasks, because the row counter only has to rise within one block.
+    """
+    numbers = [F.regexp_extract("_metadata.file_name", _PART_FILE, group).cast("int") for group in (1, 2)]
+    return F.struct(*numbers, "_metadata.file_block_start", F.monotonically_increasing_id())
+
+
+def read_any(spark: SparkSession, path: str, multiline: bool = False, check_first: bool = True) -> DataFrame:
     """Read a Parquet table, or a CSV table as text columns, judging by the files' names.
 
-    `multiline` is as in `read_csv`. A table that an `OutputFolder` wrote says so itself.
+    `multiline` is as in `CsvOptions`; a table that an `OutputFolder` wrote says so itself. A job that runs inside
+    `refusing_malformed_csv` and reads all rows before it writes any needn't `check_first`, which saves a pass.
     """
     if not files.exists(spark, path):
         raise InputError(f"Input not found: {path}")
-    if ".csv" in path.rstrip("/").rsplit("/", 1)[-1] or files.has_match(spark, f"{path}/*.csv*"):
-        if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
-            _, multiline = _layout(spark, path)
+    if ".csv" not in path.rstrip("/").rsplit("/", 1)[-1] and not files.has_match(spark, f"{path}/*.csv*"):
+        return spark.read.parquet(path)
+    if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+        _, multiline = _layout(spark, path)
+    if check_first:
         return read_csv(spark, path, infer_types=False, multiline=multiline)
-    return spark.read.parquet(path)
+    return scan_csv(spark, path, CsvOptions(multiline))
 
 
 def _layout(spark: SparkSession, folder: str) -> tuple[StructType, bool]:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,13 @@ _DOCUMENT_SCHEMA = """
 """
 
 
+def quality_records(spark: SparkSession, records: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """The records of a few datasets as a table, numbered from 1 by their `entry_id`."""
+    document = {"quality_summary": [{"entry_id": number, **record} for number, record in enumerate(records, start=1)]}
+    listed = F.from_json(F.lit(json.dumps(document)), _DOCUMENT_SCHEMA)["quality_summary"]
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def write_quality_json(records: DataFrame, path: str) -> None:
     """Overwrite the report. Its layout is the same at every size; without records it is one line with an empty list."""
     size = Observation()
