@@ -1,57 +1,98 @@
-"""The integration job: the three cleaned tables become the analytical panel."""
+"""The integration job: cleaned tables become the analytical panel, by the standard join or by a user's own SQL."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, NullType, StructType
 
-from staffscope.errors import require_columns
-from staffscope.layout import KEY_COLUMNS, PANEL_REQUIRES
+from staffscope.errors import InputError
+from staffscope.functions.names import column
+from staffscope.layout import KEY_COLUMNS
 from staffscope.operators.integration import integrate_panel
 from staffscope.operators.tables import sort_rows
 from staffscope.plans.clean import cleaned_table
 from staffscope.plans.draft import Draft
+from staffscope.sources import files
 from staffscope.sources.outputs import OutputFolder
-from staffscope.sources.sql import run_sql
+from staffscope.sources.sql import read_sql_file, run_sql
 from staffscope.workspace import materialize_with_totals, scratch
 
 log = logging.getLogger(__name__)
 
 PANEL = "panel"
+STANDARD_DATASETS = ("workforce", "population", "demand")
+
+_RESULT_ORDER = "_place_in_result"
 
 
 def integrate_cleaned(out: OutputFolder, sql: str | None = None) -> DataFrame:
-    """Publish and return the panel of the datasets 'workforce', 'population' and 'demand' that cleaning left."""
+    """Publish and return the panel of the datasets that cleaning left in the folder, as in `draft_panel`."""
     with scratch(out.spark):
         draft_panel(out, sql=sql).publish()
     return out.read(PANEL)
 
 
-def draft_panel(out: OutputFolder, cleaned: Draft | None = None, sql: str | None = None) -> Draft:
-    """Compute the panel from the `cleaned` tables, or from the published ones."""
-    names = map(cleaned_table, ("workforce", "population", "demand"))
-    return draft_joined(out, *[cleaned.tables[name] if cleaned else out.read(name) for name in names], sql)
+def integrate_by_sql_file(cleaned: Mapping[str, DataFrame], sql_path: str, out: OutputFolder) -> tuple[int, int]:
+    """Publish what a file's statement makes of the datasets, as in `draft_by_sql`; returns its rows and its columns."""
+    sql = read_sql_file(out.spark, sql_path)
+    with scratch(out.spark):
+        return draft_by_sql(out, cleaned, sql).publish()
 
 
-def draft_joined(
-    out: OutputFolder, workforce: DataFrame, population: DataFrame, demand: DataFrame, sql: str | None = None
-) -> Draft:
-    """Compute the panel of any three tables. Publishing overwrites it, sorted by its key, and logs its size.
+def draft_panel(out: OutputFolder, cleaned: Draft | None = None, sql: str | None = None) -> Draft:
+    """Compute the panel from the `cleaned` tables, or from the published ones.
 
-    `sql` replaces the standard join: a statement over `workforce_clean`, `population_clean` and `demand_clean`.
+    The standard join needs the `STANDARD_DATASETS`, while `sql` is offered all the datasets that there are.
     """
+
+    def table(name: str) -> DataFrame:
+        return cleaned.tables[cleaned_table(name)] if cleaned else out.read(cleaned_table(name))
+
     if sql is None:
-        joined = integrate_panel(workforce, population, demand)
-    else:
-        views = {"workforce_clean": workforce, "population_clean": population, "demand_clean": demand}
-        joined = run_sql(out.spark, sql, views)
-        require_columns(joined.columns, PANEL_REQUIRES, "The result of the panel's SQL")
-    panel, size = materialize_with_totals(joined, rows=F.count("*"))
+        return draft_joined(out, *map(table, STANDARD_DATASETS))
+    paths = cleaned.tables if cleaned else files.matching(out.spark, out.path(cleaned_table("*")))
+    names = [path.rsplit("/", 1)[-1].removesuffix("_clean") for path in paths]
+    return draft_by_sql(out, {name: table(name) for name in names if name.isidentifier()}, sql)
+
+
+def draft_joined(out: OutputFolder, workforce: DataFrame, population: DataFrame, demand: DataFrame) -> Draft:
+    """Compute the standard panel of any three tables. Publishing overwrites it, sorted by its key."""
+    return _draft(out, integrate_panel(workforce, population, demand), lambda panel: sort_rows(panel, KEY_COLUMNS))
 
-    def publish() -> None:
-        out.write(PANEL, sort_rows(panel, KEY_COLUMNS))
-        log.info("The panel has %d rows and %d columns", size["rows"], len(panel.columns))
+
+def draft_by_sql(out: OutputFolder, cleaned: Mapping[str, DataFrame], sql: str) -> Draft:
+    """Compute the panel that a statement makes of the datasets, each of which it knows as `<name>_clean`.
+
+    The statement alone decides the columns, the rows and their order; whether they make a panel that can be released
+    is for validation to say. It runs to its end before anything is published, so a failure leaves the earlier panel.
+    """
+    result = run_sql(out.spark, sql, {f"{name}_clean": table for name, table in cleaned.items()})
+    if not result.columns or len({name.lower() for name in result.columns}) < len(result.columns):
+        raise InputError(f"The SQL must give columns with distinct names, not {result.columns}")
+    numbered = _storable(result, out.file_format).withColumn(_RESULT_ORDER, F.monotonically_increasing_id())
+    return _draft(out, numbered, lambda panel: panel.orderBy(_RESULT_ORDER))
+
+
+def _draft(out: OutputFolder, rows: DataFrame, in_order: Callable[[DataFrame], DataFrame]) -> Draft:
+    stored, found = materialize_with_totals(rows, rows=F.count("*"))
+    panel = stored.drop(_RESULT_ORDER)
+
+    def publish() -> tuple[int, int]:
+        out.write(PANEL, in_order(stored).drop(_RESULT_ORDER))
+        log.info("The panel has %d rows and %d columns", found["rows"], len(panel.columns))
+        return found["rows"], len(panel.columns)
 
     return Draft(publish, {PANEL: panel})
+
+
+def _storable(result: DataFrame, file_format: str) -> DataFrame:
+    """A bare NULL has no type to store, so it becomes text. CSV gets nested values as JSON."""
+    nested = (ArrayType, MapType, StructType) if file_format == "csv" else ()
+    types = {field.name: field.dataType for field in result.schema}
+    untyped = {name: column(name).cast("string") for name, kind in types.items() if isinstance(kind, NullType)}
+    as_json = {name: F.to_json(column(name)) for name, kind in types.items() if isinstance(kind, nested)}
+    return result.withColumns(untyped | as_json)

@@ -19,7 +19,7 @@ from staffscope.errors import InputError
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, require_horizon
 from staffscope.plans import clean, integrate, model, prepare
 from staffscope.plans.draft import Draft
-from staffscope.plans.validate import validate_release
+from staffscope.plans.validate import Verdict, validate_release
 from staffscope.session import in_background
 from staffscope.sources import files
 from staffscope.sources.outputs import OutputFolder
@@ -84,7 +84,7 @@ def refresh(
 
     Bad arguments and missing sources fail before anything is written. With `skip_model`, earlier model outputs
     are neither touched nor validated. `stop_after` names a stage after which to end the run as failed, to inspect
-    its outputs or to rehearse a restart. `panel_sql` replaces the standard join, as in `draft_joined`.
+    its outputs or to rehearse a restart. `panel_sql` replaces the standard join, as in `draft_by_sql`.
     """
     require_horizon(horizon)
     if stop_after not in (None, *STAGE_NAMES):
@@ -136,13 +136,17 @@ def _stages(
     return [stage for stage in stages if not (skip_model and stage.name == "model")]
 
 
-def validate_folder(out: OutputFolder, skip_model: bool = False) -> None:
-    """Pass what a refresh published through the release gate, and fail with its problems if there are any."""
+def folder_verdict(out: OutputFolder, skip_model: bool = False) -> Verdict:
+    """Pass what a run published through the release gate."""
     forecast = None if skip_model else out.path(model.FORECAST)
     reports = [clean.QUALITY_REPORT] if skip_model else [clean.QUALITY_REPORT, model.PREDICTIONS]
-    verdict = validate_release(out.spark, out.path(integrate.PANEL), forecast, [out.path(name) for name in reports])
-    if not verdict.passed:
-        raise InputError("; ".join(verdict.problems))
+    return validate_release(out.spark, out.path(integrate.PANEL), forecast, [out.path(name) for name in reports])
+
+
+def validate_folder(out: OutputFolder, skip_model: bool = False) -> None:
+    """Fail with the problems of `folder_verdict`, if there are any."""
+    if problems := folder_verdict(out, skip_model).problems:
+        raise InputError("; ".join(problems))
 
 
 def _identify_inputs(sources: prepare.RawSources, out: OutputFolder, horizon: int, panel_sql: str | None) -> str:

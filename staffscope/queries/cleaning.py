@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from staffscope.operators.headers import canonical_headers
 from staffscope.operators.imputation import trace_imputation
 from staffscope.operators.tables import preview, stack_results
 from staffscope.plans.clean import cleaned_table
-from staffscope.plans.integrate import PANEL, draft_joined
+from staffscope.plans.integrate import PANEL, draft_joined, integrate_by_sql_file
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.sql import run_sql
@@ -32,12 +33,13 @@ def _returns(spark: SparkSession, data_dir: str, dataset: str, with_remarks: boo
     return table if with_remarks else table.drop("remark")
 
 
-def _cleaned(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    return cleaning.clean_table(_returns(spark, data_dir, dataset), "line_no")
+def _cleaned(spark: SparkSession, data_dir: str, dataset: str, with_remarks: bool = False) -> DataFrame:
+    return cleaning.clean_table(_returns(spark, data_dir, dataset, with_remarks), "line_no")
 
 
-def _all_cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return dict(zip(DATASETS, in_parallel(spark, *[partial(_cleaned, spark, data_dir, name) for name in DATASETS])))
+def _all_cleaned(spark: SparkSession, data_dir: str, with_remarks: bool = False) -> dict[str, DataFrame]:
+    jobs = [partial(_cleaned, spark, data_dir, name, with_remarks) for name in DATASETS]
+    return dict(zip(DATASETS, in_parallel(spark, *jobs)))
 
 
 def _traced_workforce(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
@@ -108,14 +110,25 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.title_case_labels(traced).select(*_WORKFORCE_LINE, "fill_method")
 
 
-def integrate_panel(spark: SparkSession, data_dir: str, output: str | None = None, sql: str | None = None) -> DataFrame:
-    """Publish the analytical panel: cleaned workforce rows with their region's population and demand.
+def integrate_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the analytical panel: cleaned workforce rows with their region's population and demand."""
+    out = OutputFolder.at(spark, output)
+    with scratch(spark):
+        draft_joined(out, **_all_cleaned(spark, data_dir)).publish()
+    return out.read(PANEL)
 
-    `sql` may build it differently from `workforce_clean`, `population_clean` and `demand_clean`.
+
+def panel_from_user_sql(
+    spark: SparkSession, data_dir: str, output: str | None = None, sql_path: str | None = None
+) -> DataFrame:
+    """Publish as the panel what a SQL file makes of `workforce_clean`, `population_clean` and `demand_clean`.
+
+    The default is `one_row_per_key.sql`, beside this module, which keeps the greatest value of each repeated key.
     """
     out = OutputFolder.at(spark, output)
-    with scratch(spark):
-        draft_joined(out, **_all_cleaned(spark, data_dir), sql=sql).publish()
+    with scratch(spark), resources.as_file(resources.files(__package__) / "one_row_per_key.sql") as default:
+        cleaned = _all_cleaned(spark, data_dir, with_remarks=sql_path is not None)
+        integrate_by_sql_file(cleaned, sql_path or f"file:{default}", out)
     return out.read(PANEL)
 
 

@@ -137,3 +137,9 @@ SUPPLY_MATRIX = f"""
            ) AS other_regions
     FROM ({CLEANED_WORKFORCE}) WHERE region IS NOT NULL GROUP BY year
 """
+
+PANEL_OF_GREATEST_VALUES = f"""
+    SELECT year, region, profession, max(workforce_supply) AS workforce_supply, max(population) AS population,
+           max(demand_indicator) AS demand_indicator
+    FROM ({RETURNS_PANEL}) GROUP BY ALL
+"""

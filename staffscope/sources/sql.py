@@ -3,12 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from staffscope.errors import InputError
+from staffscope.sources import files
+
+# Views belong to the whole session, so jobs that run side by side take turns with the names.
+_VIEW_NAMES = Lock()
+
+
+def read_sql_file(spark: SparkSession, path: str) -> str:
+    """The text of a file of SQL."""
+    if not files.exists(spark, path):
+        raise InputError(f"SQL file not found: {path}")
+    return files.read_text(spark, path)
+
 
 def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Register the tables as temporary views under their names and run one Spark SQL statement over them."""
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Run one Spark SQL statement over the named tables. Invalid SQL, or a name that is unknown, is an `InputError`.
+
+    The names hold for this statement only, so a later one can't fall back on a table that it wasn't given.
+    """
+    with _VIEW_NAMES:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        try:
+            return spark.sql(sql)
+        except AnalysisException as fault:
+            raise InputError(f"The SQL can't be run: {fault.getMessage().strip()}") from None
+        finally:
+            for name in tables:
+                spark.catalog.dropTempView(name)
