@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from staffscope.layout import PANEL_COLUMNS
 from staffscope.operators import datasets, deliveries
 from staffscope.plans.clean import QUALITY_REPORT
+from staffscope.plans.consolidate import ReleaseArchive, consolidate_manifest, forecast_deliveries
 from staffscope.plans.intake import REJECTED_LINES, clean_manifest_table
+from staffscope.plans.model import FORECAST
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.quality_report import read_quality_json
 from staffscope.sources.tables import read_table
@@ -69,3 +71,22 @@ def manifest_quality_report(spark: SparkSession, data_dir: str, output: str | No
     ]
     report = read_quality_json(spark, out.path(QUALITY_REPORT))
     return report.selectExpr("* EXCEPT (missing_values_before, missing_values_after)", *counts)
+
+
+def consolidate_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one value for each figure that any dataset reports, with the entry and the line that it comes from."""
+    return consolidate_manifest(*_manifest_and_files(spark, data_dir), OutputFolder.at(spark, output, "parquet"))
+
+
+def forecast_from_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean, consolidate, integrate and model the delivered files, and return the forecast even if validation fails."""
+    out = OutputFolder.at(spark, output)
+    forecast_deliveries(*_manifest_and_files(spark, data_dir), out)
+    return out.read(FORECAST)
+
+
+def backfill_weekly_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild the archive of weekly releases from all deliveries, and return what each added, changed or removed."""
+    archive = ReleaseArchive(OutputFolder.at(spark, output, "parquet"))
+    archive.rebuild(*_manifest_and_files(spark, data_dir))
+    return archive.changes()

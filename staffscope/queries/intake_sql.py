@@ -159,3 +159,47 @@ DATASET_QUALITY = f"""
            list(rows_after - filled_after ORDER BY field_no) AS missing_after
     FROM by_column JOIN entries USING (entry_id) GROUP BY entry_id, dataset, rows_before, rows_after
 """
+
+_REPORTS = """reports AS (
+        SELECT measure, year, region, CASE WHEN measure = 'workforce_supply' THEN profession END AS profession,
+               value, entry_id, line_no, file_id
+        FROM cleaned UNPIVOT (value FOR measure IN (workforce_supply, population, demand_indicator))
+        JOIN layouts USING (entry_id)
+        WHERE year IS NOT NULL AND region IS NOT NULL AND (measure <> 'workforce_supply' OR profession IS NOT NULL)
+    )"""
+
+CONSOLIDATED_FIGURES = f"""
+    WITH {_CLEANED}, {_REPORTS}
+    SELECT * EXCLUDE (file_id), count(DISTINCT entry_id) OVER figure AS dataset_count
+    FROM reports WINDOW figure AS (PARTITION BY measure, year, region, profession)
+    QUALIFY row_number() OVER (figure ORDER BY file_id DESC, entry_id, line_no) = 1
+"""
+
+# Every file of a listed path is cleaned, and then each week's release is settled from scratch.
+_EVERY_VERSION_CLEANED = _CLEANED.replace("landed_files", "each_file").replace("manifest_entries", "each_entry")
+
+WEEKLY_CHANGES = f"""
+    WITH each_file AS (
+        SELECT * REPLACE (file_id::VARCHAR AS file_path) FROM landed_files
+    ), each_entry AS (
+        SELECT listed.* REPLACE ([entry_id, file_id] AS entry_id, file_id::VARCHAR AS file_path)
+        FROM manifest_entries listed JOIN landed_files ON landed_files.file_path = listed.file_path
+    ), {_EVERY_VERSION_CLEANED}, {_REPORTS}, weeks AS (
+        SELECT week_start, lead(week_start) OVER (ORDER BY week_start) AS next_week
+        FROM (SELECT DISTINCT date_trunc('week', landed_at)::DATE AS week_start FROM landed_files)
+    ), current_files AS (
+        SELECT week_start, next_week, max(file_id) AS file_id
+        FROM weeks JOIN landed_files ON landed_at < week_start + 7 GROUP BY week_start, next_week, file_path
+    ), releases AS (
+        SELECT week_start, next_week, measure, year, region, coalesce(profession, '') AS profession,
+               first(value ORDER BY file_id DESC, entry_id, line_no) AS value
+        FROM current_files JOIN reports USING (file_id) GROUP BY ALL
+    )
+    SELECT week_start, measure, year, region, nullif(profession, '') AS profession,
+           CASE WHEN old.value IS NULL THEN 'added' WHEN new.value IS NULL THEN 'removed' ELSE 'changed' END
+               AS change_kind, old.value AS old_value, new.value AS new_value
+    FROM releases new
+    FULL JOIN (SELECT * REPLACE (next_week AS week_start) FROM releases) old
+        USING (week_start, measure, year, region, profession)
+    WHERE week_start IS NOT NULL AND coalesce(abs(new_value - old_value) > 1e-6, true)
+"""
