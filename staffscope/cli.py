@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,8 @@ from staffscope.errors import InputError
 from staffscope.operators.dashboard import Selection
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, model_input
 from staffscope.operators.preparation import BASE_YEAR
-from staffscope.plans import clean, export, intake, integrate, model, prepare, refresh, revise
+from staffscope.plans import clean, consolidate, export, intake, integrate, model, prepare, refresh, revise
+from staffscope.plans.dashboard import Dashboard
 from staffscope.queries import (
     cleaning,
     dashboard,
@@ -27,8 +29,10 @@ from staffscope.queries import (
 )
 from staffscope.queries import intake as intake_queries
 from staffscope.session import build_session
-from staffscope.sources import files
+from staffscope.sources.csv_records import CsvOptions
+from staffscope.sources.csv_scan import header_inventory
 from staffscope.sources.outputs import FILE_FORMATS, OutputFolder, read_any
+from staffscope.sources.sql import read_sql_file
 from staffscope.sources.tables import read_as
 from staffscope.streaming.cases import DemandIndex, WeeklyCases
 from staffscope.streaming.planning import ForecastChecks, LatestRevisions, TrendForecast
@@ -72,9 +76,15 @@ def _panel(out: OutputFolder, args: argparse.Namespace) -> DataFrame:
 
 
 def _panel_sql(spark: SparkSession, args: argparse.Namespace) -> str | None:
-    if args.sql and not files.exists(spark, args.sql):
-        raise InputError(f"SQL file not found: {args.sql}")
-    return files.read_text(spark, args.sql) if args.sql else None
+    return read_sql_file(spark, args.sql) if args.sql else None
+
+
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_as(spark, args.entries, "manifest_entries"), read_as(spark, args.files, "landed_files")
+
+
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection(args.regions, args.professions, args.years)
 
 
 def _refresh(out: OutputFolder, args: argparse.Namespace) -> None:
@@ -98,8 +108,34 @@ def _clean(out: OutputFolder, args: argparse.Namespace) -> None:
 
 def _intake(out: OutputFolder, args: argparse.Namespace) -> None:
     """Clean all delivered files that a manifest table lists."""
-    entries = read_as(out.spark, args.entries, "manifest_entries")
-    intake.clean_manifest_table(entries, read_as(out.spark, args.files, "landed_files"), out.root, args.report)
+    intake.clean_manifest_table(*_deliveries(out.spark, args), out.root, args.report)
+
+
+def _consolidate(out: OutputFolder, args: argparse.Namespace) -> None:
+    """Settle the overlapping datasets of a manifest table into one table of figures."""
+    consolidate.consolidate_manifest(*_deliveries(out.spark, args), out)
+
+
+def _forecast(out: OutputFolder, args: argparse.Namespace) -> None:
+    """Take the delivered files of a manifest table all the way to a validated forecast."""
+    if problems := consolidate.forecast_deliveries(*_deliveries(out.spark, args), out, args.horizon).problems:
+        raise InputError(f"The outputs are written, but fail validation: {'; '.join(problems)}")
+
+
+def _backfill(out: OutputFolder, args: argparse.Namespace) -> None:
+    """Rebuild the archive of weekly releases, and its change log, from all deliveries."""
+    consolidate.ReleaseArchive(out).rebuild(*_deliveries(out.spark, args))
+
+
+def _release(out: OutputFolder, args: argparse.Namespace) -> None:
+    """Write out the figures of one week from an archive of releases."""
+    archive = consolidate.ReleaseArchive(OutputFolder(out.spark, args.archive, "parquet"))
+    out.write(consolidate.FIGURES, archive.release(args.day))
+
+
+def _headers(out: OutputFolder, args: argparse.Namespace) -> None:
+    """List the header of every CSV file under a path, to find those that differ."""
+    out.write("headers", header_inventory(out.spark, args.path, CsvOptions(args.multiline)))
 
 
 def _integrate(out: OutputFolder, args: argparse.Namespace) -> None:
@@ -119,7 +155,13 @@ def _validate(out: OutputFolder, args: argparse.Namespace) -> None:
 
 def _export(out: OutputFolder, args: argparse.Namespace) -> None:
     """Export the panel rows of chosen regions, professions and years."""
-    export.export_selection(_panel(out, args), Selection(args.regions, args.professions, args.years), out)
+    export.export_selection(_panel(out, args), _selection(args), out)
+
+
+def _page(out: OutputFolder, args: argparse.Namespace) -> None:
+    """Publish a dashboard page: the charts, headline counts and export of a selection, and one series' forecast."""
+    paths = args.panel or out.path(integrate.PANEL), args.forecast or out.path(model.FORECAST)
+    Dashboard.open(out.spark, *paths).publish(out, _selection(args), args.series_region, args.series_profession)
 
 
 def _revise(out: OutputFolder, args: argparse.Namespace) -> None:
@@ -168,8 +210,13 @@ def _parser() -> argparse.ArgumentParser:
         "skip-model": {"action": "store_true", "help": "leave the regression and the forecast out"},
         "panel": {"help": "a panel as CSV or Parquet"},
         "multiline": {"action": "store_true", "help": "quoted CSV fields may span lines"},
-        "sql": {"help": "a file of Spark SQL that builds the panel from the three tables named <dataset>_clean"},
+        "sql": {"help": "a file of Spark SQL that builds the panel from the tables named <dataset>_clean"},
         "report": {"help": "where to write the quality report"},
+        "entries": {"required": True, "help": "the manifest table"},
+        "files": {"required": True, "help": "the table of delivered files"},
+        "regions": {"nargs": "+", "default": []},
+        "professions": {"nargs": "+", "default": []},
+        "years": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST")},
     }
 
     def command(run: Callable, *options: str, formats: Sequence[str] = FILE_FORMATS) -> argparse.ArgumentParser:
@@ -193,15 +240,21 @@ def _parser() -> argparse.ArgumentParser:
     command(_integrate, "sql")
     command(_model, "panel", "multiline", "horizon")
     command(_validate, "skip-model")
-
-    intake_command = command(_intake, "report", formats=["parquet"])
-    intake_command.add_argument("--entries", required=True, help="the manifest table")
-    intake_command.add_argument("--files", required=True, help="the table of delivered files")
-
-    export_command = command(_export, "panel", "multiline")
-    export_command.add_argument("--regions", nargs="+", default=[])
-    export_command.add_argument("--professions", nargs="+", default=[])
-    export_command.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"))
+    command(_headers, "multiline", formats=["parquet"]).add_argument("path", help="a CSV file, folder or pattern")
+
+    command(_intake, "entries", "files", "report", formats=["parquet"])
+    command(_consolidate, "entries", "files")
+    command(_forecast, "entries", "files", "horizon")
+    command(_backfill, "entries", "files", formats=["parquet"])
+    release_command = command(_release)
+    release_command.add_argument("day", type=date.fromisoformat, help="any day of the week, as YYYY-MM-DD")
+    release_command.add_argument("--archive", required=True, help="the folder that backfill wrote")
+
+    command(_export, "panel", "multiline", "regions", "professions", "years")
+    page_command = command(_page, "panel", "regions", "professions", "years")
+    page_command.add_argument("--forecast", help="a forecast as CSV or Parquet")
+    page_command.add_argument("--series-region", help="the region of the series to chart; default: the first")
+    page_command.add_argument("--series-profession", help="its profession; default: the first")
 
     revise_command = command(_revise, "panel", "multiline", "horizon", formats=["parquet"])
     revise_command.add_argument("--revisions", required=True, help="the corrections, as Parquet")

@@ -142,6 +142,38 @@ def history_with_forecast(panel: DataFrame, forecast: DataFrame, series: tuple[s
     return stack_results([band, history.selectExpr("*", "'history' AS kind")])
 
 
+def choose_series(
+    panel: DataFrame, forecast: DataFrame, region: str | None = None, profession: str | None = None
+) -> tuple[str, str] | None:
+    """Complete a user's choice with the first series, in code point order, that has both a history and a forecast."""
+    if region is not None and profession is not None:
+        return region, profession
+    chosen = {name: label for name, label in zip(LABEL_COLUMNS, (region, profession)) if label is not None}
+    observed = filter_equals(drop_incomplete(panel, KEY_COLUMNS), chosen).select(*LABEL_COLUMNS).distinct()
+    offered = join_lookup(observed, filter_equals(forecast, chosen).select(*LABEL_COLUMNS), LABEL_COLUMNS, "left_semi")
+    first = offered.agg(F.min(F.struct(*LABEL_COLUMNS))).first()[0]
+    return tuple(first) if first else None
+
+
+def page_sections(
+    panel: DataFrame, forecast: DataFrame, selection: Selection, series: tuple[str, str] | None
+) -> DataFrame:
+    """The charts and choices of one page as one table. Columns that a `section` has no use for are null.
+
+    'trend' (supply per year and region) and 'comparison' (supply and demand per year) follow the selection. The others
+    ignore it: 'region_choice' and 'profession_choice' are the forecast's labels, and 'history' and 'forecast' chart the
+    chosen series, if there is one.
+    """
+    selected, chart = filter_panel(panel, selection), forecast if series else forecast.limit(0)
+    sections = [
+        trend_totals(selected).selectExpr("'trend' AS section", "region", "year", "workforce_supply AS supply"),
+        supply_vs_demand(selected).selectExpr("'comparison' AS section", "*"),
+        *[forecast.selectExpr(f"'{name}_choice' AS section", name).distinct() for name in LABEL_COLUMNS],
+        history_with_forecast(panel, chart, series).withColumnRenamed("kind", "section"),
+    ]
+    return stack_results(sections).select("section", *LABEL_COLUMNS, "year", "supply", "demand", "lower", "upper")
+
+
 def supply_matrix(workforce: DataFrame, regions: Sequence[str], rest: str = "other_regions") -> DataFrame:
     """Total supply with one row per year and one column per chosen region, plus one for all the rest."""
     columns = {region: snake_name(region) for region in regions}

@@ -9,9 +9,11 @@ from staffscope.operators import dashboard, submissions
 from staffscope.operators.dashboard import Selection
 from staffscope.operators.forecasting.selection import auto_forecast
 from staffscope.operators.tables import drop_incomplete, stack_results
+from staffscope.plans.dashboard import Dashboard
 from staffscope.plans.export import export_selection
 from staffscope.sources.outputs import OutputFolder
-from staffscope.sources.tables import read_table
+from staffscope.sources.tables import read_table, table_path
+from staffscope.workspace import scratch
 
 EVERYTHING = Selection()
 CORE_PROFESSIONS = Selection(professions=("Physiotherapists", "Pharmacists", "Dietitians"), years=(2010, 2024))
@@ -77,3 +79,22 @@ def export_filtered_panel(
 ) -> DataFrame:
     """Export a selection's rows as CSV, and return them as the file has them."""
     return export_selection(_panel(spark, data_dir), selection, OutputFolder.at(spark, output))
+
+
+def dashboard_page(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    selection: Selection = CORE_PROFESSIONS,
+    region: str | None = None,
+    profession: str | None = "Physiotherapists",
+) -> DataFrame:
+    """A whole page: a selection's charts, the series on offer, and one series' history with its submitted band.
+
+    The selection's headline counts and its export are published beside it. Without a `region`, the series is that of
+    the first region that has the profession.
+    """
+    panel, forecast = table_path(data_dir, "staffing_panel"), table_path(data_dir, "submitted_forecasts")
+    out = OutputFolder.at(spark, output)
+    with scratch(spark):
+        return Dashboard.open(spark, panel, forecast).publish(out, selection, region, profession).sections

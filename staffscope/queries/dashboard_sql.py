@@ -74,3 +74,21 @@ HISTORY_AND_BAND = f"""
 """
 
 SELECTED_ROWS = f"SELECT * FROM {_FINITE_PANEL} WHERE {_IS_SELECTED}"
+
+PAGE_SECTIONS = f"""
+    WITH selected AS ({SELECTED_ROWS}), charted AS ({HISTORY_AND_BAND}), chosen AS (
+        SELECT min(region) AS region, profession
+        FROM charted WHERE kind = 'history' AND profession = 'Physiotherapists' GROUP BY profession
+    )
+    SELECT kind AS section, region, profession, year, supply, demand, lower, upper FROM (
+        SELECT 'trend' AS kind, region, year, coalesce(sum(workforce_supply), 0) AS supply
+        FROM selected WHERE region IS NOT NULL GROUP BY region, year
+        UNION ALL BY NAME
+        SELECT 'comparison' AS kind, year, coalesce(sum(workforce_supply), 0) AS supply,
+               coalesce(sum(demand_indicator), 0) AS demand
+        FROM selected GROUP BY year
+        UNION ALL BY NAME SELECT DISTINCT 'region_choice' AS kind, region FROM charted
+        UNION ALL BY NAME SELECT DISTINCT 'profession_choice' AS kind, profession FROM charted
+        UNION ALL BY NAME SELECT * FROM charted SEMI JOIN chosen USING (region, profession)
+    )
+"""

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from staffscope import cli
-from staffscope.plans import export, intake, integrate, model
+from staffscope.plans import consolidate, export, intake, integrate, model
 from staffscope.plans.revise import ForecastStore
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import read_table, table_path
@@ -44,8 +44,10 @@ def test_the_stages_one_by_one_equal_a_refresh(tmp_path, out, run):
     statement.write_text("SELECT * FROM workforce_clean JOIN demand_clean USING (year, region);")
     assert run("integrate", "--sql", str(statement)) == 0
     assert out.read(integrate.PANEL).count() == 9
+    statement.write_text("SELECT * FROM absent_clean")
+    assert [run("integrate", "--sql", str(statement)), run("validate")] == [1, 0]
     statement.write_text("SELECT * FROM population_clean")
-    assert run("integrate", "--sql", str(statement)) == 1
+    assert [run("integrate", "--sql", str(statement)), run("validate")] == [0, 1]
 
 
 def test_intake(spark, tiny_dir, out, run):
@@ -54,6 +56,20 @@ def test_intake(spark, tiny_dir, out, run):
     assert spark.read.parquet(out.path(intake.RECORDS)).count() > 0
 
 
+def test_the_latest_release_is_what_consolidation_gives(spark, tiny_dir, out, run):
+    inputs = ["--entries", table_path(tiny_dir, "manifest_entries"), "--files", table_path(tiny_dir, "landed_files")]
+    assert run("consolidate", *inputs) == 0
+    consolidated = out.read(consolidate.FIGURES).collect()
+    assert [run("backfill", *inputs), run("release", "2100-01-01", "--archive", out.root)] == [0, 0]
+    assert consolidated
+    assert_same_rows(out.read(consolidate.FIGURES), consolidated)
+
+
+def test_headers(spark, tmp_path, out, run):
+    assert run("headers", write_raw_sources(tmp_path / "raw")) == 0
+    assert spark.read.parquet(out.path("headers")).orderBy("file").first().header == ["authority_name"]
+
+
 def test_revise(spark, tiny_dir, out, run):
     panel, revisions = (table_path(tiny_dir, name) for name in ("staffing_panel", "panel_revisions"))
     assert run("revise", "--panel", panel, "--revisions", revisions) == 0
