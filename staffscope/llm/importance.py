@@ -34,11 +34,11 @@ from staffscope.operators.array_sums import sum_over_partitions
 from staffscope.operators.ranking import number_rows
 from staffscope.operators.tables import evaluate_once
 from staffscope.session import in_parallel
-from staffscope.workspace import materialize, materialize_with_totals, scratch
+from staffscope.workspace import materialize, scratch
 
 LOG_SCALE = 1000
 
-# The share of documents that is sorted beyond those wanted: a hundred times the rank error of Spark's quantile sketch.
+# The share of documents that is sorted beyond those wanted: ten times the rank error of the quantile sketch.
 _SPARE_SHARE = 0.01
 
 _WEIGHED = "struct<n_words: bigint, n_features: bigint, weight: bigint>"
@@ -170,14 +170,10 @@ def _scored(docs: DataFrame, model: ImportanceModel, draw: Draw) -> DataFrame:
 
 def _survey(docs: DataFrame, model: ImportanceModel, draw: Draw) -> tuple[DataFrame, Column, int]:
     """All scores, a condition that all winners and few others meet, and the number of winners."""
+    scores = materialize(_scored(docs, model, draw).drop("doc"))
     below_cut = max(1 - draw.percent / 100 - _SPARE_SHARE, 0.0)
-    scores, found = materialize_with_totals(
-        _scored(docs, model, draw).drop("doc"),
-        eligible=F.count_if("eligible"),
-        cut=F.percentile_approx(F.when(F.col("eligible"), F.col("score")), below_cut),
-    )
-    contends = F.col("eligible") & (F.col("score") >= (found["cut"] or 0))
-    return scores, contends, found["eligible"] * draw.percent // 100
+    eligible, cut = scores.where("eligible").agg(F.count("*"), F.percentile_approx("score", below_cut, 1000)).first()
+    return scores, F.col("eligible") & (F.col("score") >= (cut or 0)), eligible * draw.percent // 100
 
 
 def _ranked(contenders: DataFrame, wanted: int) -> DataFrame:
