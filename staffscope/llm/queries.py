@@ -73,6 +73,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text")).selectExpr(
         "doc.doc_id",
         "size(removed) > 0 AS has_repeats",
+        "array_contains(removed.kind, 'passage') AS has_repeated_passage",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
         "removed AS removed_spans",
         "text",

@@ -2,8 +2,8 @@
 
 Units are normalised and hashed, their digests are grouped over the whole corpus, the earliest occurrence of each
 stays, and the others are cut out. There are two kinds of unit: a line, and, because a copied passage needn't begin or
-end with a line, every run of a fixed number of words. A short line may recur by chance, so its later occurrences go
-only if the corpus holds enough of them to mark it as boilerplate.
+end with a line, every run of a fixed number of words. A line without a letter or a digit, such as a closing brace or a
+rule, is layout rather than content, and counts as blank.
 
 Nearly all such runs are unique, and shuffling them would dwarf the corpus. A run can repeat only if its anchor does,
 the half-length run inside it with the smallest hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Neighbouring
@@ -26,26 +26,27 @@ from pyspark.sql.types import StructType
 
 from staffscope.functions.names import column
 from staffscope.llm.batches import column_of
-from staffscope.llm.ragged import bounds_of, from_binary, ranges, runs, to_lists, to_structs
+from staffscope.llm.ragged import bounds_of, from_binary, ranges, reduce_rows, runs, to_binary, to_lists, to_structs
 from staffscope.llm.shards import CorpusCounts, Shards, text_size
 from staffscope.llm.words import WHITE_SPACE, RunHasher, hash_strings, mix, split_words
 
 _UNITS = (
-    "digest bigint, repeated boolean, rank bigint, shard bigint, copies bigint, needed bigint, "
+    "digest bigint, repeated boolean, rank bigint, shard bigint, copies bigint, needed bigint, is_passage boolean, "
     "spans array<struct<start: int, end: int>>"
 )
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_OUTCOME = "text string, removed array<struct<start: bigint, end: bigint, kind: string>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
 
 @dataclass(frozen=True)
 class UnitSizes:
-    """Lines of `line_words` words or more, and runs of `passage_words` words, count as copied when they recur.
+    """Lines of any length, and runs of `passage_words` words, count as copied when they recur.
 
-    A shorter line counts once it occurs `boilerplate_copies` times in the corpus, in one document or in many. Set
-    `line_words` to 1 to remove every line that recurs at all.
+    To spare short lines that recur by chance, raise `line_words`. A line with fewer words than that counts only once it
+    occurs `boilerplate_copies` times in the corpus, in one document or in many.
     """
 
-    line_words: int = 20
+    line_words: int = 1
     passage_words: int = 50
     boilerplate_copies: int = 10
 
@@ -61,12 +62,13 @@ def remove_repeats(docs: DataFrame, sizes: UnitSizes = UnitSizes(), rank_by: str
 
     - `text`: what is left, otherwise unchanged; empty if all of it was repeated.
     - `removed`: the cuts, as `start` and `end` (exclusive) in characters of the original text. A cut takes the white
-      space on one of its sides with it.
+      space on one of its sides with it. Its `kind` is 'passage' if it holds a repeated run of words, or else 'line'.
 
     Earlier means a smaller `rank_by` (an integer column; nulls come last), then a smaller offset, so repeats within a
     document go too. Rows of equal rank are ordered by a hash of their text, and of identical rows one keeps its text.
     Units are compared by a 64-bit digest that ignores case, Unicode compatibility forms and the kind and amount of
-    white space. Null and empty texts stay as they are, and every row is returned.
+    white space. Null and empty texts stay as they are, and every row is returned, so an empty table gives none. A very
+    long text is searched whole, and has to fit in one task's memory some tens of times over.
     """
     ranked = docs.select(
         column(rank_by).cast("bigint").alias("rank"),
@@ -75,7 +77,7 @@ def remove_repeats(docs: DataFrame, sizes: UnitSizes = UnitSizes(), rank_by: str
     )
     shards = Shards.deal_with_copies(ranked, F.col("tie"), text_size("doc.text"))
     units = shards.visit_with_counts(lambda shard: _Shard(shard, sizes).counted(), partial(_units, sizes=sizes), _UNITS)
-    outcome = StructType.fromDDL("text string, removed array<struct<start: bigint, end: bigint>>")
+    outcome = StructType.fromDDL(_OUTCOME)
     return shards.visit_with(_later_spans(units), _cut, StructType([ranked.schema["doc"], *outcome]))
 
 
@@ -85,8 +87,8 @@ def _later_spans(units: DataFrame) -> DataFrame:
     all_shards = earliest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place, total = F.row_number().over(earliest_first), F.sum("copies").over(all_shards)
     copied = units.withColumns({"place": place, "total": total}).where("repeated OR total >= needed")
-    spans = copied.selectExpr("shard", "repeated", "place", "posexplode(spans) AS (number, span)")
-    return spans.where("repeated OR place > 1 OR number > 0").select("shard", "span.*")
+    spans = copied.selectExpr("shard", "repeated", "place", "is_passage", "posexplode(spans) AS (number, span)")
+    return spans.where("repeated OR place > 1 OR number > 0").select("shard", "is_passage", "span.*")
 
 
 def _in_rank_order(shard: pa.Table) -> tuple[pa.Table, pa.Array]:
@@ -103,7 +105,9 @@ class _Shard:
         self.content, self.text_bounds = from_binary(texts.fill_null(""))
         self.sizes, self.words = sizes, split_words(texts.fill_null(""))
         normalised = pc.utf8_lower(pc.utf8_normalize(self.words.vocabulary, "NFKC"))
-        self.hasher = RunHasher(hash_strings(normalised)[self.words.codes])
+        self._word_hashes = hash_strings(normalised)[self.words.codes]
+        self._has_content = pc.match_substring_regex(normalised, r"[\pL\pN]").to_numpy(False)[self.words.codes]
+        self.hasher = RunHasher(self._word_hashes)
         self.passages = ranges(self.words.bounds[:-1], np.maximum(self.words.counts - sizes.passage_words + 1, 0))
 
         anchor_words = sizes.passage_words // 2
@@ -125,8 +129,9 @@ class _Shard:
         """The first word, the number of words and the digest of each line that isn't blank."""
         breaks = np.flatnonzero((self.content == ord("\n")) | (self.content == ord("\r")))
         bounds = np.union1d(np.searchsorted(self.words.starts, breaks), self.words.bounds)
-        firsts, lengths = bounds[:-1], np.diff(bounds)
-        return firsts, lengths, mix(self.hasher(firsts, lengths))
+        # A polynomial hash won't do for lines: it gives certain pairs of long sequences the same value.
+        digests, filled = hash_strings(to_binary(self._word_hashes, bounds)), reduce_rows(self._has_content, bounds) > 0
+        return bounds[:-1][filled], np.diff(bounds)[filled], digests[filled]
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -160,6 +165,8 @@ def _units(table: pa.Table, corpus_counts: CorpusCounts, sizes: UnitSizes) -> pa
     span_counts = np.where(copies >= needed, 1, copies)
     listed = order[ranges(bounds[:-1], span_counts)]
     repeat_starts, repeat_ends = _merge_spans(np.delete(starts, listed), np.delete(ends, listed))
+    is_passage = np.arange(len(digests)) >= np.count_nonzero(common)
+    with_passage = _holding(repeat_starts, np.delete(starts, listed)[np.delete(is_passage, listed)])
     starts, ends = np.concatenate([starts[listed], repeat_starts]), np.concatenate([ends[listed], repeat_ends])
     singles = np.ones(len(repeat_starts), np.int64)
     span_bounds = bounds_of(np.concatenate([span_counts, singles]))
@@ -174,6 +181,7 @@ def _units(table: pa.Table, corpus_counts: CorpusCounts, sizes: UnitSizes) -> pa
             "shard": rows["shard"],
             "copies": np.concatenate([copies, singles]),
             "needed": np.concatenate([needed, singles]),
+            "is_passage": np.concatenate([is_passage[order[bounds[:-1]]], with_passage]),
             "spans": to_lists(to_structs(start=starts.astype(np.int32), end=ends.astype(np.int32)), span_bounds),
         }
     )
@@ -187,17 +195,26 @@ def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[apart[:-1]], ends[apart[1:]]
 
 
+def _holding(starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which of the ordered spans with these starts hold one of the places, each of which lies in some span."""
+    return np.bincount(np.searchsorted(starts, places, "right") - 1, minlength=len(starts)) > 0
+
+
 def _cut(shard: pa.Table, spans: pa.Table) -> pa.Table:
     rows, texts = _in_rank_order(shard)
     content, text_bounds = from_binary(texts.fill_null(""))
     starts, ends = _merge_spans(spans["start"].to_numpy(), spans["end"].to_numpy())
+    with_passage = _holding(starts, spans["start"].filter(spans["is_passage"]).to_numpy())
     span_bounds = np.searchsorted(starts, text_bounds)
     left, removed = texts.to_pylist(), [[] for _ in range(len(texts))]
     for row in np.flatnonzero(np.diff(span_bounds)):
         own = slice(span_bounds[row], span_bounds[row + 1])
         edges = [text_bounds[row], *np.column_stack([starts[own], ends[own]]).ravel(), text_bounds[row + 1]]
         in_characters = np.cumsum([len(content[start:end].tobytes().decode()) for start, end in pairwise(edges)])
-        left[row], removed[row] = _cut_text(left[row], in_characters[:-1].reshape(-1, 2).tolist())
+        own_spans = in_characters[:-1].reshape(-1, 2)
+        left[row], cuts = _cut_text(left[row], own_spans.tolist())
+        passages = _holding(np.array(cuts)[:, 0], own_spans[with_passage[own], 0])
+        removed[row] = [(*cut, "passage" if passage else "line") for cut, passage in zip(cuts, passages)]
     return pa.table({"doc": rows["doc"], "text": pa.array(left, texts.type), "removed": pa.array(removed, _SPANS)})
 
 

@@ -32,7 +32,8 @@ def words_that_stay(texts, sizes):
         units = [("run", start, start + sizes.passage_words) for start in range(len(words) - sizes.passage_words + 1)]
         start, gone = 0, set()
         for line in lines:
-            if len(line) >= sizes.line_words or copies[normalised(line)] >= sizes.boilerplate_copies:
+            counts = len(line) >= sizes.line_words or copies[normalised(line)] >= sizes.boilerplate_copies
+            if counts and any(map(str.isalnum, "".join(normalised(line)))):
                 units.append(("line", start, start + len(line)))
             start += len(line)
         for kind, start, end in units:
@@ -56,7 +57,7 @@ def cleaned(docs, **options):
     return {row.doc.doc_id: row.text for row in remove_repeats(docs, **options).collect()}
 
 
-@pytest.mark.parametrize("sizes", [UnitSizes(), UnitSizes(1, 2), UnitSizes(3, 7)], ids=str)
+@pytest.mark.parametrize("sizes", [UnitSizes(), UnitSizes(20), UnitSizes(1, 2), UnitSizes(3, 7)], ids=str)
 def test_texts_pieced_together_from_shared_parts(spark, sizes):
     draw = random.Random(sizes.passage_words)
     parts = [prose(seed, draw.choice([1, 3, 7, 19, 20, 49, 50, 90]), draw.choice([1, 3, 5000])) for seed in range(40)]
@@ -74,7 +75,10 @@ def test_the_query_on_the_sample_documents(spark, tiny_dir):
     result = queries.substring_dedup(spark, tiny_dir).collect()
     assert_equals_brute_force([(row.doc_id, row.text, row.removed_spans) for row in result], texts, UnitSizes())
     assert all(row.removed_chars == len(texts[row.doc_id]) - len(row.text) for row in result)
-    assert 0 < sum(row.has_repeats for row in result) < len(texts) / 3
+    assert all(row.has_repeats == bool(row.removed_spans) for row in result)
+    assert 0 < sum(any(span.kind == "passage" for span in row.removed_spans) for row in result) < len(texts) / 3
+    sparing = remove_repeats(queries.read_corpus_table(spark, tiny_dir), UnitSizes(line_words=20))
+    assert 0 < sparing.where("size(removed) > 0").count() < len(texts) / 3
 
 
 def test_cuts_are_exact_and_leave_the_layout_alone(spark):
@@ -90,12 +94,26 @@ def test_cuts_are_exact_and_leave_the_layout_alone(spark):
     assert cleaned(documents(spark, list(texts))) == dict(enumerate(texts.values()))
 
 
+def test_the_second_copy_of_any_line_goes_but_layout_stays(spark):
+    line, passage = prose(1, 19), prose(2, 50)
+    texts = [f"{line}\nHome\nint f() {{\n}}\n---\n{passage}", f"{line}\nint g() {{\n}}\n---\nHOME\nsee {passage}"]
+    (row,) = remove_repeats(documents(spark, texts)).where("size(removed) > 0").collect()
+    assert (row.doc.doc_id, row.text) == (1, "int g() {\n}\n---\nsee")
+    assert [span.kind for span in row.removed] == ["line", "line", "passage"]
+
+
+def test_lines_that_a_polynomial_hash_confuses_both_stay(spark):
+    thue_morse = [place.bit_count() % 2 for place in range(1024)]
+    texts = [" ".join(words[bit] for bit in thue_morse) for words in ("ab", "ba")]
+    assert cleaned(documents(spark, texts), sizes=UnitSizes(passage_words=2000)) == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize("per_text", [[1] * 9, [1] * 10, [3, 3, 3], [4, 3, 3], [9], [10], [1, 12, 2], [1] * 200])
-def test_a_short_line_goes_once_the_corpus_holds_ten_copies(spark, per_text):
+def test_a_spared_short_line_goes_once_the_corpus_holds_ten_copies(spark, per_text):
     line, own = "\nBack to top", [prose(seed, 8) for seed in range(len(per_text))]
     texts = [text + line * copies for text, copies in zip(own, per_text)]
     expected = [own[0] + line, *own[1:]] if sum(per_text) >= 10 else texts
-    assert cleaned(documents(spark, texts)) == dict(enumerate(expected))
+    assert cleaned(documents(spark, texts), sizes=UnitSizes(line_words=20)) == dict(enumerate(expected))
 
 
 def test_rank_decides_and_null_and_repeated_ids_are_rows_like_any(spark):
