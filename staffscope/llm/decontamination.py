@@ -11,19 +11,21 @@ Both sides are compared in lower case, with each run of anything but letters, ma
 
 from __future__ import annotations
 
+import logging
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.llm.batches import column_of, map_texts, whole_text
+from staffscope.llm.mapped import MappedObject
 from staffscope.llm.ragged import (
     bounds_of,
     from_binary,
@@ -36,11 +38,14 @@ from staffscope.llm.ragged import (
     to_structs,
 )
 from staffscope.llm.words import GOLDEN
-from staffscope.operators.joins import join_lookup
-from staffscope.workspace import materialize, scratch
+from staffscope.workspace import materialize, new_folder, scratch
+
+log = logging.getLogger(__name__)
 
 _LEAKS = "array<struct<item_id: bigint, item_start: bigint, item_end: bigint, text_end: bigint, edits: int>>"
 _SPACE = ord(" ")
+# The first code points that take two, three and four bytes.
+_UTF8_LIMITS = (0x80, 0x800, 0x10000)
 _HITS_PER_PORTION = 1 << 20
 _BANDS_PER_PORTION = 512
 _STARTS_PER_ALIGNMENT = 4096
@@ -53,17 +58,19 @@ class LeakRule:
 
     A passage is any stretch of `passage_chars` or more, at any offset, up to the whole item. One of twice that length
     is within the rate only if one of its halves is, so longer ones needn't be tried. A shorter item is one passage.
-    No passage is allowed more edits than leave one q-gram whole. An item under `min_chars` would match by chance, and
-    is never a leak.
+    No passage is allowed more edits than leave one q-gram whole.
+
+    An item of under `min_bytes` of UTF-8 would match by chance; counting bytes lets a few characters of a dense script
+    be enough. Such an item, or one that is shorter than a q-gram, isn't searched for, and `unsearched_items` lists it.
     """
 
     error_rate: float = 0.1
     passage_chars: int = 60
-    min_chars: int = 20
+    min_bytes: int = 20
     q: int = 8
 
     def __post_init__(self) -> None:
-        if not (1 <= self.q <= min(8, self.min_chars, self.passage_chars) and 0 <= self.error_rate * self.q < 1):
+        if not (1 <= self.q <= min(8, self.passage_chars) and 0 <= self.error_rate * self.q < 1):
             raise ValueError("q must be 1 to 8, no longer than a passage, and below 1 / error_rate.")
 
 
@@ -76,10 +83,11 @@ def find_leaks(
     ends first. Passages that overlap make one entry: the `item_id`, their `item_start` and `item_end`, the `text_end`
     of the one that reaches furthest, and the fewest `edits` of any. Offsets are in characters of the original texts,
     and may exceed a quotation by the edits allowed. `benchmark` has an integer `item_id` and a `text`; its repeated
-    rows count once. Null and empty texts on either side match nothing.
+    rows count once. Null and empty texts on either side match nothing, and an empty `docs` gives no rows. A very long
+    text is searched whole, and has to fit in one task's memory some tens of times over.
 
-    An index of about `index_chars` benchmark characters at most goes to the tasks, and the documents stay in place. A
-    larger benchmark takes one pass over them for each such block; only the leaks are written, and joined back once.
+    The documents stay in place and are read once, however large the benchmark. That is indexed in blocks of about
+    `index_chars` characters. A single block travels with the tasks; several are files that the workers map into memory.
     """
     searched = _with_leaks(docs, benchmark, rule, index_chars)
     return searched.select(F.col("doc").withField("leaks", F.col("leaks")).alias("doc")).select("doc.*")
@@ -92,27 +100,43 @@ def drop_contaminated(
     return _with_leaks(docs, benchmark, rule, index_chars).where("size(leaks) = 0").select("doc.*")
 
 
+def unsearched_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The rows of a benchmark that are too short to be searched for, so that no document is cleared of them."""
+    return benchmark.where(~map_texts("text", lambda texts: pa.array(_Normalised(texts).can_leak(rule)), "boolean"))
+
+
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, index_chars: int) -> DataFrame:
+    found = map_texts("doc.text", partial(_search, _index_blocks(benchmark, rule, index_chars)), _LEAKS)
+    return docs.select(F.struct("*").alias("doc")).withColumn("leaks", F.sort_array(F.array_distinct(found)))
+
+
+def _index_blocks(benchmark: DataFrame, rule: LeakRule, index_chars: int) -> list[Callable[[], _PassageIndex]]:
+    """For each block of the benchmark, a function that gives its index inside a task."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text")).distinct()
-    blocks = -(-(items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // index_chars)
-    rows = docs.select(F.struct("*").alias("doc"))
-    if blocks <= 1:
-        return rows.withColumn("leaks", _leaks(items, rule) if blocks else F.array().cast(_LEAKS))
+    count = -(-(items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // index_chars)
+    if count <= 1:
+        index = _index(items, rule)
+        return [lambda: index]
+    with scratch(spark):
+        items, folder = materialize(items), new_folder(spark, "benchmark-index")
+        blocks = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block) for block in range(count))
+        return [MappedObject.ship(spark, _index(block, rule), folder).open for block in blocks]
+
 
-    keyed = rows.withColumn("digest", F.unhex(F.sha2(whole_text("doc.text"), 256)))
-    with scratch(docs.sparkSession) as keep:
-        items, found = materialize(items), []
-        for block in range(blocks):
-            own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-            found.append(materialize(keyed.select("digest", F.explode(_leaks(own, rule)).alias("leak"))))
-        by_text = reduce(DataFrame.union, found).groupBy("digest")
-        leaks = keep(by_text.agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
-    joined = join_lookup(keyed, leaks, ["digest"], "left")
-    return joined.select("doc", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
+def _index(items: DataFrame, rule: LeakRule) -> _PassageIndex:
+    index = _PassageIndex(items.toArrow(), rule)
+    if skipped := index.item_ids.filter(~index.items.can_leak(rule)).to_pylist():
+        log.warning("%d benchmark items are too short to be searched for, such as %s", len(skipped), skipped[:10])
+    return index
 
 
-def _leaks(items: DataFrame, rule: LeakRule) -> Column:
-    return F.sort_array(F.array_distinct(map_texts("doc.text", _PassageIndex(items.toArrow(), rule).search, _LEAKS)))
+def _search(blocks: Sequence[Callable[[], _PassageIndex]], batch: pa.Array) -> pa.Array:
+    """The leaks of each text, from all blocks of the benchmark."""
+    texts = _Normalised(batch)
+    rows, leaks = zip(*[block().search(texts) for block in blocks])
+    order = np.argsort(rows := np.concatenate(rows))
+    return to_lists(pa.concat_arrays(leaks).take(order), np.searchsorted(rows[order], np.arange(len(batch) + 1)))
 
 
 class _Normalised:
@@ -135,6 +159,15 @@ class _Normalised:
         self.bounds = self._original_bounds - np.searchsorted(dropped, self._original_bounds)
         self._kept_before_drop = dropped - np.arange(len(dropped))
 
+    def sizes(self) -> np.ndarray:
+        """The length of each text without a closing space."""
+        return np.diff(self.bounds) - (np.append(0, self.points)[self.bounds[1:]] == _SPACE)
+
+    def can_leak(self, rule: LeakRule) -> np.ndarray:
+        """Which texts are long enough to be searched for as items."""
+        further_bytes = reduce_rows(np.searchsorted(_UTF8_LIMITS, self.points, "right"), self.bounds)
+        return (self.sizes() >= rule.q) & (self.sizes() + further_bytes >= rule.min_bytes)
+
     def original(self, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Where the points at these places stand in their own original text."""
         return places + np.searchsorted(self._kept_before_drop, places, "right") - self._original_bounds[rows]
@@ -157,10 +190,9 @@ class _PassageIndex:
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         self.q, self.item_ids, self.items = rule.q, column_of(items, "item_id"), _Normalised(column_of(items, "text"))
-        bounds = self.items.bounds
-        sizes = np.diff(bounds) - (np.append(0, self.items.points)[bounds[1:]] == _SPACE)
+        bounds, sizes = self.items.bounds, self.items.sizes()
         shortest, longest = np.minimum(sizes, rule.passage_chars), 2 * rule.passage_chars - 1
-        counts = np.where(sizes >= rule.min_chars, (sizes - shortest) // _STARTS_PER_SECTION + 1, 0)
+        counts = np.where(self.items.can_leak(rule), (sizes - shortest) // _STARTS_PER_SECTION + 1, 0)
         self.item = np.repeat(np.arange(len(sizes)), counts)
         offsets = ranges(np.zeros_like(counts), counts) * _STARTS_PER_SECTION
         self.starts, self.shortest = bounds[self.item] + offsets, shortest[self.item]
@@ -189,9 +221,8 @@ class _PassageIndex:
     def _slots(self, texts: _Normalised) -> np.ndarray:
         return (texts.grams(self.q) >> (64 - self.slot_bits)).view(np.int64)
 
-    def search(self, batch: pa.Array) -> pa.Array:
-        """The leaks of each text."""
-        texts = _Normalised(batch)
+    def search(self, texts: _Normalised) -> tuple[np.ndarray, pa.Array]:
+        """The text of each leak, and the leaks."""
         found = [np.zeros((5, 0), np.int64)]
         for candidates in self._promising_starts(texts):
             for start in range(0, candidates.shape[1], _STARTS_PER_ALIGNMENT):
@@ -211,7 +242,7 @@ class _PassageIndex:
             text_end=texts.original(text_ends[furthest] - 1, rows) + 1,
             edits=reduce_rows(edits, bounds, np.minimum).astype(np.int32),
         )
-        return to_lists(leaks, np.searchsorted(rows, np.arange(len(batch) + 1)))
+        return rows, leaks
 
     def _best(self, matches: np.ndarray) -> np.ndarray:
         """One match for each text and start, in that order: the shortest, then the least edited, then the earliest."""

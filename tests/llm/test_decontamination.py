@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from staffscope.llm import queries
-from staffscope.llm.decontamination import LeakRule, drop_contaminated, find_leaks
+from staffscope.llm.decontamination import LeakRule, drop_contaminated, find_leaks, unsearched_items
+from staffscope.sources import files
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, intermediates_left
 
@@ -26,7 +27,7 @@ def fewest_edits(passage, text):
 
 def leaked_parts(item, text, rule):
     """The start, end and fewest edits of each run of overlapping passages, from aligning every start with the text."""
-    if len(item) < rule.min_chars:
+    if len(item.encode()) < rule.min_bytes or len(item) < rule.q:
         return []
     shortest, places = min(len(item), rule.passage_chars), np.arange(len(text) + 1, dtype=np.int16)
     differs = np.array(list(item), "U1")[:, None] != np.array(list(text), "U1")
@@ -84,7 +85,7 @@ def test_edited_copies_on_both_sides_of_the_budget(spark, rule, alphabet, index_
     texts += [corrupted(draw, item, 2 * len(item), alphabet) for item in items[1:] * 2]
     tiled = set()
     for item_id, item in enumerate(items):
-        count = max(len(item) // rule.passage_chars, 1) if len(item) >= rule.min_chars else 0
+        count = max(len(item) // rule.passage_chars, 1) if len(item) >= rule.min_bytes else 0
         for start, end in ((part * len(item) // count, (part + 1) * len(item) // count) for part in range(count)):
             budget = min(int((end - start) * rule.error_rate), (end - start) // rule.q - 1)
             distances = enumerate(fewest_edits(item[start:end], text) for text in texts)
@@ -146,13 +147,25 @@ def test_odd_rows_on_both_sides(spark):
     assert leaks_of(documents(spark, []), items).collect() == leaks_of(documents(spark, [None]), items).collect() == []
 
 
-def test_a_benchmark_in_blocks_gives_the_same_rows_and_leaves_only_the_leaks_behind(spark):
+def test_a_short_item_is_either_found_or_reported(spark, caplog):
+    question = "世界上最长的河流是哪一条河流呢"
+    items = [(1, question), (2, "Who is it?"), (3, "你好吗"), (4, None)]
+    found = leaks_of(documents(spark, [f"请问{question}？", "Who is it? 你好吗"]), items)
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 1)])
+    assert "3 benchmark items are too short" in caplog.text
+    assert_same_rows(unsearched_items(spark.createDataFrame(items, BENCHMARK)), items[1:])
+
+
+def test_a_benchmark_in_blocks_gives_the_same_rows_from_one_scan(spark, capsys):
     a, b = prose(1, 12), prose(2, 12)
     rows = [*enumerate(ODD_TEXTS), (None, a), (3, f"{b} and {a}"), (3, f"{b} and {a}")]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS).coalesce(2))
     items = spark.createDataFrame([(None, a), (None, a.capitalize()), (1, b), (2, None)], BENCHMARK)
     with intermediates_left(spark) as left:
-        in_blocks = find_leaks(docs, items, index_chars=90).collect()
+        searched = find_leaks(docs, items, index_chars=90)
+    searched.explain()
+    plan, in_blocks = capsys.readouterr().out, searched.collect()
+    assert plan.count("Scan") == 1 and "Exchange" not in plan and len(files.matching(spark, f"{left[0]}/*")) >= 3
     assert sorted(map(repr, in_blocks)) == sorted(map(repr, find_leaks(docs, items).collect()))
     assert sum(len(row.leaks) for row in in_blocks) == 5 and len(left) == 1
 
