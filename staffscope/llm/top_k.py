@@ -45,7 +45,8 @@ def top_k_search(
     Both sides have a non-null `id` and equally long integer arrays `terms` (distinct) and `weights`. Absent terms
     weigh 0, so vectors may differ in length or be empty. Ties go to the smaller id, and `exclude_self` skips the
     candidates that have the query's id. Repeated candidate rows each count. Repeated query rows count once, and
-    different queries with one id share a ranking. Scores are exact whenever they fit 64 bits.
+    different queries with one id share a ranking. Without queries or candidates there are no rows. Scores are
+    exact; one that doesn't fit 64 bits fails the job with an `OverflowError`.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")
@@ -94,18 +95,30 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, *, k: int, exclude_sel
     found = [np.zeros((3, 0), np.int64)]
     if len(queries) and len(candidates):
         candidates = candidates.sort_by("id")
-        dtype = np.int32 if _longest(queries) * _longest(candidates) < 2**30 else np.int64
+        largest_score = _longest(queries) * _longest(candidates)
+        dtype = np.int32 if largest_score < 2**30 else np.int64
         ids, postings = candidates["id"].to_numpy(), _Postings(candidates, dtype)
         tile_rows = max(_SCORES_PER_TILE // len(ids), 1)
         for start in range(0, len(queries), tile_rows):
             tile = queries.slice(start, tile_rows)
             query_ids, scores = tile["id"].to_numpy(), _accumulate(_Postings(tile, dtype), postings)
             allowed = (query_ids[:, None] != ids) | (not exclude_self)
+            if largest_score >= 2**62:
+                _require_unwrapped(scores, allowed, tile, candidates)
             rows, columns = _select(scores, allowed, k)
             found.append(np.stack([query_ids[rows], ids[columns], scores[rows, columns]]))
     return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
 
 
+def _require_unwrapped(scores: np.ndarray, allowed: np.ndarray, queries: pa.Table, candidates: pa.Table) -> None:
+    """A sum that wrapped around is off by a multiple of 2^64, which the same sum in floating point shows."""
+    rough = _accumulate(_Postings(queries, np.float64), _Postings(candidates, np.float64))
+    rows, columns = np.nonzero(allowed & (np.abs(rough - scores) > 2.0**63))
+    if len(rows):
+        pair = f"{queries['id'][rows[0]]} and {candidates['id'][columns[0]]}"
+        raise OverflowError(f"The inner product of the vectors {pair} doesn't fit 64 bits.")
+
+
 def _longest(vectors: pa.Table) -> float:
     """The greatest Euclidean length among the vectors. The product of two bounds every partial inner product."""
     weights, bounds = from_lists(column_of(vectors, "weights"))

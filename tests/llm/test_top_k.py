@@ -62,6 +62,16 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert_same_rows(found, [(0, 1, 2, 0), (0, 2, 3, 0), (0, 3, 1, -128 * 256 - 255)])
 
 
+def test_a_score_beyond_64_bits_fails_and_one_just_within_is_exact(spark):
+    def search(*weights):
+        vectors = spark.createDataFrame([(0, [0, 1], [2**31, 2**31]), (1, [0, 1], list(weights))], SPARSE)
+        return top_k_search(vectors.where("id = 0"), vectors, 1).first().score
+
+    assert search(2**31, 2**31 - 1) == 2**63 - 2**31
+    with pytest.raises(Exception, match="0 and 1 doesn't fit 64 bits"):
+        search(2**31, 2**31)
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = spark.createDataFrame([(1, [0], [1])], SPARSE), spark.createDataFrame([], SPARSE)
     assert top_k_search(some, none, 5).collect() == top_k_search(none, some, 5).collect() == []
