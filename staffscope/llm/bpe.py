@@ -50,7 +50,9 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 def round_trip_digests(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Encode each text and decode its ids within one task, and add what an audit compares instead of the bulk.
 
-    These are `n_tokens`, `ids_sha256` (of the decimal ids joined by commas) and `decoded_sha256`, in hexadecimal.
+    These are `n_tokens`, `ids_sha256` (of the decimal ids joined by commas) and `decoded_sha256`, in hexadecimal. They
+    replace columns of those names. A null text is empty, with no tokens and the digests of no bytes. Each row is
+    encoded on its own and whole, in some tens of times its size of memory, and an empty table gives no rows.
     """
 
     def digests(texts: pa.Array) -> pa.Array:

@@ -50,6 +50,8 @@ def scan_licenses(docs: DataFrame, templates: Iterable[Template] = STANDARD_TEMP
       the fullest match: `label`, `template`, `first_word` from 0, `n_words`, and as `score` the share of the template's
       fixed wording, optional or not, that is there. Matches may overlap, and are ordered by their first word.
     - `labels`: their distinct labels, sorted. `score`: their highest score; 0 without any.
+
+    Each row is scanned on its own and whole, in some tens of times its size of memory. An empty table gives no rows.
     """
     found = map_texts("text", _Scanner(list(templates)), f"struct<n_words: bigint, matches: array<{_MATCH}>>")
     return docs.withColumns(

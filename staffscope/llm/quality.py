@@ -163,7 +163,10 @@ def fit_quality_model(
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = GOOD_ENOUGH) -> DataFrame:
-    """Add `score` and `predicted` (1 from `threshold` up, else 0) to every row, replacing columns of those names."""
+    """Add `score` and `predicted` (1 from `threshold` up, else 0) to every row, replacing columns of those names.
+
+    Each text is scored on its own and whole, in some tens of times its size of memory. An empty table gives no rows.
+    """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -43,6 +43,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Every row is written: null ids come last, and rows of one id are ordered
     by a hash of their ids. No rows give a folder without documents. Other columns are ignored. Nothing is overwritten.
+    A very long text is written whole, and has to fit in one task's memory some tens of times over.
     """
     spark = docs.sparkSession
     with scratch(spark):

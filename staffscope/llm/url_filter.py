@@ -90,7 +90,8 @@ def judge_urls(
     """Give every row a `verdict` on its `url`: a listed rule's, else the first fitting mined rule's, else `default`.
 
     Besides the columns of `apply_listed_rules`, `mined_rule` and `confidence` name a mined rule that decided. Columns
-    of these names are replaced. A null URL, or one without `://`, fits no rule.
+    of these names are replaced. A null URL, or one without `://`, fits no rule. Each row is judged on its own, by its
+    whole URL however long, and an empty table gives no rows.
     """
     described = [{**vars(rule), "tokens": " & ".join(rule.tokens)} for rule in mined]
     by_number = _constant(described, "array<struct<verdict: string, tokens: string, confidence: double>>")

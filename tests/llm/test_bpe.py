@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from staffscope.llm import queries
 from staffscope.llm.bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, write_tables
 from tests.support import assert_same_rows
 
 examples = settings(max_examples=100, deadline=None, database=None, derandomize=True)
@@ -78,12 +78,17 @@ def test_odd_rows_come_back(spark, vocabulary, expected_ids):
     assert decode_documents(without_ids, vocabulary).first().decoded == b""
 
 
-def test_the_query(spark, data_dir, expected_ids):
+def test_the_query_on_sample_odd_and_no_documents(spark, data_dir, tmp_path, expected_ids):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    expected = [
-        (doc.doc_id, len(ids := expected_ids(doc.text)), digest(",".join(map(str, ids))), digest(doc.text))
-        for doc in queries.read_corpus_table(spark, data_dir).collect()
-    ]
-    assert_same_rows(queries.bpe_round_trip(spark, data_dir), expected)
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one")]
+    odd = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'extra' AS n_tokens", "7 AS ids_sha256")
+    tables = {"odd": odd, "empty": odd.limit(0)}
+    for folder in (data_dir, *[write_tables(tmp_path / name, documents=table) for name, table in tables.items()]):
+        texts = [(doc.doc_id, doc.text or "") for doc in queries.read_corpus_table(spark, folder).collect()]
+        expected = [
+            (doc_id, len(ids := expected_ids(text)), digest(",".join(map(str, ids))), digest(text))
+            for doc_id, text in texts
+        ]
+        assert_same_rows(queries.bpe_round_trip(spark, folder), expected)

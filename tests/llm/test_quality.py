@@ -50,6 +50,35 @@ def test_summed_normal_equations_give_the_ridge_fit_of_all_rows(spark):
     assert model.weights == pytest.approx(design.T @ dual, abs=1e-8)
 
 
+def test_calibrated_scores_equal_a_kernel_ridge_fit_with_brute_force_calibration(spark):
+    draw = np.random.default_rng(0)
+    noise = draw.integers(0, 30, 48)
+    texts = [prose(seed, 40).replace(" ", "!! ", count) for seed, count in enumerate(noise.tolist())]
+    targets = (noise + draw.normal(0, 6, 48) < 15).astype(int)
+    model = fit_quality_model(documents(spark, texts), spark.createDataFrame(enumerate(targets.tolist()), LABELS))
+
+    statistics = text_statistics(pa.array(texts))
+    hashed = spark.createDataFrame(zip(statistics.tolist()), "own array<double>").selectExpr("pmod(xxhash64(own), 4)")
+    folds, kernel = np.array(hashed.collect()).ravel(), model.features(statistics) @ model.features(statistics).T
+
+    def ridge_scores(training):
+        gram = kernel[training][:, training] + 0.1 * np.eye(training.sum())
+        return kernel[:, training] @ np.linalg.solve(gram, (targets - targets.mean())[training])
+
+    out_of_fold = np.array([ridge_scores(folds != fold)[row] for row, fold in enumerate(folds)])
+    _, bins = np.unique(np.digitize(out_of_fold, np.linspace(-1.25, 1.25, 999)), return_inverse=True)
+    levels = range(bins.max() + 1)
+    # The isotonic fit at a level is the greatest, over all starts, of the least mean of a stretch that covers it.
+    curve = [
+        max(min(targets[(bins >= a) & (bins <= b)].mean() for b in levels[own:]) for a in levels[: own + 1])
+        for own in levels
+    ]
+    expected = np.interp(ridge_scores(folds >= 0), [out_of_fold[bins == own].mean() for own in levels], curve)
+    assert len(set(curve)) > 3
+    scores = classify_quality(documents(spark, texts), model).select("doc_id", "score")
+    assert_same_rows(scores, enumerate(expected.tolist()), 1e-6)
+
+
 def test_held_out_labels_are_predicted_but_never_used(spark, data_dir, tmp_path):
     docs, labels = (queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     truth, rows = dict(labels.select("doc_id", "quality").collect()), queries.quality_scores(spark, data_dir).collect()
