@@ -2,7 +2,7 @@
 
 Spark's text reader hands each task the lines that begin in its byte range, a split. Where a line begins, the file is
 either outside or inside a quoted field, and every line maps that state to the next. A task can't know the state in
-which its split begins, so `survey` works out how the split ends in either case, and `chain` follows these outcomes from
+which its split begins, so `scout` works out how the split ends in either case, and `chain` follows these outcomes from
 the start of each file. A `RecordReader` then cuts every split from its true state.
 """
 
@@ -36,7 +36,7 @@ _ENDS_OUTSIDE = rf"^(?:{_FIELD},)*{_FIELD}\r?$"
 _ENDS_INSIDE = rf"^(?:{_FIELD},)*{_OPEN_FIELD}$"
 
 _OUTCOME = pa.struct({"state": pa.int32(), "first": pa.binary(), "rest": pa.binary(), "rest_from": pa.int64()})
-SURVEY = pa.schema(
+SCOUTED = pa.schema(
     {"file": pa.string(), "start": pa.int64(), "size": pa.int64(), "lines": pa.int64(), "outcomes": pa.list_(_OUTCOME)}
 )
 BOUNDARIES = pa.schema(
@@ -201,7 +201,7 @@ class _Cutter:
         return {"state": self.state, "first": self.first, "rest": rest, "rest_from": self.rest_from}
 
 
-def survey(options: CsvOptions, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def scout(options: CsvOptions, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per split, with its outcome for each state in which it may begin.
 
     Where no record can reach into another split, only the header matters, and the other lines are passed over.
@@ -219,11 +219,11 @@ def survey(options: CsvOptions, batches: Iterable[pa.RecordBatch]) -> Iterator[p
                 break
         else:
             outcomes = [cutter.outcome() for cutter in cutters]
-        yield pa.RecordBatch.from_pylist([{**vars(split), "lines": count, "outcomes": outcomes}], SURVEY)
+        yield pa.RecordBatch.from_pylist([{**vars(split), "lines": count, "outcomes": outcomes}], SCOUTED)
 
 
 def chain(options: CsvOptions, order: FileOrder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The prefix scan: from the rows of `survey` in file order, how each split really begins.
+    """The prefix scan: from the rows of `scout` in file order, how each split really begins.
 
     A record that lies in several splits is put together here, as the `straddler` of the split in which it ends.
     """

@@ -4,7 +4,7 @@ Spark's CSV reader repairs broken quoting and drops surplus fields without a wor
 if fields may span lines. So the files are read as lines, through Spark's text reader, and `csv_records` cuts those into
 records where they lie. No line is shuffled.
 
-A scan is one pass over the files. A lighter survey goes before it only where a task has to know something of other
+A scan is one pass over the files. A lighter pass goes before it only where a task has to know something of other
 splits: for the multi-line files that are larger than a split, and for all files if their headers are to be aligned.
 """
 
@@ -145,8 +145,8 @@ def _session_with_splits_of(spark: SparkSession, split_bytes: int) -> SparkSessi
     return side
 
 
-def _survey(lines: DataFrame, options: CsvOptions) -> DataFrame:
-    return lines.mapInArrow(partial(csv_records.survey, options), from_arrow_schema(csv_records.SURVEY))
+def _scouted(lines: DataFrame, options: CsvOptions) -> DataFrame:
+    return lines.mapInArrow(partial(csv_records.scout, options), from_arrow_schema(csv_records.SCOUTED))
 
 
 def _boundaries(source: _Source, options: CsvOptions) -> DataFrame | None:
@@ -159,7 +159,7 @@ def _boundaries(source: _Source, options: CsvOptions) -> DataFrame | None:
             return None
     else:
         return None
-    in_order = _survey(lines, options).repartition("file").sortWithinPartitions("file", "start")
+    in_order = _scouted(lines, options).repartition("file").sortWithinPartitions("file", "start")
     chain = partial(csv_records.chain, options, source.order)
     with refusing_malformed_csv():
         return materialize(in_order.mapInArrow(chain, from_arrow_schema(csv_records.BOUNDARIES)))
@@ -174,14 +174,14 @@ def _entries(boundaries: DataFrame | None, headers: list[bytes]) -> SplitEntries
 
 
 def _first_records(source: _Source, options: CsvOptions) -> DataFrame:
-    first_splits = _survey(source.lines("_metadata.file_block_start = 0"), options)
+    first_splits = _scouted(source.lines("_metadata.file_block_start = 0"), options)
     return first_splits.selectExpr("file", "size", "outcomes[0].first AS header")
 
 
 def _one_header(source: _Source, options: CsvOptions) -> list[tuple[str, bytes]]:
     """Some file and its header, to hold the others against. A look at the first few lines nearly always finds one."""
     peeked = pa.RecordBatch.from_pylist([row.asDict() for row in source.lines().take(_PEEKED_LINES) if not row.start])
-    for (split,) in (batch.to_pylist() for batch in csv_records.survey(options, [peeked])):
+    for (split,) in (batch.to_pylist() for batch in csv_records.scout(options, [peeked])):
         if header := split["outcomes"][0]["first"]:
             return [(split["file"], header)]
     return _all_headers(_first_records(source, options))[:1]

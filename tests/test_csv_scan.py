@@ -48,7 +48,7 @@ def read_in_splits(text, split_bytes, options=CsvOptions(multiline=True)):
         lines.append({"file": "f", "start": start, "length": length, "size": len(content), "line": line})
         offset += len(line) + 1
     batches, order = pa.Table.from_pylist(lines).to_batches(max_chunksize=3), FileOrder.of(["f"])
-    found = pa.Table.from_batches(csv_records.chain(options, order, csv_records.survey(options, batches)))
+    found = pa.Table.from_batches(csv_records.chain(options, order, csv_records.scout(options, batches)))
     entries = SplitEntries(np.column_stack(found.select(SplitEntries.COLUMNS).columns), {})
     reader = RecordReader(options, order, ["a", "b", "c"], "f", entries)
     straddlers = found.filter(found["straddler"].is_valid()).to_batches()
