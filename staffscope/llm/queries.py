@@ -140,14 +140,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by the listed rules, and otherwise by rules mined from what those do and don't block.
+    """Allow or block each page: by the listed rules, and otherwise by rules mined from the list and the pages' content.
 
-    Pages that the list passes over count as allowed. Without them, blocking one site's English pages would look like
+    Pages that neither speaks against count as allowed. Without them, blocking one site's English pages would look like
     a reason to block everyone's.
     """
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    mined = url_filter.mine_rules(url_filter.apply_listed_rules(pages, LISTED_URL_RULES).fillna({"verdict": ALLOW}))
-    return url_filter.judge_urls(pages, LISTED_URL_RULES, mined).drop("url")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    mined = url_filter.mine_rules(url_filter.label_pages(pages, LISTED_URL_RULES))
+    return url_filter.judge_urls(pages.select("page_id", "url"), LISTED_URL_RULES, mined).drop("url")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
@@ -23,6 +24,9 @@ from staffscope.workspace import materialize_with_totals, scratch
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark gambling, adult and pill-selling sites.
+UNWANTED_WORDS = ("adult", "bets", "betting", "casino", "escort", "jackpot", "pills", "poker", "porn", "viagra", "xxx")
+
 # Host, path and query of a URL, from its first "://".
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN_LISTS = "array<array<string>>"
@@ -58,13 +62,38 @@ def url_path(url: Column | str) -> Column:
 
 
 def url_tokens(url: Column | str) -> Column:
-    """The distinct words of host, path and query, lower-cased and tagged like `host:casino`. All numbers are `0`."""
+    """The distinct words of a URL, lower-cased and tagged with their place, like `host:casino`. All numbers are `0`.
 
-    def tagged(tag: str, group: int) -> Column:
-        plain = F.regexp_replace(F.lower(_url_part(url, group)), r"\d+", "0")
+    The places are `host`, `tld` (the host's last label), `section` (the path's first segment), `path` and `query`, so
+    what is learned of `.com/en/` says nothing of `com.example.org/news/en`.
+    """
+    host, path = F.regexp_replace(_url_part(url, 1), r"\.?(?::\d*+)?\z", ""), _url_part(url, 2)
+    tld, section = F.substring_index(host, ".", -1), F.substring_index(path, "/", 2)
+    places = {
+        "host:": F.left(host, F.length(host) - F.length(tld)),
+        "tld:": tld,
+        "section:": section,
+        "path:": F.substr(path, F.length(section) + 1),
+        "query:": _url_part(url, 3),
+    }
+
+    def tagged(tag: str, text: Column) -> Column:
+        plain = F.regexp_replace(F.lower(text), r"\d+", "0")
         return F.transform(F.regexp_extract_all(plain, F.lit(r"\p{L}+|0"), 0), lambda word: F.concat(F.lit(tag), word))
 
-    return F.array_distinct(F.concat(tagged("host:", 1), tagged("path:", 2), tagged("query:", 3)))
+    return F.array_distinct(F.concat(*[tagged(tag, text) for tag, text in places.items()]))
+
+
+def label_pages(pages: DataFrame, listed: Iterable[ListedRule], unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """A `url` and `verdict` to mine from where nobody has labelled any, for pages that were fetched already.
+
+    A page counts as blocked if a listed rule blocks it or its `html`, if it has any, holds an unwanted word. Such
+    labels are noisy, but a rule is mined only where nearly all pages agree, and it then spares fetching further ones.
+    """
+    words = "|".join(map(re.escape, unwanted))
+    has_word = F.col("html").rlike(rf"(?iu)\b(?:{words})\b") if words and "html" in pages.columns else F.lit(False)
+    verdict = F.when((F.col("verdict") == BLOCK) | has_word, BLOCK).otherwise(ALLOW)
+    return apply_listed_rules(pages, listed).select("url", verdict.alias("verdict"))
 
 
 def apply_listed_rules(pages: DataFrame, rules: Iterable[ListedRule]) -> DataFrame:

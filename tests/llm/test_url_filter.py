@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from staffscope.llm import queries, queries_sql
+from staffscope.llm import queries, queries_sql, url_filter
 from staffscope.llm.url_filter import ALLOW, BLOCK, ListedRule, MinedRule, judge_urls, mine_rules, url_tokens
 from tests.llm.corpus import assert_matches_corpus_sql, with_clashing_columns, write_tables
 
@@ -52,7 +52,7 @@ def all_rules(rows, least, min_confidence, rule_tokens):
     seen, agreeing = Counter(), Counter()
     for url, verdict in rows:
         words = re.findall(r"\w+", url)[1:]
-        tokens = sorted(("host:" if place < 2 else "path:") + word for place, word in enumerate(words))
+        tokens = sorted(tag + word for tag, word in zip(["host:", "tld:", "section:", *["path:"] * len(words)], words))
         for combination in subsets(tokens, rule_tokens):
             seen[combination] += 1
             agreeing[verdict, combination] += 1
@@ -65,16 +65,17 @@ def all_rules(rows, least, min_confidence, rule_tokens):
 
 
 def test_tokens(spark):
-    tokens = spark.createDataFrame([(0, "https://M.Win-24.test/Été/12/34.html?ref=m#top")], PAGES).select(
+    tokens = spark.createDataFrame([(0, "https://M.Win-24.test.:80/Été/12/34.html?ref=m#top")], PAGES).select(
         url_tokens("url")
     )
-    assert " ".join(tokens.first()[0]) == "host:m host:win host:0 host:test path:été path:0 path:html query:ref query:m"
+    assert tokens.first()[0] == "host:m host:win host:0 tld:test section:été path:0 path:html query:ref query:m".split()
 
 
 def test_mined_rules_equal_brute_force_and_predict_held_out_urls(spark):
     rows = list(labelled_urls(0, 800))
     mined = mine_rules(spark.createDataFrame(rows, LABELLED), min_support=0.02, min_confidence=0.9, rule_tokens=2)
-    assert set(mined) == all_rules(rows, 16, 0.9, 2) and ("host:free", "path:pills") in [rule.tokens for rule in mined]
+    assert set(mined) == all_rules(rows, 16, 0.9, 2)
+    assert ("host:free", "section:pills") in [rule.tokens for rule in mined]
 
     held_out = spark.createDataFrame(labelled_urls(1, 500), "url string, truth string")
     judged = judge_urls(held_out, [], mined).withColumn("tokens", url_tokens("url")).collect()
@@ -90,7 +91,7 @@ def test_long_urls_lose_no_rule(spark, basket_tokens):
     for length in [*draw.choices(range(1, 10), k=400), 14, 14]:
         words = draw.sample("abcdefghijklmn", length)
         blocked = {"l", "m", "n"} <= set(words) or {"a", "b"} <= set(words) or draw.random() < 0.05
-        rows.append((f"http://{draw.choice(['one', 'two'])}.test/{'/'.join(words)}", BLOCK if blocked else ALLOW))
+        rows.append((f"http://{draw.choice(['one', 'two'])}.test/x/{'/'.join(words)}", BLOCK if blocked else ALLOW))
     mined = mine_rules(spark.createDataFrame(rows, LABELLED), 0.0, 0.85, min_count=9, basket_tokens=basket_tokens)
     assert set(mined) == all_rules(rows, 9, 0.85, 3)
     assert ("path:l", "path:m", "path:n") in [rule.tokens for rule in mined]
@@ -98,7 +99,8 @@ def test_long_urls_lose_no_rule(spark, basket_tokens):
 
 def test_a_listed_rule_beats_a_mined_one_which_beats_the_default(spark):
     pages = spark.createDataFrame(enumerate(["x://a.test/win", "x://b.test/win", "x://b.test/", None]), PAGES)
-    judged = judge_urls(with_clashing_columns(pages), [ListedRule(ALLOW, "a.test")], [MinedRule(BLOCK, ("path:win",))])
+    mined = [MinedRule(BLOCK, ("section:win",))]
+    judged = judge_urls(with_clashing_columns(pages), [ListedRule(ALLOW, "a.test")], mined)
     assert [row.verdict for row in judged.collect()] == [ALLOW, BLOCK, ALLOW, ALLOW]
 
 
@@ -108,7 +110,7 @@ def test_a_common_url_with_very_many_tokens_does_not_explode(spark):
     rows = [(long, BLOCK)] * 50 + [("http://fine.invalid/", ALLOW)] * 100 + [(None, ALLOW), (long, None), (long, "?")]
     mined = mine_rules(spark.createDataFrame(rows, LABELLED))
     assert judge_urls(spark.createDataFrame([(0, long)], PAGES), [], mined).first().verdict == BLOCK
-    tokens = ["host:fine", "host:invalid", "host:spam", "host:test", *(f"path:{word}" for word in words)]
+    tokens = ["host:fine", "tld:invalid", "host:spam", *(f"path:{own}" for own in words[1:]), "section:ab", "tld:test"]
     assert [rule.tokens for rule in mined] == [(token,) for token in tokens]
 
 
@@ -123,7 +125,24 @@ def test_the_query_matches_sql_where_a_rule_is_listed(spark, data_dir, tmp_path)
 
 
 def test_the_query_blocks_a_variant_that_slips_past_the_list_but_not_other_sites(spark, tmp_path):
-    sites = {"spam.example.com": 60, "fine.example.org": 60, "spam.example.com:8080": 1}
+    sites = {"spam.example.com": 60, "fine.example.org": 60, "spam.example.com:8080": 1, "news.com.test": 1}
     urls = [f"http://{host}/en/{number}" for host, count in sites.items() for number in range(count)]
     result = queries.url_verdicts(spark, write_tables(tmp_path, pages=spark.createDataFrame(enumerate(urls), PAGES)))
-    assert {(row.host, row.verdict) for row in result.collect()} == set(zip(sites, [BLOCK, ALLOW, BLOCK]))
+    assert {(row.host, row.verdict) for row in result.collect()} == set(zip(sites, [BLOCK, ALLOW, BLOCK, ALLOW]))
+
+
+def test_a_site_is_blocked_for_what_nearly_all_its_pages_hold_and_not_for_a_stray_word(spark, tmp_path):
+    lucky = [(f"http://lucky.test/a/{number}", "<p>Online CASINO!</p>") for number in range(60)]
+    news = [(f"http://news.test/a/{number}", "A casino closed" if number < 5 else "Alphabets") for number in range(60)]
+    rows = [(number, *page) for number, page in enumerate([*lucky, *news, ("http://lucky.test/unfetched", None)])]
+    folder = write_tables(tmp_path, pages=spark.createDataFrame(rows, f"{PAGES}, html string"))
+    verdicts = {(row.host, row.verdict) for row in queries.url_verdicts(spark, folder).collect()}
+    assert verdicts == {("lucky.test", BLOCK), ("news.test", ALLOW)}
+
+
+def test_rules_mined_from_the_sample_pages_hold_on_held_out_ones(spark, data_dir):
+    labelled = url_filter.label_pages(queries.read_corpus_table(spark, data_dir, "pages"), queries.LISTED_URL_RULES)
+    mined = mine_rules(labelled.where("crc32(url) % 4 > 0"))
+    judged = judge_urls(labelled.where("crc32(url) % 4 = 0").toDF("url", "truth"), [], mined)
+    outcomes = Counter((row.truth, row.verdict) for row in judged.collect())
+    assert outcomes[BLOCK, BLOCK] > 9 * max(outcomes[ALLOW, BLOCK], outcomes[BLOCK, ALLOW])
