@@ -140,7 +140,7 @@ def score_and_draw(docs: DataFrame, model: ImportanceModel, draw: Draw = Draw())
     The drawn documents are ranked from 1 by falling score, with ties going to the smaller id. The others have no rank.
     """
     with scratch(docs.sparkSession) as keep:
-        scores, contends, wanted = _survey(docs, model, draw)
+        scores, contends, wanted = _all_scores(docs, model, draw)
         ranked = _ranked(scores.where(contends), wanted).unionByName(scores.where(~contends), allowMissingColumns=True)
         return keep(ranked.select("doc_id", "n_words", "n_features", "weight", "score", "rank"))
 
@@ -151,7 +151,7 @@ def resample(docs: DataFrame, model: ImportanceModel, draw: Draw = Draw()) -> Da
     The corpus is weighed a second time rather than joined to its scores, so that only the contenders' texts move.
     """
     with scratch(docs.sparkSession) as keep:
-        _, contends, wanted = _survey(docs, model, draw)
+        _, contends, wanted = _all_scores(docs, model, draw)
         drawn = _ranked(materialize(_scored(docs, model, draw).where(contends)), wanted).where("rank IS NOT NULL")
         return keep(drawn.select(F.col("doc").withField("rank", F.col("rank")).alias("doc")).select("doc.*"))
 
@@ -168,7 +168,7 @@ def _scored(docs: DataFrame, model: ImportanceModel, draw: Draw) -> DataFrame:
     )
 
 
-def _survey(docs: DataFrame, model: ImportanceModel, draw: Draw) -> tuple[DataFrame, Column, int]:
+def _all_scores(docs: DataFrame, model: ImportanceModel, draw: Draw) -> tuple[DataFrame, Column, int]:
     """All scores, a condition that all winners and few others meet, and the number of winners."""
     scores = materialize(_scored(docs, model, draw).drop("doc"))
     below_cut = max(1 - draw.percent / 100 - _SPARE_SHARE, 0.0)
