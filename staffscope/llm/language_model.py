@@ -128,12 +128,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row, whatever its id; other columns are ignored. A null text scores as the empty one.
 
     The columns are `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` (log10 probability under the
-    smoothed token frequencies alone) and `score`, the model's exact log10 probability of the whole text.
+    smoothed token frequencies alone) and `score`, the model's exact log10 probability of the whole text, which has to
+    fit in one task's memory some tens of times over. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     shards = Shards.deal_with_copies(texts, F.xxhash64("doc_id", "text"), text_size(), _SHARD_BYTES)
     asked = shards.visit(_distinct_tokens, "shard bigint, place int, token string")
-    counts = asked.join(model.vocabulary.hint("shuffle_hash"), "token").drop("token")
+    counts = asked.join(model.vocabulary, "token").drop("token")
     return shards.visit_with(counts, partial(_score_shard, lexicon=model.lexicon, chain=model.chain), _SCORES)
 
 
@@ -157,7 +158,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _build_lexicon(vocabulary: DataFrame, frequent_tokens: int, pools: int) -> Lexicon:
     """Give the commonest tokens their own symbols. Those seen once always stay pooled, to stand for unknown ones."""
     eligible = vocabulary.where(f"count > 1 AND octet_length(token) <= {_LONGEST_FREQUENT_TOKEN}")
-    frequent = eligible.orderBy(F.desc("count"), "token").limit(frequent_tokens).collect()
+    common = eligible.where(F.col("count") >= _count_at_rank(eligible, frequent_tokens))
+    frequent = common.orderBy(F.desc("count"), "token").take(frequent_tokens)
     alphabet = Alphabet(pa.array([row.token for row in frequent], pa.string()), pools)
 
     def tally(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -167,6 +169,14 @@ def _build_lexicon(vocabulary: DataFrame, frequent_tokens: int, pools: int) -> L
     return Lexicon(alphabet, *np.rint(sum_over_partitions(vocabulary, tally, (2, len(alphabet)))))
 
 
+def _count_at_rank(vocabulary: DataFrame, rank: int) -> int:
+    """The count of the token at this rank, found first so that no task sends its own best tokens to be compared."""
+    for count, tokens in vocabulary.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(rank):
+        if (rank := rank - tokens) <= 0:
+            return count
+    return 0
+
+
 def _spell(texts: pa.Array, alphabet: Alphabet) -> pa.Array:
     tokens, codes, bounds = _tokenize(texts)
     return to_binary(alphabet.symbols(tokens)[codes], bounds)
