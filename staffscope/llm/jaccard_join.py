@@ -19,10 +19,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.llm.batches import column_of, whole_text
+from staffscope.llm.batches import column_of, text_digest, whole_text
 from staffscope.llm.components import connected_components
 from staffscope.llm.ragged import bounds_of, ranges, reduce_rows, sort_rows, to_lists, to_structs
 from staffscope.llm.shards import CorpusCounts, Shards, text_size
@@ -115,13 +115,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each group, with all its columns: the one with the smallest id.
 
     Texts without words stay, as they link with nothing. Of rows that repeat both id and text, one stays.
+
+    The choice is made on narrow keys, and only the losers are joined to the documents. Identical rows are collapsed
+    within each task first, so that a great many of them don't meet in one.
     """
+    key = ["doc_id", "digest"]
     with scratch(docs.sparkSession) as keep:
-        heads = _grouped_documents(docs, similarity).where("is_head")
-        wanted = keep(heads.select(_row_key(F.col("doc_id"), F.col("digest")).alias("key")))
-    keyed = docs.select(_row_key(_doc_id(), _digest()).alias("key"), F.struct("*").alias("row"))
-    copy_number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return keyed.join(wanted, "key", "left_semi").withColumn("copy", copy_number).where("copy = 1").select("row.*")
+        alike = _grouped_documents(docs, similarity).groupBy(*key, "is_head").count()
+        surplus = keep(alike.where("NOT is_head OR count > 1").drop("count"))
+    rows, repeated_heads = docs.select(_doc_id(), _digest(), F.struct("*").alias("row")), surplus.where("is_head")
+    kept = join_lookup(rows, surplus, key, "left_anti", match_nulls=True)
+    if not repeated_heads.isEmpty():
+        repeats = join_lookup(rows, repeated_heads, key, "left_semi", match_nulls=True)
+        kept = kept.union(repeats.groupBy(*key).agg(F.any_value("row")))
+    return kept.select("row.*")
 
 
 def _doc_id() -> Column:
@@ -129,11 +136,7 @@ def _doc_id() -> Column:
 
 
 def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(whole_text("text"), 256), 1, 32)).alias("digest")
-
-
-def _row_key(doc_id: Column, digest: Column) -> Column:
-    return F.concat_ws(" ", F.hex(digest), doc_id)
+    return text_digest("text").alias("digest")
 
 
 def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
