@@ -67,16 +67,17 @@ class Features:
             buckets.append((checksums % self.buckets)[codes])
         return np.concatenate(texts), np.concatenate(buckets)
 
-    def count(self, docs: DataFrame) -> np.ndarray:
-        """How many features of all texts fall into each bucket. Every task sends a single array of totals."""
 
-        def counts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for portion in text_portions(batch["text"]):
-                _, buckets = self.of(split_words(batch["text"][portion], NOT_ALPHANUMERIC))
-                yield np.bincount(buckets, minlength=self.buckets)
+def _bucket_counts(docs: DataFrame, features: Features) -> np.ndarray:
+    """How many features of all texts fall into each bucket. Every task sends a single array of totals."""
 
-        texts = docs.select(whole_text("text").alias("text"))
-        return np.rint(sum_over_partitions(texts, counts, (self.buckets,))).astype(np.int64)
+    def counts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for portion in text_portions(batch["text"]):
+            _, buckets = features.of(split_words(batch["text"][portion], NOT_ALPHANUMERIC))
+            yield np.bincount(buckets, minlength=features.buckets)
+
+    texts = docs.select(whole_text("text").alias("text"))
+    return np.rint(sum_over_partitions(texts, counts, (features.buckets,))).astype(np.int64)
 
 
 def _word_runs(words: Words, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
@@ -109,7 +110,7 @@ def _weigh(features: Features, gains: SignedPlanes, texts: pa.Array) -> pa.Array
 
 def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Features()) -> ImportanceModel:
     """Compare the bucket frequencies of all texts of `target` with those of all `docs`, adding one to every count."""
-    counts = in_parallel(docs.sparkSession, partial(features.count, docs), partial(features.count, target))
+    counts = in_parallel(docs.sparkSession, *[partial(_bucket_counts, side, features) for side in (docs, target)])
     in_corpus, in_target = (side + 1.0 for side in counts)
     ratios = in_target * in_corpus.sum() / (in_corpus * in_target.sum())
     return ImportanceModel(features, np.array([math.floor(LOG_SCALE * math.log(ratio)) for ratio in ratios]))

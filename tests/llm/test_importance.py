@@ -3,6 +3,8 @@
 import hashlib
 import math
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -10,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from staffscope.llm import queries
 from staffscope.llm.bit_slices import SignedPlanes
@@ -105,6 +108,12 @@ def test_an_empty_target_and_too_few_documents(spark, tmp_path, texts):
     assert_same_rows(queries.importance_sample(spark, folder), expected)
 
 
+def test_what_goes_to_the_tasks_loads_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['staffscope'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps((Features(), SignedPlanes.of(np.arange(3))))
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
+
+
 def test_impossible_settings_are_refused():
     for make in (lambda: Features(2, 1), lambda: Features(buckets=0), lambda: Draw(101)):
         with pytest.raises(ValueError):
