@@ -46,10 +46,14 @@ def model_input(panel: DataFrame) -> DataFrame:
     return with_defaults(parse_numbers(panel), {"profession": F.lit(DEFAULT_PROFESSION), **covariates})
 
 
+def usable_rows(panel: DataFrame, spec: SeriesSpec = SUPPLY) -> DataFrame:
+    """The rows that have all their keys, a period and a finite value."""
+    return drop_incomplete(panel, [*spec.keys, spec.time]).where(finite(quoted(spec.value)))
+
+
 def series_points(panel: DataFrame, spec: SeriesSpec = SUPPLY) -> DataFrame:
     """One row per series and period, summing the finite values. Rows with a null key or period are left out."""
-    value = quoted(spec.value)
-    usable = drop_incomplete(panel, [*spec.keys, spec.time]).where(finite(value))
+    value, usable = quoted(spec.value), usable_rows(panel, spec)
     return usable.groupBy(*spec.key_columns, quoted(spec.time)).agg(F.expr(f"sum(double({value})) AS {value}"))
 
 

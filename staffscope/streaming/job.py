@@ -7,17 +7,28 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staffscope.session import settings
 from staffscope.sources.tables import SCHEMAS
+from staffscope.workspace import materialize, scratch
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
+_STORE = "spark.sql.streaming.stateStore"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# State lies on the executors' disks and takes a fixed amount of memory. A batch saves only its changes to it.
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class FeedJob(ABC):
     """A job fed by Parquet files that land in a folder, keeping its progress and its tables under `folder`.
 
     After a stop Spark runs the unfinished batch again under the same number. `store` writes by that number, so
-    the second attempt replaces the first and every input row counts exactly once. No row is ever too late, so no
-    watermark could bound Spark's state; what a job has to remember lives in its tables instead.
+    the second attempt replaces the first and every input row counts exactly once.
     """
 
     # The input table whose schema the feed has, and those of its columns that the job never reads.
@@ -29,7 +40,7 @@ class FeedJob(ABC):
         self.folder = folder
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The part of the job that looks at one row at a time."""
+        """The streaming part of the job, whose output goes to `store` batch by batch."""
         return feed
 
     @abstractmethod
@@ -48,7 +59,8 @@ class FeedJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(reader.option("recursiveFileLookup", True).parquet(feed_folder).drop(*self.unused_columns))
-            .writeStream.foreachBatch(self.store)
+            .writeStream.foreachBatch(self._deliver)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -57,3 +69,33 @@ class FeedJob(ABC):
     def catch_up(self, feed_folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
         """Process the files that have landed since the last run, then stop."""
         self.start(feed_folder, files_per_batch=files_per_batch).awaitTermination()
+
+    def _deliver(self, rows: DataFrame, batch: int) -> None:
+        self.store(rows, batch)
+
+
+class StatefulJob(FeedJob):
+    """A job whose `transform` remembers its keys in Spark's state store, and gives the new rows of those that changed.
+
+    A batch fetches its own keys from the state and only writes to the job's tables, so its cost doesn't depend on how
+    much came before. No row is ever too late, so no key is ever forgotten. The state is saved with the job's progress,
+    from where any executor can take it over.
+
+    The state is divided into as many partitions as the session's shuffles at the first start, or else one for each
+    core. That number stays for the life of the folder.
+    """
+
+    def start(
+        self, feed_folder: str, interval: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    ) -> StreamingQuery:
+        partitions = self.spark.conf.get(_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
+        with settings(self.spark, {**_STATE_ON_DISK, _PARTITIONS: partitions}):
+            return super().start(feed_folder, interval, files_per_batch)
+
+    def _deliver(self, rows: DataFrame, batch: int) -> None:
+        """Reading the rows is what updates the state, so they are read whole and once, whatever `store` does.
+
+        What follows is batch work, which gets back the adaptive execution that Spark turns off around state.
+        """
+        with scratch(rows.sparkSession), settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.store(materialize(rows), batch)

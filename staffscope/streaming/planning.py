@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from staffscope.layout import KEY_COLUMNS, LABEL_COLUMNS
 from staffscope.operators.forecasting.model import forecast_with
-from staffscope.operators.forecasting.series import DEFAULT_HORIZON, build_series, require_horizon, series_points
+from staffscope.operators.forecasting.series import DEFAULT_HORIZON, require_horizon
 from staffscope.operators.forecasting.trend import LINEAR
-from staffscope.operators.revisions import invalid_revisions, latest_revisions, superseding
+from staffscope.operators.revisions import invalid_revisions, latest_revisions
 from staffscope.operators.tables import stack_results
 from staffscope.operators.validation import with_broken_rules
 from staffscope.session import in_parallel
 from staffscope.sources.stored import KeyedTable, Ledger
 from staffscope.sources.tables import SCHEMAS
-from staffscope.streaming.job import FeedJob
+from staffscope.streaming.job import FeedJob, StatefulJob
+from staffscope.streaming.state import running_series
 from staffscope.workspace import cached
 
 
-class LatestRevisions(FeedJob):
+class LatestRevisions(StatefulJob):
     """The latest valid correction of every panel key. Withdrawals stay, so an older revision can't revive a key."""
 
     feed_table = "panel_revisions"
@@ -29,14 +30,15 @@ class LatestRevisions(FeedJob):
         self.latest = KeyedTable(spark, f"{folder}/latest", SCHEMAS[self.feed_table], KEY_COLUMNS)
         self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{SCHEMAS[self.feed_table]}, reason string")
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return stack_results([latest_revisions(feed), invalid_revisions(feed)])
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(latest_revisions(rows)) as arrived:
-            newer = superseding(arrived, self.latest.look_up(arrived, before=batch)).drop("stored")
-            in_parallel(
-                self.spark,
-                lambda: self.latest.upsert(newer, batch),
-                lambda: self.quarantine.append(invalid_revisions(rows), batch),
-            )
+        in_parallel(
+            self.spark,
+            lambda: self.latest.upsert(rows.where("reason IS NULL").drop("reason"), batch),
+            lambda: self.quarantine.append(rows.where("reason IS NOT NULL"), batch),
+        )
 
     def result(self) -> DataFrame:
         return self.latest.read().select(*KEY_COLUMNS, "revision_id", "withdrawn", "workforce_supply")
@@ -75,8 +77,8 @@ class ForecastChecks(FeedJob):
         )
 
 
-class TrendForecast(FeedJob):
-    """Every series' straight-line forecast. A batch adds to the stored points and refits the series it touches."""
+class TrendForecast(StatefulJob):
+    """Every series' straight-line forecast. A batch adds to the yearly sums and refits the series it touches."""
 
     feed_table = "staffing_panel"
     unused_columns = ("line_no", "population", "demand_indicator")
@@ -85,22 +87,14 @@ class TrendForecast(FeedJob):
         super().__init__(spark, folder)
         require_horizon(horizon)
         self.horizon = horizon
-        key = "region string, profession string, year int"
-        self.points = KeyedTable(spark, f"{folder}/points", f"{key}, workforce_supply double", LABEL_COLUMNS)
-        self.forecast = KeyedTable(
-            spark, f"{folder}/forecast", f"{key}, predicted_supply double, lower double, upper double", LABEL_COLUMNS
-        )
+        schema = "region string, profession string, year int, predicted_supply double, lower double, upper double"
+        self.forecast = KeyedTable(spark, f"{folder}/forecast", schema, LABEL_COLUMNS)
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return running_series(feed)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with (
-            cached(series_points(rows)) as arrived,
-            cached(series_points(arrived.unionByName(self.points.look_up(arrived, before=batch)))) as points,
-        ):
-            in_parallel(
-                self.spark,
-                lambda: self.points.upsert(points, batch),
-                lambda: self.forecast.upsert(forecast_with(build_series(points), LINEAR, horizon=self.horizon), batch),
-            )
+        self.forecast.upsert(forecast_with(rows, LINEAR, horizon=self.horizon), batch)
 
     def result(self) -> DataFrame:
         return self.forecast.read()

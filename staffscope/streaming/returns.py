@@ -10,13 +10,14 @@ from staffscope.operators.cleaning import parse_cells
 from staffscope.operators.deliveries import parse_deliveries, rejected_lines
 from staffscope.operators.headers import canonical_headers
 from staffscope.operators.joins import join_lookup
+from staffscope.operators.tables import stack_results
 from staffscope.session import in_parallel
 from staffscope.sources.stored import KeyedTable, Ledger
-from staffscope.streaming.job import FeedJob
+from staffscope.streaming.job import StatefulJob
 from staffscope.workspace import cached
 
 
-class FirstReturns(FeedJob):
+class FirstReturns(StatefulJob):
     """The first workforce line of each year, region and profession: first by line number, not by arrival."""
 
     feed_table = "workforce_returns"
@@ -28,69 +29,64 @@ class FirstReturns(FeedJob):
         self.first_lines = KeyedTable(spark, f"{folder}/first_lines", f"{line}, submission_count bigint", KEY_COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        parsed = parse_cells(canonical_headers(feed, STANDARD_RENAMES))
-        return parsed.where("year IS NOT NULL").withColumn("submission_count", F.lit(1))
+        dated = parse_cells(canonical_headers(feed, STANDARD_RENAMES)).where("year IS NOT NULL")
+        return dated.groupBy(*KEY_COLUMNS).agg(
+            F.min("line_no").alias("line_no"),
+            F.min_by("workforce_supply", "line_no").alias("workforce_supply"),
+            F.count("*").alias("submission_count"),
+        )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        first = ["min_by(workforce_supply, line_no) AS workforce_supply", "min(line_no) AS line_no"]
-        self.first_lines.merge(rows, batch, *first, "sum(submission_count) AS submission_count")
+        self.first_lines.upsert(rows, batch)
 
     def result(self) -> DataFrame:
         return self.first_lines.read()
 
 
-class FileIntake(FeedJob):
+class FileIntake(StatefulJob):
     """Parses CSV files as they land and tracks each path's newest version, whose records replace the older ones'."""
 
     feed_table = "landed_files"
+    _VERSION = ["file_path", "file_id"]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        line = "file_path string, file_id bigint, line_no bigint"
+        version = "file_path string, file_id bigint"
+        line, counts = f"{version}, line_no bigint", f"{version}, accepted_records bigint, rejected_records bigint"
         self.accepted = KeyedTable(spark, f"{folder}/accepted", f"{line}, cells array<string>", ["file_path"])
         self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{line}, raw_text string, reason string")
-        self.paths = KeyedTable(
-            spark,
-            f"{folder}/paths",
-            "file_path string, file_id bigint, version_count bigint, accepted_records bigint, rejected_records bigint",
-            ["file_path"],
-        )
+        self.line_counts = KeyedTable(spark, f"{folder}/line_counts", counts, ["file_path"])
+        self.paths = KeyedTable(spark, f"{folder}/paths", f"{version}, version_count bigint", ["file_path"])
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        """The files themselves, and for each of their paths a row with its newest version and its `version_count`."""
+        newest = feed.groupBy("file_path").agg(F.max("file_id").alias("file_id"), F.count("*").alias("version_count"))
+        return stack_results([feed.select("file_path", "file_id", "body"), newest])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with (
-            cached(parse_deliveries(rows.select("file_path", "file_id", "body"))) as lines,
-            cached(self._versions(rows, lines)) as arrived,
-            cached(self._newest(arrived.unionByName(self.paths.look_up(arrived, before=batch)))) as paths,
-        ):
-            replacing = join_lookup(paths, arrived.select("file_id"), ["file_id"], "left_semi")
-            records = join_lookup(lines.where("accepted"), replacing.select("file_id"), ["file_id"], "left_semi")
-            self.paths.upsert(paths, batch)
+        files = rows.where("version_count IS NULL").drop("version_count")
+        paths = rows.where("version_count IS NOT NULL").drop("body")
+        replacing = paths.join(files.select(*self._VERSION), self._VERSION, "left_semi").select(*self._VERSION)
+        with cached(parse_deliveries(files)) as lines:
+            newest = join_lookup(lines, replacing, self._VERSION, "left_semi")
+            records = newest.where("accepted").drop("accepted", "raw_text")
+            self.quarantine.append(rejected_lines(lines), batch)
             in_parallel(
                 self.spark,
-                lambda: self.accepted.upsert(records.drop("accepted", "raw_text"), batch, clear=replacing),
-                lambda: self.quarantine.append(rejected_lines(lines), batch),
+                lambda: self.accepted.upsert(records, batch, clear=replacing),
+                lambda: self.line_counts.upsert(self._counted(newest), batch),
             )
+        self.paths.upsert(paths, batch)
 
-    @staticmethod
-    def _versions(files: DataFrame, lines: DataFrame) -> DataFrame:
-        """One row per file of the batch, with its lines counted."""
-        counts = lines.groupBy("file_id").agg(
+    def _counted(self, lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*self._VERSION).agg(
             F.expr("count_if(accepted) AS accepted_records"), F.expr("count_if(NOT accepted) AS rejected_records")
         )
-        versions = files.selectExpr("file_path", "file_id", "1L AS version_count")
-        return versions.join(counts, "file_id", "left").fillna(0, ["accepted_records", "rejected_records"])
-
-    @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
-        by_path = versions.groupBy("file_path").agg(
-            F.expr("max(struct(file_id, accepted_records, rejected_records)) AS newest"),
-            F.expr("sum(version_count) AS version_count"),
-        )
-        return by_path.select("file_path", "newest.*", "version_count")
 
     def records(self) -> DataFrame:
         """The accepted records of each path's newest version."""
         return self.accepted.read()
 
     def result(self) -> DataFrame:
-        return self.paths.read()
+        counted = self.paths.read().join(self.line_counts.read(), self._VERSION, "left")
+        return counted.fillna(0, ["accepted_records", "rejected_records"])

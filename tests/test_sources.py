@@ -283,7 +283,8 @@ class TestStoredTables:
     def test_superseded_batches_go_unless_another_run_made_them(self, spark, tmp_path):
         earlier, current = (KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"], 2) for _ in range(2))
         for batch in (0, 1, 2, 3, 4, 5, 5):
-            (current if batch else earlier).merge(spark.sql("SELECT 'a' AS key, 1 AS n"), batch, "sum(n) AS n")
+            table = current if batch else earlier
+            table.upsert(table.read(before=batch).selectExpr("'a' AS key", "coalesce(sum(n), 0) + 1 AS n"), batch)
         left = [f"{path.parent.name[0]}{path.name[-1]}" for path in sorted(tmp_path.glob("*/batch=*"))]
         assert left == ["c0", "c4", "c5", "s3", "s5"] and rows_of(current.read()) == [("a", 6)]
 

@@ -49,7 +49,8 @@ def test_a_crash_between_storing_and_committing_a_batch_doubles_nothing(spark, a
 
     job = kind(*arguments)
     assert_matches_sql(backfill(job, history, spread_by, deliveries=4), RESULTS[kind], awkward_dir)
-    assert not (tmp_path / "progress" / "state").exists()
+    # Only the state store that lives on the heap writes such files.
+    assert not list((tmp_path / "progress").rglob("*.delta"))
     if kind in QUARANTINED_ROWS:
         assert [(job.quarantine.read().count(),)] == duckdb_result(QUARANTINED_ROWS[kind], awkward_dir)[1]
     if kind is FileIntake:
