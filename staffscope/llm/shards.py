@@ -22,6 +22,9 @@ from staffscope.operators.joins import join_lookup
 from staffscope.workspace import materialize
 
 SHARD_BYTES = 4 << 20
+# From this many shards on, a shard has so little to tell each bucket that the rows would outweigh their content.
+RELAY_FROM_SHARDS = 1 << 15
+_PRINT_BITS = 32
 _ROW_OVERHEAD_BYTES = 32
 _LARGEST_COUNT = (1 << 31) - 1
 _PACKED_COUNTS = "shard bigint, bucket bigint, prints binary, counts binary"
@@ -104,18 +107,24 @@ class Shards:
 
         Hashes travel as packed fingerprints: a bucket, and 32 bits within it. Buckets multiply with the shards, so at
         any size under one count in a thousand is too high because two hashes share a fingerprint. No count is too
-        low, and all shards are told the same count for a hash.
+        low, and all shards are told the same count for a hash. Very many shards ask through relays, which changes the
+        route of a fingerprint but not its count.
         """
-        dropped_bits = 32 - (self.count.bit_length() - 1)
+        bucket_bits = self.count.bit_length() - 1
+        dropped_bits = 64 - _PRINT_BITS - bucket_bits
+        relayed_bits = bucket_bits // 2 if self.count >= RELAY_FROM_SHARDS else 0
+        width = _PRINT_BITS + relayed_bits
 
         def ask(shard: pa.Table) -> pa.Table:
-            return _pack(shard["shard"][0].as_py(), hashes_of(shard) >> dropped_bits)
+            prints, occurrences = runs(np.sort(hashes_of(shard) >> dropped_bits))
+            return _pack(shard["shard"][0].as_py(), prints, np.diff(occurrences), width)
 
         def use(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            prints, counts = _unpack(answers.sort_by("bucket"))
+            prints, counts = _unpack(answers.sort_by("bucket"), width)
             return kernel(shard, lambda hashes: look_up(prints, counts, hashes >> dropped_bits, 1))
 
-        repeated = self.visit(ask, _PACKED_COUNTS).groupBy("bucket").applyInArrow(_repeated, _PACKED_COUNTS)
+        requests, cohort_bits = self.visit(ask, _PACKED_COUNTS), bucket_bits - relayed_bits
+        repeated = _answer_through_relays(requests, width, cohort_bits) if relayed_bits else _answer(requests)
         return self.visit_with(repeated, use, schema)
 
 
@@ -123,35 +132,79 @@ def _hash_range(key: Column, count: int) -> Column:
     return F.shiftright((F.shiftright(key, 32) + (1 << 31)) * count, 32)
 
 
-def _pack(shard: int, fingerprints: np.ndarray) -> pa.Table:
-    prints, occurrences = runs(np.sort(fingerprints))
-    buckets, bounds = runs(prints >> 32)
+def _answer(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("bucket").applyInArrow(_repeated, _PACKED_COUNTS)
+
+
+def _answer_through_relays(requests: DataFrame, width: int, cohort_bits: int) -> DataFrame:
+    """Count in two levels, so that each sender writes about the square root of the number of buckets in rows.
+
+    Requests are packed by wide buckets of `width` bits. A relay takes one such bucket from a cohort of as many shards
+    as there are wide buckets, and so holds about what one shard sends. It adds up its requests, asks the buckets within
+    its own as if it were a shard, and passes their answers on.
+    """
+
+    def ask(relay: pa.Table) -> pa.Table:
+        prints, counts = _unpack(relay, width)
+        order = np.argsort(prints)
+        distinct, equal = runs(prints[order])
+        return _pack(relay["cohort"][0].as_py(), distinct, _totals(counts[order], equal), _PRINT_BITS)
+
+    def pass_on(relay: pa.Table, answers: pa.Table) -> pa.Table:
+        known, totals = _unpack(answers.sort_by("bucket"), _PRINT_BITS)
+        prints, bounds = from_binary(column_of(relay, "prints"), np.uint64)
+        return _replies(relay, prints, bounds, look_up(known, totals, prints, 1).astype(np.uint32))
+
+    dealt = requests.withColumn("cohort", F.shiftright("shard", cohort_bits)).repartition("cohort", "bucket")
+    relays = dealt.groupBy("cohort", "bucket")
+    answers = _answer(relays.applyInArrow(ask, _PACKED_COUNTS))
+    addressed = answers.withColumn("wide_bucket", F.shiftright("bucket", width - _PRINT_BITS))
+    return relays.cogroup(addressed.groupBy("shard", "wide_bucket")).applyInArrow(pass_on, _PACKED_COUNTS)
+
+
+def _print_type(width: int) -> type[np.unsignedinteger]:
+    """A bucket keeps only the bits within it. A wide one keeps whole fingerprints."""
+    return np.uint32 if width == _PRINT_BITS else np.uint64
+
+
+def _pack(sender: int, prints: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+    """One row for each bucket of the ascending, distinct fingerprints."""
+    buckets, bounds = runs(prints >> width)
     return pa.table(
         {
-            "shard": np.full(len(buckets), shard),
+            "shard": np.full(len(buckets), sender),
             "bucket": buckets.astype(np.int64),
-            "prints": to_binary(prints.astype(np.uint32), bounds),
-            "counts": to_binary(np.diff(occurrences).astype(np.uint32), bounds),
+            "prints": to_binary(prints.astype(_print_type(width)), bounds),
+            "counts": to_binary(counts.astype(np.uint32), bounds),
         }
     )
 
 
+def _unpack(packs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    prints, bounds = from_binary(column_of(packs, "prints"), _print_type(width))
+    counts, _ = from_binary(column_of(packs, "counts"), np.uint32)
+    buckets = packs["bucket"].to_numpy().astype(np.uint64)
+    return buckets[owners(bounds)] << width | prints, counts
+
+
+def _totals(counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.minimum(reduce_rows(counts, bounds), _LARGEST_COUNT)
+
+
 def _repeated(bucket: pa.Table) -> pa.Table:
-    """Answer one bucket's requests with the totals of the fingerprints that occur more than once."""
+    """Add up one bucket's requests, and answer them."""
     prints, bounds = from_binary(column_of(bucket, "prints"), np.uint32)
     counts, _ = from_binary(column_of(bucket, "counts"), np.uint32)
     with_places = np.sort(prints.astype(np.uint64) << 32 | np.arange(len(prints), dtype=np.uint64))
     places, (_, equal) = with_places.astype(np.uint32), runs(with_places >> 32)
     totals = np.empty(len(prints), np.uint32)
-    totals[places] = np.repeat(np.minimum(reduce_rows(counts[places], equal), _LARGEST_COUNT), np.diff(equal))
+    totals[places] = np.repeat(_totals(counts[places], equal), np.diff(equal))
+    return _replies(bucket, prints, bounds, totals)
+
+
+def _replies(requests: pa.Table, prints: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """For each request, the totals of those of its fingerprints that occur more than once."""
     repeated = totals > 1
     kept = bounds_of(reduce_rows(repeated, bounds))
     answers = {"prints": to_binary(prints[repeated], kept), "counts": to_binary(totals[repeated], kept)}
-    return pa.table({"shard": bucket["shard"], "bucket": bucket["bucket"], **answers}).filter(np.diff(kept) > 0)
-
-
-def _unpack(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    prints, bounds = from_binary(column_of(answers, "prints"), np.uint32)
-    counts, _ = from_binary(column_of(answers, "counts"), np.uint32)
-    buckets = answers["bucket"].to_numpy().astype(np.uint64)
-    return buckets[owners(bounds)] << 32 | prints, counts
+    return pa.table({"shard": requests["shard"], "bucket": requests["bucket"], **answers}).filter(np.diff(kept) > 0)

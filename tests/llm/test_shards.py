@@ -1,9 +1,17 @@
-"""Shards stay small even where one row makes up a third of the table."""
+"""Shards stay small even where one row makes up a third of the table, and learn the same counts by either route."""
 
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from staffscope.llm import queries
 from staffscope.llm.shards import Shards, text_size
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
+
+RELAY_FROM = "staffscope.llm.shards.RELAY_FROM_SHARDS"
 
 
 def test_copies_of_one_row_are_spread_behind_the_regular_shards(spark):
@@ -16,3 +24,41 @@ def test_copies_of_one_row_are_spread_behind_the_regular_shards(spark):
     assert max(sizes.values()) <= 10_000 and max(sizes) < shards.count
     regular = Shards.deal(rows.distinct(), key, 300_000, 10_000)
     assert_same_rows(shards.rows.where(F.col("shard") < regular.count), regular.rows.collect())
+
+
+def counted_in_shards(rows, shard_count):
+    """Every row's `hash`, beside the count that its shard is told for it."""
+
+    def hashes_of(shard):
+        return shard["hash"].drop_null().to_numpy().view(np.uint64)
+
+    def with_counts(shard, corpus_counts):
+        return pa.table({"hash": shard["hash"].drop_null(), "total": corpus_counts(hashes_of(shard)).astype(np.int64)})
+
+    shards = Shards.deal(rows, F.xxhash64("id"), shard_count, shard_bytes=1)
+    return shards.visit_with_counts(hashes_of, with_counts, "hash bigint, total bigint")
+
+
+@pytest.mark.parametrize("shard_count", [9, 40, 300])
+def test_counts_equal_brute_force_with_and_without_relays(spark, monkeypatch, shard_count):
+    monkeypatch.setattr(RELAY_FROM, 32)
+    hot_twice_or_once = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 3000 ELSE id END"
+    rows = spark.range(0, 6000, 1, 4).selectExpr("id", f"xxhash64('word', {hot_twice_or_once}) AS hash")
+    expected = Counter(row.hash for row in rows.collect())
+    assert set(expected.values()) == {1, 2, 2000}
+    found = rows_of(counted_in_shards(rows, shard_count))
+    assert sorted(found) == sorted((value, expected[value]) for value in expected.elements())
+
+
+@pytest.mark.parametrize(("size", "formula", "ones"), [(0, "id", 0), (50, "bigint(NULL)", 0), (50, "xxhash64(id)", 50)])
+def test_relays_cope_without_rows_hashes_or_repeats(spark, monkeypatch, size, formula, ones):
+    monkeypatch.setattr(RELAY_FROM, 1)
+    counted = counted_in_shards(spark.range(size).selectExpr("id", f"{formula} AS hash"), 64)
+    assert [row.total for row in counted.collect()] == [1] * ones
+
+
+@pytest.mark.parametrize("query", [queries.substring_dedup, queries.near_duplicates])
+def test_relays_change_no_result(spark, tiny_dir, monkeypatch, query):
+    direct = query(spark, tiny_dir).collect()
+    monkeypatch.setattr(RELAY_FROM, 1)
+    assert_same_rows(query(spark, tiny_dir), direct)
