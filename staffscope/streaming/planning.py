@@ -13,7 +13,7 @@ from staffscope.operators.revisions import invalid_revisions, latest_revisions
 from staffscope.operators.tables import stack_results
 from staffscope.operators.validation import with_broken_rules
 from staffscope.session import in_parallel
-from staffscope.sources.stored import KeyedTable, Ledger
+from staffscope.sources.stored import Ledger, UpsertTable
 from staffscope.sources.tables import SCHEMAS
 from staffscope.streaming.job import FeedJob, StatefulJob
 from staffscope.streaming.state import running_series
@@ -27,7 +27,7 @@ class LatestRevisions(StatefulJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.latest = KeyedTable(spark, f"{folder}/latest", SCHEMAS[self.feed_table], KEY_COLUMNS)
+        self.latest = UpsertTable(spark, f"{folder}/latest", SCHEMAS[self.feed_table], KEY_COLUMNS)
         self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{SCHEMAS[self.feed_table]}, reason string")
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ class TrendForecast(StatefulJob):
         require_horizon(horizon)
         self.horizon = horizon
         schema = "region string, profession string, year int, predicted_supply double, lower double, upper double"
-        self.forecast = KeyedTable(spark, f"{folder}/forecast", schema, LABEL_COLUMNS)
+        self.forecast = UpsertTable(spark, f"{folder}/forecast", schema, LABEL_COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return running_series(feed)

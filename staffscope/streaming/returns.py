@@ -12,7 +12,7 @@ from staffscope.operators.headers import canonical_headers
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.tables import stack_results
 from staffscope.session import in_parallel
-from staffscope.sources.stored import KeyedTable, Ledger
+from staffscope.sources.stored import Ledger, UpsertTable
 from staffscope.streaming.job import StatefulJob
 from staffscope.workspace import cached
 
@@ -26,7 +26,7 @@ class FirstReturns(StatefulJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         line = "line_no bigint, year int, region string, profession string, workforce_supply double"
-        self.first_lines = KeyedTable(spark, f"{folder}/first_lines", f"{line}, submission_count bigint", KEY_COLUMNS)
+        self.first_lines = UpsertTable(spark, f"{folder}/first_lines", f"{line}, submission_count bigint", KEY_COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         dated = parse_cells(canonical_headers(feed, STANDARD_RENAMES)).where("year IS NOT NULL")
@@ -53,10 +53,10 @@ class FileIntake(StatefulJob):
         super().__init__(spark, folder)
         version = "file_path string, file_id bigint"
         line, counts = f"{version}, line_no bigint", f"{version}, accepted_records bigint, rejected_records bigint"
-        self.accepted = KeyedTable(spark, f"{folder}/accepted", f"{line}, cells array<string>", ["file_path"])
+        self.accepted = UpsertTable(spark, f"{folder}/accepted", f"{line}, cells array<string>", ["file_path"])
         self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{line}, raw_text string, reason string")
-        self.line_counts = KeyedTable(spark, f"{folder}/line_counts", counts, ["file_path"])
-        self.paths = KeyedTable(spark, f"{folder}/paths", f"{version}, version_count bigint", ["file_path"])
+        self.line_counts = UpsertTable(spark, f"{folder}/line_counts", counts, ["file_path"])
+        self.paths = UpsertTable(spark, f"{folder}/paths", f"{version}, version_count bigint", ["file_path"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """The files themselves, and for each of their paths a row with its newest version and its `version_count`."""

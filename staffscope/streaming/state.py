@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,7 +48,7 @@ def running_series(feed: DataFrame, spec: SeriesSpec = SUPPLY, min_points: int =
     """
     keys = list(spec.keys)
     schema = StructType([*[feed.schema[key] for key in keys], *_TOTALS])
-    names = schema.names
+    names = pd.Index(schema.names)
 
     def add_up(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         sums = dict(zip(*state.get)) if state.exists else {}
@@ -56,7 +57,8 @@ def running_series(feed: DataFrame, spec: SeriesSpec = SUPPLY, min_points: int =
                 sums[period] = sums.get(period, 0.0) + value
         totals = list(sums), list(sums.values())
         state.update(totals)
-        yield pd.DataFrame([(*key, *totals)], columns=names, dtype=object)
+        if len(sums) >= min_points:
+            yield pd.DataFrame(np.array([(*key, *totals)], object), columns=names, dtype=object)
 
     typed = {"_period": column(spec.time).cast("int"), "_value": column(spec.value).cast("double")}
     arrived = combine_in_tasks(usable_rows(feed, spec).withColumns(typed), [*keys, "_period"], ["_value"])
@@ -64,5 +66,4 @@ def running_series(feed: DataFrame, spec: SeriesSpec = SUPPLY, min_points: int =
         add_up, schema, _TOTALS, "update", GroupStateTimeout.NoTimeout
     )
     pairs = F.expr("zip_with(_periods, _sums, (period, value) -> named_struct('period', period, 'value', value))")
-    long_enough = touched.where(F.size("_periods") >= min_points)
-    return long_enough.select(*spec.key_columns, F.sort_array(pairs).alias("points"))
+    return touched.select(*spec.key_columns, F.sort_array(pairs).alias("points"))

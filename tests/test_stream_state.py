@@ -5,7 +5,7 @@ import pytest
 from staffscope.operators.forecasting.series import SeriesSpec, build_series
 from staffscope.session import settings
 from staffscope.sources import files
-from staffscope.sources.stored import KeyedTable
+from staffscope.sources.stored import UpsertTable
 from staffscope.streaming.cases import DemandIndex, WeeklyCases
 from staffscope.streaming.planning import LatestRevisions, TrendForecast
 from staffscope.streaming.returns import FileIntake, FirstReturns
@@ -114,7 +114,7 @@ def test_a_snapshot_is_rewritten_only_for_changes_of_a_like_size(spark, tmp_path
     def snapshots():
         return sorted(path.name for path in tmp_path.glob("snapshots/batch=*"))
 
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
     table.overwrite(rows(20_000, 0))
     for value in (1, 2, 3, 4):
         table.upsert(rows(5, value))
