@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,10 @@ MAX_FILTERS = 7
 
 _STATES = "part string, survivors array<array<bigint>>, shapley array<bigint>"
 _STEPS = "array<struct<filter_order: string, step: int, filter: string, number: int, before: int, after: int>>"
+_OVERLAPS = (
+    "array<struct<first: string, second: string, first_fails: bigint, second_fails: bigint, both_fail: bigint, "
+    "jaccard: double, lift: double>>"
+)
 
 
 class LaterCopy:
@@ -102,29 +106,66 @@ class FilterAudit:
         - `<tracked>_lost`: those of each tracked kind among the removed.
         - `shapley`: the filter's `removed`, summed over all orders. Divided by their number, it is its fair share.
         """
-
-        def left(subset: Column | int, tally: int = 0) -> Column:
-            return F.col("survivors")[subset][tally]
-
         before, after, everything = F.col("before"), F.col("after"), (1 << len(self.filters)) - 1
-        own, removed = after - before, left(before) - left(after)
+        own, removed = after - before, _left(before) - _left(after)
         plan = F.from_json(F.lit(json.dumps(list(_order_steps(self.filters, separator)))), _STEPS)
         return self.states.select("*", F.inline(plan)).select(
             "part",
             "filter_order",
             "step",
-            left(after).alias("kept"),
+            _left(after).alias("kept"),
             removed.alias("removed"),
-            (left(0) - left(own) - removed).alias("redundant"),
-            (left(everything - own) - left(everything)).alias("unique_fails"),
+            (_left(0) - _left(own) - removed).alias("redundant"),
+            (_left(everything - own) - _left(everything)).alias("unique_fails"),
             *[
-                (left(before, tally) - left(after, tally)).alias(f"{kind}_lost")
+                (_left(before, tally) - _left(after, tally)).alias(f"{kind}_lost")
                 for tally, kind in enumerate(self.tracked, start=1)
             ],
             F.col("shapley")[F.col("number")].alias("shapley"),
             "filter",
         )
 
+    def overlaps(self) -> DataFrame:
+        """One row per `part` and pair of filters, `first` and `second`: how far they remove the same documents.
+
+        `first_fails`, `second_fails` and `both_fail` count documents. `jaccard` is the share that fail both among those
+        that fail either, and `lift` is `both_fail` over what independent filters would give. A ratio to 0 is null.
+        """
+
+        def pair(one: int, other: int) -> Column:
+            first, second, either = (_left(0) - _left(bits) for bits in (1 << one, 1 << other, 1 << one | 1 << other))
+            both = first + second - either
+            return F.struct(
+                F.lit(self.filters[one]).alias("first"),
+                F.lit(self.filters[other]).alias("second"),
+                first.alias("first_fails"),
+                second.alias("second_fails"),
+                both.alias("both_fail"),
+                F.try_divide(both, either).alias("jaccard"),
+                (F.try_divide(both, first) * F.try_divide(_left(0), second)).alias("lift"),
+            )
+
+        pairs = F.array(*[pair(*numbers) for numbers in combinations(range(len(self.filters)), 2)])
+        return self.states.select("part", F.inline(pairs.cast(_OVERLAPS)))
+
+    def cheapest_order(self, costs: Mapping[str, float], separator: str = " > ") -> DataFrame:
+        """Per `part`, the `filter_order` with the least `cost`, and the `worst_cost` of any order.
+
+        `costs` says what each filter takes to judge one document, and an order pays that for every document that
+        reaches the filter. All orders keep the same documents. Of equally cheap ones, the first by name is chosen.
+        """
+        if costs.keys() != set(self.filters) or not all(0 <= cost < math.inf for cost in costs.values()):
+            raise ValueError(f"Give a finite cost of 0 or more for each of: {', '.join(self.filters)}")
+        prices = F.map_from_arrays(F.lit(list(costs)), F.lit([float(cost) for cost in costs.values()]))
+        spent = F.sum((F.col("kept") + F.col("removed")) * prices[F.col("filter")]).alias("cost")
+        orders = self.steps(separator).groupBy("part", "filter_order").agg(spent)
+        extremes = orders.groupBy("part").agg(F.expr("min(struct(cost, filter_order)) best"), F.expr("max(cost) worst"))
+        return extremes.selectExpr("part", "best.filter_order", "best.cost", "worst AS worst_cost")
+
+
+def _left(subset: Column | int, tally: int = 0) -> Column:
+    return F.col("survivors")[subset][tally]
+
 
 def audit_filters(
     docs: DataFrame,

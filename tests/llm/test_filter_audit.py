@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -129,3 +129,46 @@ def test_impossible_audits_are_refused(spark):
 def test_the_query_matches_sql(spark, data_dir):
     result = queries.filter_interactions(spark, data_dir)
     assert_matches_corpus_sql(result, queries_sql.FILTER_STEPS, data_dir, "documents", "labels")
+
+
+class TestChoosingFilters:
+    DIVISORS = {"even": 2, "third": 3, "fourth": 4, "never": 1000}
+    IDS = {"en": range(1, 61), "de": range(63, 120, 3)}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def audit(cls, spark):
+        rows = [(doc_id, "", lang) for lang, ids in cls.IDS.items() for doc_id in ids]
+        filters = {name: F.col("doc_id") % divisor == 0 for name, divisor in cls.DIVISORS.items()}
+        return audit_filters(spark.createDataFrame(rows, f"{DOCUMENTS}, lang string"), filters, "lang")
+
+    def failing(self, lang, name):
+        return {doc_id for doc_id in self.IDS[lang] if doc_id % self.DIVISORS[name] == 0}
+
+    def test_overlaps_equal_set_arithmetic(self, audit):
+        expected = []
+        for lang, ids in self.IDS.items():
+            for names in combinations(self.DIVISORS, 2):
+                first, second = (self.failing(lang, name) for name in names)
+                both, chance = len(first & second), len(first) * len(second) / len(ids)
+                lift = both / chance if chance else None
+                expected.append((lang, *names, len(first), len(second), both, both / len(first | second), lift))
+        assert_same_rows(audit.overlaps(), expected)
+
+    def test_the_cheapest_order_is_the_cheapest_when_applied(self, audit):
+        costs, expected = {"even": 5, "third": 2, "fourth": 1, "never": 0.5}, []
+        for lang, ids in self.IDS.items():
+            totals = []
+            for order in permutations(costs):
+                left, total = set(ids), 0
+                for name in order:
+                    left, total = left - self.failing(lang, name), total + costs[name] * len(left)
+                totals.append((total, " > ".join(order)))
+            expected.append((lang, *reversed(min(totals)), max(totals)[0]))
+        assert_same_rows(audit.cheapest_order(costs), expected)
+        for faulty in ({"even": 1}, costs | {"even": -1}, costs | {"even": float("nan")}):
+            with pytest.raises(ValueError, match="finite cost"):
+                audit.cheapest_order(faulty)
+
+    def test_a_lone_filter_has_no_pairs(self, spark):
+        assert audit_filters(documents(spark, ["a"]), {"short": too_few_words(2)}).overlaps().collect() == []
