@@ -110,12 +110,26 @@ def _weigh(features: Features, gains: SignedPlanes, texts: pa.Array) -> pa.Array
 
 def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Features()) -> ImportanceModel:
     """Compare the bucket frequencies of all texts of `target` with those of all `docs`, adding one to every count."""
-    counts = in_parallel(docs.sparkSession, *[partial(_bucket_counts, side, features) for side in (docs, target)])
-    in_corpus, in_target = (side + 1.0 for side in counts)
+    in_corpus, in_target = _smoothed_counts(features, docs, target)
     ratios = in_target * in_corpus.sum() / (in_corpus * in_target.sum())
     return ImportanceModel(features, np.array([math.floor(LOG_SCALE * math.log(ratio)) for ratio in ratios]))
 
 
+def divergences(target: DataFrame, *corpora: DataFrame, features: Features = Features()) -> list[float]:
+    """The Kullback-Leibler divergence, in nats, of the target's smoothed bucket frequencies from each corpus's.
+
+    Give it a corpus and a draw from it: the paper finds that the fall from the one to the other foretells how well a
+    model trained on the draw does. Each table is read once, and an empty one has equal frequencies in all buckets.
+    """
+    wanted, *offered = (counts / counts.sum() for counts in _smoothed_counts(features, target, *corpora))
+    return [float(wanted @ np.log(wanted / shares)) for shares in offered]
+
+
+def _smoothed_counts(features: Features, *corpora: DataFrame) -> list[np.ndarray]:
+    passes = [partial(_bucket_counts, corpus, features) for corpus in corpora]
+    return [counts + 1.0 for counts in in_parallel(corpora[0].sparkSession, *passes)]
+
+
 @dataclass(frozen=True)
 class Draw:
     """Draw `percent` of the documents that have `min_words` words or more, rounding down. `seed` fixes the noise."""

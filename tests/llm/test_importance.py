@@ -16,7 +16,15 @@ from pyspark import cloudpickle
 
 from staffscope.llm import queries
 from staffscope.llm.bit_slices import SignedPlanes
-from staffscope.llm.importance import Draw, Features, ImportanceModel, fit_importance, resample, score_and_draw
+from staffscope.llm.importance import (
+    Draw,
+    Features,
+    ImportanceModel,
+    divergences,
+    fit_importance,
+    resample,
+    score_and_draw,
+)
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of, write_tables
 from tests.support import assert_same_rows, rows_of
 
@@ -126,3 +134,18 @@ def test_the_query_equals_brute_force(spark, data_dir):
     result = queries.importance_sample(spark, data_dir)
     assert result.dtypes == [(name, "bigint") for name in ("doc_id", "n_features", "weight", "score", "rank")]
     assert_same_rows(result, [(row[0], *row[2:]) for row in draw_by_brute_force(docs, target)])
+
+
+def test_a_draw_is_nearer_to_the_target_than_its_corpus(spark):
+    def shares(texts):
+        counts = Counter(bucket for text in texts for bucket in buckets_of(text, features))
+        return [(counts[bucket] + 1) / (counts.total() + features.buckets) for bucket in range(features.buckets)]
+
+    features, wanted = Features(buckets=200), [prose(seed, 200, 30) for seed in range(5)]
+    texts = [*ODD_TEXTS, *[prose(seed, 100, 5000 if seed % 5 else 30) for seed in range(10, 110)]]
+    docs, target = documents(spark, texts), documents(spark, wanted)
+    drawn = resample(docs, fit_importance(docs, target, features))
+    found = divergences(target, docs, drawn, target, documents(spark, []), features=features)
+    corpora = [texts, [row.text for row in drawn.collect()], wanted, []]
+    expected = [sum(p * math.log(p / q) for p, q in zip(shares(wanted), shares(corpus))) for corpus in corpora]
+    assert found == pytest.approx(expected) and found[1] < found[0] / 10
