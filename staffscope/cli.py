@@ -16,6 +16,7 @@ from staffscope.operators.forecasting.series import DEFAULT_HORIZON, model_input
 from staffscope.operators.preparation import BASE_YEAR
 from staffscope.plans import clean, consolidate, export, intake, integrate, model, prepare, refresh, revise
 from staffscope.plans.dashboard import Dashboard
+from staffscope.plans.gate import FolderGate
 from staffscope.queries import (
     cleaning,
     dashboard,
@@ -150,7 +151,7 @@ def _model(out: OutputFolder, args: argparse.Namespace) -> None:
 
 def _validate(out: OutputFolder, args: argparse.Namespace) -> None:
     """Check the outputs in the output folder for presence, columns and row rules."""
-    refresh.validate_folder(out, args.skip_model)
+    FolderGate(out, args.skip_model).verdict().require_passed()
 
 
 def _export(out: OutputFolder, args: argparse.Namespace) -> None:

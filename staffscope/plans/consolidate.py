@@ -13,7 +13,7 @@ from staffscope.operators import datasets, figures
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, require_horizon
 from staffscope.operators.joins import join_lookup
 from staffscope.plans import intake, integrate, model
-from staffscope.plans.refresh import folder_verdict
+from staffscope.plans.gate import FolderGate
 from staffscope.plans.validate import Verdict
 from staffscope.session import in_parallel
 from staffscope.sources.outputs import OutputFolder
@@ -58,7 +58,7 @@ def forecast_deliveries(
             lambda: out.write(FIGURES, settled),
             panel.publish,
         )
-    verdict = folder_verdict(out)
+    verdict = FolderGate(out).verdict()
     out.write_note(VERDICT, "passed" if verdict.passed else "\n".join(["failed", *verdict.problems]))
     return verdict
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from staffscope.operators import dashboard
@@ -53,28 +55,33 @@ def draft_models(panel: DataFrame, out: OutputFolder, horizon: int = DEFAULT_HOR
     """Fit the regression and choose every series' model, ready to publish as `run_models` does."""
     require_horizon(horizon)
     panel = model_input(panel)
-    fit, selection = in_parallel(
-        out.spark,
-        lambda: fit_regression(panel),
-        lambda: materialize(select_models(build_series(panel)).drop("test")),
+    fit, forecasts, charts = in_parallel(
+        out.spark, partial(fit_regression, panel), partial(_forecast_tables, panel, horizon), partial(_charts, panel)
     )
 
     def publish() -> None:
         out.write_note(RUN_STATUS, "running")
         in_parallel(
             out.spark,
+            *[partial(out.write, name, table) for name, table in (forecasts | charts).items()],
             lambda: _publish_fitted_rows(panel, fit, out),
             lambda: out.write(COEFFICIENTS, fit.coefficients()),
-            lambda: out.write(FORECAST, forecast_selected(selection, horizon=horizon)),
-            lambda: out.write(DIAGNOSTICS, model_diagnostics(selection)),
-            lambda: out.write(SUPPLY_TREND, dashboard.trend_totals(dashboard.modelled_rows(panel))),
-            lambda: out.write(SUPPLY_VS_POPULATION, dashboard.supply_vs_population(panel)),
         )
         out.write_note(RUN_STATUS, "completed")
 
     return Draft(publish)
 
 
+def _forecast_tables(panel: DataFrame, horizon: int) -> dict[str, DataFrame]:
+    selection = materialize(select_models(build_series(panel)).drop("test"))
+    return {FORECAST: forecast_selected(selection, horizon=horizon), DIAGNOSTICS: model_diagnostics(selection)}
+
+
+def _charts(panel: DataFrame) -> dict[str, DataFrame]:
+    trend = dashboard.trend_totals(dashboard.modelled_rows(panel))
+    return {SUPPLY_TREND: trend, SUPPLY_VS_POPULATION: dashboard.supply_vs_population(panel)}
+
+
 def publish_predictions(out: OutputFolder, fitted_rows: DataFrame) -> DataFrame:
     """Write the fitted rows with their confidence bounds, and their line number if the panel has one."""
     return out.write(PREDICTIONS, project(fitted_rows, _PREDICTION_COLUMNS, missing_ok=True))

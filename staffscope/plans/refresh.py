@@ -1,9 +1,9 @@
 """The full refresh: prepare, clean, integrate, model and validate, as one Spark application.
 
 Stages hand over Parquet intermediates, which go when the run ends. While one stage publishes, the next is already being
-computed, but it publishes nothing unless the one before has finished. A status file records how far a run got. After a
-failure, a new run on the same inputs keeps the finished stages, picks up from what the last of them published, and
-overwrites everything from there on.
+computed, but it publishes nothing unless the one before has finished. Validation reads each table as soon as that is
+published, and gives its verdict last. A status file records how far a run got. After a failure, a new run on the same
+inputs keeps the finished stages, picks up from what the last of them published, and overwrites all from there on.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from staffscope.errors import InputError
 from staffscope.operators.forecasting.series import DEFAULT_HORIZON, require_horizon
 from staffscope.plans import clean, integrate, model, prepare
 from staffscope.plans.draft import Draft
-from staffscope.plans.validate import Verdict, validate_release
+from staffscope.plans.gate import FolderGate
 from staffscope.session import in_background
 from staffscope.sources import files
 from staffscope.sources.outputs import OutputFolder
@@ -91,12 +91,12 @@ def refresh(
         raise InputError(f"There is no stage {stop_after!r} to stop after")
     sources.require_present(out.spark)
 
-    stages = _stages(sources, out, horizon, skip_model, panel_sql)
-    status = RefreshStatus(_identify_inputs(sources, out, horizon, panel_sql))
-    status.reused = _reusable(stages, RefreshStatus.load(out), status.inputs, out)
-    status.finished = list(status.reused)
-    remaining = stages[len(status.reused) :]
+    status, gate = RefreshStatus(_identify_inputs(sources, out, horizon, panel_sql)), FolderGate(out, skip_model)
     with scratch(out.spark), in_background(out.spark) as start:
+        stages = _stages(sources, out if stop_after else gate.watching(start), gate, horizon, skip_model, panel_sql)
+        status.reused = _reusable(stages, RefreshStatus.load(out), status.inputs, out)
+        status.finished = list(status.reused)
+        remaining = stages[len(status.reused) :]
         computing = start(partial(remaining[0].compute, None))
         for stage, following in pairwise([*remaining, None]):
             status.save(out)
@@ -118,7 +118,12 @@ def refresh(
 
 
 def _stages(
-    sources: prepare.RawSources, out: OutputFolder, horizon: int, skip_model: bool, panel_sql: str | None
+    sources: prepare.RawSources,
+    out: OutputFolder,
+    gate: FolderGate,
+    horizon: int,
+    skip_model: bool,
+    panel_sql: str | None,
 ) -> list[_Stage]:
     def draft_models(integrated: Draft | None) -> Draft:
         panel = integrated.tables[integrate.PANEL] if integrated else materialize(out.read(integrate.PANEL))
@@ -131,24 +136,11 @@ def _stages(
         _Stage("clean", partial(clean.draft_cleaned, out), cleaned),
         _Stage("integrate", partial(integrate.draft_panel, out, sql=panel_sql), [integrate.PANEL]),
         _Stage("model", draft_models, model.TABLES),
-        _Stage("validate", lambda _: Draft(partial(validate_folder, out, skip_model))),
+        _Stage("validate", lambda _: Draft(lambda: gate.verdict().require_passed())),
     ]
     return [stage for stage in stages if not (skip_model and stage.name == "model")]
 
 
-def folder_verdict(out: OutputFolder, skip_model: bool = False) -> Verdict:
-    """Pass what a run published through the release gate."""
-    forecast = None if skip_model else out.path(model.FORECAST)
-    reports = [clean.QUALITY_REPORT] if skip_model else [clean.QUALITY_REPORT, model.PREDICTIONS]
-    return validate_release(out.spark, out.path(integrate.PANEL), forecast, [out.path(name) for name in reports])
-
-
-def validate_folder(out: OutputFolder, skip_model: bool = False) -> None:
-    """Fail with the problems of `folder_verdict`, if there are any."""
-    if problems := folder_verdict(out, skip_model).problems:
-        raise InputError("; ".join(problems))
-
-
 def _identify_inputs(sources: prepare.RawSources, out: OutputFolder, horizon: int, panel_sql: str | None) -> str:
     """The settings, and a digest of the source files' names, sizes and times; no file is opened."""
     listing = out.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(sources.paths.values()))

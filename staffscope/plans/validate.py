@@ -6,7 +6,7 @@ Each table is read once. The pass that counts the rows which break a rule also c
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,6 +37,30 @@ class Verdict:
     def passed(self) -> bool:
         return not self.problems
 
+    def logged(self) -> Verdict:
+        """This verdict, after writing it to the log."""
+        for problem in self.problems:
+            log.warning("Validation: %s", problem)
+        log.info("Validation %s", "passed" if self.passed else "failed")
+        return self
+
+    def require_passed(self) -> None:
+        """Fail with the problems, if there are any."""
+        if self.problems:
+            raise InputError("; ".join(self.problems))
+
+
+@dataclass(frozen=True)
+class Standard:
+    """What a table is held to: the columns it must have, and a function that counts the rows breaking each rule."""
+
+    required: Sequence[str]
+    violations: Callable[[DataFrame], DataFrame]
+
+
+PANEL_STANDARD = Standard(PANEL_REQUIRES, check_panel)
+FORECAST_STANDARD = Standard(FORECAST_REQUIRES, check_forecast)
+
 
 def check_outputs(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """One message for each path that is absent or holds no data at all."""
@@ -53,35 +77,33 @@ def validate_release(
     spark: SparkSession, panel_path: str, forecast_path: str | None, also_required: Sequence[str] = ()
 ) -> Verdict:
     """Check a stored panel and, unless its path is None, a stored forecast. `also_required` must merely be there."""
+    paths = {PANEL_STANDARD: panel_path} | ({FORECAST_STANDARD: forecast_path} if forecast_path else {})
+    return assess_tables(spark, paths, also_required).logged()
+
+
+def assess_tables(spark: SparkSession, paths: Mapping[Standard, str], also_required: Sequence[str] = ()) -> Verdict:
+    """Hold the table at each path to its standard. A table that can't be read is a problem rather than an error."""
     try:
         with refusing_malformed_csv():
-            verdict = _assess(spark, panel_path, forecast_path, also_required)
+            return _assess(spark, paths, also_required)
     except InputError as unreadable:
-        verdict = Verdict([str(unreadable)])
-    for problem in verdict.problems:
-        log.warning("Validation: %s", problem)
-    log.info("Validation %s", "passed" if verdict.passed else "failed")
-    return verdict
-
-
-def _assess(spark: SparkSession, panel_path: str, forecast_path: str | None, also_required: Sequence[str]) -> Verdict:
-    checks = [(panel_path, PANEL_REQUIRES, check_panel)]
-    if forecast_path:
-        checks.append((forecast_path, FORECAST_REQUIRES, check_forecast))
-    paths = [path for path, _, _ in checks]
-    if problems := check_outputs(spark, [*paths, *also_required]):
+        return Verdict([str(unreadable)])
+
+
+def _assess(spark: SparkSession, paths: Mapping[Standard, str], also_required: Sequence[str]) -> Verdict:
+    if problems := check_outputs(spark, [*paths.values(), *also_required]):
         return Verdict(problems)
 
-    scans = [partial(read_any, spark, path, check_first=False) for path in paths]
+    scans = [partial(read_any, spark, path, check_first=False) for path in paths.values()]
     tables = dict(zip(paths, in_parallel(spark, *scans)))
-    for path, required, _ in checks:
-        if missing := missing_columns(tables[path].columns, required):
+    for standard, path in paths.items():
+        if missing := missing_columns(tables[standard].columns, standard.required):
             problems.append(f"{path} lacks the columns: {', '.join(missing)}")
     if problems:
         return Verdict(problems)
 
     rules, found = materialize_with_totals(
-        stack_results(check(tables[path]) for path, _, check in checks),
+        stack_results(standard.violations(table) for standard, table in tables.items()),
         broken=F.expr("array_join(sort_array(collect_list(IF(passed, NULL, concat(rule, ': ', violations)))), ';')"),
     )
     return Verdict([problem for problem in found["broken"].split(";") if problem], rules)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +28,15 @@ _PART_FILE = r"^part-(\d+)-.*c(\d+)\."
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """The place where a job publishes its tables. Writing a table again replaces it."""
+    """The place where a job publishes its tables. Writing a table again replaces it.
+
+    `on_published` is told the name of each table once that is complete, on the thread that wrote it.
+    """
 
     spark: SparkSession
     root: str
     file_format: str = "csv"
+    on_published: Callable[[str], None] | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -48,6 +53,12 @@ class OutputFolder:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a table, and return it as read back so that later steps don't recompute it."""
+        written = self._write(name, df)
+        if self.on_published:
+            self.on_published(name)
+        return written
+
+    def _write(self, name: str, df: DataFrame) -> DataFrame:
         if self.file_format == "parquet":
             files.overwriting(df, self.path(name)).parquet(self.path(name))
             return self.spark.read.schema(df.schema).parquet(self.path(name))
