@@ -30,6 +30,9 @@ from staffscope.llm.words import RunHasher, hash_strings, split_words
 from staffscope.operators.joins import join_lookup
 from staffscope.workspace import materialize, materialize_with_totals, scratch
 
+# A key is an id and a digest, so a hash table of this many takes under 100 MB.
+_BROADCAST_KEYS = 1_000_000
+
 _PARITY_WORDS = 4
 _PARITIES = [f"parity_{word}" for word in range(_PARITY_WORDS)]
 _ENTRY = ["text_id", "size", "rest", *_PARITIES]
@@ -116,17 +119,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Texts without words stay, as they link with nothing. Of rows that repeat both id and text, one stays.
 
-    The choice is made on narrow keys, and only the losers are joined to the documents. Identical rows are collapsed
-    within each task first, so that a great many of them don't meet in one.
+    The choice is made on narrow keys, and only the losers are joined to the documents. Up to a million of them, by
+    count, are sent to the tasks, so that the texts stay where they are; more take a shuffle on the key. Identical rows
+    are collapsed within each task first, so that a great many of them don't meet in one.
     """
     key = ["doc_id", "digest"]
     with scratch(docs.sparkSession) as keep:
         alike = _grouped_documents(docs, similarity).groupBy(*key, "is_head").count()
         surplus = keep(alike.where("NOT is_head OR count > 1").drop("count"))
-    rows, repeated_heads = docs.select(_doc_id(), _digest(), F.struct("*").alias("row")), surplus.where("is_head")
+    keys, repeated_heads = surplus.selectExpr("count(*)", "count_if(is_head)").first()
+    if keys <= _BROADCAST_KEYS:
+        surplus = F.broadcast(surplus)
+    rows = docs.select(_doc_id(), _digest(), F.struct("*").alias("row"))
     kept = join_lookup(rows, surplus, key, "left_anti", match_nulls=True)
-    if not repeated_heads.isEmpty():
-        repeats = join_lookup(rows, repeated_heads, key, "left_semi", match_nulls=True)
+    if repeated_heads:
+        repeats = join_lookup(rows, surplus.where("is_head"), key, "left_semi", match_nulls=True)
         kept = kept.union(repeats.groupBy(*key).agg(F.any_value("row")))
     return kept.select("row.*")
 
