@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,15 +16,25 @@ from staffscope.workspace import materialize, scratch
 DEFAULT_FILES_PER_BATCH = 10_000
 
 _STORE = "spark.sql.streaming.stateStore"
+_CHANGE_LOG = f"{_STORE}.rocksdb.changelogCheckpointing.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State lies on the executors' disks and takes a fixed amount of memory. A batch saves only its changes to it.
 _STATE_ON_DISK = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGE_LOG: "true",
+    # Otherwise every open store reserves megabytes of disk, however little it holds.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
 }
 
+# With a change log, finished partitions keep their changes in the write buffer that an executor's stores share, and
+# leave ever less of it to the running ones. Without, each writes them out as a new state file when it ends.
+FLUSH_EACH_BATCH = {_CHANGE_LOG: "false"}
+
+# Jobs start one at a time, so that none restores the session's settings while another still needs them.
+_STARTING = Lock()
+
 
 class FeedJob(ABC):
     """A job fed by Parquet files that land in a folder, keeping its progress and its tables under `folder`.
@@ -85,12 +97,16 @@ class StatefulJob(FeedJob):
     core. That number stays for the life of the folder.
     """
 
+    # Session settings that this job needs besides the usual ones, or instead of them.
+    state_settings: Mapping[str, str] = {}
+
     def start(
         self, feed_folder: str, interval: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
     ) -> StreamingQuery:
-        partitions = self.spark.conf.get(_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
-        with settings(self.spark, {**_STATE_ON_DISK, _PARTITIONS: partitions}):
-            return super().start(feed_folder, interval, files_per_batch)
+        with _STARTING:
+            partitions = self.spark.conf.get(_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
+            with settings(self.spark, {**_STATE_ON_DISK, _PARTITIONS: partitions, **self.state_settings}):
+                return super().start(feed_folder, interval, files_per_batch)
 
     def _deliver(self, rows: DataFrame, batch: int) -> None:
         """Reading the rows is what updates the state, so they are read whole and once, whatever `store` does.

@@ -9,7 +9,7 @@ from staffscope.sources.stored import UpsertTable
 from staffscope.streaming.cases import DemandIndex, WeeklyCases
 from staffscope.streaming.planning import LatestRevisions, TrendForecast
 from staffscope.streaming.returns import FileIntake, FirstReturns
-from staffscope.streaming.state import combine_in_tasks, running_series
+from staffscope.streaming.state import CHAIN_CHECK, combine_in_tasks, running_series
 from tests.support import assert_same_rows, bytes_read, rows_of
 
 # Feed rows made up for these tests, as formulas that give each `id` a key of its own.
@@ -107,6 +107,42 @@ def test_running_series_end_as_those_of_the_whole_table(spark, tmp_path):
     assert set(latest) == {wide_id, 3}
 
 
+def test_running_series_give_all_periods_of_the_touched_series_and_no_others(spark, tmp_path):
+    spec, schema = SeriesSpec(("a.ward",), "month", "beds"), "`a.ward` bigint, month int, beds double"
+    months, batches = [-(2**31), -17, -16, -1, 0, 15, 16, 2020, 2**31 - 1], []
+    history = [(ward, month, float(ward)) for ward in range(500) for month in months]
+    for rows in (history, [(7, 15, 0.5), (8, 99, 0.0)]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/feed")
+        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            writer = running_series(spark.readStream.schema(schema).parquet(f"{tmp_path}/feed"), spec).writeStream
+            remembering = writer.outputMode("update").foreachBatch(lambda series, _: batches.append(rows_of(series)))
+            remembering.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+
+    assert sorted(batches[0]) == [(ward, [(month, float(ward)) for month in months]) for ward in range(500)]
+    assert sorted(batches[1]) == [
+        (7, [(month, 7.5 if month == 15 else 7.0) for month in months]),
+        (8, sorted([(99, 0.0), *[(month, 8.0) for month in months]])),
+    ]
+
+
+def test_trend_state_takes_no_python_call_per_series_and_does_not_grow_with_repeats(spark, tmp_path):
+    job, written = TrendForecast(spark, f"{tmp_path}/job"), []
+    for delivery in range(3):
+        land(spark, TrendForecast, 1000, tmp_path, delivery)
+        with settings(spark, {"spark.sql.shuffle.partitions": "2", CHAIN_CHECK: "true"}):
+            query = job.start(f"{tmp_path}/feed")
+            assert spark.conf.get(CHAIN_CHECK) == "true"
+        query.awaitTermination()
+        operators = query.lastProgress.stateOperators
+        assert {operator.operatorName for operator in operators} == {"stateStoreSave"}
+        written.append(sum(operator.customMetrics["rocksdbTotalBytesWritten"] for operator in operators))
+
+    assert written[0] == written[-1] > 0
+    assert not list(tmp_path.rglob("*.changelog"))
+    forecast = job.result().groupBy("year", "predicted_supply").count()
+    assert_same_rows(forecast, [(year, 15.0, 1000) for year in range(2024, 2029)])
+
+
 def test_a_snapshot_is_rewritten_only_for_changes_of_a_like_size(spark, tmp_path):
     def rows(count, value):
         return spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS key", f"{value} AS value")
