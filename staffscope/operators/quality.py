refresh_restart: publish cleaned tables from the cleaning pass

Symptom: A refresh that stops after cleaning stored each cleaned table as Parquet for a next stage that never ran, then read it again to publish it.
Evidence: On 0.05 GB the job read 28,188,312 rows in 64 scans and 104 stages; three of those stages only copied 1,509,096 cleaned rows to CSV.
Fix: When no stage follows, the cleaning pass writes the published table itself and gathers the quality counts in the same write.
Effect: at 1 GB of input CPU 1999 -> 1722 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 5.72 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 8273 -> 4304 s, shuffle 17.26 -> 17.26 GB, spill 0.00 -> 0.00 GB, read 33.84 -> 33.09 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1723 -> 1381 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.32 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,17 +15,24 @@ from staffscope.operators.headers import apply_column_map, canonical_headers
 from staffscope.operators.imputation import fill_from_medians, impute_group_median
 from staffscope.operators.ranking import dedupe_first
 from staffscope.operators.tables import side_by_side
-from staffscope.workspace import materialize_with_totals
+from staffscope.workspace import materialize, write_with_totals
 
 
 def clean_and_profile(
-    raw: DataFrame, order_by: str, name: str, column_map: Mapping[str, str] | None = None, fill_gaps: bool = True
+    raw: DataFrame,
+    order_by: str,
+    name: str,
+    column_map: Mapping[str, str] | None = None,
+    fill_gaps: bool = True,
+    write: Callable[[DataFrame], DataFrame] = materialize,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """`clean_table` without its `order_by` column, and the record of `quality_profile`, from one pass over `raw`.
 
     Counters in the scan would count a task twice if its executor were lost. So the first submission of each key carries
     the tallies of all the key's lines to the last stage, where they are added up once. Lines without a year go along
     for that reason, without their values, and are left out at the end.
+
+    That pass stores its rows with `write`. Unless column-wide medians are still to fill gaps, they are the result.
     """
     named = canonical_headers(raw, column_map)
     columns = [column for column in named.columns if column != order_by]
@@ -38,8 +45,9 @@ def clean_and_profile(
         dated_values = {measure: F.expr(f"IF({is_dated}, {measure}, NULL)") for measure in measures}
         first = impute_group_median(first.withColumns(dated_values), present(named, LABEL_COLUMNS), measures)
     gaps = {f"_gaps_{place}": f"{is_dated} AND {column} IS NULL" for place, column in enumerate(all_quoted(columns))}
-    stored, found = materialize_with_totals(
+    stored, found = write_with_totals(
         title_case_labels(first.drop(order_by)),
+        lambda counted: write(counted.where(is_dated).select(*all_quoted(columns))),
         lines=F.expr("coalesce(sum(_lines), 0)"),
         rows=F.expr(f"count_if({is_dated})"),
         **{label: F.expr(f"coalesce(sum({label}), 0)") for label in tallies},
@@ -58,7 +66,7 @@ def clean_and_profile(
         "missing_values_before": before,
         "missing_values_after": after | dict.fromkeys(gapped, 0),
     }
-    return fill_from_medians(stored.where(is_dated).select(*all_quoted(columns)), gapped, found["rows"]), record
+    return fill_from_medians(stored, gapped, found["rows"]), record
 
 
 def _null_counts(df: DataFrame, **column_sets: Sequence[str]) -> DataFrame:

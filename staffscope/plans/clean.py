@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from staffscope.sources.csv_scan import refusing_malformed_csv
 from staffscope.sources.manifest import DatasetSpec, read_manifest
 from staffscope.sources.outputs import OutputFolder, written_order
 from staffscope.sources.quality_report import quality_records, write_quality_json
-from staffscope.workspace import scratch
+from staffscope.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +34,8 @@ class _Dataset:
     column_map: Mapping[str, str]
     may_have_gaps: bool = True
 
-    def clean(self) -> tuple[DataFrame, dict]:
-        return clean_and_profile(self.rows, _ROW_ORDER, self.name, self.column_map, self.may_have_gaps)
+    def clean(self, write: Callable[[DataFrame], DataFrame] = materialize) -> tuple[DataFrame, dict]:
+        return clean_and_profile(self.rows, _ROW_ORDER, self.name, self.column_map, self.may_have_gaps, write)
 
 
 def cleaned_table(name: str) -> str:
@@ -63,8 +63,13 @@ def clean_prepared(out: OutputFolder, report_path: str | None = None) -> None:
         draft_cleaned(out, report_path=report_path).publish()
 
 
-def draft_cleaned(out: OutputFolder, prepared: Draft | None = None, report_path: str | None = None) -> Draft:
-    """Compute the cleaned form of the `prepared` tables, or of the published ones. Being sums, they have no gaps."""
+def draft_cleaned(
+    out: OutputFolder, prepared: Draft | None = None, report_path: str | None = None, hand_over: bool = True
+) -> Draft:
+    """Compute the cleaned form of the `prepared` tables, or of the published ones. Being sums, they have no gaps.
+
+    If there is no next stage to `hand_over` to, the draft holds no tables: each is cleaned as it is published.
+    """
 
     def in_order(table: str) -> DataFrame:
         if prepared:
@@ -73,7 +78,17 @@ def draft_cleaned(out: OutputFolder, prepared: Draft | None = None, report_path:
 
     tables = {"workforce": prepare.WORKFORCE, "population": prepare.POPULATION, "demand": prepare.DEMAND}
     datasets = [_Dataset(name, in_order(tables[name]), STANDARD_RENAMES, may_have_gaps=False) for name in tables]
-    return _clean_all(datasets, out, report_path)
+    if hand_over:
+        return _clean_all(datasets, out, report_path)
+    return Draft(partial(_clean_into_folder, datasets, out, report_path))
+
+
+def _clean_into_folder(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str | None) -> None:
+    """Publish datasets that have no gaps to fill from the pass that cleans them, without an intermediate table."""
+    passes = [partial(dataset.clean, partial(out.write, cleaned_table(dataset.name))) for dataset in datasets]
+    _, records = zip(*in_parallel(out.spark, *passes))
+    write_quality_json(quality_records(out.spark, records), report_path or out.path(QUALITY_REPORT))
+    log.info("Cleaned %s into %s", ", ".join(dataset.name for dataset in datasets), out.root)
 
 
 def _clean_all(datasets: Sequence[_Dataset], out: OutputFolder, report_path: str | None) -> Draft:

@@ -93,7 +93,8 @@ def refresh(
 
     status, gate = RefreshStatus(_identify_inputs(sources, out, horizon, panel_sql)), FolderGate(out, skip_model)
     with scratch(out.spark), in_background(out.spark) as start:
-        stages = _stages(sources, out if stop_after else gate.watching(start), gate, horizon, skip_model, panel_sql)
+        folder = out if stop_after else gate.watching(start)
+        stages = _stages(sources, folder, gate, horizon, skip_model, stop_after, panel_sql)
         status.reused = _reusable(stages, RefreshStatus.load(out), status.inputs, out)
         status.finished = list(status.reused)
         remaining = stages[len(status.reused) :]
@@ -123,6 +124,7 @@ def _stages(
     gate: FolderGate,
     horizon: int,
     skip_model: bool,
+    stop_after: str | None,
     panel_sql: str | None,
 ) -> list[_Stage]:
     def draft_models(integrated: Draft | None) -> Draft:
@@ -133,7 +135,7 @@ def _stages(
     cleaned = (*map(clean.cleaned_table, ("population", "workforce", "demand")), clean.QUALITY_REPORT)
     stages = [
         _Stage("prepare", lambda _: prepare.draft_prepared(sources, out), prepared),
-        _Stage("clean", partial(clean.draft_cleaned, out), cleaned),
+        _Stage("clean", partial(clean.draft_cleaned, out, hand_over=stop_after != "clean"), cleaned),
         _Stage("integrate", partial(integrate.draft_panel, out, sql=panel_sql), [integrate.PANEL]),
         _Stage("model", draft_models, model.TABLES),
         _Stage("validate", lambda _: Draft(lambda: gate.verdict().require_passed())),

@@ -80,6 +80,15 @@ def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def write_with_totals(
+    df: DataFrame, write: Callable[[DataFrame], DataFrame], /, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize_with_totals` for any `write` that reads all rows once, shuffles none, and returns what it stored."""
+    observation = Observation()
+    stored = write(df.observe(observation, *[total.alias(name) for name, total in totals.items()]))
+    return stored, observation.get
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors, once computed, for the length of a block; lost parts are recomputed."""

@@ -4,12 +4,15 @@ import csv
 import json
 import logging
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from staffscope import workspace
 from staffscope.errors import InputError
 from staffscope.layout import FORECAST_REQUIRES
+from staffscope.operators.quality import clean_and_profile
 from staffscope.operators.validation import FORECAST_RULES, check_forecast, check_panel, with_broken_rules
 from staffscope.plans import clean, intake, integrate, model, prepare
 from staffscope.plans.draft import Draft
@@ -124,6 +127,35 @@ class TestRefresh:
             refresh(sources, out, skip_model=True)
         assert RefreshStatus.load(out).reused == []
 
+    @pytest.mark.parametrize("file_format", ["csv", "parquet"])
+    def test_a_run_that_stops_after_cleaning_publishes_the_same_without_intermediates(
+        self, spark, tmp_path, awkward_dir, monkeypatch, file_format
+    ):
+        sources = prepare.RawSources.in_folder(spark, awkward_dir)
+        stopped, whole = (OutputFolder(spark, str(tmp_path / name), file_format) for name in ("stopped", "whole"))
+        refresh(sources, whole, skip_model=True)
+        stored, store = [], workspace._store
+        monkeypatch.setattr(workspace, "_store", lambda df, *rest: stored.append(df.columns) or store(df, *rest))
+        with pytest.raises(RefreshFailed, match="Stopped after stage clean"):
+            refresh(sources, stopped, stop_after="clean")
+
+        assert stored and not any("region" in columns for columns in stored)
+        for table in map(clean.cleaned_table, integrate.STANDARD_DATASETS):
+            assert stopped.read(table).schema == whole.read(table).schema
+            assert_same_rows(stopped.read(table), whole.read(table), 0)
+        reports = [read_quality_json(spark, out.path(clean.QUALITY_REPORT)).collect() for out in (stopped, whole)]
+        assert_same_rows(*reports)
+
+    @pytest.mark.parametrize("size", [0, 5])
+    def test_cleaning_straight_into_a_table_counts_the_lines_it_leaves_out(self, spark, out, size):
+        lines = [(1, 2020, "north", 1.0), (1, 2020, "north", 1.0), (2, None, "north", 2.0), (3, 2020, None, None)]
+        lines.append((4, 2020, None, 4.0))
+        raw = spark.createDataFrame(lines[:size], "line_no int, year int, region string, population double")
+        _, record = clean_and_profile(raw, "line_no", "people", fill_gaps=False, write=partial(out.write, "people"))
+        assert_same_rows(out.read("people"), [(2020, "North", 1.0), (2020, None, None)][:size])
+        assert (record["rows_before"], record["rows_after"]) == (size, min(size, 2))
+        assert record["missing_values_before"]["year"] == min(size, 1)
+
 
 class TestModelRun:
     def test_the_summary_counts_what_was_written(self, spark, any_dir, out):
