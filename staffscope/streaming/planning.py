@@ -13,7 +13,7 @@ from staffscope.operators.revisions import invalid_revisions, latest_revisions
 from staffscope.operators.tables import stack_results
 from staffscope.operators.validation import with_broken_rules
 from staffscope.session import in_parallel
-from staffscope.sources.stored import Ledger, UpsertTable
+from staffscope.sources.stored import Ledger, PresizedTable, UpsertTable
 from staffscope.sources.tables import SCHEMAS
 from staffscope.streaming.job import FLUSH_EACH_BATCH, FeedJob, StatefulJob
 from staffscope.streaming.state import CHAIN_CHECK, running_series
@@ -89,7 +89,7 @@ class TrendForecast(StatefulJob):
         require_horizon(horizon)
         self.horizon = horizon
         schema = "region string, profession string, year int, predicted_supply double, lower double, upper double"
-        self.forecast = UpsertTable(spark, f"{folder}/forecast", schema, LABEL_COLUMNS)
+        self.forecast = PresizedTable(spark, f"{folder}/forecast", schema, LABEL_COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return running_series(feed)

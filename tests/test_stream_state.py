@@ -2,15 +2,18 @@
 
 import pytest
 
+from staffscope.operators.forecasting.model import forecast_with
 from staffscope.operators.forecasting.series import SeriesSpec, build_series
+from staffscope.operators.forecasting.trend import LINEAR
 from staffscope.session import settings
 from staffscope.sources import files
-from staffscope.sources.stored import UpsertTable
+from staffscope.sources.stored import Ledger, UpsertTable
 from staffscope.streaming.cases import DemandIndex, WeeklyCases
 from staffscope.streaming.planning import LatestRevisions, TrendForecast
 from staffscope.streaming.returns import FileIntake, FirstReturns
 from staffscope.streaming.state import CHAIN_CHECK, combine_in_tasks, running_series
-from tests.support import assert_same_rows, bytes_read, rows_of
+from tests.support import PANEL_SCHEMA, assert_same_rows, bytes_read, rows_of
+from tests.test_scaling import plan_of
 
 # Feed rows made up for these tests, as formulas that give each `id` a key of its own.
 CASE_REPORT = """
@@ -143,6 +146,24 @@ def test_trend_state_takes_no_python_call_per_series_and_does_not_grow_with_repe
     assert_same_rows(forecast, [(year, 15.0, 1000) for year in range(2024, 2029)])
 
 
+def test_forecasts_are_stored_without_a_shuffle_and_replace_their_series(spark, tmp_path, monkeypatch):
+    plans, append = [], Ledger.append
+    monkeypatch.setattr(Ledger, "append", lambda self, rows, n: plans.append(plan_of(rows)) or append(self, rows, n))
+    # Made-up panel rows: repeats, null keys and values, a later year for one series, and a batch with nothing usable.
+    first = [(year, name, "Nurses", year % 7 + 0.5) for year in range(2018, 2022) for name in ("North", "", None)]
+    later = [(2024, "North", "Nurses", 9.0), (None, "", "Nurses", 1.0)]
+    deliveries = [first + first, later, [(2030, "", "Nurses", None)]]
+    job = TrendForecast(spark, f"{tmp_path}/job")
+    for rows in deliveries:
+        spark.createDataFrame(rows, PANEL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            job.catch_up(f"{tmp_path}/feed")
+
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+    assert job.result().count() == 10
+    assert_same_rows(job.result(), forecast_with(build_series(spark.read.parquet(f"{tmp_path}/feed")), LINEAR))
+
+
 def test_a_snapshot_is_rewritten_only_for_changes_of_a_like_size(spark, tmp_path):
     def rows(count, value):
         return spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS key", f"{value} AS value")
