@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staffscope.functions.formulas import bind, literal
 from staffscope.layout import COVARIATE_COLUMNS, KEY_COLUMNS, MEASURE_COLUMNS
+from staffscope.operators.cleaning import present
 from staffscope.operators.joins import join_lookup
 from staffscope.operators.ranking import dedupe_first
 from staffscope.operators.tables import drop_incomplete
@@ -23,7 +24,9 @@ FIGURE_COLUMNS = (*FIGURE_KEY, "value", "entry_id", "line_no", "dataset_count")
 UNCHANGED_WITHIN = 1e-6
 
 # The greatest claim wins. `~` reverses the order of ids and, unlike a minus, can't overflow.
-_CLAIM = "struct(file_id, ~entry_id AS precedence, entry_id, line_no, value)"
+_CLAIM = "struct(file_id, ~listed_id AS precedence, line_no, value)"
+
+_WEEKS = ("valid_from", "valid_to")
 
 
 def distinct_readings(entries: DataFrame) -> DataFrame:
@@ -40,24 +43,39 @@ def distinct_readings(entries: DataFrame) -> DataFrame:
 
 
 def reports(records: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each cleaned dataset's first report of every figure, with the columns that `sources` has for its `entry_id`."""
+    """Each cleaned dataset's first report of every figure, as a `claim` that stands for a number of `datasets`.
+
+    For each `entry_id`, `sources` has its `listed_id` in the manifest, its `file_id`, its `datasets`, and perhaps
+    the weeks in which it held. It is joined first, while the records still lie by entry from being filled.
+
+    The records are then shuffled once, by year, region and `lane`. A lane is a share of the entries, so a figure
+    that very many files report stays spread out. One sort serves both this step and the settling that follows.
+    """
+    source = [*present(sources, _WEEKS), "entry_id", "listed_id", "file_id"]
+    counted = sources.groupBy(*source).agg(F.sum("datasets").alias("datasets"))
+    placed = join_lookup(drop_incomplete(records, ["year", "region"]), counted, ["entry_id"])
+    lanes = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.withColumn("lane", F.pmod(F.hash("entry_id"), F.lit(lanes))).repartition("year", "region", "lane")
+
     measures = ", ".join(
         f"'{name}', {'string(NULL)' if name in COVARIATE_COLUMNS else 'profession'}, {name}" for name in MEASURE_COLUMNS
     )
     each_measure = f"stack({len(MEASURE_COLUMNS)}, {measures}) AS (measure, profession, value)"
-    placed = drop_incomplete(records, ["year", "region"])
-    cells = placed.selectExpr("entry_id", "line_no", "year", "region", each_measure)
+    cells = dealt.selectExpr("lane", *source, "datasets", "line_no", "year", "region", each_measure)
     usable = cells.where(f"value IS NOT NULL AND (profession IS NOT NULL OR measure IN {COVARIATE_COLUMNS!r})")
-    return join_lookup(dedupe_first(usable, ["entry_id", *FIGURE_KEY], "line_no"), sources, ["entry_id"])
+    claims = usable.withColumn("claim", F.expr(_CLAIM)).drop("value")
+    return dedupe_first(claims, [*FIGURE_KEY, "lane", *source], "line_no")
 
 
 def consolidate(reported: DataFrame) -> DataFrame:
-    """One row of `FIGURE_COLUMNS` per figure, from `reports` that have a `file_id` and a number of `datasets`."""
-    return _settled(reported).selectExpr("*", "claim.*", "datasets AS dataset_count").select(*FIGURE_COLUMNS)
+    """One row of `FIGURE_COLUMNS` per figure, from its `reports`."""
+    return _settled(reported).selectExpr(
+        *FIGURE_KEY, "claim.value", "~claim.precedence AS entry_id", "claim.line_no", "datasets AS dataset_count"
+    )
 
 
 def _settled(reported: DataFrame, *by: str) -> DataFrame:
-    return reported.groupBy(*FIGURE_KEY, *by).agg(F.expr(f"max({_CLAIM}) AS claim"), F.expr("sum(datasets) datasets"))
+    return reported.groupBy(*FIGURE_KEY, *by).agg(F.max("claim").alias("claim"), F.sum("datasets").alias("datasets"))
 
 
 def measure_table(figures: DataFrame, measure: str) -> DataFrame:
@@ -89,15 +107,17 @@ def figure_history(reported: DataFrame) -> DataFrame:
     before. A stretch in which nothing reports the figure has a null `value`.
 
     Reports of the same weeks are settled first, so the calendar bounds what is gathered for a figure, however many
-    datasets report it. It is then settled only in the weeks in which one of its reports comes or goes.
+    datasets report it. Each `lane` does that where `reports` left it, and one shuffle brings a figure's lanes together.
+    It is then settled only in the weeks in which one of its reports comes or goes.
     """
-    stretches = _settled(reported, "valid_from", "valid_to").groupBy(*FIGURE_KEY)
+    by_lane = _settled(reported, "lane", *_WEEKS).drop("lane")
+    stretches = _settled(by_lane.repartition(*FIGURE_KEY), *_WEEKS).groupBy(*FIGURE_KEY)
     gathered = stretches.agg(F.expr("collect_list(struct(valid_from, valid_to, claim, datasets)) AS own"))
     turning_points = "sort_array(array_compact(array_union(own.valid_from, own.valid_to)))"
     current = "filter(own, stretch -> stretch.valid_from <= week AND coalesce(week < stretch.valid_to, true))"
     state = "struct(week, array_max(live.claim) AS claim, aggregate(live.datasets, 0L, (a, b) -> a + b) AS datasets)"
     row = """struct(
-        state.claim.value, state.claim.entry_id, state.claim.line_no, state.datasets AS dataset_count,
+        state.claim.value, ~state.claim.precedence AS entry_id, state.claim.line_no, state.datasets AS dataset_count,
         state.week AS valid_from, get(states, i + 1).week AS valid_to, get(states, i - 1).claim.value AS old_value)"""
     states = f"transform({turning_points}, week -> {bind('live', current, state)})"
     rows = bind("states", states, f"transform(states, (state, i) -> {row})")

@@ -31,7 +31,7 @@ def consolidate_manifest(entries: DataFrame, files: DataFrame, out: OutputFolder
     datasets.require_entries(entries)
     with scratch(out.spark):
         readings = materialize(figures.distinct_readings(entries))
-        reported = _reports(readings, files, readings.select("entry_id", "datasets"))
+        reported = _reports(readings, files, readings.selectExpr("entry_id", "entry_id AS listed_id", "datasets"))
         return out.write(FIGURES, figures.consolidate(reported))
 
 
@@ -49,8 +49,8 @@ def forecast_deliveries(
     with scratch(out.spark):
         records = intake.clean_manifest_table(entries, files, out.root)
         catalogue = out.spark.read.parquet(out.path(intake.CATALOGUE))
-        reported = figures.reports(records, catalogue.selectExpr("entry_id", "file_id", "1L AS datasets"))
-        settled = materialize(figures.consolidate(reported))
+        sources = catalogue.selectExpr("entry_id", "entry_id AS listed_id", "file_id", "1L AS datasets")
+        settled = materialize(figures.consolidate(figures.reports(records, sources)))
         panel = integrate.draft_joined(out, *[figures.measure_table(settled, name) for name in MEASURE_COLUMNS])
         in_parallel(
             out.spark,
@@ -116,5 +116,4 @@ def _reports_of_all_versions(entries: DataFrame, files: DataFrame) -> DataFrame:
     renumbered = {"listed_id": F.col("entry_id"), "entry_id": F.monotonically_increasing_id(), "file_path": own_path}
     versions = materialize(listed.withColumns(renumbered).drop("file_id"))
     details = versions.select("entry_id", "listed_id", "datasets", "valid_from", "valid_to")
-    reported = _reports(versions, files.withColumn("file_path", own_path), details)
-    return reported.withColumn("entry_id", F.col("listed_id"))
+    return _reports(versions, files.withColumn("file_path", own_path), details)

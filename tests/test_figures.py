@@ -7,14 +7,18 @@ import pytest
 
 from staffscope.errors import InputError
 from staffscope.layout import COVARIATE_COLUMNS
+from staffscope.operators import figures
 from staffscope.plans import clean, consolidate, intake, integrate, model
 from staffscope.plans.consolidate import ReleaseArchive, consolidate_manifest, forecast_deliveries
 from staffscope.queries import intake as queries
 from staffscope.queries import intake_sql
+from staffscope.session import settings
 from staffscope.sources.outputs import OutputFolder
 from staffscope.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, duckdb_records, expected_forecast, intermediates_left
+from staffscope.workspace import materialize
+from tests.support import PANEL_SCHEMA, assert_same_rows, duckdb_records, expected_forecast, intermediates_left
 from tests.test_jobs import csv_records
+from tests.test_scaling import AS_IF_HUGE, largest_task_share, plan_of
 
 SUPPLY = ("workforce_supply", 2020, "North", "Nurses")
 RESIDENTS = ("population", 2020, "North", None)
@@ -67,6 +71,43 @@ def test_releases_follow_the_newest_version_of_each_file(spark, tmp_path):
     assert_same_rows(as_it_stood, third_week, 0)
 
 
+def test_the_history_takes_two_shuffles_after_the_join_and_spreads_a_figure_that_all_files_report(spark):
+    records = spark.range(4000).selectExpr(
+        "id div 2 AS entry_id",
+        "id % 2 + 2 AS line_no",
+        "2020 AS year",
+        "'North' AS region",
+        "'Nurses' AS profession",
+        "double(id) AS workforce_supply",
+        *[f"double(NULL) AS {name}" for name in COVARIATE_COLUMNS],
+    )
+    ids = [f"id AS {name}" for name in ("entry_id", "listed_id", "file_id")]
+    sources = spark.range(2000).selectExpr(*ids, "1L AS datasets", "date'2026-01-05' valid_from", "date(NULL) valid_to")
+    with settings(spark, AS_IF_HUGE):
+        reported = figures.reports(materialize(records), materialize(sources))
+        history = figures.figure_history(reported)
+        assert plan_of(history).partition("SortMergeJoin")[0].count("Exchange") == 2
+        assert largest_task_share(reported.select("entry_id")) < 0.2
+        assert_same_rows(history, [(*SUPPLY, 3998.0, 1999, 2, 2000, date(2026, 1, 5), None, None)])
+
+
+def test_repeated_sources_count_twice_and_null_keys_report_nothing(spark):
+    schema = f"entry_id bigint, line_no bigint, {PANEL_SCHEMA}, population double, demand_indicator double"
+    lines = [
+        (1, 2, 2020, "North", None, 7.0, 100.0, None),
+        (1, 3, 2020, "North", "Nurses", 5.0, 200.0, None),
+        (1, 3, 2020, "North", "Nurses", 5.0, 200.0, None),
+        (1, 4, None, "North", "Nurses", 1.0, 1.0, 1.0),
+        (1, 5, 2020, None, "Nurses", 1.0, 1.0, 1.0),
+        (None, 2, 2020, "North", "Nurses", 1.0, 1.0, 1.0),
+    ]
+    records = spark.createDataFrame(lines, schema)
+    sources = spark.createDataFrame([(1, 1, 9, 3)] * 2, ["entry_id", "listed_id", "file_id", "datasets"])
+    settled = figures.consolidate(figures.reports(records, sources))
+    assert_same_rows(settled, [(*SUPPLY, 5.0, 1, 3, 6), (*RESIDENTS, 100.0, 1, 2, 6)])
+    assert figures.consolidate(figures.reports(records.limit(0), sources)).collect() == []
+
+
 def test_the_last_release_is_the_consolidated_table(spark, any_dir, tmp_path):
     queries.backfill_weekly_releases(spark, any_dir, str(tmp_path))
     last = ReleaseArchive(OutputFolder(spark, str(tmp_path), "parquet")).release(date(2100, 1, 1))
